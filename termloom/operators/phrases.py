@@ -5,8 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions import arrays, text
+from termloom.functions import arrays
 from termloom.operators.corpus import tokenize
+from termloom.operators.queries import tokenize_queries
 from termloom.operators.skew import Lookup
 
 
@@ -18,7 +19,7 @@ def phrase_matches(
     Both sides are tokenized alike and joined on pairs of adjacent terms, which are far rarer than
     single terms. A phrase matches where all of its pairs agree on the position it starts at.
     """
-    phrases = tokenize(queries.select("query_id", text.first_line("text").alias("text")), stopwords)
+    phrases = tokenize_queries(queries, stopwords)
     wanted = _pairs(phrases.withColumn("n_pairs", F.size("tokens") - 1), "offset")
     held = _pairs(tokenize(documents.select(key, "text"), stopwords), "position")
     start = (F.col("position") - F.col("offset")).cast("bigint")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import is_among, term_bag
@@ -86,12 +86,12 @@ class VectorSpace:
         """Some of the documents, still weighted against the whole corpus."""
         return replace(self, bags=self.bags.join(keys, self.key, "left_semi"))
 
-    def non_zero(self) -> VectorSpace:
-        """The documents with a positive weight: those with a term that some other one lacks."""
+    def has_weight(self) -> Column:
+        """Whether a row of ``bags`` has a positive weight: a term that some other document lacks."""
         n_universal = 0
         if self.model.terms.largest == self.model.n_docs:
             n_universal = self.model.table.where(F.col("df") == self.model.n_docs).count()
-        return replace(self, bags=self.bags.where(F.size("bag") > n_universal))
+        return F.size("bag") > n_universal
 
     @property
     def postings(self) -> DataFrame:

@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.plans import corpus, dumps, reviews, saved_queries, search, similarity, streams, weighting
+from termloom.plans import (
+    corpus,
+    dumps,
+    learning,
+    reviews,
+    saved_queries,
+    search,
+    similarity,
+    streams,
+    weighting,
+)
 
-_MODULES = (corpus, weighting, search, saved_queries, similarity, dumps, reviews, streams)
+_MODULES = (corpus, weighting, search, saved_queries, similarity, dumps, reviews, streams, learning)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
