@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward_tables
 from tests.helpers import settings
 
 
@@ -23,9 +24,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at three sizes."""
-    return os.environ["TEST_DATA_DIR"]
+def sample():
+    """The sample tables at their middle size."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample():
+    """The sample tables at a size that models can learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """A data folder of edge cases."""
+    return awkward_tables.write_all(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture

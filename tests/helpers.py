@@ -31,6 +31,14 @@ def write_table(path, name, rows):
     return str(path)
 
 
+def write_files(folder, contents):
+    """Write texts or bytes under their names, exactly as they are."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def records(data_dir, name):
     """The rows of a table as dicts."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()
@@ -80,8 +88,13 @@ def _plain(value):
 
 def _order(row):
     """Sort by the exact columns first, so that a last digit cannot pair up the wrong rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float | tuple)]
-    return exact, [round(value, 7) for value in row if isinstance(value, float)]
+    values = _leaves(row)
+    exact = [repr(value) for value in values if not isinstance(value, float)]
+    return exact, [round(value, 7) for value in values if isinstance(value, float)]
+
+
+def _leaves(value):
+    return [leaf for part in value for leaf in _leaves(part)] if isinstance(value, tuple) else [value]
 
 
 def _close(a, b):
