@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs import corpus, index, learning, reviews, search, vectors
 from termloom.plans.catalog import named_queries
+from termloom.runtime import SESSION_SETTINGS
 from termloom.sources.sinks import output_folder, read_back, write_rows
 from termloom.streaming import corpus as corpus_streams
 from termloom.streaming import reviews as review_streams
@@ -103,7 +104,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in the session that ``spark-submit`` configured, and show its first rows."""
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
-    result = job(SparkSession.builder.appName("termloom").getOrCreate(), **arguments)
+    spark = SparkSession.builder.appName("termloom").config(map=SESSION_SETTINGS).getOrCreate()
+    result = job(spark, **arguments)
     for table in result if isinstance(result, tuple) else [result]:
         table.show(truncate=80)
 

@@ -54,6 +54,12 @@ def without(column: str, words: Collection[str]) -> Column:
     return F.expr(f"filter(`{column}`, word -> NOT {_membership('word', words)})")
 
 
+def each_without(column: str, words: Collection[str]) -> Column:
+    """:func:`without` for every array in the named array of arrays."""
+    kept = f"filter(part, word -> NOT {_membership('word', words)})"
+    return F.expr(f"transform(`{column}`, part -> {kept})")
+
+
 def _membership(operand: str, words: Collection[str]) -> str:
     # One SQL string reaches the JVM in one call, where Column.isin makes several calls per word.
     literals = ", ".join(_string_literal(word) for word in sorted(set(words)))

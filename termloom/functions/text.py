@@ -14,8 +14,12 @@ FIRST_LINE = r"\A[^\r\n]*"
 WORD_RUN = r"[\p{L}\p{N}_]+"
 WORD_SEPARATOR = r"[^\p{L}\p{N}_]+"
 NON_SPACE_RUN = r"[^\s\p{Z}]+"
-# Keeps re-file, u.s, and/or, 1,000 and 10:30 whole. Possessive, so long chains need no stack.
-SEARCH_TOKEN = r"[\p{L}\p{N}_]++(?:[-./][\p{L}\p{N}_]++|[,:][0-9][\p{L}\p{N}_]*+)*+"
+# A run of word characters that keeps re-file, u.s, and/or, 1,000 and 10:30 whole. The lookahead
+# passes over tokens of one character. Repeats are possessive, so long chains need no stack.
+SEARCH_TOKEN = (
+    r"[\p{L}\p{N}_](?=[-./]?[\p{L}\p{N}_]|[,:][0-9])"
+    r"[\p{L}\p{N}_]*+(?:[-./][\p{L}\p{N}_]++|[,:][0-9][\p{L}\p{N}_]*+)*+"
+)
 BODY_PUNCTUATION = r"[^\p{L}\p{N}_\s\p{Z}|]"
 STOPWORD_PUNCTUATION = r"[^\p{L}\p{N}_\s]"
 
@@ -57,8 +61,7 @@ def normalize(text: Column | str) -> Column:
 
 def search_tokens(text: Column | str) -> Column:
     """The normalized tokens of a text that are longer than one character, in order."""
-    tokens = F.regexp_extract_all(normalize(text), F.lit(SEARCH_TOKEN), 0)
-    return F.filter(tokens, lambda token: F.length(token) > 1)
+    return F.regexp_extract_all(normalize(text), F.lit(SEARCH_TOKEN), 0)
 
 
 def mentions(text: Column | str, words: Iterable[str]) -> Column:

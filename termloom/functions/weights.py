@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import let
+
 SCORE_PLACES = 9
 
 
@@ -33,6 +35,14 @@ def comparable(score: Column | str) -> Column:
     return F.round(score, SCORE_PLACES)
 
 
+def first_maximum(scores: Column | str) -> Column:
+    """The position from 0 of the highest of an array of scores; ties go to the earlier."""
+    return let(
+        F.transform(scores, comparable),
+        lambda rounded: (F.array_position(rounded, F.array_max(rounded)) - 1).cast("int"),
+    )
+
+
 def weight_in(vector: Mapping[str, float], term: Column | str) -> Column:
     """The weight that a literal query vector gives to ``term``; null if it gives none."""
     terms = F.lit(list(vector)).cast("array<string>")

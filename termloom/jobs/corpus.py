@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from termloom.operators.changes import original_versions, winning_changes
 from termloom.operators.corpus import clean
 from termloom.operators.term_stats import count_words
-from termloom.runtime import partition_by
 from termloom.sources.files import read_corpus, read_lines, read_stopwords
 from termloom.sources.sinks import output_folder, read_back, write_rows
 from termloom.sources.store import Store, updating
@@ -82,6 +81,6 @@ def merge_cleaned_corpus(
             update.write("documents", clean(original_versions(files), words))
     with updating(spark, store) as update:
         winners = winning_changes(read_table(spark, changes, "news_changes"), update.read("documents"))
-        update.upsert("documents", clean(partition_by(winners, "file_name"), words), ["file_name"])
+        update.upsert("documents", clean(winners, words), ["file_name"])
     current = Store(spark, store).read("documents").where(~F.col("removed"))
     return current.select("file_name", "change_id", "cleaned")

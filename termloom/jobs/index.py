@@ -13,7 +13,7 @@ from termloom.operators.index import SearchIndex, weighted_postings
 from termloom.operators.queries import keyword_vectors
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import IdfModel, VectorSpace
-from termloom.runtime import materialize, partition_by
+from termloom.runtime import materialize
 from termloom.sources.files import read_corpus, read_stopwords
 from termloom.sources.store import Store, Update, updating
 from termloom.sources.tables import read_table
@@ -37,9 +37,7 @@ def refresh_index(spark: SparkSession, changes: str, stopwords: str, store: str)
     with updating(spark, store) as update:
         documents = update.read("documents")
         winners = winning_changes(read_table(spark, changes, "news_changes"), documents)
-        changed = materialize(
-            tokenize(partition_by(winners, "file_name"), read_stopwords(spark, stopwords))
-        )
+        changed = materialize(tokenize(winners, read_stopwords(spark, stopwords)))
         versions = Lookup.of(changed.select(*VERSION_COLUMNS))
         if versions.n_rows:
 

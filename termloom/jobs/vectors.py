@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.operators import vectors
 from termloom.operators.corpus import term_counts, tokenize
 from termloom.operators.tfidf import IdfModel, to_unit_length
-from termloom.runtime import partition_by
 from termloom.sources.files import read_corpus, read_stopwords, read_token_docs
 from termloom.sources.sinks import output_folder, read_back, write_rows
 from termloom.sources.store import Store, Update, updating
@@ -49,8 +48,7 @@ def vectorize_changes(spark: SparkSession, changes: str, stopwords: str, store:
     the original corpus.
     """
     records = read_table(spark, changes, "news_changes").select("change_id", "text").dropna()
-    documents = partition_by(records.distinct(), "change_id")
-    postings = term_counts(tokenize(documents, read_stopwords(spark, stopwords)))
+    postings = term_counts(tokenize(records.distinct(), read_stopwords(spark, stopwords)))
     weights = load_idf(Store(spark, store)).weigh(postings)
     return to_unit_length(weights.select("change_id", "term", "tf", "weight"), ["change_id"])
 

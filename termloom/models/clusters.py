@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import kernels
-from termloom.functions.weights import comparable
+from termloom.functions.weights import first_maximum
 from termloom.models.matrix import TermMatrix
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import VectorSpace, top_terms
@@ -34,12 +34,9 @@ def cluster_documents(space: VectorSpace, k: int = 20) -> DataFrame:
     """Every document's ``cluster`` from 0 to ``k - 1``; null if it has no positive weight."""
     matrix = TermMatrix.of(space)
     centroids = space.bags.sparkSession.sparkContext.broadcast(fit_centroids(matrix, k))
-    nearest = (F.array_position("cosines", F.array_max("cosines")) - 1).cast("int")
-    return (
-        matrix.rows.withColumn("cosines", kernels.projection("entries", centroids))
-        .withColumn("cosines", F.transform("cosines", comparable))
-        .select(space.key, F.when(F.col("has_weight"), nearest).alias("cluster"))
-    )
+    cosines = matrix.rows.withColumn("cosines", kernels.projection("entries", centroids))
+    cluster = F.when(F.col("has_weight"), first_maximum("cosines"))
+    return cosines.select(space.key, cluster.alias("cluster"))
 
 
 def describe_clusters(space: VectorSpace, assigned: DataFrame, n_terms: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions import text
 from termloom.operators.ranking import best_first
-from termloom.runtime import measure, partition_by
+from termloom.runtime import measure
 
 LOWEST, HIGHEST = 1.0, 5.0
 
@@ -53,8 +53,7 @@ def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
 
 
 def _distinct(reviews: DataFrame, *more: str) -> DataFrame:
-    texts = reviews.select("review_id", "summary", "review_text", *more)
-    return partition_by(texts.distinct(), "review_id")
+    return reviews.select("review_id", "summary", "review_text", *more).distinct()
 
 
 def _tokens() -> Column:

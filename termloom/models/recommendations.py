@@ -45,7 +45,7 @@ def _neighbours(history: DataFrame, authors: KeyCounts, k: int, basket_size: int
     basket. Every review thus counts, and the pairs grow only linearly with an author's activity.
     """
     basket = F.pmod(F.xxhash64("reviewer_id", "item"), F.ceil(F.col("count") / basket_size))
-    dealt = authors.join(history, authors.table).select("reviewer_id", basket.alias("basket"), "item")
+    dealt = authors.with_counts(history).select("reviewer_id", basket.alias("basket"), "item")
     together = (
         partition_by(dealt, "reviewer_id", "basket")
         .groupBy("reviewer_id", "basket")

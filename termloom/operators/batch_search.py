@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import bm25, comparable, log_tf, ratio
-from termloom.operators.queries import (
-    keyword_vector,
-    keyword_vectors,
-    one_hot_vectors,
-    query_terms,
-    with_term_columns,
-)
+from termloom.operators.queries import keyword_vector, keyword_vectors, one_hot_vectors, query_terms
 from termloom.operators.ranking import best_first, top_k, top_k_per_group
 from termloom.operators.search import cosine_scores
 from termloom.operators.skew import KeyCounts, Lookup
@@ -42,8 +36,8 @@ def with_zero_scores(scores: DataFrame, queries: DataFrame, keys: DataFrame, k:
     (key,) = keys.columns
     smallest = keys.orderBy(key).limit(k).agg(F.collect_list(key)).scalar()
     zeros = queries.select("query_id", F.explode(smallest).alias(key), F.lit(0.0).alias("score"))
-    leaders = best_hits(scores, key, k).drop("rank")
-    return leaders.unionByName(zeros).groupBy("query_id", key).agg(F.max("score").alias("score"))
+    eligible = best_hits(scores, key, k).drop("rank").unionByName(zeros).repartition("query_id")
+    return eligible.groupBy("query_id", key).agg(F.max("score").alias("score"))
 
 
 def search_keywords(space: VectorSpace, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -153,7 +147,7 @@ def _search(space: VectorSpace, queries: DataFrame, vectors: DataFrame, k: int)
 
 def _dot_products(space: VectorSpace, vectors: DataFrame) -> DataFrame:
     # The IDF travels with the few query terms, so the postings need no join with the vocabulary.
-    asked = Lookup.of(with_term_columns(vectors, space.model.table.select("term", "idf")))
+    asked = Lookup.of(vectors.join(space.model.table.drop("df"), "term"))
     postings = space.bags.select(space.key, F.size("bag").alias("n_terms"), F.inline("bag"))
     product = log_tf("tf") * F.col("idf") * F.col("query_weight")
     return (

@@ -58,15 +58,15 @@ def add_totals(stored: DataFrame | None, new: DataFrame, key: Sequence[str]) ->
 def unseen(records: DataFrame, seen: DataFrame | None, record_id: str, time: str) -> DataFrame:
     """One row for each record id that ``seen`` doesn't hold yet.
 
-    A redelivered record repeats its ``time``. Only the batch's own time span of ``seen`` is
-    therefore read, which Parquet statistics prune to the few files that overlap it. This is exact
-    however late a copy comes, where a watermark would have to drop or recount it.
+    A redelivered record is a copy and so repeats its ``time``. Only the batch's own time span of
+    ``seen`` is therefore read, which Parquet statistics prune to the few files that overlap it.
+    This is exact however late a copy comes, where a watermark would have to drop or recount it.
     """
-    distinct = records.dropDuplicates([record_id])
-    fresh, span = measure(distinct, first=F.min(time).cast("string"), last=F.max(time).cast("string"))
+    ends = {"first": F.min(time).cast("string"), "last": F.max(time).cast("string")}
+    fresh, span = measure(records.distinct(), **ends)
     if seen is None:
         return fresh
-    first, last = (F.lit(span[end]).cast(records.schema[time].dataType) for end in ("first", "last"))
+    first, last = (F.lit(span[end]).cast(records.schema[time].dataType) for end in ends)
     earlier = seen.where(F.col(time).between(first, last)).select(record_id)
     return fresh.join(earlier, record_id, "left_anti").select(records.columns)
 

@@ -6,10 +6,6 @@ from pyspark.sql import functions as F
 from termloom.operators.skew import KeyCounts, Lookup
 from termloom.runtime import materialize, materialize_as_table, measure
 
-_ITERATIONS_PER_CHECKPOINT = 5
-# The id of the extra node that pools the value of all nodes without links.
-_POOL = -1
-
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank after a fixed number of iterations: ``node, value, n_inbound``.
@@ -17,95 +13,76 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ``links`` has ``source, target``. The nodes are the distinct sources, so a node without links
     is listed with a null target. Repeated links, self-links and links to non-nodes are ignored.
 
-    A node without links shares its value among all nodes. One extra node keeps the sum of these
-    values and passes it on, so an iteration is just a join and a grouped sum, with no separate
-    pass for a global total.
+    A node's value is what it receives over links, damped, plus a floor that all nodes share. Values
+    sum to 1, so the floor follows from the total received; that also spreads the value of nodes
+    without links. An iteration is thus one join and one grouped sum.
     """
-    named = links.select("source").dropna().distinct()
-    nodes = Lookup.of(named.withColumn("id", F.monotonically_increasing_id()))
-    wanted = links.where(F.col("source") != F.col("target")).distinct()
-    resolved = nodes.renamed(source="target", id="to").join(nodes.join(wanted, "source"), "target")
-    edges = materialize(resolved.select("id", "to"))
+    if iterations < 1:
+        raise ValueError("there must be at least one iteration")
+    nodes = Lookup.of(links.selectExpr("source AS node").dropna().distinct())
+    wanted = links.where("source != target").selectExpr("source AS node", "target").distinct()
+    edges = materialize(nodes.renamed(node="target").join(wanted, "target", "left_semi"))
+    senders = KeyCounts.of(edges, "node")
+    edges = materialize(senders.with_counts(edges).withColumnRenamed("count", "n_outbound"))
 
-    out_degrees = KeyCounts.of(edges, "id")
     even = 1 / max(nodes.n_rows, 1)
-    pooled = (nodes.n_rows - out_degrees.n_keys) * even
-    start = nodes.table.select("id", F.lit(even).alias("value")).unionByName(
-        links.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).withColumn("value", F.lit(pooled))
-    )
-    flows = _flows(edges, out_degrees, start)
-    senders = KeyCounts.of(flows, "id")
-
-    values = start = materialize(start)
-    base = start.withColumn("value", (1 - damping) * F.col("value"))
-    sent = [F.col("to").alias("id"), (damping * F.col("share") * F.col("value")).alias("value")]
-    total = F.sum("value").alias("value")
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-            values = materialize(values)
-        values = senders.join(flows, values).select(sent).union(base).groupBy("id").agg(total)
-
-    inbound = edges.groupBy(F.col("to").alias("id")).agg(F.count("*").alias("n_inbound"))
-    return (
-        nodes.table.join(values, "id")
-        .join(inbound, "id", "left")
-        .fillna(0, ["n_inbound"])
-        .select(F.col("source").alias("node"), "value", "n_inbound")
-    )
+    sending, value = edges, F.lit(even)
+    for _ in range(iterations):
+        inbox, figures = measure(
+            sending.groupBy(F.col("target").alias("node")).agg(
+                F.sum(value / F.col("n_outbound")).alias("received"), F.count("*").alias("n_inbound")
+            ),
+            received=F.sum("received"),
+        )
+        floor = (1 - damping * (figures["received"] or 0.0)) * even
+        sending = senders.join(edges, inbox, "left")
+        value = floor + damping * F.expr("coalesce(received, 0)")
+    ranked = nodes.table.join(inbox, "node", "left").fillna(0, ["n_inbound"])
+    return ranked.select("node", value.alias("value"), "n_inbound")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Lookup:
     """Label the nodes of an undirected graph of ``a, b`` rows: ``node, component``.
 
-    The label is some member of the component. In every pass each node joins the member of its
-    neighbourhood with the lowest hash, and the graph is contracted accordingly. A fresh hash per
-    pass shrinks any graph by a constant factor on average, so even long chains take a logarithmic
-    number of passes (randomized contraction; Bögeholz, Brand and Todor, 2020).
+    The label is some member of the component. In every pass each node joins a nearby one with a
+    low hash, and the graph is contracted accordingly. A fresh hash per pass shrinks any graph by a
+    constant factor on average, so even long chains take a logarithmic number of passes (randomized
+    contraction, after Bögeholz, Brand and Todor, 2020).
     """
     passes: list[Lookup] = []
-    remaining, figures = measure(edges.select("a", "b"), n_edges=F.count("*"))
-    is_empty = not figures["n_edges"]
-    while not is_empty:
-        ends = F.array("a", "b")
-        member = F.col("member")
-        leader = F.min(F.struct(F.xxhash64(F.lit(len(passes)), member), member))["member"]
-        parents = Lookup.of(
-            remaining.select(F.explode(ends).alias("node"), ends.alias("ends"))
-            .select("node", F.explode("ends").alias("member"))
-            .groupBy("node")
-            .agg(leader.alias("component"))
-        )
-        passes.append(parents)
-        for end in ("a", "b"):
-            moved = parents.renamed(node=end).join(remaining, end)
-            remaining = moved.drop(end).withColumnRenamed("component", end)
-        remaining = materialize_as_table(
-            remaining.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
-        is_empty = remaining.isEmpty()
+    remaining = edges.select("a", "b")
+    while not passes or not remaining.isEmpty():
+        passes.append(_leaders(remaining, seed=len(passes)))
+        remaining = _contract(remaining, passes[-1])
 
-    if not passes:
-        return remaining.toDF("node", "component")
     labels = passes.pop()
-    for parents in reversed(passes):
+    for earlier in reversed(passes):
         later = labels.renamed(component="final").renamed(node="component")
-        resolved = later.join(parents.table, "component", "left")
-        labels = Lookup.of(resolved.select("node", F.coalesce("final", "component").alias("component")))
-    return labels.table
+        resolved = later.join(earlier.table, "component", "left")
+        labels = Lookup.of(resolved.selectExpr("node", "coalesce(final, component) AS component"))
+    return labels
 
 
-def _flows(edges: DataFrame, out_degrees: KeyCounts, start: DataFrame) -> DataFrame:
-    """The ``share`` of its value that each node passes ``to`` another, the pool included."""
-    shares = out_degrees.join(edges, out_degrees.table).select(
-        "id", "to", (1 / F.col("count")).alias("share")
-    )
-    linking = Lookup(out_degrees.table, out_degrees.n_keys, out_degrees.n_bytes).renamed(id="to")
-    into_pool = (
-        linking.join(shares, "to", "left_anti")
-        .groupBy("id")
-        .agg(F.lit(_POOL).alias("to"), F.sum("share").alias("share"))
+def _leaders(edges: DataFrame, seed: int) -> Lookup:
+    """For each ``node``, its neighbour of lowest hash or that one's, whichever is the lower.
+
+    Looking two steps ahead contracts a star in one pass, just as it does a clique.
+    """
+    lowest = Lookup.of(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        .groupBy("node")
+        .agg(F.expr(f"min(struct(xxhash64({seed}, other) AS hash, other)) AS lowest"))
+        .select("node", "lowest.*")
     )
-    out_of_pool = start.select(F.lit(_POOL), "id", "value")
-    return materialize(shares.union(into_pool).union(out_of_pool).hint("rebalance"))
+    onward = lowest.renamed(hash="next_hash", other="next").renamed(node="other")
+    leader = "if(next_hash < hash, next, other) AS component"
+    return Lookup.of(onward.join(lowest.table, "other").selectExpr("node", leader))
+
+
+def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
+    """Move both ends of every edge to their leaders, and drop loops and repeats."""
+    for end in "ab":
+        moved = leaders.renamed(node=end).join(edges, end)
+        edges = moved.drop(end).withColumnRenamed("component", end)
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize_as_table(ordered.distinct())

@@ -10,7 +10,6 @@ from termloom.operators.skew import KeyCounts, Lookup
 from termloom.runtime import materialize, measure
 
 _MASK_BITS = 63
-_ITERATIONS_PER_CHECKPOINT = 3
 
 
 def link_rank(products: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -39,12 +38,10 @@ def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, prior: int =
     offset = (F.sum(residual) / (F.sum("n_rated") + prior)).alias("offset")
 
     with_author_offsets = pairs.withColumn("offset", F.lit(0.0))
-    for done in range(1, iterations):
+    for _ in range(iterations - 1):
         product_offsets = with_author_offsets.groupBy("asin").agg(offset)
         author_offsets = products.join(pairs, product_offsets).groupBy("reviewer_id").agg(offset)
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            author_offsets = materialize(author_offsets)
-        with_author_offsets = authors.join(pairs, author_offsets)
+        with_author_offsets = authors.join(pairs, materialize(author_offsets))
     return (
         with_author_offsets.groupBy("asin")
         .agg(F.sum("n_rated").alias("n_rated"), F.sum("rating_sum").alias("rating_sum"), offset)

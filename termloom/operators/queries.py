@@ -58,16 +58,11 @@ def keyword_vectors(queries: DataFrame) -> DataFrame:
 
 def one_hot_vectors(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The one-hot vectors of a table of queries, over a table with one row per known ``term``."""
-    known = with_term_columns(query_terms(queries), vocabulary.select("term"))
+    known = query_terms(queries).join(vocabulary.select("term"), "term")
     weight = 1 / F.sqrt(F.count("*").over(Window.partitionBy("query_id")))
     return known.select("query_id", "term", weight.alias("query_weight"))
 
 
-def with_term_columns(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Inner-join a few query terms to the vocabulary, which is scanned and never broadcast."""
-    return vocabulary.join(Lookup.of(terms).hinted, "term")
-
-
 def mark_known_terms(queries: DataFrame, tokenized: DataFrame) -> DataFrame:
     """Every query's distinct words with ``qtf``, their ``df`` in a corpus, and ``one_hot``."""
     terms = Lookup.of(query_terms(queries))

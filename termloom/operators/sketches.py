@@ -14,6 +14,9 @@ from termloom.functions import text
 from termloom.functions.arrays import is_among
 from termloom.operators.reviews import lowest_prices, product_categories
 
+# Large sketches are merged in two steps, so that no task receives one from every other task.
+_SKETCHES_PER_MERGE = 1000
+
 
 def vocabulary_growth(tokenized: DataFrame, period: str, precision: int = 15) -> DataFrame:
     """Per period, ``n_docs`` and the estimated distinct ``period_terms`` and ``total_terms`` so far.
@@ -47,13 +50,18 @@ def frequent_words(
     sketch errs by at most 3.5 over its number of counters, held here below a quarter of ``share``,
     and the cut lies midway between the two bounds.
     """
-    cut, counters = 0.75 * share, math.ceil(14 / share)
-    candidates = F.expr(f"approx_top_k(word, {math.ceil(2 / share)}, {counters})")
+    counters, most = math.ceil(14 / share), math.ceil(2 / share)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})"
     return (
-        documents.select(F.explode(text.word_runs(F.lower("text"))).alias("word"))
-        .agg(candidates.alias("candidates"), F.count("*").alias("n_words"))
+        documents.select(
+            F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("part"),
+            F.explode(text.word_runs(F.lower("text"))).alias("word"),
+        )
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("n"))
+        .agg(F.expr(merged).alias("candidates"), F.sum("n").alias("n_words"))
         .select("n_words", F.inline("candidates").alias("word", "est_count"))
-        .where(F.col("est_count") >= cut * F.col("n_words"))
+        .where(F.col("est_count") >= 0.75 * share * F.col("n_words"))
         .select("word", "est_count", is_among("word", stopwords).alias("is_stopword"))
     )
 

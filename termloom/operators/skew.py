@@ -7,8 +7,8 @@ anyway; :class:`Lookup` counts only when it has to shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,64 +58,88 @@ class KeyCounts:
         figures = [value.alias(name) for name, value in cls._figures(counts, key).items()]
         return cls._build(key, counts, counts.agg(*figures).first().asDict())
 
+    @property
+    def is_small(self) -> bool:
+        """Whether a table with a few numbers per value may be broadcast."""
+        return may_broadcast(self.table.sparkSession, self.n_bytes)
+
+    def with_counts(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Add its key's ``count`` to every row, by an ``inner`` or ``left`` join.
+
+        If not all counts may be broadcast, those of the most frequent values still are. These
+        cover the bulk of a long-tailed key such as terms, so only the rest of the rows is shuffled.
+        """
+        if self.is_small or self._least_common_count is None:
+            return self.join(facts, self.table, how)
+        is_common = F.col("count") >= self._least_common_count
+        common = F.broadcast(self.table.where(is_common))
+        rare = replace(self, table=self.table.where(~is_common), largest=self._least_common_count)
+        others = facts.join(common, self.key, "left_anti")
+        return facts.join(common, self.key).unionByName(rare.salted_join(others, rare.table, how))
+
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Attach ``lookup``, which holds at most one row of a few numbers per counted value.
 
         ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         """
-        if may_broadcast(facts.sparkSession, self.n_bytes):
+        if self.is_small:
             return facts.join(F.broadcast(lookup), self.key, how)
         return self.salted_join(facts, lookup, how)
 
     def salted_join(
-        self,
-        facts: DataFrame,
-        other: DataFrame,
-        how: str = "inner",
-        rows_per_salt: int | None = None,
-        also_on: Sequence[str] = (),
+        self, facts: DataFrame, other: DataFrame, how: str = "inner", rows_per_salt: int = 0
     ) -> DataFrame:
         """Shuffle join that deals a hot value's facts out over tasks and repeats its other side.
 
         Only the most frequent values are salted, a few per task, which bounds the broadcast list
-        of them. Any value beyond those holds less than one task's fair share.
+        of them. Any value beyond those holds less than one task's fair share. ``rows_per_salt``
+        overrides the session's setting, for joins in which each fact meets many rows.
         """
         spark = facts.sparkSession
         rows_per_salt = rows_per_salt or _setting(spark, ROWS_PER_SALT)
-        row_hash, salts = F.xxhash64(*facts.columns), F.lit(1)
+        salts = "1"
         if self.largest > rows_per_salt:
             most = _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-            needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most))
             hot = F.broadcast(
-                self.table.where(F.col("count") > rows_per_salt)
+                self.table.where(f"count > {rows_per_salt}")
                 .orderBy(F.desc("count"), self.key)
                 .limit(most)
-                .select(self.key, needed.alias("_salts"))
+                .select(self.key, F.expr(f"least(ceil(count / {rows_per_salt}), {most}) AS _salts"))
             )
             facts, other = facts.join(hot, self.key, "left"), other.join(hot, self.key, "left")
-            salts = F.coalesce("_salts", salts)
-        salt = F.when(F.col(self.key).isNull(), row_hash).otherwise(F.pmod(row_hash, salts))
-        every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
-        repeated = other.withColumn("_salt", every_salt).hint("merge")
+            salts = "coalesce(_salts, 1)"
+        row_hash = F.xxhash64(*facts.columns)
+        salt = F.nvl2(self.key, F.pmod(row_hash, F.expr(salts)), row_hash)
+        repeated = other.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
         return (
             facts.withColumn("_salt", salt)
-            .join(repeated, [self.key, *also_on, "_salt"], how)
+            .join(repeated.hint("merge"), [self.key, "_salt"], how)
             .drop("_salt", "_salts")
         )
 
+    @cached_property
+    def _least_common_count(self) -> int | None:
+        """The lowest power of two such that the values with at least this count may be broadcast."""
+        bands = self.table.groupBy(F.floor(F.log2("count"))).agg(_total_bytes(self.table))
+        lowest, n_bytes = None, 0
+        for exponent, band_bytes in sorted(bands.collect(), reverse=True):
+            n_bytes += band_bytes
+            if may_broadcast(self.table.sparkSession, n_bytes):
+                lowest = 2**exponent
+        return lowest
+
     @staticmethod
     def _figures(counts: DataFrame, key: str) -> dict[str, Column]:
-        is_null = F.col(key).isNull()
         return {
             "n_keys": F.count(key),
             "n_bytes": _total_bytes(counts),
-            "largest": F.max(F.when(~is_null, F.col("count"))),
-            "null_rows": F.sum(F.when(is_null, F.col("count"))),
+            "largest": F.expr(f"max(if(`{key}` IS NULL, 0, count))"),
+            "null_rows": F.expr(f"sum(if(`{key}` IS NULL, count, 0))"),
         }
 
     @classmethod
     def _build(cls, key: str, counts: DataFrame, figures: dict[str, int | None]) -> KeyCounts:
-        known = counts.where(F.col(key).isNotNull())
+        known = counts.where(f"`{key}` IS NOT NULL")
         return cls(key, known, **{name: value or 0 for name, value in figures.items()})
 
 
@@ -150,7 +174,7 @@ class Lookup:
     def join(self, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Attach the table to ``facts``, in which some values of ``key`` may be hot."""
         if self.is_small:
-            return facts.join(self.hinted, key, how)
+            return facts.join(F.broadcast(self.table), key, how)
         return KeyCounts.of(facts, key).salted_join(facts, self.table, how)
 
 
@@ -161,16 +185,13 @@ def _setting(spark: SparkSession, option: tuple[str, int]) -> int:
 
 def _total_bytes(frame: DataFrame) -> Column:
     """Aggregate about what the rows take in a hash table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(frame.columns)).cast("bigint")
+    sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(frame.columns)}L"]
     for field in frame.schema:
-        kind = field.dataType
+        kind, name = field.dataType, f"`{field.name}`"
         if isinstance(kind, StringType | BinaryType):
-            content = F.octet_length(field.name)
-        elif isinstance(kind, AtomicType):
-            continue
+            sizes.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            content = 8 * F.array_size(field.name)
-        else:
-            content = 2 * F.octet_length(F.to_json(field.name))
-        size += F.coalesce(content, F.lit(0))
-    return F.sum(size)
+            sizes.append(f"8L * coalesce(array_size({name}), 0)")
+        elif not isinstance(kind, AtomicType):
+            sizes.append(f"2L * coalesce(octet_length(to_json({name})), 0)")
+    return F.expr(f"sum({' + '.join(sizes)})")

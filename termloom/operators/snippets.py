@@ -9,9 +9,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions import text
+from termloom.functions import arrays, text
 from termloom.functions.kernels import line_centrality
-from termloom.functions.weights import comparable, idf, log_tf
+from termloom.functions.weights import comparable, first_maximum, idf, log_tf
 from termloom.operators.corpus import document_lines, term_counts, tokenize
 from termloom.operators.queries import keyword_vector, keyword_vectors
 from termloom.operators.ranking import best_first, top_k_per_group
@@ -91,23 +91,18 @@ def central_lines(
 ) -> DataFrame:
     """Every non-empty document's most central line: ``line_no``, ``line`` and ``centrality``.
 
-    Centrality is PageRank over the lines of the document, linked by their cosine (LexRank). It is
-    computed from the weights of shared terms, so pairs of lines are never formed.
+    Centrality is PageRank over the lines of the document, linked by their cosine (LexRank; Erkan
+    and Radev, 2004). All iterations happen in the task that read the document, with no shuffle.
     """
-    texts = partition_by(documents.select(key, "text"), key)
-    weights = to_unit_length(_weigh_lines(document_lines(texts), key, stopwords), [key, "line_no"])
-    links = (F.col("lf") > 1) & (F.col("weight") > 0)
-    shared = F.collect_list(F.when(links, F.struct("line_no", "term", "weight")))
-    values = (
-        weights.groupBy(key, "n_lines")
-        .agg(shared.alias("shared"))
-        .select(key, line_centrality("n_lines", "shared", iterations, damping).alias("values"))
-        .select(key, F.posexplode_outer("values").alias("line_no", "centrality"))
-    )
-    best = top_k_per_group(values, [key], best_first("centrality", "line_no"), 1)
-    line = F.get(text.lines("text"), F.col("line_no"))
-    return texts.join(best.hint("shuffle_hash"), key).select(
-        key, "line_no", line.alias("line"), "centrality"
+    best = F.col("line_no")
+    return (
+        documents.where(F.col("text") != "")
+        .select(key, text.lines("text").alias("lines"))
+        .withColumn("tokens", F.transform("lines", text.search_tokens))
+        .withColumn("tokens", arrays.each_without("tokens", stopwords))
+        .withColumn("values", line_centrality("tokens", iterations, damping))
+        .withColumn("line_no", first_maximum("values"))
+        .select(key, best, F.col("lines")[best].alias("line"), F.col("values")[best].alias("centrality"))
     )
 
 

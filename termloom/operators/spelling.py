@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import is_among
-from termloom.operators.queries import query_terms, with_term_columns
+from termloom.operators.queries import query_terms
 from termloom.operators.ranking import top_k_per_group
 from termloom.operators.skew import Lookup
 
@@ -20,7 +20,7 @@ def suggest_spelling(
     lowercased word, then the more widespread one; it is null beyond ``max_distance``.
     """
     words = query_terms(queries).where(~is_among("term", stopwords))
-    known = with_term_columns(words.select("term").distinct(), vocabulary.select("term"))
+    known = vocabulary.join(words, "term", "left_semi")
     unknown = words.join(known, "term", "left_anti").select("query_id", F.col("term").alias("word"))
     close = _close_terms(unknown.select("word").distinct(), vocabulary, max_distance)
     best = top_k_per_group(close, ["word"], ["distance", F.desc("df"), "term"], 1)

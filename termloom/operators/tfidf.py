@@ -20,8 +20,8 @@ from termloom.runtime import materialize
 class IdfModel:
     """How many documents a corpus has, and how many of them hold each term.
 
-    The vocabulary grows with the corpus, so it stays a table. It is broadcast only while its
-    measured size allows; beyond that, joins with it are shuffled and common terms are salted.
+    The vocabulary grows with the corpus, so it stays a table. It is broadcast whole only while
+    its measured size allows; beyond that just the common terms are, and the rare ones shuffled.
     """
 
     n_docs: int
@@ -60,9 +60,10 @@ class IdfModel:
 
         Rows of unknown or null terms are dropped, or with ``how="left"`` kept with null weights.
         """
-        joined = self.terms.join(postings, self.table, how)
-        weight = log_tf("tf") * F.col("idf")
-        return joined.select(*postings.columns, "df", "idf", weight.alias("weight"))
+        df = F.col("count")
+        rarity = idf(self.n_docs, df)
+        added = [df.alias("df"), rarity.alias("idf"), (log_tf("tf") * rarity).alias("weight")]
+        return self.terms.with_counts(postings, how).select(*postings.columns, *added)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import let
 from termloom.functions.weights import idf, log_tf, ratio, sum_squares
 from termloom.operators.corpus import term_counts
 from termloom.operators.ranking import top_k, with_position
@@ -59,11 +60,12 @@ def dense_vectors(tokenized: DataFrame, key: str, width: int = 128) -> tuple[Dat
             F.sqrt(sum_squares()).alias("norm"),
         )
     )
-    vector = F.transform(
-        F.array_repeat(F.lit(0), min(width, model.terms.n_keys)),
-        lambda _, position: ratio(F.try_element_at("weights", position), F.col("norm")),
-    )
-    return gathered.select(key, vector.alias("vector")), dimensions
+
+    def laid_out(weights: Column) -> Column:
+        cells = F.array_repeat(F.lit(0), min(width, model.terms.n_keys))
+        return F.transform(cells, lambda _, position: ratio(weights[position], F.col("norm")))
+
+    return gathered.select(key, let(F.col("weights"), laid_out).alias("vector")), dimensions
 
 
 def hashed_vectors(tokenized: DataFrame, key: str, width: int = 1 << 18) -> DataFrame:
@@ -83,5 +85,5 @@ def hashed_vectors(tokenized: DataFrame, key: str, width: int = 1 << 18) -> Data
         .agg(F.sort_array(F.collect_list("term")).alias("terms"), F.sum("tf").alias("tf"))
     )
     weight = log_tf("tf") * idf(tokenized.count(), F.col("count"))
-    weights = buckets.join(counts, buckets.table).withColumn("weight", weight)
+    weights = buckets.with_counts(counts).withColumn("weight", weight)
     return to_unit_length(weights.select(key, "bucket", "terms", "tf", "weight"), [key])

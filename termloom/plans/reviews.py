@@ -58,11 +58,13 @@ def product_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures per product after each year's reviews were merged as one delivery."""
     feed, store = _reviews(spark, data_dir), scratch_path(spark, "review-stats")
-    year = F.year("loaded_at")
-    years = sorted(row[0] for row in feed.select(year).distinct().collect())
+    years = sorted(row[0] for row in feed.select(F.year("loaded_at")).distinct().collect())
     # An empty feed is one empty delivery, which still creates the table.
-    for delivery in years or [0]:
-        jobs.merge_delivery(feed.where(year == delivery), str(delivery), store)
+    for year in years or [1970]:
+        # A range, unlike a test on the year, reaches the scan and skips the other years' files.
+        start, end = (f"make_timestamp_ntz({y}, 1, 1, 0, 0, 0)" for y in (year, year + 1))
+        delivery = feed.where(f"loaded_at >= {start} AND loaded_at < {end}")
+        jobs.merge_delivery(delivery, str(year), store)
     return jobs.stored_review_stats(spark, store)
 
 

@@ -12,6 +12,17 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# Settings for a session that is started just for this library. None of them changes a result.
+SESSION_SETTINGS = {
+    # Jobs run many short stages, which should find their generated code still compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark removes a checkpoint that this application wrote once nothing uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder for intermediate results, visible to all executors."""

@@ -68,31 +68,29 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_dump(spark: SparkSession, path: str) -> DataFrame:
     """A dump as ``line_id, file_name, line``. In files, ``line_id`` is the line's number from 0.
 
-    A large file is read in several splits. A first pass counts the lines of each, so the lines
-    themselves are numbered without being sorted.
+    A large file is read in several splits. Lines are numbered within their split and shifted by
+    the sizes of the splits before it, so they are never sorted.
     """
     if is_table(path):
         return spread(read_table(spark, path, "review_lines"), "line_id")
     # The name is percent-encoded, but a plus sign in it stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(path).select(
+    scan = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
         name.alias("file_name"),
         F.col("value").alias("line"),
     )
-    in_file = Window.partitionBy("file").orderBy("split")
-    shifts = (
+    lines = materialize(spread(scan, "row"))
+    last_line = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - 1
+    shifts = Lookup.of(
         lines.groupBy("file", "split")
         .agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
-        .select("file", "split", (F.sum("n_lines").over(in_file) - 1 - F.col("last_row")).alias("shift"))
-    )
-    return (
-        spread(lines, "row")
-        .join(Lookup.of(shifts).hinted, ["file", "split"])
-        .select((F.col("row") + F.col("shift")).alias("line_id"), "file_name", "line")
+        .select("file", "split", (last_line - F.col("last_row")).alias("shift"))
     )
+    numbered = lines.join(shifts.hinted, ["file", "split"])
+    return numbered.selectExpr("row + shift AS line_id", "file_name", "line")
 
 
 def read_stopwords(spark: SparkSession, path: str) -> frozenset[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """Quote the characters that Spark's readers would take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
 class FilePath:

@@ -9,7 +9,7 @@ from termloom.operators.changes import add_totals, original_versions, winning_ch
 from termloom.operators.corpus import tokenize
 from termloom.operators.skew import Lookup
 from termloom.operators.term_stats import count_words
-from termloom.runtime import materialize, partition_by, spread
+from termloom.runtime import materialize, spread
 from termloom.sources.files import read_corpus, read_stopwords
 from termloom.sources.store import Update, updating
 from termloom.sources.tables import stream_table
@@ -54,7 +54,7 @@ def stream_document_frequency(
 
     def step(batch: DataFrame, update: Update) -> None:
         stored = update.read("documents")
-        new = materialize(with_terms(partition_by(winning_changes(batch, stored), "file_name")))
+        new = materialize(with_terms(winning_changes(batch, stored)))
         old = stored.join(Lookup.of(new.select("file_name")).hinted, "file_name", "left_semi")
         _tally(update, _signed(new, 1).unionByName(materialize(_signed(old, -1))))
         update.upsert("documents", new, ["file_name"])

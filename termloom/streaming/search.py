@@ -11,7 +11,6 @@ from termloom.operators.corpus import term_counts, tokenize
 from termloom.operators.queries import keyword_vectors, one_hot_vectors
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import VectorSpace, to_unit_length
-from termloom.runtime import partition_by
 from termloom.sources.files import read_stopwords, read_token_docs
 from termloom.sources.store import Store, Update, updating
 from termloom.sources.tables import read_table, stream_table
@@ -40,7 +39,7 @@ def stream_query_alerts(
 
     def step(batch: DataFrame, update: Update) -> None:
         new = unseen(batch, update.get("alerts"), "change_id", "loaded_at")
-        postings = term_counts(tokenize(partition_by(new, "change_id"), ignored))
+        postings = term_counts(tokenize(new, ignored))
         weights = to_unit_length(load_idf(update).weigh(postings), ["change_id"])
         alerts = (
             Lookup.of(keyword_vectors(read_table(update.spark, queries, "query_files")))

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from termloom.runtime import SESSION_SETTINGS
 from tests import awkward_tables
 from tests.helpers import settings
 
@@ -13,6 +14,7 @@ from tests.helpers import settings
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

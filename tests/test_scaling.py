@@ -39,6 +39,17 @@ def test_salting_spreads_hot_and_null_keys(spark, facts, labels):
     assert max(sizes) < sum(sizes) / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_common_keys_are_broadcast_when_not_all_fit(spark, facts, capsys, how):
+    counts = KeyCounts.of(facts, "key")
+    with settings(spark, {"spark.termloom.broadcastBytes": "1000"}):
+        joined = counts.with_counts(facts, how)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert_rows(joined, facts.join(facts.groupBy("key").count(), "key", how))
+
+
 def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, labels):
     lookup = Lookup.of(labels.withColumn("label", F.repeat("label", 100)))
     assert lookup.n_bytes > 300 * 700
