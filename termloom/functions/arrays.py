@@ -1,6 +1,6 @@
 """Expressions over arrays, which do a document's own bookkeeping without a shuffle."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +11,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def strings(words: Iterable[str]) -> Column:
+    """A literal array of a few strings, which may be none."""
+    return F.lit(list(words)).cast("array<string>")
+
+
+def holds_any(values: Column | str, words: Iterable[str]) -> Column:
+    """Whether an array holds one of a few words."""
+    return F.arrays_overlap(values, strings(words))
+
+
 def compact(values: Column | str) -> Column:
     """The non-null strings of an array; a null array counts as empty."""
-    return F.array_compact(F.coalesce(values, F.array().cast("array<string>")))
+    return F.array_compact(F.coalesce(values, strings([])))
 
 
 def term_bag(tokens: Column | str) -> Column:
@@ -28,9 +38,10 @@ def term_bag(tokens: Column | str) -> Column:
                 ),
             )
 
-        positions = F.sequence(F.lit(0), F.size(ordered))
-        changes = F.filter(positions, lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1)))
-        return let(changes, entries)
+        def is_edge(position: Column) -> Column:
+            return ~F.get(ordered, position).eqNullSafe(F.get(ordered, position - 1))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), entries)
 
     return let(F.sort_array(tokens), runs)
 

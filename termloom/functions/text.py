@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import let
+from termloom.functions.arrays import let, strings
 
 # Java patterns. A word character is a Unicode letter or number, or the underscore.
 LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"
@@ -66,7 +66,7 @@ def search_tokens(text: Column | str) -> Column:
 
 def mentions(text: Column | str, words: Iterable[str]) -> Column:
     """A cheap substring test that holds for every text with one of ``words`` among its tokens."""
-    wanted = F.lit(sorted(set(words))).cast("array<string>")
+    wanted = strings(sorted(set(words)))
     return let(normalize(text), lambda plain: F.exists(wanted, lambda word: plain.contains(word)))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import let
+from termloom.functions.arrays import let, strings
 
 SCORE_PLACES = 9
 
@@ -45,9 +45,8 @@ def first_maximum(scores: Column | str) -> Column:
 
 def weight_in(vector: Mapping[str, float], term: Column | str) -> Column:
     """The weight that a literal query vector gives to ``term``; null if it gives none."""
-    terms = F.lit(list(vector)).cast("array<string>")
     values = F.lit(list(vector.values())).cast("array<double>")
-    return F.try_element_at(F.map_from_arrays(terms, values), term)
+    return F.try_element_at(F.map_from_arrays(strings(vector), values), term)
 
 
 def bm25(

@@ -29,7 +29,9 @@ def word_count(
     return read_back(counts, output, file_format)
 
 
-def ingest_corpus(spark: SparkSession, folder: str, output: str, replace: bool = False) -> DataFrame:
+def ingest_corpus(
+    spark: SparkSession, folder: str, output: str, replace: bool = False
+) -> DataFrame:
     """Gather a folder with one text file per document into a corpus table.
 
     Listing and opening many small files is slow, so it pays to do it once and run all other jobs
@@ -74,13 +76,14 @@ def merge_cleaned_corpus(
     The corpus table is read only to start an empty store. After that, just the changes that win
     are cleaned and written.
     """
-    words = read_stopwords(spark, stopwords)
+    ignored = read_stopwords(spark, stopwords)
     with updating(spark, store) as update:
-        if update.get("documents") is None:
+        if "documents" not in update:
             files = read_corpus(spark, corpus, with_times=True)
-            update.write("documents", clean(original_versions(files), words))
+            update.write("documents", clean(original_versions(files), ignored))
     with updating(spark, store) as update:
-        winners = winning_changes(read_table(spark, changes, "news_changes"), update.read("documents"))
-        update.upsert("documents", clean(winners, words), ["file_name"])
+        arrived = read_table(spark, changes, "news_changes")
+        winners = winning_changes(arrived, update.read("documents"))
+        update.upsert("documents", clean(winners, ignored), ["file_name"])
     current = Store(spark, store).read("documents").where(~F.col("removed"))
     return current.select("file_name", "change_id", "cleaned")

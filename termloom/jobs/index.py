@@ -35,18 +35,14 @@ def refresh_index(spark: SparkSession, changes: str, stopwords: str, store: str)
     weighed again, since any change moves the IDF.
     """
     with updating(spark, store) as update:
-        documents = update.read("documents")
-        winners = winning_changes(read_table(spark, changes, "news_changes"), documents)
+        arrived = read_table(spark, changes, "news_changes")
+        winners = winning_changes(arrived, update.read("documents"))
         changed = materialize(tokenize(winners, read_stopwords(spark, stopwords)))
         versions = Lookup.of(changed.select(*VERSION_COLUMNS))
         if versions.n_rows:
-
-            def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-                untouched = stored.join(versions.hinted, "file_name", "left_anti")
-                return untouched.select(new.columns).unionByName(new)
-
-            documents = merged(documents, versions.table)
-            counts = merged(update.read("postings"), term_counts(changed.select("file_name", "tokens")))
+            new_counts = term_counts(changed.select("file_name", "tokens"))
+            counts = _replace_files(update.read("postings"), versions, new_counts)
+            documents = _replace_files(update.read("documents"), versions, versions.table)
             n_docs = documents.where(~F.col("removed")).count()
             save_index(update, documents, counts, IdfModel.from_postings(counts, n_docs))
     return Store(spark, store).read("postings")
@@ -71,4 +67,10 @@ def load_index(store: Store) -> SearchIndex:
     documents = store.read("documents")
     key = documents.columns[0]
     keys = documents.where(~F.col("removed")).select(key)
-    return SearchIndex(key, store.properties["n_docs"], keys, store.read("idf"), store.read("postings"))
+    n_docs = store.properties["n_docs"]
+    return SearchIndex(key, n_docs, keys, store.read("idf"), store.read("postings"))
+
+
+def _replace_files(stored: DataFrame, changed: Lookup, new: DataFrame) -> DataFrame:
+    untouched = stored.join(changed.hinted, "file_name", "left_anti")
+    return untouched.select(new.columns).unionByName(new)

@@ -61,7 +61,7 @@ def rank_candidates(
     cutoff: str,
     retrain: bool = False,
 ) -> DataFrame:
-    """Score the judged pairs of newly modified files, having learned from the grades of older ones."""
+    """Score the judged pairs of newly modified files, having learned from older files' grades."""
     files, ignored = read_corpus(spark, corpus, with_times=True), read_stopwords(spark, stopwords)
     space = VectorSpace.of(tokenize(files, ignored), "file_name")
     asked = tokenize_queries(read_table(spark, queries, "query_files"), ignored)
@@ -70,14 +70,15 @@ def rank_candidates(
     )
     pairs = materialize(pair_grades(judged, files.drop("text"), "file_name"))
     is_old = _before("modified_at", cutoff)
-    _ensure_model(spark, model, retrain, lambda: RelevanceModel.fit(space, asked, pairs.where(is_old)))
+    graded = pairs.where(is_old)
+    _ensure_model(spark, model, retrain, lambda: RelevanceModel.fit(space, asked, graded))
     return RelevanceModel.load(spark, model).score(space, asked, pairs.where(~is_old))
 
 
 def cluster_documents(
     spark: SparkSession, token_docs: str, output: str, k: int = 20, replace: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Write each document's cluster (``documents``) and each cluster's size and terms (``clusters``)."""
+    """Write ``documents`` with their cluster, and ``clusters`` with their size and main terms."""
     with output_folder(spark, output, replace) as folder:
         space = VectorSpace.of(read_token_docs(spark, token_docs), "doc_id")
         assigned = clusters.cluster_documents(space, k)
@@ -88,9 +89,14 @@ def cluster_documents(
 
 
 def learn_topics(
-    spark: SparkSession, corpus: str, stopwords: str, output: str, k: int = 16, replace: bool = False
+    spark: SparkSession,
+    corpus: str,
+    stopwords: str,
+    output: str,
+    k: int = 16,
+    replace: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the main terms of a corpus's ``topics``, and each document's share in them (``mixes``)."""
+    """Write a corpus's ``topics`` with their main terms, and its documents' ``mixes`` of them."""
     with output_folder(spark, output, replace) as folder:
         tokenized = tokenize(read_corpus(spark, corpus), read_stopwords(spark, stopwords))
         found, mixes = topics.learn_topics(tokenized, "file_name", k)

@@ -65,6 +65,6 @@ def search_named_documents(
 ) -> DataFrame:
     """Clean the named files and rank all of them, as a corpus of their own, by one-hot cosine."""
     ignored = read_stopwords(spark, stopwords)
-    cleaned = materialize(clean(read_corpus(spark, corpus, names), ignored))
-    words = read_query(spark, query)
-    return search.search_tokenized(tokenize_cleaned(cleaned, ignored), "file_name", words, len(names))
+    cleaned = clean(read_corpus(spark, corpus, names), ignored)
+    tokenized = materialize(tokenize_cleaned(cleaned, ignored))
+    return search.search_tokenized(tokenized, "file_name", read_query(spark, query), len(names))

@@ -14,7 +14,7 @@ from termloom.sources.tables import read_table
 def sparse_vectors(
     spark: SparkSession, token_docs: str, output: str, replace: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Write a sparse unit TF-IDF vector per tokenized document (``vectors``) and the ``idf`` table."""
+    """Write the sparse unit TF-IDF ``vectors`` of a tokenized corpus, and its ``idf`` table."""
     with output_folder(spark, output, replace) as folder:
         documents, idf = vectors.sparse_vectors(read_token_docs(spark, token_docs), "doc_id")
         write_rows(documents, f"{folder}/vectors")
@@ -27,7 +27,8 @@ def dense_vectors(
 ) -> tuple[DataFrame, DataFrame]:
     """Write dense vectors over the most widespread terms (``vectors``) and those ``dimensions``."""
     with output_folder(spark, output, replace) as folder:
-        documents, terms = vectors.dense_vectors(read_token_docs(spark, token_docs), "doc_id", width)
+        tokenized = read_token_docs(spark, token_docs)
+        documents, terms = vectors.dense_vectors(tokenized, "doc_id", width)
         write_rows(documents, f"{folder}/vectors")
         write_rows(terms, f"{folder}/dimensions")
     return read_back(documents, f"{output}/vectors"), read_back(terms, f"{output}/dimensions")

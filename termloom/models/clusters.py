@@ -49,4 +49,5 @@ def describe_clusters(space: VectorSpace, assigned: DataFrame, n_terms: int = 10
     )
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     heaviest = top_terms(sums, ["cluster"], n_terms).groupBy("cluster").agg(in_order.alias("terms"))
-    return members.table.groupBy("cluster").agg(F.count("*").alias("n_docs")).join(heaviest, "cluster")
+    sizes = members.table.groupBy("cluster").agg(F.count("*").alias("n_docs"))
+    return sizes.join(heaviest, "cluster")

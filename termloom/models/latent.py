@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from termloom.functions import kernels
 from termloom.models.matrix import TermMatrix
-from termloom.operators.batch_search import best_hits
 from termloom.operators.corpus import term_counts
 from termloom.operators.ranking import best_first, top_k_per_group, with_position
 from termloom.runtime import partition_by
@@ -46,7 +45,7 @@ class LatentSpace:
         """The ``k`` closest documents to each tokenized query that has a term of the model.
 
         Queries are broadcast, a bounded number at a time, and each batch of documents hands on only
-        its ``k`` best per query. Returns ``query_id``, ``rank``, the key and the cosine as ``score``.
+        its ``k`` best per query. Returns ``query_id``, ``rank``, the key and ``score``, a cosine.
         """
         key, basis = self.matrix.key, self._broadcast(self.basis)
         documents = _embed(self.matrix.rows, key, basis)
@@ -62,12 +61,12 @@ class LatentSpace:
             return found.withColumn("position", F.col("position") + first)
 
         firsts = range(0, max(asked.count(), 1), _QUERIES_PER_BROADCAST)
-        scores = reduce(DataFrame.union, map(answer, firsts)).withColumnRenamed("position", "query_id")
-        hits = best_hits(scores, key, k).withColumnRenamed("query_id", "position")
+        scores = reduce(DataFrame.union, map(answer, firsts))
+        hits = top_k_per_group(scores, ["position"], best_first("score", key), k)
         return hits.join(asked, "position").select("query_id", "rank", key, "score")
 
     def related_terms(self, k: int = 5) -> DataFrame:
-        """Every term of the model with its ``k`` nearest: ``term, rank, related_term, similarity``."""
+        """The ``k`` nearest of each term of the model: ``term, rank, related_term, similarity``."""
         vectors = kernels.unit_rows(self.basis * self.strengths)
         closest = kernels.closest_rows("vector", self._broadcast(vectors), k + 1)
         names = self.matrix.vocabulary.renamed(term="related_term", column="position")

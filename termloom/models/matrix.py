@@ -61,11 +61,10 @@ class TermMatrix:
         """One pass over the rows; see :func:`termloom.functions.kernels.back_projection`."""
         shared = self.rows.sparkSession.sparkContext.broadcast(basis)
         rank = basis.shape[1]
+        task = kernels.back_projection(shared, winner_takes_all)
         totals = (
             self.rows.select("entries")
-            .mapInArrow(
-                kernels.back_projection(shared, winner_takes_all), "column bigint, sums array<double>"
-            )
+            .mapInArrow(task, "column bigint, sums array<double>")
             .groupBy("column")
             .agg(F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(rank))}) AS sums"))
             .toArrow()
@@ -84,11 +83,12 @@ class TermMatrix:
 
 def _unit_rows(postings: DataFrame, key: list[str], vocabulary: Lookup) -> DataFrame:
     entry = F.when(F.col("column").isNotNull(), F.struct("column", F.col("weight").alias("value")))
-    scaled = F.transform("entries", lambda e: e.withField("value", e.value / F.col("norm")))
+    in_order = F.sort_array("entries")
+    scaled = F.transform(in_order, lambda e: e.withField("value", e.value / F.col("norm")))
     return (
         vocabulary.join(postings, "term", "left")
         .withColumn("weight", log_tf("tf") * F.col("idf"))
         .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sqrt(sum_squares()).alias("norm"))
+        .agg(F.collect_list(entry).alias("entries"), F.sqrt(sum_squares()).alias("norm"))
         .select(*key, scaled.alias("entries"))
     )

@@ -21,7 +21,7 @@ def fit(reviews: DataFrame, max_terms: int = 1024, min_z: float = 3.0) -> Pipeli
     """
     rated = _distinct(reviews.where(F.col("overall").between(LOWEST, HIGHEST)), "overall")
     # One wordless review of middling rating is the prior, and keeps a model possible without data.
-    prior = reviews.sparkSession.range(1, numPartitions=1).select(F.lit((LOWEST + HIGHEST) / 2), F.array())
+    prior = reviews.sparkSession.sql(f"SELECT {(LOWEST + HIGHEST) / 2}D, array()")
     examples, figures = measure(
         rated.select("overall", _tokens()).union(prior),
         mean=F.avg("overall"),

@@ -27,7 +27,7 @@ def recommend(
 
     votes = Lookup.of(_neighbours(history, authors, neighbours, basket_size)).join(history, "item")
     offers = (
-        votes.select("reviewer_id", F.col("other").alias("item"), "vote", F.lit(False).alias("seen"))
+        votes.selectExpr("reviewer_id", "other AS item", "vote", "false AS seen")
         .union(_popular(authors, items.n_rows, k).select("*", F.lit(0.0), F.lit(False)))
         .union(history.select("reviewer_id", "item", F.lit(0.0), F.lit(True)))
         .groupBy("reviewer_id", "item")
@@ -65,6 +65,7 @@ def _popular(authors: KeyCounts, n_items: int, k: int) -> DataFrame:
     """Offer each author so many of the most popular items that ``k`` of them must be new."""
     needed = F.least(F.col("count") + k, F.lit(n_items))
     # In blocks, so that a very long history makes many rows rather than one huge array.
-    blocks = authors.table.withColumn("start", F.explode(F.sequence(F.lit(0), needed - 1, F.lit(_BLOCK))))
+    starts = F.sequence(F.lit(0), needed - 1, F.lit(_BLOCK))
+    blocks = authors.table.withColumn("start", F.explode(starts))
     item = F.explode(F.sequence("start", F.least(F.col("start") + _BLOCK, needed) - 1))
     return partition_by(blocks, "reviewer_id", "start").select("reviewer_id", item.alias("item"))

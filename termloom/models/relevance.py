@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import comparable, ratio
+from termloom.operators.corpus import distinct_terms
 from termloom.operators.ranking import top_k_per_group
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import VectorSpace
@@ -36,10 +37,7 @@ class RelevanceModel:
         cls, space: VectorSpace, queries: DataFrame, grades: DataFrame, profile_terms: int = 200
     ) -> RelevanceModel:
         """Learn from tokenized ``queries`` and ``grades``, which has one row per graded pair."""
-        graded = materialize(grades.select("query_id", space.key, "grade").dropna())
-        per_query = graded.groupBy("query_id").agg(F.avg("grade").alias("mean"), F.count("*").alias("n"))
-        pull = (F.col("grade") - F.col("mean")) / F.col("n")
-        pairs = Lookup.of(per_query).join(graded, "query_id").select(*graded.columns, pull.alias("pull"))
+        pairs = _with_pull(materialize(grades.select("query_id", space.key, "grade").dropna()))
         terms = _pair_terms(space, pairs)
 
         covariances = terms.groupBy("query_id", "term").agg(
@@ -53,10 +51,10 @@ class RelevanceModel:
         examples = _features(pairs, terms, space.key, queries, profiles).select("grade", *_FEATURES)
         # The prior, one pair that matches nothing and is irrelevant, keeps a model possible
         # without any grades.
-        prior = grades.sparkSession.range(1, numPartitions=1).select([F.lit(0)] * len(examples.columns))
+        prior = grades.sparkSession.sql("SELECT " + ", ".join("0" for _ in examples.columns))
         stages = [
             VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-            LinearRegression(labelCol="grade", predictionCol="score", regParam=0.001, solver="normal"),
+            LinearRegression(labelCol="grade", predictionCol="score", regParam=0.001),
         ]
         return cls(profiles, Pipeline(stages=stages).fit(materialize(examples.union(prior))))
 
@@ -77,6 +75,15 @@ class RelevanceModel:
         return self.blend.transform(features).select("query_id", space.key, "score")
 
 
+def _with_pull(graded: DataFrame) -> DataFrame:
+    """Add each pair's ``pull`` on its query's profile: its share of a covariance with the grade."""
+    per_query = graded.groupBy("query_id").agg(
+        F.avg("grade").alias("mean"), F.count("*").alias("n_pairs")
+    )
+    pull = (F.col("grade") - F.col("mean")) / F.col("n_pairs")
+    return Lookup.of(per_query).join(graded, "query_id").select(*graded.columns, pull.alias("pull"))
+
+
 def _pair_terms(space: VectorSpace, pairs: DataFrame) -> DataFrame:
     """Repeat every pair for each term of its document, with that term's unit weight."""
     scaled = Lookup.of(space.norms.join(pairs, space.key))
@@ -87,8 +94,7 @@ def _pair_terms(space: VectorSpace, pairs: DataFrame) -> DataFrame:
 def _features(
     pairs: DataFrame, terms: DataFrame, key: str, queries: DataFrame, profiles: DataFrame
 ) -> DataFrame:
-    words = F.array_distinct("tokens")
-    asked = queries.select("query_id", F.size(words).alias("n_words"), F.explode(words).alias("term"))
+    asked = distinct_terms(queries).select("query_id", "n_terms", F.explode("terms").alias("term"))
     known = Lookup.of(asked.join(profiles, ["query_id", "term"], "full"))
     # A training pair is matched with the profile less its own pull on it, as a new pair would be.
     others = F.col("profile_weight") - F.col("pull") * F.col("weight")
@@ -96,8 +102,8 @@ def _features(
         terms.join(known.hinted, ["query_id", "term"])
         .groupBy("query_id", key)
         .agg(
-            F.sum(F.col("weight") / F.sqrt("n_words")).alias("cosine"),
-            F.sum(1 / F.col("n_words")).alias("coverage"),
+            F.sum(F.col("weight") / F.sqrt("n_terms")).alias("cosine"),
+            F.sum(1 / F.col("n_terms")).alias("coverage"),
             F.sum(F.col("weight") * others).alias("profile_match"),
         )
     )

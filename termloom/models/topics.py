@@ -1,9 +1,10 @@
 """Learn the topics of a corpus by latent Dirichlet allocation."""
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import let
@@ -22,39 +23,45 @@ def learn_topics(
     updates: int = 24,
     seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
-    """Return the topics as ``topic, terms, term_shares``, and the key with ``topic, share``.
+    """Return the topics as ``topic, terms``, and the documents as their key with ``topic, share``.
 
     Every document has a row per topic, and its shares sum to 1. The model covers the ``max_terms``
     most frequent terms, less those in over a fifth of the documents, which belong to no subject.
     It is fitted online, on batches that add up to twice the corpus at least.
     """
+    spark, even = tokenized.sparkSession, F.array_repeat(F.lit(1 / k), k)
     documents, figures = measure(tokenized.select(key, "tokens"), n_docs=F.count("*"))
     n_docs = figures["n_docs"]
     counter = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=max_terms, minDF=2, maxDF=max(n_docs / 5, 20)
+        inputCol="tokens",
+        outputCol="features",
+        vocabSize=max_terms,
+        minDF=2,
+        maxDF=max(n_docs / 5, 20),
     ).fit(documents)
     vocabulary = counter.vocabulary
-    even = F.array_repeat(F.lit(1 / k), k)
-    described = [(topic, [], []) for topic in range(k)]
-    mixes = documents.select(key, even.alias("mix"))
-
-    if vocabulary:
-        counts = materialize(counter.transform(documents).drop("tokens"))
-        batch_share = min(max(2 / updates, _SMALLEST_BATCH / n_docs), 1.0)
-        model = LDA(
-            k=k, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-        ).fit(counts)
-        described = [
-            (topic, [vocabulary[i] for i in indices], shares)
-            for topic, indices, shares in model.describeTopics(n_terms).collect()
-        ]
-        # A document without any term of the model gets zeros from it.
-        mix = let(
-            vector_to_array("topicDistribution"),
-            lambda shares: F.when(F.array_max(shares) > 0, shares).otherwise(even),
-        )
-        mixes = model.transform(counts).select(key, mix.alias("mix"))
-
-    schema = "topic int, terms array<string>, term_shares array<double>"
-    topics = tokenized.sparkSession.createDataFrame(described, schema)
-    return topics, mixes.select(key, F.posexplode_outer("mix").alias("topic", "share"))
+    if not vocabulary:
+        return _topic_table(spark, [[]] * k), _shares(documents, key, even)
+
+    counts = materialize(counter.transform(documents).drop("tokens"))
+    batch_share = min(max(2 / updates, _SMALLEST_BATCH / n_docs), 1.0)
+    learner = LDA(k=k, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    model = learner.fit(counts)
+    described = sorted(model.describeTopics(n_terms).collect())
+    terms = [[vocabulary[i] for i in topic.termIndices] for topic in described]
+    # A document without any term of the model gets zeros from it.
+    mix = let(
+        vector_to_array("topicDistribution"),
+        lambda shares: F.when(F.array_max(shares) > 0, shares).otherwise(even),
+    )
+    return _topic_table(spark, terms), _shares(model.transform(counts), key, mix)
+
+
+def _topic_table(spark: SparkSession, terms: list[list[str]]) -> DataFrame:
+    numbers = pa.array(range(len(terms)), pa.int32())
+    lists = pa.array(terms, pa.list_(pa.string()))
+    return spark.createDataFrame(pa.table({"topic": numbers, "terms": lists}))
+
+
+def _shares(documents: DataFrame, key: str, mix: Column) -> DataFrame:
+    return documents.select(key, F.posexplode(mix).alias("topic", "share"))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import bm25, comparable, log_tf, ratio
-from termloom.operators.queries import keyword_vector, keyword_vectors, one_hot_vectors, query_terms
+from termloom.operators.queries import keyword_vectors, one_hot_vectors, query_terms
 from termloom.operators.ranking import best_first, top_k, top_k_per_group
-from termloom.operators.search import cosine_scores
+from termloom.operators.search import keyword_scores
 from termloom.operators.skew import KeyCounts, Lookup
 from termloom.operators.tfidf import VectorSpace, to_unit_length, top_terms
 from termloom.runtime import measure
@@ -123,15 +123,16 @@ def search_with_feedback(
     return hits(expanded.select("query_id", "term", F.col("weight").alias("query_weight")))
 
 
-def more_like_this(space: VectorSpace, words: Sequence[str], hits: int = 10, k: int = 5) -> DataFrame:
+def more_like_this(
+    space: VectorSpace, words: Sequence[str], hits: int = 10, k: int = 5
+) -> DataFrame:
     """For each of a keyword query's best ``hits``, the ``k`` most similar other documents.
 
     Each hit's own vector is run as a query, so ``query_id`` holds the key of the hit.
     """
     key = space.key
-    weights = space.model.weigh(space.bags.select(key, F.inline_outer("bag")), "left")
-    scores = cosine_scores(weights, [key], score=keyword_vector(words))
-    seeds = Lookup.of(top_k(scores, best_first("score", key), hits).select(key))
+    best = top_k(keyword_scores(space, words), best_first("score", key), hits)
+    seeds = Lookup.of(best.select(key))
     vectors = space.only(seeds.hinted).unit_weights.select(
         F.col(key).alias("query_id"), "term", F.col("weight").alias("query_weight")
     )
@@ -140,6 +141,23 @@ def more_like_this(space: VectorSpace, words: Sequence[str], hits: int = 10, k:
     return best_hits(similar.where(F.col("query_id") != F.col(key)), key, k)
 
 
+def explain_hits(space: VectorSpace, queries: DataFrame, hits: DataFrame) -> DataFrame:
+    """Split keyword hits into a row per query word: ``term, tf, df, contribution``.
+
+    A hit's contributions add up to its score. A word with ``df`` 0 is unknown to the corpus.
+    """
+    key, found = space.key, Lookup.of(hits.select("query_id", "rank", space.key))
+    words = keyword_vectors(queries).join(space.model.table.drop("idf"), "term", "left")
+    held = space.only(found.hinted).unit_weights.select(key, "term", "tf", "weight")
+    return (
+        found.table.join(words, "query_id")
+        .join(held, [key, "term"], "left")
+        .withColumn("contribution", F.col("query_weight") * F.col("weight"))
+        .fillna(0, ["tf", "df", "contribution"])
+        .select("query_id", "rank", key, "term", "tf", "df", "contribution")
+    )
+
+
 def _search(space: VectorSpace, queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     scores = with_zero_scores(cosines(space, vectors), queries, space.bags.select(space.key), k)
     return best_hits(scores, space.key, k)

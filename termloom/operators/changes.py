@@ -55,6 +55,14 @@ def add_totals(stored: DataFrame | None, new: DataFrame, key: Sequence[str]) ->
     return stored.select(new.columns).unionByName(new).groupBy(*key).agg(*sums)
 
 
+def changed_totals(stored: DataFrame | None, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like :func:`add_totals`, but only for the keys of ``new``."""
+    if stored is None:
+        return new
+    added = Lookup.of(new)
+    return add_totals(stored.join(added.hinted, list(key), "left_semi"), added.table, key)
+
+
 def unseen(records: DataFrame, seen: DataFrame | None, record_id: str, time: str) -> DataFrame:
     """One row for each record id that ``seen`` doesn't hold yet.
 

@@ -28,12 +28,10 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     even = 1 / max(nodes.n_rows, 1)
     sending, value = edges, F.lit(even)
     for _ in range(iterations):
-        inbox, figures = measure(
-            sending.groupBy(F.col("target").alias("node")).agg(
-                F.sum(value / F.col("n_outbound")).alias("received"), F.count("*").alias("n_inbound")
-            ),
-            received=F.sum("received"),
+        inbox = sending.groupBy(F.col("target").alias("node")).agg(
+            F.sum(value / F.col("n_outbound")).alias("received"), F.count("*").alias("n_inbound")
         )
+        inbox, figures = measure(inbox, received=F.sum("received"))
         floor = (1 - damping * (figures["received"] or 0.0)) * even
         sending = senders.join(edges, inbox, "left")
         value = floor + damping * F.expr("coalesce(received, 0)")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import is_among
-from termloom.functions.weights import idf
+from termloom.functions.weights import idf, ratio
 from termloom.operators.batch_search import best_hits, with_zero_scores
 from termloom.operators.skew import Lookup
-from termloom.operators.tfidf import IdfModel, normalize
+from termloom.operators.tfidf import IdfModel, normalize, vector_norms
 
 # Up to this many query terms are handed to the scan as a filter.
 _PUSHED_TERMS = 10_000
@@ -21,9 +21,16 @@ def weighted_postings(counts: DataFrame, key: str, model: IdfModel) -> DataFrame
     Postings are split into ranges of term and key. A stored term is thus found through file
     statistics, and a very common term fills several files instead of one huge one.
     """
+    weights = model.weigh(counts)
+    if model.terms.is_small:
+        # Weighing twice then shuffles nothing, where a window would shuffle all postings.
+        norms = Lookup.of(vector_norms(weights, [key]).select(key, "norm"))
+        unit_weight = ratio(F.col("weight"), F.col("norm"))
+        scaled = weights.join(norms.hinted, key).withColumn("unit_weight", unit_weight)
+    else:
+        scaled = normalize(weights, [key])
     return (
-        normalize(model.weigh(counts), [key])
-        .select("term", key, "tf", "weight", "unit_weight")
+        scaled.select("term", key, "tf", "weight", "unit_weight")
         .repartitionByRange("term", key)
         .sortWithinPartitions("term")
     )
@@ -54,7 +61,7 @@ class SearchIndex:
         )
 
     def search(self, queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
-        """Every query's ``k`` best documents by the cosine with its vector, zero scores included."""
+        """Every query's ``k`` best documents by cosine with its vector, zero scores included."""
         asked, postings = Lookup.of(vectors), self.postings
         if asked.n_rows <= _PUSHED_TERMS:
             postings = postings.where(is_among("term", [row.term for row in asked.table.collect()]))

@@ -91,7 +91,8 @@ def _author_pairs(history: DataFrame, authors: KeyCounts, rows_per_salt: int) ->
     return (
         authors.salted_join(low, high, rows_per_salt=rows_per_salt)
         .where("low < high")
-        .selectExpr("low", "high", "1 AS n_ordinary", "bit_count(low_mask & high_mask) AS n_prolific")
+        .withColumn("n_prolific", F.expr("bit_count(low_mask & high_mask)"))
+        .selectExpr("low", "high", "1 AS n_ordinary", "n_prolific")
     )
 
 
@@ -127,7 +128,8 @@ def _mask_pairs(masks: Lookup, k: int, rows_per_salt: int) -> DataFrame:
         KeyCounts.of(asking, "bit_pair")
         .salted_join(asking, offering, rows_per_salt=rows_per_salt)
         .where("(mask & other_mask & (upper | (upper - 1))) = bit_pair")
-        .selectExpr("mask", "explode(firsts) AS other", "bit_count(mask & other_mask) AS n_prolific")
+        .withColumn("n_prolific", F.expr("bit_count(mask & other_mask)"))
+        .selectExpr("mask", "explode(firsts) AS other", "n_prolific")
     )
     best = top_k_per_group(offers, ["mask"], [F.desc("n_prolific"), "other"], k + 1)
     return (

@@ -58,7 +58,7 @@ def search_products(
 
 
 def term_rating_profile(reviews: DataFrame, stopwords: Collection[str]) -> DataFrame:
-    """For every term of the rated reviews: ``n_reviews``, their ``avg_rating`` and ``n_products``."""
+    """For every term of the rated reviews: ``n_reviews, avg_rating, n_products``."""
     rated = reviews.where("overall IS NOT NULL").select(
         "asin", "overall", F.col("review_text").alias("text")
     )

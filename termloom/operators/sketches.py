@@ -19,7 +19,7 @@ _SKETCHES_PER_MERGE = 1000
 
 
 def vocabulary_growth(tokenized: DataFrame, period: str, precision: int = 15) -> DataFrame:
-    """Per period, ``n_docs`` and the estimated distinct ``period_terms`` and ``total_terms`` so far.
+    """Per period: ``n_docs``, and estimates of its distinct ``period_terms`` and ``total_terms``.
 
     HyperLogLog with ``2 ** precision`` registers; the default has a standard error of 0.6%. The
     running union is a window over one sketch per period.
@@ -51,6 +51,7 @@ def frequent_words(
     and the cut lies midway between the two bounds.
     """
     counters, most = math.ceil(14 / share), math.ceil(2 / share)
+    summary = f"approx_top_k_accumulate(word, {counters})"
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})"
     return (
         documents.select(
@@ -58,7 +59,9 @@ def frequent_words(
             F.explode(text.word_runs(F.lower("text"))).alias("word"),
         )
         .groupBy("part")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("n"))
+        .agg(F.expr(summary).alias("sketch"), F.count("*").alias("n"))
+        # Grouped by a constant, because Spark fails to combine no sketches at all.
+        .groupBy(F.lit("all"))
         .agg(F.expr(merged).alias("candidates"), F.sum("n").alias("n_words"))
         .select("n_words", F.inline("candidates").alias("word", "est_count"))
         .where(F.col("est_count") >= 0.75 * share * F.col("n_words"))

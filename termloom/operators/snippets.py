@@ -15,14 +15,14 @@ from termloom.functions.weights import comparable, first_maximum, idf, log_tf
 from termloom.operators.corpus import document_lines, term_counts, tokenize
 from termloom.operators.queries import keyword_vector, keyword_vectors
 from termloom.operators.ranking import best_first, top_k_per_group
-from termloom.operators.search import cosine_scores, search_documents
+from termloom.operators.search import cosine_scores, search_documents, with_texts
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import to_unit_length
 from termloom.runtime import materialize, partition_by
 
 
 def line_weights(documents: DataFrame, key: str, stopwords: Collection[str]) -> DataFrame:
-    """The key with ``line_no, term, tf, lf, line_idf, weight``; ``lf`` counts lines with the term."""
+    """The key with ``line_no, term, tf, lf, line_idf, weight``: ``lf`` lines hold the term."""
     lines = document_lines(partition_by(documents.select(key, "text"), key))
     return _weigh_lines(lines, key, stopwords).where(F.col("term").isNotNull()).drop("n_lines")
 
@@ -57,8 +57,8 @@ def search_with_snippets(
     documents: DataFrame, key: str, stopwords: Collection[str], words: Sequence[str], k: int = 10
 ) -> DataFrame:
     """The ``k`` documents most relevant to a keyword query, each with its most relevant line."""
-    hits = F.broadcast(search_documents(documents, key, stopwords, words, k))
-    found = documents.join(hits, key).select("rank", key, F.col("score").alias("doc_score"), "text")
+    hits = search_documents(documents, key, stopwords, words, k)
+    found = with_texts(hits.withColumnRenamed("score", "doc_score"), documents, key)
     return best_lines(materialize(found), key, stopwords, words)
 
 
@@ -94,7 +94,6 @@ def central_lines(
     Centrality is PageRank over the lines of the document, linked by their cosine (LexRank; Erkan
     and Radev, 2004). All iterations happen in the task that read the document, with no shuffle.
     """
-    best = F.col("line_no")
     return (
         documents.where(F.col("text") != "")
         .select(key, text.lines("text").alias("lines"))
@@ -102,7 +101,8 @@ def central_lines(
         .withColumn("tokens", arrays.each_without("tokens", stopwords))
         .withColumn("values", line_centrality("tokens", iterations, damping))
         .withColumn("line_no", first_maximum("values"))
-        .select(key, best, F.col("lines")[best].alias("line"), F.col("values")[best].alias("centrality"))
+        .withColumns({"line": F.get("lines", "line_no"), "centrality": F.get("values", "line_no")})
+        .select(key, "line_no", "line", "centrality")
     )
 
 

@@ -48,7 +48,8 @@ def _close_terms(words: DataFrame, vocabulary: DataFrame, edits: int) -> DataFra
     size = boundary(F.col("piece") + 1) - start
 
     def signature(source: str, position: Column) -> Column:
-        return F.xxhash64("length", "piece", F.substr(source, position + 1, size)).alias("signature")
+        letters = F.substr(source, position + 1, size)
+        return F.xxhash64("length", "piece", letters).alias("signature")
 
     probes = (
         words.withColumn("lowered", F.lower("word"))

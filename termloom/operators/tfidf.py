@@ -88,7 +88,7 @@ class VectorSpace:
         return replace(self, bags=self.bags.join(keys, self.key, "left_semi"))
 
     def has_weight(self) -> Column:
-        """Whether a row of ``bags`` has a positive weight: a term that some other document lacks."""
+        """Whether a row of ``bags`` has a positive weight: a term that some document lacks."""
         n_universal = 0
         if self.model.terms.largest == self.model.n_docs:
             n_universal = self.model.table.where(F.col("df") == self.model.n_docs).count()

@@ -24,19 +24,25 @@ def predict_rating_from_text(
     return jobs.predict_ratings(spark, reviews, scratch_path(spark, "rating-model"), cutoff)
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: str = REVIEW_CUTOFF) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, cutoff: str = REVIEW_CUTOFF
+) -> DataFrame:
     """Ten new products for everyone who had written a review by the cutoff."""
     reviews = inputs.table(spark, data_dir, "reviews")
     return recommend(reviews.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")))
 
 
-def classify_news_section(spark: SparkSession, data_dir: str, cutoff: str = NEWS_CUTOFF) -> DataFrame:
+def classify_news_section(
+    spark: SparkSession, data_dir: str, cutoff: str = NEWS_CUTOFF
+) -> DataFrame:
     """A section for every newer news file, learned from the editors' labels of older ones."""
     paths = inputs.paths(data_dir, "news_files", "news_labels", "stopwords")
     return jobs.classify_sections(spark, *paths, scratch_path(spark, "section-model"), cutoff)
 
 
-def learn_search_ranking(spark: SparkSession, data_dir: str, cutoff: str = NEWS_CUTOFF) -> DataFrame:
+def learn_search_ranking(
+    spark: SparkSession, data_dir: str, cutoff: str = NEWS_CUTOFF
+) -> DataFrame:
     """A relevance score for every judged pair of a newer file, learned from older files' grades."""
     paths = inputs.paths(data_dir, "news_files", "query_files", "judgments", "stopwords")
     return jobs.rank_candidates(spark, *paths, scratch_path(spark, "relevance-model"), cutoff)
@@ -58,8 +64,9 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latent_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten news files closest in meaning to every saved query."""
-    saved, stopwords = inputs.table(spark, data_dir, "query_files"), inputs.stopwords(spark, data_dir)
-    return _latent_news(spark, data_dir).search(tokenize_queries(saved, stopwords))
+    saved = inputs.table(spark, data_dir, "query_files")
+    queries = tokenize_queries(saved, inputs.stopwords(spark, data_dir))
+    return _latent_news(spark, data_dir).search(queries)
 
 
 def learn_related_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,12 @@ def batch_search_with_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     return snippets.add_snippets(hits, _saved(spark, data_dir), news, "file_name", stopwords)
 
 
+def explain_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each word of a saved query adds to the score of each of its ten hits."""
+    space, saved = inputs.news_space(spark, data_dir), _saved(spark, data_dir)
+    return batch.explain_hits(space, saved, batch.search_keywords(space, saved))
+
+
 def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best news files for every saved query, looked up in a stored index."""
     news, stopwords, saved = inputs.paths(data_dir, "news_files", "stopwords", "query_files")

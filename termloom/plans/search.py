@@ -24,7 +24,9 @@ def search_documents(spark: SparkSession, data_dir: str, words: Words = NEWS_QUE
     return jobs.search_documents(spark, *_corpus_paths(data_dir), words)
 
 
-def search_with_snippets(spark: SparkSession, data_dir: str, words: Words = NEWS_QUERY) -> DataFrame:
+def search_with_snippets(
+    spark: SparkSession, data_dir: str, words: Words = NEWS_QUERY
+) -> DataFrame:
     """The ten most relevant news files with their most relevant lines, as written to one file."""
     output = scratch_path(spark, "hits")
     return jobs.search_with_snippets(spark, *_corpus_paths(data_dir), words, output)
@@ -43,7 +45,9 @@ def search_named_documents(
     return jobs.search_named_documents(spark, *_corpus_paths(data_dir), words, names)
 
 
-def score_all_documents(spark: SparkSession, data_dir: str, words: Words = UNTIDY_QUERY) -> DataFrame:
+def score_all_documents(
+    spark: SparkSession, data_dir: str, words: Words = UNTIDY_QUERY
+) -> DataFrame:
     """The keyword cosine and the one-hot cosine of every news file."""
     return search.score_documents(*_corpus(spark, data_dir), words)
 

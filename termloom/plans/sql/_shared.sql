@@ -47,7 +47,9 @@ tokens AS NOT MATERIALIZED (
     WHERE length(term) > 1
 ),
 terms AS NOT MATERIALIZED (SELECT * FROM tokens ANTI JOIN stopwords ON term = word),
-postings AS NOT MATERIALIZED (SELECT source, name, number, term, count(*) AS tf FROM terms GROUP BY ALL),
+postings AS NOT MATERIALIZED (
+    SELECT source, name, number, term, count(*) AS tf FROM terms GROUP BY ALL
+),
 
 -- The news corpus, weighted.
 news_idf AS (
@@ -79,21 +81,30 @@ line_weights AS (
         WHERE source = 'line'
     )
 ),
-news_cosines AS (
-    SELECT a.file_name AS file_a, b.file_name AS file_b, sum(a.unit_weight * b.unit_weight) AS cosine
+news_links AS MATERIALIZED (
+    SELECT a.file_name AS file_a, b.file_name AS file_b,
+        sum(a.unit_weight * b.unit_weight) AS cosine
     FROM news_weights a JOIN news_weights b ON a.term = b.term AND a.file_name <> b.file_name
-    GROUP BY ALL
+    GROUP BY ALL HAVING round(cosine, 9) >= 0.8
+),
+stories AS (
+    WITH RECURSIVE reached(file_name, other) AS (
+        SELECT file_name, file_name FROM news_files
+        UNION
+        SELECT file_name, file_b FROM reached JOIN news_links ON other = file_a
+    )
+    SELECT file_name, min(other) AS story, count(*) AS n_files FROM reached GROUP BY file_name
 ),
 
 -- The standing query against files and lines.
+standing_scores AS (
+    SELECT file_name, coalesce(sum(unit_weight), 0) / sqrt(3) AS score
+    FROM news_files LEFT JOIN (news_weights JOIN standing_query USING (term)) USING (file_name)
+    GROUP BY ALL
+),
 standing_hits AS (
     SELECT row_number() OVER (ORDER BY round(score, 9) DESC, file_name)::INT AS rank, *
-    FROM (
-        SELECT file_name, coalesce(sum(unit_weight), 0) / sqrt(3) AS score
-        FROM news_files LEFT JOIN (news_weights JOIN standing_query USING (term)) USING (file_name)
-        GROUP BY ALL
-    )
-    QUALIFY rank <= 10
+    FROM standing_scores QUALIFY rank <= 10
 ),
 standing_lines AS (
     SELECT *, row_number() OVER (
@@ -197,9 +208,11 @@ dump_lines AS (
             ELSE 'ok'
         END AS status
     FROM (
-        SELECT *, CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line END AS object
+        SELECT *,
+            CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line END AS object
         FROM (
-            SELECT 'reviews' AS feed, '$.overall' AS field, 'bad_rating' AS misfit, * FROM review_lines
+            SELECT 'reviews' AS feed, '$.overall' AS field, 'bad_rating' AS misfit, *
+            FROM review_lines
             UNION ALL SELECT 'products', '$.price', 'bad_price', * FROM product_lines
         )
     )

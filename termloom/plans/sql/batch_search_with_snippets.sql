@@ -6,4 +6,5 @@ SELECT query_id, rank, file_name, score AS doc_score, line_no, line, coalesce(do
 FROM saved_hits
 LEFT JOIN news_lines USING (file_name)
 LEFT JOIN line_scores USING (query_id, file_name, line_no)
-QUALIFY row_number() OVER (PARTITION BY query_id, rank ORDER BY round(line_score, 9) DESC, line_no) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY query_id, rank ORDER BY round(line_score, 9) DESC, line_no) = 1

@@ -4,7 +4,9 @@ WITH grades AS (
 ),
 ideal AS (
     SELECT query_id, sum(grade / log2(rank + 1)) AS gain
-    FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS rank FROM grades)
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS rank FROM grades
+    )
     WHERE rank <= 10 GROUP BY query_id
 )
 SELECT query_id, count(grade) AS n_judged, count(*) FILTER (grade > 0) / 10 AS precision_at_10,

@@ -7,7 +7,8 @@ moved AS (
     FROM (
         SELECT query_id, term, query_weight FROM one_hot_words
         UNION ALL
-        SELECT query_id, term, 0.75 * unit_weight / n_hits FROM first_hits JOIN doc_weights USING (doc_id)
+        SELECT query_id, term, 0.75 * unit_weight / n_hits
+        FROM first_hits JOIN doc_weights USING (doc_id)
     )
     GROUP BY query_id, term
     QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY round(pulled, 9) DESC, term) <= 20

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT term AS first_term, lead(term) OVER (PARTITION BY name, number ORDER BY place) AS second_term
+    SELECT term AS first_term,
+        lead(term) OVER (PARTITION BY name, number ORDER BY place) AS second_term
     FROM terms WHERE source = 'line'
     QUALIFY second_term IS NOT NULL
 )

@@ -3,6 +3,7 @@ WITH weights AS (
         (SELECT count(DISTINCT asin) FROM reviews) / count(*) OVER (PARTITION BY term)) AS weight
     FROM terms WHERE source = 'review' AND name IS NOT NULL GROUP BY name, term
 )
-SELECT asin, row_number() OVER (PARTITION BY asin ORDER BY round(weight, 9) DESC, term)::INT AS rank,
+SELECT asin,
+    row_number() OVER (PARTITION BY asin ORDER BY round(weight, 9) DESC, term)::INT AS rank,
     term, tf, weight
 FROM weights QUALIFY rank <= 10

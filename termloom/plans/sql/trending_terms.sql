@@ -9,6 +9,7 @@ scored AS (
     FROM postings JOIN news_idf USING (term) JOIN dated ON name = file_name
     WHERE source = 'news' GROUP BY month, term, n_docs, month_docs, df
 )
-SELECT month, row_number() OVER (PARTITION BY month ORDER BY round(score, 9) DESC, term)::INT AS rank,
+SELECT month,
+    row_number() OVER (PARTITION BY month ORDER BY round(score, 9) DESC, term)::INT AS rank,
     term, month_df, score
 FROM scored QUALIFY rank <= 10

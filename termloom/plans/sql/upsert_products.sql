@@ -1,4 +1,6 @@
-WITH stored AS (SELECT asin, min(price) AS old_price FROM products WHERE asin IS NOT NULL GROUP BY asin),
+WITH stored AS (
+    SELECT asin, min(price) AS old_price FROM products WHERE asin IS NOT NULL GROUP BY asin
+),
 offered AS (
     SELECT asin, number FROM dump_lines WHERE feed = 'products' AND status = 'ok'
     QUALIFY line_id = max(line_id) OVER (PARTITION BY asin)

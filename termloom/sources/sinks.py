@@ -27,7 +27,7 @@ def output_folder(spark: SparkSession, path: str, replace: bool = False) -> Iter
     """Yield a staging folder to write to, which becomes ``path`` if the block succeeds.
 
     An existing ``path`` is an error, raised before any work is done. With ``replace`` it is kept
-    beside the new output as ``<path>.replaced-<id>``: a failed run or a mistyped path loses nothing.
+    beside the new output as ``<path>.replaced-<id>``, so a failed run or wrong path loses nothing.
     """
     target, run = FilePath(spark, path), uuid.uuid4().hex[:12]
     if target.exists() and not replace:

@@ -5,12 +5,11 @@ each table, and its appearance is the commit. A run that stops early has changed
 readers see, and what a reader has opened never changes under it. A store has one writer at a time.
 """
 
-from __future__ import annotations
-
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,19 @@ from pyspark.sql.types import StructType
 from termloom.runtime import materialize
 from termloom.sources.paths import FilePath, escape_glob
 
+# A table with more appended folders than this has its smaller half merged into one.
+MAX_FOLDERS = 32
+
+
+@dataclass
+class _Table:
+    """A manifest's entry. Rows in ``overlay`` hide those in ``folders`` with the same ``key``."""
+
+    schema: dict[str, Any]
+    folders: list[str]
+    overlay: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+
 
 class Store:
     """The tables under ``root``, as of the newest commit when the store was opened.
@@ -31,34 +43,33 @@ class Store:
         self.version = self._newest_version()
         manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self.properties: dict[str, Any] = manifest.get("properties", {})
-        self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
+        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
-        if name not in self._tables:
+        if name not in self:
             raise FileNotFoundError(f"the store at {self.root} has no table {name!r}")
         table = self._tables[name]
-        rows = self._scan(table, table["folders"])
-        if "overlay" in table:
-            return _overlaid(rows, self._scan(table, [table["overlay"]]), table["key"])
+        rows = self._scan(table, table.folders)
+        if table.overlay:
+            return _overlaid(rows, self._scan(table, table.overlay), table.key)
         return rows
 
     def get(self, name: str) -> DataFrame | None:
         """The rows of a table, or None if it has never been written."""
-        return self.read(name) if name in self._tables else None
+        return self.read(name) if name in self else None
 
     def live_folders(self) -> list[str]:
         """The data folders in use. Housekeeping may expire others once their readers are done."""
-        return [
-            f"{self.root}/{folder}"
-            for table in self._tables.values()
-            for folder in [*table["folders"], table.get("overlay")]
-            if folder
-        ]
-
-    def _scan(self, table: dict[str, Any], folders: Sequence[str]) -> DataFrame:
+        tables = self._tables.values()
+        return [f"{self.root}/{name}" for table in tables for name in table.folders + table.overlay]
+
+    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         paths = [escape_glob(f"{self.root}/{folder}") for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
 
     def _manifest(self, version: int) -> FilePath:
         return FilePath(self.spark, f"{self.root}/commits/{version:010d}.json")
@@ -77,16 +88,22 @@ class Store:
 class Update(Store):
     """A store that is being changed. It reads its own writes; others see them after the commit."""
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._opened_with = self._as_json()
+
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace the content of a table."""
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [self._put(name, rows)]}
+        self._tables[name] = _Table(rows.schema.jsonValue(), [self._put(name, rows)])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        if name in self._tables:
-            self._tables[name]["folders"].append(self._put(name, rows))
-        else:
-            self.write(name, rows)
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), []))
+        table.folders.append(self._put(name, rows))
+        if len(table.folders) > MAX_FOLDERS:
+            by_size = sorted(table.folders, key=self._n_bytes, reverse=True)
+            large, small = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+            table.folders = [*large, self._put(name, self._scan(table, small))]
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by a non-null ``key``, without rewriting the others.
@@ -94,43 +111,43 @@ class Update(Store):
         Changed rows gather in an overlay that hides their stored counterparts. The table is
         rewritten only once the overlay has grown to half its size.
         """
-        if name not in self._tables:
+        if name not in self:
             self.write(name, rows)
             return
         table = self._tables[name]
-        if "overlay" in table:
-            rows = _overlaid(self._scan(table, [table["overlay"]]), materialize(rows), key)
-        table.update(overlay=self._put(name, rows), key=list(key))
-        if 2 * self._n_bytes([table["overlay"]]) > self._n_bytes(table["folders"]):
-            self.compact(name)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder of evenly sized files."""
-        self.write(name, self.read(name).hint("rebalance"))
+        if table.overlay:
+            rows = _overlaid(self._scan(table, table.overlay), materialize(rows), key)
+        table.overlay, table.key = [self._put(name, rows)], list(key)
+        if 2 * self._n_bytes(*table.overlay) > self._n_bytes(*table.folders):
+            self.write(name, self.read(name))
+
+    def commit(self) -> None:
+        """Publish the changes, if there are any. Fails if another writer has committed since."""
+        if self._as_json() != self._opened_with:
+            manifest = self._manifest(self.version + 1)
+            draft = manifest.with_suffix(f".draft-{uuid.uuid4().hex[:12]}")
+            draft.write_text(self._as_json())
+            draft.rename(manifest)
 
     def _put(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
-    def _n_bytes(self, folders: Sequence[str]) -> int:
+    def _n_bytes(self, *folders: str) -> int:
         return sum(FilePath(self.spark, f"{self.root}/{folder}").n_bytes() for folder in folders)
 
-    def _state(self) -> str:
-        return json.dumps({"tables": self._tables, "properties": self.properties}, indent=1)
+    def _as_json(self) -> str:
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        return json.dumps({"tables": tables, "properties": self.properties}, indent=1)
 
 
 @contextmanager
 def updating(spark: SparkSession, root: str) -> Iterator[Update]:
     """Open the store at ``root`` for changes, and commit them if the block succeeds."""
     update = Update(spark, root)
-    before = update._state()
     yield update
-    if update._state() != before:
-        manifest = update._manifest(update.version + 1)
-        draft = manifest.with_suffix(f".draft-{uuid.uuid4().hex[:12]}")
-        draft.write_text(update._state())
-        draft.rename(manifest)
+    update.commit()
 
 
 def _overlaid(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:

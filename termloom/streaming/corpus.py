@@ -1,11 +1,15 @@
-"""Keep word counts and document frequencies current while files arrive and change."""
+"""Keep word counts and document frequencies current while files arrive and change.
+
+A vocabulary grows without bound, so these sums live in stored tables and not in the stream's own
+state. Each batch writes only the rows that it changes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions import text
 from termloom.functions.weights import idf
-from termloom.operators.changes import add_totals, original_versions, winning_changes
+from termloom.operators.changes import changed_totals, original_versions, winning_changes
 from termloom.operators.corpus import tokenize
 from termloom.operators.skew import Lookup
 from termloom.operators.term_stats import count_words
@@ -27,7 +31,8 @@ def stream_word_count(
 
     def step(batch: DataFrame, update: Update) -> None:
         lines = spread(batch, "file_name").select(F.explode(text.lines("text")).alias("line"))
-        update.write("counts", add_totals(update.get("counts"), count_words(lines), ["word"]))
+        counts = changed_totals(update.get("counts"), count_words(lines), ["word"])
+        update.upsert("counts", counts, ["word"])
 
     stream = stream_table(spark, files, "news_files", files_per_batch).drop("modified_at")
     return runner.run(stream, store, step, interval).read("counts")
@@ -56,17 +61,18 @@ def stream_document_frequency(
         stored = update.read("documents")
         new = materialize(with_terms(winning_changes(batch, stored)))
         old = stored.join(Lookup.of(new.select("file_name")).hinted, "file_name", "left_semi")
-        _tally(update, _signed(new, 1).unionByName(materialize(_signed(old, -1))))
+        _tally(update, _signed(new, 1).unionByName(_signed(old, -1)))
         update.upsert("documents", new, ["file_name"])
 
     with updating(spark, store) as update:
-        if update.get("documents") is None:
+        if "documents" not in update:
             files = read_corpus(spark, corpus, with_times=True)
             update.write("documents", with_terms(original_versions(files)))
             _tally(update, _signed(update.read("documents"), 1))
     stream = stream_table(spark, changes, "news_changes", files_per_batch)
     result = runner.run(stream, store, step, interval)
-    return result.read("frequencies").withColumn("idf", idf(result.properties["n_docs"], F.col("df")))
+    in_use = result.read("frequencies").where(F.col("df") > 0)
+    return in_use.withColumn("idf", idf(result.properties["n_docs"], F.col("df")))
 
 
 def _signed(versions: DataFrame, sign: int) -> DataFrame:
@@ -79,8 +85,9 @@ def _tally(update: Update, documents: DataFrame) -> None:
         documents.select(F.explode("tokens").alias("term"), "sign")
         .groupBy("term")
         .agg(F.sum("sign").alias("df"))
+        .where(F.col("df") != 0)
     )
-    frequencies = add_totals(update.get("frequencies"), moves, ["term"])
-    update.write("frequencies", frequencies.where(F.col("df") > 0))
+    frequencies = changed_totals(update.get("frequencies"), moves, ["term"])
+    update.upsert("frequencies", frequencies, ["term"])
     gained = documents.agg(F.sum("sign")).first()[0] or 0
     update.properties["n_docs"] = update.properties.get("n_docs", 0) + gained

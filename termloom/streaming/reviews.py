@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.changes import add_totals, unseen
+from termloom.operators.changes import changed_totals, unseen
 from termloom.operators.reviews import avg_rating, review_totals, top_reviewed
-from termloom.runtime import measure
 from termloom.sources.store import Update
 from termloom.sources.tables import read_table, stream_table
 from termloom.streaming import runner
@@ -22,15 +21,18 @@ def stream_top_reviewed_products(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a ``ranking`` of the most-reviewed priced products current. No review is too late."""
+    """Keep a ``ranking`` of the most-reviewed priced products current.
 
-    def step(batch: DataFrame, update: Update) -> None:
-        update.write("totals", add_totals(update.get("totals"), review_totals(batch, "asin"), ["asin"]))
+    The stream's state is one row of sums per product. It has no watermark: no review is too late.
+    """
+
+    def step(changed: DataFrame, update: Update) -> None:
+        update.upsert("totals", changed, ["asin"])
         catalogue = read_table(update.spark, products, "products")
         update.write("ranking", top_reviewed(update.read("totals"), catalogue, k))
 
-    stream = stream_table(spark, reviews, "reviews", files_per_batch).select("asin", "overall")
-    return runner.run(stream, store, step, interval).read("ranking")
+    stream = stream_table(spark, reviews, "reviews", files_per_batch).dropna(subset=["asin"])
+    return runner.run(review_totals(stream, "asin"), store, step, interval).read("ranking")
 
 
 def stream_daily_review_stats(
@@ -71,9 +73,7 @@ def stream_daily_review_stats(
 
 def _new_daily_totals(reviews: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The sums of the days and products that ``reviews`` touch. Earlier days aren't read."""
-    totals = review_totals(reviews, *_DAILY_KEY)
-    if stored is None:
-        return totals
-    totals, figures = measure(totals, first_day=F.min("day"))
-    recent = stored.where(F.col("day") >= F.lit(figures["first_day"]))
-    return add_totals(recent.join(totals, _DAILY_KEY, "left_semi"), totals, _DAILY_KEY)
+    if stored is not None:
+        (first_day,) = reviews.agg(F.min("day")).first()
+        stored = stored.where(F.col("day") >= F.lit(first_day))
+    return changed_totals(stored, review_totals(reviews, *_DAILY_KEY), _DAILY_KEY)

@@ -11,7 +11,7 @@ Step = Callable[[DataFrame, Update], None]
 
 
 def start(stream: DataFrame, store: str, step: Step, interval: str | None = None) -> StreamingQuery:
-    """Call ``step`` with every micro-batch of ``stream`` and an open update of ``store``.
+    """Call ``step`` with every micro-batch's new or changed rows, and an open update of ``store``.
 
     The batch number is committed together with the tables that ``step`` wrote. If Spark repeats a
     batch after a stop, it is therefore either applied for the first time or skipped.
@@ -25,10 +25,18 @@ def start(stream: DataFrame, store: str, step: Step, interval: str | None = None
             if number > update.properties.get("batch", -1):
                 step(batch, update)
                 update.properties["batch"] = number
+            else:
+                # An aggregating stream advances its own state only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store}/progress").start()
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .trigger(**trigger)
+        .option("checkpointLocation", f"{store}/progress")
+        .start()
+    )
 
 
 def run(stream: DataFrame, store: str, step: Step, interval: str | None = None) -> Store:

@@ -50,7 +50,7 @@ def stream_query_alerts(
         )
         update.append("alerts", alerts)
 
-    if Store(spark, store).get("idf") is None:
+    if "idf" not in Store(spark, store):
         fit_idf(spark, corpus, stopwords, store)
     stream = stream_table(spark, changes, "news_changes", files_per_batch).dropna(subset=["text"])
     return runner.run(stream, store, step, interval).read("alerts").drop("loaded_at")
@@ -78,7 +78,7 @@ def stream_search_requests(
         update.append("answers", index.search(requests, one_hot_vectors(requests, index.idf), k))
 
     with updating(spark, store) as update:
-        if update.get("postings") is None:
+        if "postings" not in update:
             space = VectorSpace.of(read_token_docs(spark, token_docs), "doc_id")
             documents = space.bags.select("doc_id", F.lit(False).alias("removed"))
             save_index(update, documents, space.postings, space.model)

@@ -12,6 +12,8 @@ STORY = (
     "We'll see a|b well für 中文 𠮷𠮷 sagrel same line\r\ncomment     Bye\r\n"
 )
 
+STOPWORDS = ["the", "the", "of", "", "don't", "we'll", "BYE", "end ", "\\"]
+
 NEWS_FILES = [
     ("76.txt", STORY, JANUARY),
     ("76 (copy).txt", STORY, NOVEMBER),
@@ -150,7 +152,7 @@ TABLES = {
     "news_labels": [("76.txt", "courts"), ("1710.txt", "arts"), ("2.txt", None), ("gone", "sport")],
     "token_docs": TOKEN_DOCS,
     "query_files": QUERY_FILES,
-    "stopwords": [(word,) for word in ["the", "the", "of", "", "don't", "we'll", "BYE", "end ", "\\"]],
+    "stopwords": [(word,) for word in STOPWORDS],
     "judgments": [
         (0, "76.txt", 0),
         (0, "76.txt", 2),

@@ -26,8 +26,15 @@ def stopwords_of(data_dir):
 
 
 def news_terms(data_dir):
-    stopwords = stopwords_of(data_dir)
-    return {row["file_name"]: terms(row["text"], stopwords) for row in records(data_dir, "news_files")}
+    files, stopwords = records(data_dir, "news_files"), stopwords_of(data_dir)
+    return {file["file_name"]: terms(file["text"], stopwords) for file in files}
+
+
+def token_docs(data_dir):
+    return {
+        row["doc_id"]: [token for token in row["tokens"] or [] if token is not None]
+        for row in records(data_dir, "token_docs")
+    }
 
 
 def unit_vectors(documents):

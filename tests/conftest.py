@@ -45,7 +45,7 @@ def awkward(tmp_path_factory):
 
 @pytest.fixture
 def large_scale(spark):
-    """Make small tables take the paths of large ones: no lookup is broadcast and keys are salted."""
+    """Make small tables take the paths of large ones: shuffled joins with salted keys."""
     options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.termloom.rowsPerSalt": "2"}
     with settings(spark, options):
         yield

@@ -94,7 +94,9 @@ def _order(row):
 
 
 def _leaves(value):
-    return [leaf for part in value for leaf in _leaves(part)] if isinstance(value, tuple) else [value]
+    if isinstance(value, tuple):
+        return [leaf for part in value for leaf in _leaves(part)]
+    return [value]
 
 
 def _close(a, b):

@@ -54,7 +54,7 @@ def test_bias_adjusted_ratings(spark, data_dir):
 
     def offsets(groups, others):
         return {
-            key: sum(rating - mean - others.get(other, 0) for other, rating in own) / (len(own) + 10)
+            key: sum(stars - mean - others.get(other, 0) for other, stars in own) / (len(own) + 10)
             for key, own in groups.items()
         }
 
@@ -74,7 +74,7 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     edges = [*pairwise(range(300)), *[(1000, leaf) for leaf in range(1001, 1200)]]
     edges += [chance.sample(range(2000, 2300), 2) for _ in range(150)]
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
-    labels = graph.connected_components(frame(spark, "a int, b int", edges))
+    labels = graph.connected_components(frame(spark, "a int, b int", edges)).table
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(found, {(tuple(sorted(group)),) for group in expected.values()})
 

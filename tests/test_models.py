@@ -33,7 +33,9 @@ def best_grades(data_dir):
 def test_predicted_ratings_beat_the_mean(spark, sample):
     reviews = {row["review_id"]: row for row in records(sample, "reviews")}
     new = {key for key, row in reviews.items() if row["loaded_at"] >= REVIEW_CUTOFF}
-    ratings = {key: row["overall"] for key, row in reviews.items() if 1 <= (row["overall"] or 0) <= 5}
+    ratings = {
+        key: row["overall"] for key, row in reviews.items() if 1 <= (row["overall"] or 0) <= 5
+    }
     rows = learning.predict_rating_from_text(spark, sample).collect()
     assert sorted(row.review_id for row in rows) == sorted(new)
     assert all(1 <= row.predicted <= 5 for row in rows)
@@ -86,7 +88,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, request, ta
     data_dir, seen, later = request.getfixturevalue(tables), defaultdict(set), defaultdict(set)
     for row in records(data_dir, "reviews"):
         if None not in (row["reviewer_id"], row["asin"]):
-            (seen if row["loaded_at"] < REVIEW_CUTOFF else later)[row["reviewer_id"]].add(row["asin"])
+            period = seen if row["loaded_at"] < REVIEW_CUTOFF else later
+            period[row["reviewer_id"]].add(row["asin"])
     popular = [asin for asin, _ in Counter(a for own in seen.values() for a in own).most_common()]
     lists = defaultdict(dict)
     for author, rank, asin in learning.recommend_products(spark, data_dir).collect():
@@ -103,10 +106,7 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, request, ta
 
 
 def test_clusters_are_cohesive_and_described(spark, tmp_path, large_sample):
-    documents = {
-        row["doc_id"]: [token for token in row["tokens"] or [] if token is not None]
-        for row in records(large_sample, "token_docs")
-    }
+    documents = brute_force.token_docs(large_sample)
     vectors = {key: vector for key, vector in brute_force.unit_vectors(documents).items() if vector}
 
     def sums(cluster_of):
@@ -118,9 +118,11 @@ def test_clusters_are_cohesive_and_described(spark, tmp_path, large_sample):
     def cohesion(cluster_of):
         return sum(math.hypot(*total.values()) for total in sums(cluster_of).values())
 
-    members, summary = jobs.cluster_documents(spark, *paths(large_sample, "token_docs"), f"{tmp_path}/out")
+    (token_docs,) = paths(large_sample, "token_docs")
+    members, summary = jobs.cluster_documents(spark, token_docs, f"{tmp_path}/out")
     found = dict(members.collect())
-    assert {key for key, cluster in found.items() if cluster is None} == documents.keys() - vectors.keys()
+    assert found.keys() == documents.keys()
+    assert {key for key, cluster in found.items() if cluster is not None} == vectors.keys()
     assert cohesion(found) > 1.5 * cohesion({key: i % 20 for i, key in enumerate(sorted(vectors))})
     sizes, totals = Counter(found.values()), sums(found)
     heaviest = {
@@ -141,28 +143,30 @@ def test_main_topics_predict_the_editors_sections(spark, large_sample):
         assert sum(mix.values()) == pytest.approx(1)
         if labels.get(name):
             sections[max(mix, key=mix.get)][labels[name]] += 1
-    purity = sum(max(c.values()) for c in sections.values()) / sum(c.total() for c in sections.values())
-    assert purity > 0.45
+    in_main_section = sum(max(counts.values()) for counts in sections.values())
+    assert in_main_section > 0.45 * sum(counts.total() for counts in sections.values())
 
 
 def test_latent_search_finds_documents_judged_relevant(spark, large_sample):
     grades = best_grades(large_sample)
-    hits = [(row.query_id, row.file_name) for row in learning.latent_semantic_search(spark, large_sample).collect()]
+    hits = learning.latent_semantic_search(spark, large_sample)["query_id", "file_name"].collect()
     assert fmean(grades[hit] for hit in hits if hit in grades) > 1.5 * fmean(grades.values())
 
 
 def test_the_latent_space_links_terms_through_shared_documents(spark):
     subjects = [["oak", "elm", "ash", "fir"], ["cod", "eel", "ray", "dab", "gar"]]
     documents = [list(pair) for words in subjects for pair in combinations(words, 2)] + [[]]
-    space = VectorSpace.of(frame(spark, "id bigint, tokens array<string>", enumerate(documents)), "id")
-    latent = LatentSpace.fit(TermMatrix.of(space), rank=2)
-    gram = brute_force.cosine_matrix(dict(enumerate(documents)))[:-1, :-1] + np.eye(len(documents) - 1)
+    corpus = frame(spark, "id bigint, tokens array<string>", enumerate(documents))
+    latent = LatentSpace.fit(TermMatrix.of(VectorSpace.of(corpus, "id")), rank=2)
+    gram = brute_force.cosine_matrix(dict(enumerate(documents)))[:-1, :-1]
+    np.fill_diagonal(gram, 1)
     assert latent.strengths**2 == pytest.approx(np.linalg.eigvalsh(gram)[::-1][:2])
 
     related = latent.related_terms(k=3).where("term = 'oak'").select("related_term")
     assert_rows(related, [("elm",), ("ash",), ("fir",)])
-    queries = frame(spark, "query_id bigint, tokens array<string>", [(7, ["oak"]), (8, ["zzz"]), (9, [])])
-    assert_rows(latent.search(queries, k=6).select("query_id", "id"), [(7, key) for key in range(6)])
+    asked = [(7, ["oak"]), (8, ["zzz"]), (9, [])]
+    hits = latent.search(frame(spark, "query_id bigint, tokens array<string>", asked), k=6)
+    assert_rows(hits.select("query_id", "id"), [(7, key) for key in range(6)])
 
 
 @pytest.mark.usefixtures("large_scale")

@@ -23,8 +23,8 @@ def test_hits_come_with_their_best_lines(spark):
         "b": "Lawsuit filed.",
         "a": "The court opens.\n\nTrial, trial evidence!\nCourt trial\n",
     }
-    words = ["lawsuit", "trial", "evidence"]
-    hits = snippets.search_with_snippets(frame(spark, SCHEMA, files.items()), "name", ["the"], words)
+    documents, words = frame(spark, SCHEMA, files.items()), ["lawsuit", "trial", "evidence"]
+    hits = snippets.search_with_snippets(documents, "name", ["the"], words)
     expected = [
         (1, "a", 0.590063479, 2, "Trial, trial evidence!", 0.798786090),
         (2, "b", 0.408248290, 0, "Lawsuit filed.", 0.0),
@@ -91,7 +91,8 @@ def test_central_lines_match_page_rank_on_the_full_matrix(spark, request, tables
             {i: brute_force.terms(line, stopwords) for i, line in enumerate(lines)}
         )
         links[links.sum(axis=1) == 0] = 1
-        shares, value = links / links.sum(axis=1, keepdims=True), np.full(len(lines), 1 / len(lines))
+        shares = links / links.sum(axis=1, keepdims=True)
+        value = np.full(len(lines), 1 / len(lines))
         for _ in range(20):
             value = 0.15 / len(lines) + 0.85 * value @ shares
         best = int(value.round(9).argmax())
@@ -102,7 +103,8 @@ def test_central_lines_match_page_rank_on_the_full_matrix(spark, request, tables
 def test_approximate_search_finds_nearly_all_hits_with_their_true_scores(spark, large_sample):
     _, exact = run_sql(large_sample, sql.equivalent_sql("batch_search"))
     wanted = {(query, name): score for query, _, name, score in exact if score > 0}
-    found = {row[:2]: row.score for row in saved_queries.approx_batch_search(spark, large_sample).collect()}
+    rows = saved_queries.approx_batch_search(spark, large_sample).collect()
+    found = {(query, name): score for query, name, score in rows}
     both = wanted.keys() & found.keys()
     assert len(found) == len(wanted)
     assert len(both) >= 0.97 * len(wanted)

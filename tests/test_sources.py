@@ -13,7 +13,8 @@ from tests.helpers import assert_rows, frame, settings, write_files
 def test_a_folder_gives_exact_names_and_whole_texts(spark, tmp_path):
     names = ["a.txt", "b c.txt", "d+e.txt", "f%20g.txt", "É.TXT", "[1]*.txt", "plain.gz", "k=v"]
     loaded = {name: f"{name}\r\n𠮷\r\n" for name in names}
-    folder = write_files(tmp_path, {**loaded, "empty": "", ".hidden": "x", "_meta": "x", "_a=b": "x"})
+    passed_over = {"empty": "", ".hidden": "x", "_meta": "x", "_a=b": "x"}
+    folder = write_files(tmp_path, loaded | passed_over)
     assert_rows(files.read_corpus(spark, folder), loaded.items())
     named = files.read_corpus(spark, folder, ["[1]*.txt", "f%20g.txt", "missing"])
     assert_rows(named.select("file_name"), [("[1]*.txt",), ("f%20g.txt",)])
@@ -45,7 +46,8 @@ def test_json_reads_alike_plain_and_gzipped(spark, tmp_path, schema):
     content = '{"asin": "007", "price": 1.5}\n{"asin": "B"}\nnot json\n'
     write_files(tmp_path, {"a.json": content, "b.json.gz": gzip.compress(content.encode())})
     for name in ("a.json", "b.json.gz"):
-        assert_rows(files.read_json(spark, f"{tmp_path}/{name}", schema), [("007", 1.5), ("B", None)])
+        rows = files.read_json(spark, f"{tmp_path}/{name}", schema)
+        assert_rows(rows, [("007", 1.5), ("B", None)])
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path):
@@ -72,8 +74,8 @@ def test_output_is_replaced_only_on_request_and_never_deleted(spark, tmp_path):
     output = write_files(tmp_path / "out", {"old": "precious"})
     with pytest.raises(FileExistsError), sinks.output_folder(spark, output):
         pytest.fail("no work may start")
-    with pytest.raises(InterruptedError), sinks.output_folder(spark, output, replace=True) as folder:
-        write_files(Path(folder), {"half": ""})
+    with pytest.raises(InterruptedError), sinks.output_folder(spark, output, replace=True) as half:
+        write_files(Path(half), {"half": ""})
         raise InterruptedError
     assert [file.name for file in tmp_path.glob("out/*")] == ["old"]
 
@@ -112,6 +114,16 @@ def test_the_newest_commit_is_found_and_a_second_writer_is_refused(spark, tmp_pa
     assert Store(spark, root).properties == {"number": 12}
 
 
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.sources.store.MAX_FOLDERS", 4)
+    for number in range(7):
+        with updating(spark, str(tmp_path)) as update:
+            update.append("t", spark.range(number, number + 1, numPartitions=1))
+    store = Store(spark, str(tmp_path))
+    assert len(store.live_folders()) <= 4
+    assert_rows(store.read("t"), spark.range(7))
+
+
 def test_small_upserts_leave_the_bulk_of_a_table_in_place(spark, tmp_path):
     def upsert(start, end, value):
         with updating(spark, str(tmp_path)) as update:

@@ -24,11 +24,11 @@ STREAMS = [
 @pytest.mark.parametrize("job, streamed, inputs", STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_batches_and_restarts_do_not_matter(spark, tmp_path, awkward, job, streamed, inputs):
     inbox, store = tmp_path / "inbox", f"{tmp_path}/store"
-    arguments = [str(inbox) if name == streamed else table_path(awkward, name) for name in inputs.split()]
+    paths = {name: table_path(awkward, name) for name in inputs.split()} | {streamed: str(inbox)}
     for arrivals in ([2], [1, 0]):
         for part in arrivals:
             write_table(inbox / f"{part}.parquet", streamed, TABLES[streamed][part::3])
-        result = job(spark, *arguments, store, files_per_batch=1)
+        result = job(spark, *paths.values(), store, files_per_batch=1)
     assert Store(spark, store).properties["batch"] == 2
     assert_rows(result, run_sql(awkward, equivalent_sql(job.__name__))[1])
 
@@ -43,6 +43,22 @@ def keep(batch, update):
     update.append("words", batch)
 
 
+def forget_progress(store):
+    """A stop between the store's commit and Spark's own leaves Spark without its record."""
+    for record in (store / "progress" / "commits").iterdir():
+        record.unlink()
+
+
+def test_a_repeated_batch_keeps_the_state_of_an_aggregating_stream(spark, tmp_path, awkward):
+    inputs = f"{tmp_path}/inbox", table_path(awkward, "products"), f"{tmp_path}/store"
+    write_table(tmp_path / "inbox" / "0.parquet", "reviews", TABLES["reviews"][:3])
+    reviews.stream_top_reviewed_products(spark, *inputs)
+    forget_progress(tmp_path / "store")
+    write_table(tmp_path / "inbox" / "1.parquet", "reviews", TABLES["reviews"][3:])
+    _, expected = run_sql(awkward, equivalent_sql("stream_top_reviewed_products"))
+    assert_rows(reviews.stream_top_reviewed_products(spark, *inputs), expected)
+
+
 def test_a_batch_counts_once_wherever_the_run_stops(spark, tmp_path):
     def stop_before_the_commit(batch, update):
         keep(batch, update)
@@ -54,9 +70,7 @@ def test_a_batch_counts_once_wherever_the_run_stops(spark, tmp_path):
         runner.run(stream, store, stop_before_the_commit)
     assert_rows(runner.run(stream, store, keep).read("words"), [("a",)])
 
-    # A stop between the store's commit and Spark's own leaves Spark without its record.
-    for record in (tmp_path / "store" / "progress" / "commits").iterdir():
-        record.unlink()
+    forget_progress(tmp_path / "store")
     assert_rows(runner.run(stream, store, keep).read("words"), [("a",)])
 
 

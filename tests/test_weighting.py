@@ -1,7 +1,6 @@
 """TF-IDF weights and vectors."""
 
 import math
-from collections import Counter
 
 import pytest
 
@@ -9,7 +8,7 @@ from termloom.operators import tfidf, vectors
 from termloom.operators.corpus import term_counts
 from termloom.plans import weighting
 from tests import brute_force
-from tests.helpers import assert_rows, frame, records
+from tests.helpers import assert_rows, frame
 
 SCHEMA = "id bigint, tokens array<string>"
 
@@ -64,16 +63,12 @@ def test_hashed_vectors_are_exact_given_their_buckets(spark, large_sample):
     assert all(0 <= bucket < width for bucket in bucket_of.values())
     assert len(set(bucket_of.values())) >= 0.95 * width * (1 - math.exp(-len(bucket_of) / width))
 
-    documents = {
-        row["doc_id"]: [token for token in row["tokens"] or [] if token is not None]
-        for row in records(large_sample, "token_docs")
-    }
+    documents = brute_force.token_docs(large_sample)
     hashed = {key: [bucket_of[token] for token in tokens] for key, tokens in documents.items()}
-    weights = brute_force.unit_vectors(hashed)
-    expected = [
-        (key, bucket, sorted({t for t in tokens if bucket_of[t] == bucket}), tf, weights[key][bucket])
-        for key, tokens in documents.items()
-        for bucket, tf in Counter(hashed[key]).items()
-    ]
+    expected = []
+    for key, vector in brute_force.unit_vectors(hashed).items():
+        for bucket, weight in vector.items():
+            tokens = [token for token in documents[key] if bucket_of[token] == bucket]
+            expected.append((key, bucket, sorted(set(tokens)), len(tokens), weight))
     assert any(len(row.terms) > 1 for row in rows)
     assert_rows(rows, expected)
