@@ -10,6 +10,9 @@ from termloom.models.matrix import TermMatrix
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import VectorSpace, top_terms
 
+# From a random start, the first passes gain little before the subjects emerge.
+_MIN_PASSES = 5
+
 
 def fit_centroids(
     matrix: TermMatrix, k: int, max_passes: int = 15, tolerance: float = 0.01, seed: int = 0
@@ -21,11 +24,11 @@ def fit_centroids(
     """
     centroids = np.random.default_rng(seed).normal(size=(matrix.width, k))
     cohesion = 0.0
-    for _ in range(max_passes):
+    for done in range(1, max_passes + 1):
         sums = matrix.back_project(centroids, winner_takes_all=True)
         centroids = kernels.unit_rows(sums.T).T
         before, cohesion = cohesion, np.linalg.norm(sums, axis=0).sum()
-        if cohesion <= before * (1 + tolerance):
+        if done >= _MIN_PASSES and cohesion <= before * (1 + tolerance):
             break
     return centroids
 

@@ -5,10 +5,12 @@ not queries times documents. Results have ``query_id``, ``rank``, the document k
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import without
 from termloom.functions.weights import bm25, comparable, log_tf, ratio
 from termloom.operators.queries import keyword_vectors, one_hot_vectors, query_terms
 from termloom.operators.ranking import best_first, top_k, top_k_per_group
@@ -17,6 +19,11 @@ from termloom.operators.skew import KeyCounts, Lookup
 from termloom.operators.tfidf import VectorSpace, to_unit_length, top_terms
 from termloom.runtime import measure
 
+# For rough norms: the upper IDF of each band of common terms, with the IDF that stands for it.
+_IDF_BANDS = {0.75: 0.5, 1.5: 1.2}
+_RARE_IDF = 2.8
+_MOST_COMMON_TERMS = 2000
+
 
 def cosines(space: VectorSpace, vectors: DataFrame) -> DataFrame:
     """The ``score`` of every query vector with every document that shares a term with it."""
@@ -51,19 +58,16 @@ def search_one_hot(space: VectorSpace, queries: DataFrame, k: int = 10) -> DataF
 
 
 def search_approximately(
-    space: VectorSpace, queries: DataFrame, k: int = 10, shortlist: int = 40
+    space: VectorSpace, queries: DataFrame, k: int = 10, shortlist: int = 100
 ) -> DataFrame:
     """Up to ``k`` good documents per query, with their true keyword cosine.
 
-    Exact search joins every posting of the corpus to the IDF table just to learn the norms. Here
-    the root of a document's number of terms stands in for its norm while ``shortlist`` documents
-    per query are chosen, and only those are weighed in full.
+    Exact search joins every posting of the corpus to the IDF table just to learn the norms. Here a
+    rough norm that needs no join chooses ``shortlist`` documents per query, and only those are
+    weighed in full.
     """
-    guessed = (
-        _dot_products(space, keyword_vectors(queries))
-        .where(F.col("dot") > 0)
-        .withColumn("score", F.col("dot") / F.sqrt("n_terms"))
-    )
+    products = _dot_products(_with_rough_norms(space), keyword_vectors(queries))
+    guessed = products.where("dot > 0").withColumn("score", F.expr("dot / rough_norm"))
     chosen = Lookup.of(best_hits(guessed, space.key, max(k, shortlist)))
     return best_hits(_over_norms(chosen.table, space.only(chosen.hinted)), space.key, k)
 
@@ -166,15 +170,28 @@ def _search(space: VectorSpace, queries: DataFrame, vectors: DataFrame, k: int)
 def _dot_products(space: VectorSpace, vectors: DataFrame) -> DataFrame:
     # The IDF travels with the few query terms, so the postings need no join with the vocabulary.
     asked = Lookup.of(vectors.join(space.model.table.drop("df"), "term"))
-    postings = space.bags.select(space.key, F.size("bag").alias("n_terms"), F.inline("bag"))
+    carried = space.bags.drop("bag").columns
     product = log_tf("tf") * F.col("idf") * F.col("query_weight")
     return (
-        asked.join(postings, "term")
-        .groupBy("query_id", space.key, "n_terms")
+        asked.join(space.bags.select(*carried, F.inline("bag")), "term")
+        .groupBy("query_id", *carried)
         .agg(F.sum(product).alias("dot"))
     )
 
 
+def _with_rough_norms(space: VectorSpace) -> VectorSpace:
+    """Add a ``rough_norm`` to the bags, from how many of their terms lie in each band of IDF."""
+    common = space.model.table.where(F.col("idf") < max(_IDF_BANDS)).orderBy("idf", "term")
+    rows = common.take(_MOST_COMMON_TERMS)
+    squares, uncounted = F.lit(0.0), F.size("terms")
+    for upper, typical in _IDF_BANDS.items():
+        above = F.size(without("terms", [row.term for row in rows if row.idf < upper]))
+        squares, uncounted = squares + (uncounted - above) * typical**2, above
+    rough_norm = F.sqrt(squares + uncounted * _RARE_IDF**2)
+    bags = space.bags.withColumn("terms", F.col("bag.term")).withColumn("rough_norm", rough_norm)
+    return replace(space, bags=bags.drop("terms"))
+
+
 def _over_norms(products: DataFrame, space: VectorSpace) -> DataFrame:
     score = ratio(F.col("dot"), F.col("norm"))
     return products.join(space.norms.hinted, space.key).select(
