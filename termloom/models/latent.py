@@ -33,7 +33,7 @@ class LatentSpace:
     strengths: np.ndarray
 
     @classmethod
-    def fit(cls, matrix: TermMatrix, rank: int = 64, passes: int = 4, seed: int = 0) -> LatentSpace:
+    def fit(cls, matrix: TermMatrix, rank: int = 48, passes: int = 3, seed: int = 0) -> LatentSpace:
         """Randomized subspace iteration (Halko, Martinsson and Tropp, 2011)."""
         basis = np.random.default_rng(seed).normal(size=(matrix.width, rank + _SPARE_DIMENSIONS))
         squares = np.zeros(basis.shape[1])

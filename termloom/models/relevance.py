@@ -23,6 +23,8 @@ from termloom.operators.tfidf import VectorSpace
 from termloom.runtime import materialize
 
 _FEATURES = ["cosine", "coverage", "profile_match"]
+# A term in less than one of a thousand documents would hardly ever come up again.
+_RAREST_IDF = 3.0
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,10 @@ class RelevanceModel:
         pairs = _with_pull(materialize(grades.select("query_id", space.key, "grade").dropna()))
         terms = _pair_terms(space, pairs)
 
-        covariances = terms.groupBy("query_id", "term").agg(
-            F.sum(F.col("pull") * F.col("weight")).alias("profile_weight")
+        covariances = (
+            terms.where(F.col("idf") <= _RAREST_IDF)
+            .groupBy("query_id", "term")
+            .agg(F.sum(F.col("pull") * F.col("weight")).alias("profile_weight"))
         )
         strongest = [comparable(F.abs("profile_weight")).desc(), "term"]
         profiles = materialize(

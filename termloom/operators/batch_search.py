@@ -81,8 +81,8 @@ def search_bm25(tokenized: DataFrame, key: str, queries: DataFrame, k: int = 10)
     terms = query_terms(queries).select("query_id", "term")
     # No query word is empty. An extra empty token thus gives every document one row of its own.
     wanted = Lookup.of(terms.select(F.explode(F.array("term", F.lit(""))).alias("term")).distinct())
-    tokens = tokenized.select(
-        key, F.size("tokens").alias("length"), F.explode(F.array_append("tokens", "")).alias("term")
+    tokens = tokenized.withColumn("length", F.size("tokens")).select(
+        key, "length", F.explode(F.array_append("tokens", "")).alias("term")
     )
     own_length = F.when(F.col("term") == "", F.col("length"))
     postings, corpus = measure(

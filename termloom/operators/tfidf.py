@@ -13,7 +13,7 @@ from termloom.functions.arrays import is_among, term_bag
 from termloom.functions.weights import idf, log_tf, ratio, sum_squares
 from termloom.operators.ranking import best_first, top_k_per_group
 from termloom.operators.skew import KeyCounts, Lookup
-from termloom.runtime import materialize
+from termloom.runtime import measure
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class IdfModel:
 
     @classmethod
     def from_postings(cls, postings: DataFrame, n_docs: int) -> IdfModel:
-        """Fit on postings, for documents that were put together from many rows."""
+        """Fit on postings, which have one row per document and distinct term."""
         return cls(n_docs, KeyCounts.of(postings, "term"))
 
     @classmethod
@@ -80,8 +80,10 @@ class VectorSpace:
     @classmethod
     def of(cls, tokenized: DataFrame, key: str) -> VectorSpace:
         """Materialize the documents' term counts and fit the IDF model on them."""
-        bags = materialize(tokenized.select(key, term_bag("tokens").alias("bag")))
-        return cls(key, bags, IdfModel.fit(bags.select(F.col("bag.term").alias("tokens"))))
+        counted = tokenized.select(key, term_bag("tokens").alias("bag"))
+        bags, figures = measure(counted, n_docs=F.count("*"))
+        model = IdfModel.from_postings(bags.select(F.inline("bag")), figures["n_docs"])
+        return cls(key, bags, model)
 
     def only(self, keys: DataFrame) -> VectorSpace:
         """Some of the documents, still weighted against the whole corpus."""
