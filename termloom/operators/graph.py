@@ -25,17 +25,15 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     senders = KeyCounts.of(edges, "node")
     edges = materialize(senders.with_counts(edges).withColumnRenamed("count", "n_outbound"))
 
-    even = 1 / max(nodes.n_rows, 1)
-    sending, value = edges, F.lit(even)
-    for _ in range(iterations):
-        inbox = sending.groupBy(F.col("target").alias("node")).agg(
-            F.sum(value / F.col("n_outbound")).alias("received"), F.count("*").alias("n_inbound")
-        )
-        inbox, figures = measure(inbox, received=F.sum("received"))
-        floor = (1 - damping * (figures["received"] or 0.0)) * even
-        sending = senders.join(edges, inbox, "left")
-        value = floor + damping * F.expr("coalesce(received, 0)")
-    ranked = nodes.table.join(inbox, "node", "left").fillna(0, ["n_inbound"])
+    floor = even = 1 / max(nodes.n_rows, 1)
+    sending = edges.withColumn("received", F.lit(0.0))
+    with senders.joining(edges, "left") as edges_with:
+        for _ in range(iterations):
+            inbox, figures = measure(_inbox(sending, floor, damping), total=F.sum("received"))
+            floor = (1 - damping * (figures["total"] or 0.0)) * even
+            sending = edges_with(inbox.select("node", "received"))
+    value = floor + damping * F.col("received")
+    ranked = nodes.table.join(inbox, "node", "left").fillna(0, ["received", "n_inbound"])
     return ranked.select("node", value.alias("value"), "n_inbound")
 
 
@@ -61,6 +59,15 @@ def connected_components(edges: DataFrame) -> Lookup:
     return labels
 
 
+def _inbox(edges: DataFrame, floor: float, damping: float) -> DataFrame:
+    """What each ``node`` receives now, from edges with what their senders ``received`` before."""
+    shares = F.sum(1 / F.col("n_outbound"))
+    passed_on = F.sum(F.expr("coalesce(received, 0) / n_outbound"))
+    return edges.groupBy(F.col("target").alias("node")).agg(
+        (floor * shares + damping * passed_on).alias("received"), F.count("*").alias("n_inbound")
+    )
+
+
 def _leaders(edges: DataFrame, seed: int) -> Lookup:
     """For each ``node``, its neighbour of lowest hash or that one's, whichever is the lower.
 

@@ -38,10 +38,11 @@ def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, prior: int =
     offset = (F.sum(residual) / (F.sum("n_rated") + prior)).alias("offset")
 
     with_author_offsets = pairs.withColumn("offset", F.lit(0.0))
-    for _ in range(iterations - 1):
-        product_offsets = with_author_offsets.groupBy("asin").agg(offset)
-        author_offsets = products.join(pairs, product_offsets).groupBy("reviewer_id").agg(offset)
-        with_author_offsets = authors.join(pairs, materialize(author_offsets))
+    with products.joining(pairs) as by_product, authors.joining(pairs) as by_author:
+        for _ in range(iterations - 1):
+            product_offsets = with_author_offsets.groupBy("asin").agg(offset)
+            author_offsets = by_product(product_offsets).groupBy("reviewer_id").agg(offset)
+            with_author_offsets = by_author(materialize(author_offsets))
     return (
         with_author_offsets.groupBy("asin")
         .agg(F.sum("n_rated").alias("n_rated"), F.sum("rating_sum").alias("rating_sum"), offset)

@@ -7,14 +7,18 @@ anyway; :class:`Lookup` counts only when it has to shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
-from termloom.runtime import measure
+from termloom.runtime import cached, measure, partition_by
+
+Attach = Callable[[DataFrame], DataFrame]
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.termloom.broadcastBytes", 64 << 20)
@@ -91,31 +95,22 @@ class KeyCounts:
     ) -> DataFrame:
         """Shuffle join that deals a hot value's facts out over tasks and repeats its other side.
 
-        Only the most frequent values are salted, a few per task, which bounds the broadcast list
-        of them. Any value beyond those holds less than one task's fair share. ``rows_per_salt``
-        overrides the session's setting, for joins in which each fact meets many rows.
+        ``rows_per_salt`` overrides the session's setting, for joins where a fact meets many rows.
         """
-        spark = facts.sparkSession
-        rows_per_salt = rows_per_salt or _setting(spark, ROWS_PER_SALT)
-        salts = "1"
-        if self.largest > rows_per_salt:
-            most = _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-            hot = F.broadcast(
-                self.table.where(f"count > {rows_per_salt}")
-                .orderBy(F.desc("count"), self.key)
-                .limit(most)
-                .select(self.key, F.expr(f"least(ceil(count / {rows_per_salt}), {most}) AS _salts"))
-            )
-            facts, other = facts.join(hot, self.key, "left"), other.join(hot, self.key, "left")
-            salts = "coalesce(_salts, 1)"
-        row_hash = F.xxhash64(*facts.columns)
-        salt = F.nvl2(self.key, F.pmod(row_hash, F.expr(salts)), row_hash)
-        repeated = other.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
-        return (
-            facts.withColumn("_salt", salt)
-            .join(repeated.hint("merge"), [self.key, "_salt"], how)
-            .drop("_salt", "_salts")
-        )
+        salting = _Salting.of(self, rows_per_salt)
+        return salting.join(salting.deal(facts), other, how)
+
+    @contextmanager
+    def joining(self, facts: DataFrame, how: str = "inner") -> Iterator[Attach]:
+        """For loops: yield a :meth:`join` with these facts that shuffles them once at most."""
+        if self.is_small:
+            yield partial(self.join, facts, how=how)
+            return
+        salting, on = _Salting.of(self), (self.key, "_salt")
+        with cached(partition_by(salting.deal(facts), *on).sortWithinPartitions(*on)) as dealt:
+            # Later plans know how a cached table is partitioned only once it has been computed.
+            dealt.count()
+            yield partial(salting.join, dealt, how=how)
 
     @cached_property
     def _least_common_count(self) -> int | None:
@@ -178,6 +173,50 @@ class Lookup:
         return KeyCounts.of(facts, key).salted_join(facts, self.table, how)
 
 
+@dataclass(frozen=True)
+class _Salting:
+    """Into how many parts (``_salts``) each ``hot`` value of a key is split, if any is.
+
+    Only the most frequent values are split, a few per task, which bounds the broadcast list of
+    them. Any value beyond those holds less than one task's fair share.
+    """
+
+    key: str
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, counts: KeyCounts, rows_per_salt: int = 0) -> _Salting:
+        spark = counts.table.sparkSession
+        rows_per_salt = rows_per_salt or _setting(spark, ROWS_PER_SALT)
+        if counts.largest <= rows_per_salt:
+            return cls(counts.key, None)
+        most = _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot = (
+            counts.table.where(f"count > {rows_per_salt}")
+            .orderBy(F.desc("count"), counts.key)
+            .limit(most)
+            .select(counts.key, F.expr(f"least(ceil(count / {rows_per_salt}), {most}) AS _salts"))
+        )
+        return cls(counts.key, F.broadcast(hot))
+
+    def deal(self, facts: DataFrame) -> DataFrame:
+        """Give each fact a ``_salt``. Those with a null key, which match nothing, go anywhere."""
+        row_hash = F.xxhash64(*facts.columns)
+        salt = F.nvl2(self.key, F.pmod(row_hash, "_salts"), row_hash)
+        return self._with_salts(facts).withColumn("_salt", salt).drop("_salts")
+
+    def join(self, dealt: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        """Join dealt facts to ``other``, repeated for every salt of its key."""
+        every_salt = F.expr("explode(sequence(0L, _salts - 1))")
+        repeated = self._with_salts(other).withColumn("_salt", every_salt).drop("_salts")
+        return dealt.join(repeated.hint("merge"), [self.key, "_salt"], how).drop("_salt")
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return rows.withColumn("_salts", F.lit(1))
+        return rows.join(self.hot, self.key, "left").fillna(1, ["_salts"])
+
+
 def _setting(spark: SparkSession, option: tuple[str, int]) -> int:
     name, default = option
     return int(spark.conf.get(name, str(default)))

@@ -34,12 +34,7 @@ def score_lines(
 
     The lines of a document that mentions no query word score 0 without being tokenized.
     """
-    marked = partition_by(documents.select(key, "text"), key).withColumn(
-        "matches", text.mentions("text", words)
-    )
-    lines = document_lines(marked).withColumn("line", F.when(F.col("matches"), F.col("line")))
-    weights = _weigh_lines(lines, key, stopwords)
-    return cosine_scores(weights, [key, "line_no"], line_score=keyword_vector(words))
+    return _score_lines(partition_by(documents.select(key, "text"), key), key, stopwords, words)
 
 
 def best_lines(
@@ -58,8 +53,9 @@ def search_with_snippets(
 ) -> DataFrame:
     """The ``k`` documents most relevant to a keyword query, each with its most relevant line."""
     hits = search_documents(documents, key, stopwords, words, k)
-    found = with_texts(hits.withColumnRenamed("score", "doc_score"), documents, key)
-    return best_lines(materialize(found), key, stopwords, words)
+    found = materialize(with_texts(hits.withColumnRenamed("score", "doc_score"), documents, key))
+    found = found.repartition(max(k, 1), key)
+    return _with_best_line(found, _score_lines(found, key, stopwords, words), [key])
 
 
 def add_snippets(
@@ -106,6 +102,15 @@ def central_lines(
     )
 
 
+def _score_lines(
+    partitioned: DataFrame, key: str, stopwords: Collection[str], words: Sequence[str]
+) -> DataFrame:
+    marked = partitioned.withColumn("matches", text.mentions("text", words))
+    lines = document_lines(marked).withColumn("line", F.when(F.col("matches"), F.col("line")))
+    weights = _weigh_lines(lines, key, stopwords)
+    return cosine_scores(weights, [key, "line_no"], line_score=keyword_vector(words))
+
+
 def _weigh_lines(lines: DataFrame, key: str, stopwords: Collection[str]) -> DataFrame:
     """Weigh the terms of lines; a line without terms keeps one row with a null weight."""
     units = lines.select(key, "line_no", "n_lines", F.col("line").alias("text"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions import text
 from termloom.jobs import corpus as jobs
 from termloom.operators import corpus, sketches, term_stats
 from termloom.plans import inputs
@@ -66,7 +65,7 @@ def stopword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-word phrases within lines of the news, and how strongly their words belong together."""
-    lines = inputs.news(spark, data_dir).select(F.explode(text.lines("text")).alias("text"))
+    lines = corpus.document_lines(inputs.news(spark, data_dir)).selectExpr("line AS text")
     return term_stats.frequent_phrases(corpus.tokenize(lines, inputs.stopwords(spark, data_dir)))
 
 

@@ -63,7 +63,7 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors while it is written to several places."""
+    """Keep ``frame`` on the executors while several actions read it. Its lineage stays."""
     frame.persist()
     try:
         yield frame

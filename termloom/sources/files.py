@@ -1,7 +1,7 @@
 """Read corpora, dumps, stopwords and queries.
 
-Every reader takes text files, plain or compressed. Where a path ends in ``.parquet``, it takes the
-table that holds the same content instead.
+The readers take text files; those of lines may be compressed. Where a path ends in ``.parquet``,
+they take the table that holds the same content instead.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions import text
 from termloom.functions.arrays import is_among
-from termloom.operators.corpus import accept_tokens
+from termloom.operators.corpus import accept_tokens, document_lines
 from termloom.operators.skew import Lookup
 from termloom.runtime import materialize, spread
 from termloom.sources.paths import FilePath, escape_glob
@@ -23,7 +23,7 @@ MAX_STOPWORDS = 100_000
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per row, without its LF, CR or CRLF, from text files or a corpus table."""
     if is_table(path):
-        return read_corpus(spark, path).select(F.explode(text.lines("text")).alias("line"))
+        return document_lines(read_corpus(spark, path)).select("line")
     return spread(spark.read.text(path).select(F.col("value").alias("line")))
 
 

@@ -7,10 +7,9 @@ state. Each batch writes only the rows that it changes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions import text
 from termloom.functions.weights import idf
 from termloom.operators.changes import changed_totals, original_versions, winning_changes
-from termloom.operators.corpus import tokenize
+from termloom.operators.corpus import document_lines, tokenize
 from termloom.operators.skew import Lookup
 from termloom.operators.term_stats import count_words
 from termloom.runtime import materialize, spread
@@ -30,7 +29,7 @@ def stream_word_count(
     """Keep the table ``counts`` current while rows of a corpus table arrive."""
 
     def step(batch: DataFrame, update: Update) -> None:
-        lines = spread(batch, "file_name").select(F.explode(text.lines("text")).alias("line"))
+        lines = document_lines(spread(batch, "file_name"))
         counts = changed_totals(update.get("counts"), count_words(lines), ["word"])
         update.upsert("counts", counts, ["word"])
 

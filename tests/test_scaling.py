@@ -50,6 +50,18 @@ def test_common_keys_are_broadcast_when_not_all_fit(spark, facts, capsys, how):
     assert_rows(joined, facts.join(facts.groupBy("key").count(), "key", how))
 
 
+@pytest.mark.usefixtures("large_scale")
+@pytest.mark.parametrize("rows_per_salt", ["2", "10000"])
+def test_a_loop_shuffles_only_the_lookup(spark, facts, labels, capsys, rows_per_salt):
+    counts = KeyCounts.of(facts, "key")
+    with settings(spark, {"spark.termloom.rowsPerSalt": rows_per_salt}):
+        with counts.joining(facts) as attach:
+            attach(labels).explain()
+            assert_rows(attach(labels), facts.join(labels, "key"))
+    above_facts, _ = capsys.readouterr().out.split("InMemoryTableScan")
+    assert "SortMergeJoin" in above_facts and "Exchange" not in above_facts
+
+
 def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, labels):
     lookup = Lookup.of(labels.withColumn("label", F.repeat("label", 100)))
     assert lookup.n_bytes > 300 * 700
