@@ -27,7 +27,7 @@ def learn_topics(
 
     Every document has a row per topic, and its shares sum to 1. The model covers the ``max_terms``
     most frequent terms, less those in over a fifth of the documents, which belong to no subject.
-    It is fitted online, on batches that add up to twice the corpus at least.
+    It is fitted online, on batches that add up to the size of the corpus at least.
     """
     spark, even = tokenized.sparkSession, F.array_repeat(F.lit(1 / k), k)
     documents, figures = measure(tokenized.select(key, "tokens"), n_docs=F.count("*"))
@@ -44,7 +44,7 @@ def learn_topics(
         return _topic_table(spark, [[]] * k), _shares(documents, key, even)
 
     counts = materialize(counter.transform(documents).drop("tokens"))
-    batch_share = min(max(2 / updates, _SMALLEST_BATCH / n_docs), 1.0)
+    batch_share = min(max(1 / updates, _SMALLEST_BATCH / n_docs), 1.0)
     learner = LDA(k=k, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
     model = learner.fit(counts)
     described = sorted(model.describeTopics(n_terms).collect())

@@ -38,8 +38,8 @@ def large_sample():
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory):
-    """A data folder of edge cases."""
+def awkward(spark, tmp_path_factory):
+    """A data folder of edge cases. Its schemas are parsed by the session."""
     return awkward_tables.write_all(tmp_path_factory.mktemp("awkward"))
 
 
