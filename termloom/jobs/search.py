@@ -14,6 +14,7 @@ from termloom.operators.corpus import clean, tokenize_cleaned
 from termloom.runtime import materialize
 from termloom.sources.files import read_corpus, read_query, read_stopwords
 from termloom.sources.sinks import output_folder, read_back, write_ranking
+from termloom.sources.tables import is_table
 
 Query = str | Sequence[str]
 
@@ -22,7 +23,7 @@ def search_documents(
     spark: SparkSession, corpus: str, stopwords: str, query: Query, k: int = 10
 ) -> DataFrame:
     """Rank the documents most relevant to a keyword query by TF-IDF cosine."""
-    documents, ignored = read_corpus(spark, corpus), read_stopwords(spark, stopwords)
+    documents, ignored = _read_once(spark, corpus), read_stopwords(spark, stopwords)
     return search.search_documents(documents, "file_name", ignored, read_query(spark, query), k)
 
 
@@ -38,7 +39,7 @@ def search_with_snippets(
 ) -> DataFrame:
     """Write the most relevant documents, each with its most relevant line, as one ranked file."""
     with output_folder(spark, output, replace) as folder:
-        documents, ignored = read_corpus(spark, corpus), read_stopwords(spark, stopwords)
+        documents, ignored = _read_once(spark, corpus), read_stopwords(spark, stopwords)
         words = read_query(spark, query)
         hits = snippets.search_with_snippets(documents, "file_name", ignored, words, k)
         write_ranking(hits, folder, file_format)
@@ -68,3 +69,9 @@ def search_named_documents(
     cleaned = clean(read_corpus(spark, corpus, names), ignored)
     tokenized = materialize(tokenize_cleaned(cleaned, ignored))
     return search.search_tokenized(tokenized, "file_name", read_query(spark, query), len(names))
+
+
+def _read_once(spark: SparkSession, corpus: str) -> DataFrame:
+    """A search scans its corpus several times, which is too slow on a folder of small files."""
+    documents = read_corpus(spark, corpus)
+    return documents if is_table(corpus) else materialize(documents.hint("rebalance"))

@@ -67,9 +67,8 @@ def mark_known_terms(queries: DataFrame, tokenized: DataFrame) -> DataFrame:
     """Every query's distinct words with ``qtf``, their ``df`` in a corpus, and ``one_hot``."""
     terms = Lookup.of(query_terms(queries))
     held = tokenized.select(F.explode(F.array_distinct("tokens")).alias("term"))
-    if terms.is_small:
-        held = held.join(terms.hinted, "term", "left_semi")
+    frequencies = terms.prefilter(held, "term").groupBy("term").count()
     df = F.coalesce("count", F.lit(0))
-    return terms.table.join(held.groupBy("term").count(), "term", "left").select(
+    return terms.table.join(frequencies, "term", "left").select(
         "query_id", "term", "qtf", df.alias("df"), (df > 0).cast("int").alias("one_hot")
     )

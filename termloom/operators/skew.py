@@ -7,6 +7,7 @@ anyway; :class:`Lookup` counts only when it has to shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -24,14 +25,21 @@ Attach = Callable[[DataFrame], DataFrame]
 BROADCAST_BYTES = ("spark.termloom.broadcastBytes", 64 << 20)
 ROWS_PER_SALT = ("spark.termloom.rowsPerSalt", 10_000)
 
+# Spark compares its threshold with compressed files, whereas sizes here are those in memory.
+_MEMORY_PER_FILE_BYTE = 8
 _ROW_OVERHEAD_BYTES = 48
 _SALTS_PER_TASK = 4
 
 
 def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether a table of this measured size may be sent to every executor."""
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and n_bytes < _setting(spark, BROADCAST_BYTES)
+    """Whether a table of this measured size may be sent to every executor.
+
+    Lowering or switching off Spark's own broadcast threshold has the same effect here.
+    """
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", threshold).groups()
+    on_disk = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return n_bytes < min(on_disk * _MEMORY_PER_FILE_BYTE, _setting(spark, BROADCAST_BYTES))
 
 
 @dataclass(frozen=True)
@@ -166,6 +174,10 @@ class Lookup:
         """The same table with columns renamed, as ``old="new"``."""
         return replace(self, table=self.table.withColumnsRenamed(names))
 
+    def prefilter(self, facts: DataFrame, key: str) -> DataFrame:
+        """Drop the facts that match nothing, but only if that takes no shuffle."""
+        return self.join(facts, key, "left_semi") if self.is_small else facts
+
     def join(self, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Attach the table to ``facts``, in which some values of ``key`` may be hot."""
         if self.is_small:

@@ -40,24 +40,20 @@ def audit_stopwords(documents: DataFrame, stopwords: DataFrame) -> DataFrame:
     An entry without hits is dead weight; one with only ``stripped_hits`` removes other words in
     cleaning than it does in search.
     """
-    entries = (
+    entries = Lookup.of(
         stopwords.groupBy("word")
         .agg(F.count("*").alias("n_listed"))
         .withColumn("stripped", text.strip_stopword("word"))
         .withColumn("token", F.explode(F.array_distinct(F.array("word", "stripped"))))
     )
-    hits = (
-        documents.select(F.explode(text.search_tokens("text")).alias("token"))
-        .join(entries.select("token"), "token", "left_semi")
-        .groupBy("token")
-        .count()
-    )
+    tokens = documents.select(F.explode(text.search_tokens("text")).alias("token"))
+    hits = entries.prefilter(tokens, "token").groupBy("token").count()
     totals = [
         F.sum(F.when(F.col("token") == F.col(form), F.col("count")).otherwise(0)).alias(name)
         for form, name in (("word", "listed_hits"), ("stripped", "stripped_hits"))
     ]
     return (
-        entries.join(hits, "token", "left")
+        entries.table.join(hits, "token", "left")
         .fillna(0, ["count"])
         .groupBy("word", "stripped", "n_listed")
         .agg(*totals)
@@ -95,16 +91,15 @@ def trending_terms(tokenized: DataFrame, period: str, k: int = 10) -> DataFrame:
     Returns the period, ``rank``, ``term``, ``period_df`` and ``score``. The window over a term
     sees one pre-aggregated row per period.
     """
-    sizes = tokenized.groupBy(period).agg(F.count("*").alias("period_docs"))
-    n_docs = sizes.agg(F.sum("period_docs").cast("double")).scalar()
-    expected = F.col("period_docs").cast("double") * F.col("df")
-    scored = (
+    sizes = Lookup.of(tokenized.groupBy(period).agg(F.count("*").alias("period_docs")))
+    n_docs = sizes.table.agg(F.sum("period_docs").cast("double")).scalar()
+    counts = (
         tokenized.select(period, F.explode(F.array_distinct("tokens")).alias("term"))
         .groupBy(period, "term")
         .agg(F.count("*").alias("period_df"))
         .withColumn("df", F.sum("period_df").over(Window.partitionBy("term")))
-        .join(sizes, period)
-        .withColumn("score", F.col("period_df") * F.log10(F.col("period_df") * n_docs / expected))
-        .select(period, "term", "period_df", "score")
     )
+    excess = F.col("period_df") * n_docs / (F.col("period_docs").cast("double") * F.col("df"))
+    score = (F.col("period_df") * F.log10(excess)).alias("score")
+    scored = sizes.join(counts, period).select(period, "term", "period_df", score)
     return top_k_per_group(scored, [period], best_first("score", "term"), k)

@@ -52,9 +52,16 @@ def stream_table(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive at ``path``, with the schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return stream_files(spark, path, "parquet", SCHEMAS[name], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None
+) -> DataFrame:
+    """Stream one file, or those that arrive in a folder. Old files count however late they come."""
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream accepts a single file only as a pattern. Old files count however late they are seen.
+    # A stream accepts a single file only in the form of a pattern.
     parent, slash, last = escape_glob(path.rstrip("/")).rpartition("/")
-    return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{last}}}")
+    return reader.load(f"{parent}{slash}{{{last}}}")

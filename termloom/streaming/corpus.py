@@ -15,7 +15,7 @@ from termloom.operators.term_stats import count_words
 from termloom.runtime import materialize, spread
 from termloom.sources.files import read_corpus, read_stopwords
 from termloom.sources.store import Update, updating
-from termloom.sources.tables import stream_table
+from termloom.sources.tables import is_table, stream_files, stream_table
 from termloom.streaming import runner
 
 
@@ -26,14 +26,17 @@ def stream_word_count(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the table ``counts`` current while rows of a corpus table arrive."""
+    """Keep the table ``counts`` current while text files, or parts of a corpus table, arrive."""
 
     def step(batch: DataFrame, update: Update) -> None:
-        lines = document_lines(spread(batch, "file_name"))
+        lines = document_lines(spread(batch, "file_name")) if is_table(files) else spread(batch)
         counts = changed_totals(update.get("counts"), count_words(lines), ["word"])
         update.upsert("counts", counts, ["word"])
 
-    stream = stream_table(spark, files, "news_files", files_per_batch).drop("modified_at")
+    if is_table(files):
+        stream = stream_table(spark, files, "news_files", files_per_batch)
+    else:
+        stream = stream_files(spark, files, "text", "line string", files_per_batch)
     return runner.run(stream, store, step, interval).read("counts")
 
 

@@ -68,6 +68,9 @@ def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, labels):
     assert lookup.is_small
     with settings(spark, {"spark.termloom.broadcastBytes": "100000"}):
         assert not lookup.is_small
+    for threshold, allowed in {"1MB": True, "10k": False, "-1": False}.items():
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert lookup.is_small == allowed
 
 
 def test_groups_are_cut_to_their_top_before_the_shuffle(facts, capsys):

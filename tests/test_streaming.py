@@ -8,7 +8,7 @@ from termloom.sources.store import Store
 from termloom.sources.tables import stream_table, table_path
 from termloom.streaming import corpus, reviews, runner, search
 from tests.awkward_tables import TABLES
-from tests.helpers import assert_rows, run_sql, write_table
+from tests.helpers import assert_rows, run_sql, write_files, write_table
 
 # Each job with the table that it streams, and all of its input tables in order.
 STREAMS = [
@@ -23,7 +23,7 @@ STREAMS = [
 
 @pytest.mark.parametrize("job, streamed, inputs", STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_batches_and_restarts_do_not_matter(spark, tmp_path, awkward, job, streamed, inputs):
-    inbox, store = tmp_path / "inbox", f"{tmp_path}/store"
+    inbox, store = tmp_path / "inbox.parquet", f"{tmp_path}/store"
     paths = {name: table_path(awkward, name) for name in inputs.split()} | {streamed: str(inbox)}
     for arrivals in ([2], [1, 0]):
         for part in arrivals:
@@ -33,6 +33,13 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, awkward, job, strea
     assert_rows(result, run_sql(awkward, equivalent_sql(job.__name__))[1])
 
 
+def test_words_are_counted_from_arriving_text_files(spark, tmp_path):
+    for name, content in {"1.txt": "a b\r\nb", "2.txt": "b c."}.items():
+        inbox = write_files(tmp_path / "inbox", {name: content})
+        counts = corpus.stream_word_count(spark, inbox, f"{tmp_path}/store")
+    assert_rows(counts, [("a", 1), ("b", 3), ("c", 1), ("", 1)])
+
+
 def test_late_reviews_are_kept_whole_in_a_side_table(spark, tmp_path, awkward):
     reviews.stream_daily_review_stats(spark, table_path(awkward, "reviews"), str(tmp_path))
     late = Store(spark, str(tmp_path)).read("late").select("review_id", "review_text")
