@@ -23,8 +23,8 @@ from termloom.operators.tfidf import VectorSpace
 from termloom.runtime import materialize
 
 _FEATURES = ["cosine", "coverage", "profile_match"]
-# A term in less than one of a thousand documents would hardly ever come up again.
-_RAREST_IDF = 3.0
+# A term in fewer documents would hardly ever come up again, and is left out of the profiles.
+_MIN_DF = 5
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class RelevanceModel:
         terms = _pair_terms(space, pairs)
 
         covariances = (
-            terms.where(F.col("idf") <= _RAREST_IDF)
+            terms.where(F.col("df") >= _MIN_DF)
             .groupBy("query_id", "term")
             .agg(F.sum(F.col("pull") * F.col("weight")).alias("profile_weight"))
         )

@@ -69,7 +69,8 @@ def co_reviewed(reviews: DataFrame, k: int = 5, prolific: int = 256) -> DataFram
         marked = history.join(F.broadcast(bits), "reviewer_id", "left")
         masks = Lookup.of(marked.dropna().groupBy("asin").agg(F.bit_or("bit").alias("mask")))
         ordinary = masks.join(marked.where(F.col("bit").isNull()), "asin", "left").fillna(0, "mask")
-        pairs = _author_pairs(ordinary, authors, prolific).union(_mask_pairs(masks, k, prolific))
+        pairs = _author_pairs(ordinary, KeyCounts.of(ordinary, "reviewer_id"), prolific)
+        pairs = pairs.union(_mask_pairs(masks, k, prolific))
     else:
         pairs = _author_pairs(history.withColumn("mask", F.lit(0)), authors, prolific)
 

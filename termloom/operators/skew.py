@@ -122,7 +122,7 @@ class KeyCounts:
 
     @cached_property
     def _least_common_count(self) -> int | None:
-        """The lowest power of two whose values, those counted as often, may be broadcast."""
+        """The lowest count, as a power of two, from which on all values fit into a broadcast."""
         bands = self.table.groupBy(F.floor(F.log2("count"))).agg(_total_bytes(self.table))
         lowest, n_bytes = None, 0
         for exponent, band_bytes in sorted(bands.collect(), reverse=True):
