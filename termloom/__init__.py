@@ -2,6 +2,7 @@
 
 The package is layered; each layer uses only those listed before it:
 
+``runtime``    checkpoints and partitioning
 ``functions``  column expressions
 ``operators``  DataFrame in, DataFrame out
 ``sources``    readers, writers and the snapshot store

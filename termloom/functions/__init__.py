@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All but those in ``kernels`` are built from Spark's own functions."""

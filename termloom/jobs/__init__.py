@@ -1,4 +1,4 @@
-"""Batch entry points. Each takes paths, stores its result and returns it as read back.
+"""Batch entry points. Each takes paths; one that stores its result returns it as read back.
 
 A job that writes an output folder fails if the folder exists, unless ``replace`` is set. A job that
 keeps a store can be repeated safely after any stop.

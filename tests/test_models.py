@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import combinations, islice
+from itertools import combinations, islice, product
 from statistics import fmean
 
 import numpy as np
@@ -153,7 +153,8 @@ def test_latent_search_finds_documents_judged_relevant(spark, large_sample):
     assert fmean(grades[hit] for hit in hits if hit in grades) > 1.5 * fmean(grades.values())
 
 
-def test_the_latent_space_links_terms_through_shared_documents(spark):
+def test_the_latent_space_links_terms_through_shared_documents(spark, monkeypatch):
+    monkeypatch.setattr("termloom.models.latent._QUERIES_PER_BROADCAST", 1)
     subjects = [["oak", "elm", "ash", "fir"], ["cod", "eel", "ray", "dab", "gar"]]
     documents = [list(pair) for words in subjects for pair in combinations(words, 2)] + [[]]
     corpus = frame(spark, "id bigint, tokens array<string>", enumerate(documents))
@@ -164,9 +165,9 @@ def test_the_latent_space_links_terms_through_shared_documents(spark):
 
     related = latent.related_terms(k=3).where("term = 'oak'").select("related_term")
     assert_rows(related, [("elm",), ("ash",), ("fir",)])
-    asked = [(7, ["oak"]), (8, ["zzz"]), (9, [])]
+    asked = [(6, ["elm"]), (7, ["oak"]), (8, ["zzz"]), (9, [])]
     hits = latent.search(frame(spark, "query_id bigint, tokens array<string>", asked), k=6)
-    assert_rows(hits.select("query_id", "id"), [(7, key) for key in range(6)])
+    assert_rows(hits.select("query_id", "id"), product([6, 7], range(6)))
 
 
 @pytest.mark.usefixtures("large_scale")

@@ -1,5 +1,6 @@
 """The helpers that keep work spread out: salted joins, top-k, numbering and checkpoints."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -93,6 +94,14 @@ def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_materialized_result_lies_in_the_shared_folder(spark):
+    folder = Path(runtime.shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    stored, figures = runtime.measure(spark.range(10), total=F.sum("id"))
+    assert set(folder.iterdir()) - before
+    assert (stored.count(), figures) == (10, {"total": 45})
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
