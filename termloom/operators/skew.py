@@ -29,6 +29,7 @@ ROWS_PER_SALT = ("spark.termloom.rowsPerSalt", 10_000)
 _MEMORY_PER_FILE_BYTE = 8
 _ROW_OVERHEAD_BYTES = 48
 _SALTS_PER_TASK = 4
+_UNHASHABLE = r"\b(map<|variant\b)"
 
 
 def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
@@ -58,9 +59,9 @@ class KeyCounts:
     null_rows: int
 
     @classmethod
-    def of(cls, facts: DataFrame, key: str) -> KeyCounts:
-        """Count the rows of ``facts`` by ``key``."""
-        counts = facts.groupBy(key).count()
+    def of(cls, facts: DataFrame, key: str, at_least: int = 1) -> KeyCounts:
+        """Count the rows of ``facts`` by ``key``, and keep the values with ``at_least`` so many."""
+        counts = facts.groupBy(key).count().where(F.col("count") >= at_least)
         return cls._build(key, *measure(counts, **cls._figures(counts, key)))
 
     @classmethod
@@ -212,8 +213,13 @@ class _Salting:
         return cls(counts.key, F.broadcast(hot))
 
     def deal(self, facts: DataFrame) -> DataFrame:
-        """Give each fact a ``_salt``. Those with a null key, which match nothing, go anywhere."""
-        row_hash = F.xxhash64(*facts.columns)
+        """Give each fact a ``_salt``. Those with a null key, which match nothing, go anywhere.
+
+        The task's number spreads rows that are equal in all columns. Unlike a random number, it is
+        the same when a lost task runs again.
+        """
+        hashable = (f"`{name}`" for name, kind in facts.dtypes if not re.search(_UNHASHABLE, kind))
+        row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
         salt = F.nvl2(self.key, F.pmod(row_hash, "_salts"), row_hash)
         return self._with_salts(facts).withColumn("_salt", salt).drop("_salts")
 
