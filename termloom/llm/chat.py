@@ -42,7 +42,7 @@ class ChatTemplate:
         return [marker.strip() for marker in markers] + list(self.reserved)
 
     def parse(self, text: Column | str) -> Column:
-        """The turns of a rendered text as ``array<struct<role, text>>``; null if it is malformed."""
+        """The turns of a rendered text as ``array<struct<role, text>>``; null if malformed."""
 
         def turn(piece: Column) -> Column:
             inner = F.substr(piece, F.lit(len(self.role_open) + 1))
@@ -57,7 +57,7 @@ class ChatTemplate:
         return let(F.split(text, _literally(self.turn_close)), turns)
 
     def render_turn(self, turn: Column) -> Column:
-        """A ``struct<role, text>`` as ``struct<head, body>``, with the least escaping that parses."""
+        """A ``struct<role, text>`` as ``struct<head, body>``, escaped just enough to parse back."""
 
         def if_faithful(parts: Column) -> Column:
             recovered = self.parse(F.concat(parts.head, parts.body, F.lit(self.turn_close)))
@@ -100,8 +100,8 @@ def format_conversations(
     """Gather rows of ``conv_id, turn, role, text`` into ``conv_id, text, loss_mask``.
 
     ``loss_mask`` has a span for the escaped text of each turn of ``trained_role``: ``start`` and
-    ``end`` in code points, and ``byte_start`` and ``byte_end`` in UTF-8. The finished text is parsed
-    once more, and the job fails rather than return one that differs from its turns.
+    ``end`` in code points, and ``byte_start`` and ``byte_end`` in UTF-8. The finished text is
+    parsed once more, and the job fails rather than return one that differs from its turns.
 
     A null role or text counts as empty. Turns are ordered by ``turn`` with nulls last, then by role
     and text; repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
@@ -116,6 +116,7 @@ def format_conversations(
         return [(end - length("parts.body")).alias(f"{prefix}start"), end.alias(f"{prefix}end")]
 
     span = F.struct(*body_span(F.length, ""), *body_span(F.octet_length, "byte_"))
+    turn = F.struct("number", "source", "rendered", "span")
     gathered = (
         turns.select("conv_id", "turn", source.alias("source"))
         .repartition("conv_id")
@@ -123,17 +124,17 @@ def format_conversations(
         .withColumn("rendered", F.concat("parts.head", "parts.body", F.lit(template.turn_close)))
         .withColumns({"number": F.row_number().over(order), "span": span})
         .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "source", "rendered", "span"))).alias("turns"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .withColumn("text", F.array_join("turns.rendered", ""))
     )
     checked = F.when(template.parse("text") == F.col("turns.source"), F.col("text")).otherwise(
         F.raise_error("a rendered conversation does not parse back to its turns")
     )
-    trained = F.filter("turns", lambda turn: turn.source.role == trained_role)
+    trained = F.filter("turns", lambda each: each.source.role == trained_role)
     return gathered.select("conv_id", checked.alias("text"), trained["span"].alias("loss_mask"))
 
 
-def masked_texts(text: Column, loss_mask: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+def masked_texts(text: Column, loss_mask: Column, template: ChatTemplate) -> Column:
     """What a model is trained on: the unescaped text under each span of a loss mask."""
 
     def cut(data: Column, span: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from termloom.llm.batches import PORTION_BYTES, map_texts
 from termloom.llm.kernels.fm_index import END_OF_TEXT, FmIndex
 from termloom.llm.kernels.words import TextBuffer, Words, as_lists, byte_class, enumerate_groups
-from termloom.llm.rows import keyed, left_join_few
+from termloom.llm.rows import keyed, left_join_few, unpacked
 from termloom.llm.spans import merge_spans, replace_spans
 from termloom.runtime import materialize
 
@@ -42,19 +42,18 @@ def find_benchmark_overlap(
 ) -> DataFrame:
     """Mark the words of each document that lie in ``window`` consecutive words of a benchmark item.
 
-    ``benchmark`` has ``item_id, text``; a shorter item is one window. Words are runs of ASCII letters
-    and digits and of characters beyond ASCII, with A to Z in either case. The benchmark is measured
-    and sent to the tasks in blocks of about ``block_bytes``, with one pass over the corpus for each.
+    ``benchmark`` has ``item_id, text``; a shorter item is one window. Words are runs of ASCII
+    letters and digits and of characters beyond ASCII, with A to Z in either case. The benchmark is
+    measured and sent to the tasks in blocks of about ``block_bytes``, with one pass over the corpus
+    for each.
 
-    Returns all rows and columns, plus ``n_words``, ``n_hit``, the sorted ``item_ids`` as strings and
-    the merged ``spans`` to remove, in code points. These replace input columns of the same names.
-    Null and empty texts, on either side, have no words. Each row is judged by its text alone, so ids
-    may be null or repeated. An item without an id hits words but is not listed.
+    Returns all rows and columns, plus ``n_words``, ``n_hit``, the sorted ``item_ids`` as strings
+    and the merged ``spans`` to remove, in code points. These replace input columns of the same
+    names. Null and empty texts, on either side, have no words. Each row is judged by its text
+    alone, so ids may be null or repeated. An item without an id hits words but is not listed.
     """
     found = _search(documents, benchmark, window, shard_bytes, block_bytes)
-    added = (name for name in found.columns if name != "document")
-    whole = reduce(lambda row, name: row.withField(name, F.col(name)), added, F.col("document"))
-    return found.select(whole.alias("document")).select("document.*")
+    return unpacked(found, **{name: F.col(name) for name in found.drop("document").columns})
 
 
 def decontaminate(
@@ -73,7 +72,7 @@ def decontaminate(
     kept = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
     text = F.col("document.text")
     cut = F.when(F.col("n_hit") > 0, replace_spans(text, F.col("spans"))).otherwise(text)
-    return kept.select(F.col("document").withField("text", cut).alias("document")).select("document.*")
+    return unpacked(kept, text=cut)
 
 
 def _search(
@@ -169,8 +168,8 @@ class Phrases:
         for first in range(0, len(self.ends), _WINDOWS_PER_SEARCH):
             part = slice(first, first + _WINDOWS_PER_SEARCH)
             low, high = index.search(symbols, self.ends[part], self.lengths[part])
-            occurring = np.column_stack((low, high, self.lengths[part], self.items[part]))[low < high]
-            for *phrase, item in occurring.tolist():
+            searched = np.column_stack((low, high, self.lengths[part], self.items[part]))
+            for *phrase, item in searched[low < high].tolist():
                 owners.setdefault(tuple(phrase), set()).update({self.item_ids[item]} - {None})
         return owners
 

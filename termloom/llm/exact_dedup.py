@@ -30,28 +30,29 @@ def find_exact_duplicates(
 ) -> DataFrame:
     """Group the documents whose texts are equal after ``normalize``.
 
-    Returns every row without its ``text``, plus the group's smallest id (``keep_id``), its number of
-    rows (``group_size``) and ``kept``. These replace input columns of the same names. Exactly one
-    row of a group is kept, even if the smallest id is repeated; a null id loses to any other. Null
-    and empty texts form one group.
+    Returns every row without its ``text``, plus the group's smallest id (``keep_id``), its number
+    of rows (``group_size``) and ``kept``. These replace input columns of the same names. Exactly
+    one row of a group is kept, even if the smallest id is repeated; a null id loses to any other.
+    Null and empty texts form one group.
     """
     texts = documents.select(
         F.struct(*columns_of(documents, "text", *_ADDED)).alias("document"), "doc_id", "text"
     )
 
     def probed(rows: DataFrame) -> DataFrame:
-        plain = rows.select("document", F.coalesce(normalize(F.col("text")), F.lit("")).alias("text"))
+        text = normalize(F.coalesce("text", F.lit(""))).alias("text")
         length = F.octet_length("text")
         prefix = F.xxhash64(length, F.left("text", F.lit(prefix_chars)))
-        return plain.withColumns({"length": length, "prefix": prefix})
+        return rows.select("document", text).withColumns({"length": length, "prefix": prefix})
 
     probes = materialize_as_table(probed(texts).drop("text"))
     lengths = KeyCounts.of(probes, "length", at_least=2)
     same_length = lengths.join(probes.select("length", "prefix"), lengths.table, "left_semi")
     prefixes = KeyCounts.of(same_length, "prefix", at_least=2)
 
-    suspects = prefixes.join(probes.select("prefix", "document.doc_id"), prefixes.table, "left_semi")
-    fetched = probed(KeyFilter.of(suspects, "doc_id").possible(texts, "doc_id"))
+    ids = probes.select("prefix", "document.doc_id")
+    suspects = KeyFilter.of(prefixes.join(ids, prefixes.table, "left_semi"), "doc_id")
+    fetched = probed(suspects.possible(texts, "doc_id"))
     hashed = fetched.select("document", "prefix", F.unhex(F.sha2("text", 256)).alias("digest"))
     grouped = _group_by_digest(prefixes.join(hashed, prefixes.table, "left_semi"))
 

@@ -39,8 +39,8 @@ class Buckets:
         """Enumerate the keys of every ``node, sketch``, and keep those that are shared."""
         sketches = nodes.select("node", "sketch")
         members = materialize_as_table(_shared_keys(sketches, minhash))
-        in_play = KeyFilter.of(members, "node").possible(sketches, "node")
-        return cls(minhash, members, KeyCounts.of(members, "bucket", at_least=2), Lookup.of(in_play))
+        in_play = Lookup.of(KeyFilter.of(members, "node").possible(sketches, "node"))
+        return cls(minhash, members, KeyCounts.of(members, "bucket", at_least=2), in_play)
 
     def star_pairs(self) -> DataFrame:
         """Each member ``b`` with its bucket's leader ``a``, if close, and ``a``'s ``centrality``.
@@ -50,7 +50,7 @@ class Buckets:
         """
         company = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
         ranked = self.sizes.join(self.members, self.sizes.table).select("bucket", company, "node")
-        leaders = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader"))
+        leaders = ranked.groupBy("bucket").agg(F.expr("max(struct(centrality, node)) AS leader"))
         pairs = Lookup.of(
             self.sizes.join(self.members, leaders)
             .where("node != leader.node")
@@ -70,11 +70,12 @@ class Buckets:
     def open_pairs(self, labels: Lookup, block_rows: int) -> DataFrame:
         """All close pairs ``a, b`` of a bucket, each once, but for those with the same label.
 
-        ``labels`` (``node, label``) says which nodes are known to be connected; a node that it lacks
-        is its own label. Sketches are compared inside tasks, in tiles of two blocks of about
+        ``labels`` (``node, label``) says which nodes are known to be connected; a node that it
+        lacks is its own label. Sketches are compared inside tasks, in tiles of two blocks of about
         ``block_rows`` members. A bucket's largest party is never compared with itself.
         """
-        labelled = labels.join(self.members, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        label = F.coalesce("label", "node")
+        labelled = labels.join(self.members, "node", "left").withColumn("label", label)
         parties = labelled.groupBy("bucket", "label").count()
         divided = Lookup.of(
             parties.groupBy("bucket")
@@ -97,11 +98,15 @@ class Buckets:
             " pmod(xxhash64(node), other_blocks)) AS block",
             "other_blocks + if(label = main_label, 0, main_blocks) AS n_partners",
         )
-        tile = "bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
         tiles = (
             placed.join(self.sketches.hinted, "node")
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
-            .select(*tile, F.struct("block", "node", "label", "sketch").alias("member"))
+            .selectExpr(
+                "bucket",
+                "least(block, partner) AS low",
+                "greatest(block, partner) AS high",
+                "struct(block, node, label, sketch) AS member",
+            )
             .repartition("bucket", "low", "high")
             .groupBy("bucket", "low", "high")
             .agg(F.collect_list("member").alias("members"))
@@ -124,8 +129,8 @@ def attach_to_ends(pairs: DataFrame, values: Lookup, name: str) -> DataFrame:
 def _shared_keys(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """``bucket, node`` for every key that two nodes share, and for a very few others.
 
-    Most keys are unique, so they are dropped right after a single sort. Its ranges include the node,
-    which spreads a hot key over as many tasks as it needs.
+    Most keys are unique, so they are dropped right after a single sort. Its ranges include the
+    node, which spreads a hot key over as many tasks as it needs.
     """
 
     def enumerate_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +163,8 @@ def _compare_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
                 member, distance = enumerate_groups(earlier_members[part])
                 right = part.start + member
                 left = right - distance - 1
-                is_open = (label[left] != label[right]) & (is_diagonal[left] | (block[left] != block[right]))
+                in_tile = is_diagonal[left] | (block[left] != block[right])
+                is_open = in_tile & (label[left] != label[right])
                 left, right = left[is_open], right[is_open]
                 close = minhash.close_pairs(sketches, left, right)
                 left, right = left[close], right[close]

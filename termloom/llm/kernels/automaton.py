@@ -1,7 +1,7 @@
 """Compile regular expressions into one minimal deterministic automaton over bytes.
 
-Patterns may use literals, escapes, classes, ``.``, groups, ``|`` and the greedy repeats ``?``, ``*``,
-``+`` and ``{m,n}``, all with their meaning in Python's patterns for bytes.
+Patterns may use literals, escapes, classes, ``.``, groups, ``|`` and the greedy repeats ``?``,
+``*``, ``+`` and ``{m,n}``, all with their meaning in Python's patterns for bytes.
 """
 
 from __future__ import annotations
@@ -79,7 +79,8 @@ class Automaton:
         lanes = np.frombuffer(columns, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
         guessed, state = np.empty(lanes.shape, np.int32), np.zeros(lanes.shape[1], np.int32)
         for step in range(min(_LANE_BYTES, len(data))):
-            state = guessed[step] = self.transitions.take(state * self.transitions.shape[1] + lanes[step])
+            state = self.transitions.take(state * self.transitions.shape[1] + lanes[step])
+            guessed[step] = state
         states = guessed.T.ravel()[: len(data)]
 
         known, table, at = memoryview(states), memoryview(self.transitions), 0
@@ -124,7 +125,7 @@ class _Positions:
     def parse(self, pattern: bytes, flags: int) -> _Part:
         whole, end = self._alternatives(pattern, flags, 0)
         if end != len(pattern):
-            raise ValueError(f"unbalanced or unsupported syntax in the pattern {pattern!r}")
+            raise ValueError(f"unbalanced or unsupported syntax in {pattern!r}")
         return whole
 
     def _alternatives(self, pattern: bytes, flags: int, at: int) -> tuple[_Part, int]:
@@ -154,7 +155,7 @@ class _Positions:
         if token["open"]:
             inner, at = self._alternatives(token.string, flags, token.end())
             if not token.string.startswith(b")", at):
-                raise ValueError(f"unbalanced or unsupported syntax in the pattern {token.string!r}")
+                raise ValueError(f"unbalanced or unsupported syntax in {token.string!r}")
             return inner, at + 1
         position = 1 << len(self.tables)
         self.tables.append(byte_class(token["bytes"], flags))

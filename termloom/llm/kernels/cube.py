@@ -31,7 +31,8 @@ def fly(
         if tokens[0] > _DOMINANT_SHARE * tokens.sum():
             moving, directions = units[None], _against_all_others(amounts[:, units])[None]
         else:
-            n_triples = np.clip(np.count_nonzero(2 * tokens >= tokens[0]) // 3, 1, len(units) - leave)
+            n_large = np.count_nonzero(2 * tokens >= tokens[0])
+            n_triples = np.clip(n_large // 3, 1, len(units) - leave)
             moving = units[: 3 * n_triples].reshape(-1, 3)
             directions = _within_triples(*amounts[:, moving])
         chances[moving] = _step(chances[moving], directions, random)
@@ -40,7 +41,7 @@ def fly(
 
 
 def land(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """The landing: of all roundings of the last few units, the nearest in tokens, then documents."""
+    """The landing: the rounding of the last few units that is nearest in tokens, then documents."""
     chances = chances.copy()
     units = undecided(chances)
     roundings = np.arange(1 << len(units))[:, None] >> np.arange(len(units)) & 1
@@ -69,7 +70,7 @@ def _within_triples(tokens: np.ndarray, documents: np.ndarray) -> np.ndarray:
 
 
 def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Move each row forwards or backwards to a face of its cube, with an expected change of zero."""
+    """Move each row forwards or backwards to a face of its cube, by zero on average."""
     rising, speed = directions > 0, np.abs(directions)
     with np.errstate(divide="ignore"):
         forwards = (np.where(rising, 1 - chances, chances) / speed).min(axis=1)

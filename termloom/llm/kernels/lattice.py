@@ -10,7 +10,7 @@ from termloom.llm.kernels.words import SEPARATOR, TextBuffer
 
 WORD_START = b" "
 # Words times languages that one lattice holds.
-_CELLS = 1 << 17
+_CELLS = 1 << 16
 
 
 class PieceTrie:
@@ -18,7 +18,8 @@ class PieceTrie:
 
     def __init__(self, pieces: Sequence[bytes]) -> None:
         inner = sorted({piece[:size] for piece in pieces for size in range(len(piece))})
-        nodes = {prefix: node for node, prefix in enumerate([*inner, *sorted({*pieces} - {*inner})])}
+        leaves = sorted({*pieces} - {*inner})
+        nodes = {prefix: node for node, prefix in enumerate(inner + leaves)}
         links = [(nodes[x[:-1]] << 8 | x[-1], node) for x, node in nodes.items() if x]
         self.n_pieces, self.n_inner = len(pieces), len(inner)
         self.piece_at = np.full(len(nodes), -1, np.int32)
@@ -69,7 +70,9 @@ class _Edges(NamedTuple):
 class _Lattice:
     """All pieces within words that come longest first, each word with its start mark."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, trie: PieceTrie) -> None:
+    def __init__(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, trie: PieceTrie
+    ) -> None:
         # For each position, how many of the words reach it.
         self._reaching = np.searchsorted(-lengths, -np.arange(lengths[0] + 2), "right")
         self.edges: list[_Edges] = []
@@ -111,7 +114,9 @@ class _Lattice:
         return [np.zeros((n_words, width)) for n_words in self._reaching[:-1]]
 
 
-def _lattices(words: pa.Array, trie: PieceTrie, width: int) -> Iterator[tuple[np.ndarray, _Lattice]]:
+def _lattices(
+    words: pa.Array, trie: PieceTrie, width: int
+) -> Iterator[tuple[np.ndarray, _Lattice]]:
     buffer = TextBuffer.of(words)
     data = np.frombuffer(buffer.data.replace(bytes([SEPARATOR]), WORD_START), np.uint8)
     lengths = np.diff(buffer.starts)

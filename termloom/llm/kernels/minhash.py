@@ -58,14 +58,14 @@ class MinHash:
         return sum(comb(n, d) * differs**d * (1 - differs) ** (n - d) for d in distances)
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``n_shingles``, a ``digest`` of its set (null if empty) and its ``sketch``."""
+        """Each text's ``n_shingles``, the ``digest`` of its set (null if empty) and ``sketch``."""
         words = Words.of(TextBuffer.of(texts, fold_case=True))
         sets = list(map(distinct, ngram_hashes(words.hashes(), words.bounds, self.shingle_words)))
         sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
 
         sketches = np.zeros(len(texts), self._layout)
         sketches["size"] = sizes
-        sketches["signature"][sizes > 0] = self._signatures(shingles, offsets(sizes[sizes > 0])[:-1])
+        sketches["signature"][sizes > 0] = self._signatures(shingles, sizes[sizes > 0])
         sketches["parities"] = _parities(shingles, sizes)
         digests = [hashlib.sha256(own).digest()[:16] if len(own) else None for own in sets]
         columns = {
@@ -131,9 +131,9 @@ class MinHash:
         fields = [("size", "<i8"), ("parities", "<u8", (_PARITY_WORDS,))]
         return np.dtype([*fields, ("signature", "<u2", (self.n_hashes,))], align=True)
 
-    def _signatures(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def _signatures(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         # Multiplying by an odd number permutes the odd numbers; their lowest bit says nothing.
-        values = (shingles >> 32).astype(np.uint32) | 1
+        values, starts = (shingles >> 32).astype(np.uint32) | 1, offsets(sizes)[:-1]
         multipliers = mix(np.arange(self.n_hashes, dtype=np.uint64)).astype(np.uint32) | 1
         minima = [np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers]
         return np.column_stack(minima) >> 1 & (1 << self.bits) - 1

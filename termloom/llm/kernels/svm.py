@@ -8,6 +8,8 @@ import numpy as np
 
 # The value of the constant feature, whose weight is the last one of a model.
 BIAS = 0.1
+# A feature of so many examples keeps half of its ratio.
+_HALF_SUPPORT = 7
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,8 @@ def log_count_ratios(positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
     totals = positive + negative
     prior = (positive.sum() + 1) / (totals.sum() + 2)
     log_odds = np.log((positive + 2 * prior) / (negative + 2 * (1 - prior)))
-    return ((log_odds - np.log(prior / (1 - prior))) * totals**2 / (totals**2 + 50)).astype(np.float32)
+    support = totals**2 / (totals**2 + _HALF_SUPPORT**2)
+    return ((log_odds - np.log(prior / (1 - prior))) * support).astype(np.float32)
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
@@ -77,7 +80,8 @@ def fit_sigmoid(values: np.ndarray, signs: np.ndarray) -> tuple[float, float]:
 
     A weak prior keeps both finite when the examples are few, separable or of one class.
     """
-    design, prior, stiffness = np.column_stack((values, np.ones(len(values)))), np.array([3.0, 0]), 0.5
+    design = np.column_stack((values, np.ones(len(values))))
+    prior, stiffness = np.array([3.0, 0.0]), 0.5
     # The curvature never exceeds this bound, so that every step improves the fit.
     step = np.linalg.inv(design.T @ design / 4 + stiffness * np.eye(2))
     fitted = prior.copy()

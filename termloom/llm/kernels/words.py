@@ -119,7 +119,7 @@ class Words:
         return encoded.indices.to_numpy(), encoded.dictionary
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same in all batches. Words are read 8 bytes at a time."""
+        """A 64-bit hash of every word, the same in all batches. It reads 8 bytes at a time."""
         data, lengths = self.buffer.data, self.ends - self.starts
         eight_bytes_from = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
         n_parts = (lengths + 7) // 8

@@ -35,7 +35,6 @@ _WORD_BYTES = byte_class(rb"[a-z\x80-\xFF]")
 # Scripts without spaces are scored in stretches of this length, whose products cannot underflow.
 _MAX_WORD_BYTES = 40
 _SMOOTHING = 0.01
-_SCORING_BYTES = 4 << 20
 
 
 def load_pieces(path: str | None = None) -> list[bytes]:
@@ -70,19 +69,21 @@ class LanguageModel:
         iterations: int = 3,
         seed: int = 0,
     ) -> LanguageModel:
-        """Learn from ``text`` and ``lang``, on a sample of ``max_rows`` distinct texts per language.
+        """Learn from ``text`` and ``lang``, on at most ``max_rows`` distinct texts per language.
 
         The priors count all rows. Rows without a language or without a letter teach nothing; if no
         others exist, the model finds every text undetermined.
         """
         usable = labelled.select("lang", "text").where(F.col("text").rlike(_LETTER)).dropna()
-        sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+        drawn = usable.withColumn("lot", F.xxhash64(F.lit(seed), "text"))
+        lots = materialize(drawn.groupBy("lang", "lot").count())
+        sizes = dict(lots.groupBy("lang").sum("count").orderBy("lang").take(MAX_LANGUAGES + 1))
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         languages, trie = list(sizes), PieceTrie(pieces)
         probabilities = np.full((len(pieces), len(languages)), 1 / len(pieces))
         if languages:
-            words = materialize(_count_words(_sample(usable, languages, max_rows, seed)))
+            words = materialize(_count_words(_sample(drawn, lots, languages, max_rows)))
             for _ in range(iterations):
                 probabilities = _reestimate(words, trie, probabilities)
         return cls(languages, np.log(list(sizes.values())), trie, probabilities)
@@ -93,7 +94,7 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0. Ties go to the first language.
         """
         kernel = partial(_identify, self.languages, self.log_priors, self.trie, self.probabilities)
-        return map_texts(F.make_valid_utf8(text), kernel, "lang string, score double", _SCORING_BYTES)
+        return map_texts(F.make_valid_utf8(text), kernel, "lang string, score double")
 
 
 def keep_identified(
@@ -138,10 +139,9 @@ def _identify(
     return pa.record_batch({"lang": lang, "score": score}).to_struct_array()
 
 
-def _sample(usable: DataFrame, languages: list[str], max_rows: int, seed: int) -> DataFrame:
-    """Each language's texts with the lowest hashes, as ``language`` (its number) and ``text``."""
-    drawn = usable.withColumn("lot", F.xxhash64(F.lit(seed), "text"))
-    lowest = top_k_per_group(drawn.select("lang", "lot").distinct(), ["lang"], ["lot"], max_rows)
+def _sample(drawn: DataFrame, lots: DataFrame, languages: list[str], max_rows: int) -> DataFrame:
+    """Each language's texts with the lowest lots, as ``language`` (its number) and ``text``."""
+    lowest = top_k_per_group(lots, ["lang"], ["lot"], max_rows)
     cutoffs = F.broadcast(lowest.groupBy("lang").agg(F.max("lot").alias("cutoff")))
     chosen = drawn.join(cutoffs, "lang").where("lot <= cutoff")
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
@@ -151,7 +151,7 @@ def _sample(usable: DataFrame, languages: list[str], max_rows: int, seed: int) -
 def _count_words(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_portions(batch["text"], _SCORING_BYTES):
+            for part in text_portions(batch["text"]):
                 words = _words(batch["text"][part])
                 numbers, vocabulary = words.encode()
                 language = np.repeat(batch["language"][part].to_numpy(), words.counts)
@@ -159,8 +159,8 @@ def _count_words(sample: DataFrame) -> DataFrame:
                 spelt = vocabulary.take(pairs & 0xFFFFFFFF).cast(pa.binary())
                 yield pa.record_batch({"language": pairs >> 32, "word": spelt, "n": counts})
 
-    partial_counts = sample.mapInArrow(count, "language bigint, word binary, n bigint")
-    return partition_by(partial_counts, "word").groupBy("language", "word").agg(F.sum("n").alias("n"))
+    parts = sample.mapInArrow(count, "language bigint, word binary, n bigint")
+    return partition_by(parts, "word").groupBy("language", "word").agg(F.sum("n").alias("n"))
 
 
 def _reestimate(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
@@ -171,8 +171,8 @@ def _reestimate(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) ->
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
-                known = probabilities[:, language].copy()
-                totals[:, language] += expected_counts(own["word"], own["n"].to_numpy(), trie, known)
+                counts, known = own["n"].to_numpy(), probabilities[:, language].copy()
+                totals[:, language] += expected_counts(own["word"], counts, trie, known)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "uses": totals.take(cells)})
 

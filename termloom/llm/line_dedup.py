@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import let
-from termloom.llm.rows import KeyFilter, document_key, keyed, left_join_few
+from termloom.llm.rows import KeyFilter, document_key, keyed, left_join_few, unpacked
 from termloom.llm.spans import between_spans, merge_spans
 from termloom.operators.skew import KeyCounts
 from termloom.runtime import materialize, materialize_as_table
@@ -20,7 +20,7 @@ _PADDING = " \t\x0b\x0c\r"
 def remove_repeated_lines(
     documents: DataFrame, min_lines: int = 3, min_chars: int = 200
 ) -> DataFrame:
-    """Delete every run of ``min_lines`` lines or ``min_chars`` characters that repeats an earlier one.
+    """Delete every run of ``min_lines`` lines or ``min_chars`` characters that occurred earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same text, so every
     distinct line survives somewhere. Lines end at LF and compare without the ASCII white space
@@ -58,7 +58,9 @@ def _hashed_lines(text: Column) -> Column:
 
     def content(line: Column) -> Column:
         return F.struct(
-            F.xxhash64(line).alias("hash"), F.crc32(line).alias("crc"), F.length(line).alias("chars")
+            F.xxhash64(line).alias("hash"),
+            F.crc32(line).alias("crc"),
+            F.length(line).alias("chars"),
         )
 
     def numbered(line: Column, number: Column) -> Column:
@@ -126,9 +128,8 @@ def _extensions(min_lines: int, min_chars: int) -> Column:
         return F.transform(sizes, lambda size: F.slice("context", first + 1, size))
 
     def described(run: Column) -> Column:
-        content = F.struct(F.xxhash64(run.content).alias("hash"), F.hash(run.content).alias("check"))
         return F.struct(
-            content.alias("content"),
+            F.struct(F.xxhash64(run.content), F.hash(run.content)).alias("content"),
             run[0].start.alias("start"),
             F.element_at(run, -1).end.alias("end"),
         )
@@ -152,11 +153,10 @@ def _rewrite(joined: DataFrame) -> DataFrame:
         kept = between_spans(runs, F.size(lines), lambda at, size: F.slice(lines, at, size))
         return F.array_join(F.flatten(kept), "\n")
 
-    rewritten = (
-        F.col("document")
-        .withField("text", F.when(F.size(runs) > 0, let(_lines(text), remaining)).otherwise(text))
-        .withField("n_lines", F.size(_lines(text)))
-        .withField("n_removed", F.aggregate(runs, F.lit(0), lambda n, run: n + run.end - run.start))
-        .withField("removed", runs)
+    return unpacked(
+        joined,
+        text=F.when(F.size(runs) > 0, let(_lines(text), remaining)).otherwise(text),
+        n_lines=F.size(_lines(text)),
+        n_removed=F.aggregate(runs, F.lit(0), lambda n, run: n + run.end - run.start),
+        removed=runs,
     )
-    return joined.select(rewritten.alias("document")).select("document.*")

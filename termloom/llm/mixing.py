@@ -48,10 +48,10 @@ def plan_mix(
     times the corpus's total ``size``, which defaults to :func:`count_words`. A target stops at
     ``max_repeats`` times its source's size, and the excess is shared out again by weight.
 
-    Returns ``doc_id, source, size, source_size, target, repeats``, with ``n_rows`` and a ``key`` for
-    :func:`apply_mix`: rows that are equal in id, text and source all count, but share one row and
-    one decision. A null size is 0, and a source of size 0 gives nothing. Ids may be null. The plan
-    depends only on the rows and the parameters, not on partitioning.
+    Returns ``doc_id, source, size, source_size, target, repeats``, with ``n_rows`` and a ``key``
+    for :func:`apply_mix`: rows that are equal in id, text and source all count, but share one row
+    and one decision. A null size is 0, and a source of size 0 gives nothing. Ids may be null. The
+    plan depends only on the rows and the parameters, not on partitioning.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(*given, budget, max_repeats) < 0:
@@ -102,8 +102,9 @@ def _weight(weights: Weights) -> Column:
     """A source's weight, as a decimal so that sums of weights don't depend on their order."""
     if isinstance(weights, Mapping):
         named = (F.lit(x) for name in weights if name is not None for x in (name, weights[name]))
-        listed = F.try_element_at(F.create_map(*named).cast("map<string, double>"), "stratum.source")
-        weight = F.coalesce(F.nvl2("stratum.source", listed, F.lit(weights.get(None))), F.lit(0))
+        source = F.col("stratum.source")
+        listed = F.try_element_at(F.create_map(*named).cast("map<string, double>"), source)
+        weight = F.coalesce(F.nvl2(source, listed, F.lit(weights.get(None))), F.lit(0))
     else:
         weight = F.lit([float(x) for x in weights])[(F.col("number") % len(weights)).cast("int")]
     return weight.cast("decimal(28, 12)")
@@ -122,7 +123,8 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
             F.count_if(is_capped),
         ).first()
         if count == n_capped or not free_weight:
-            return sources.withColumn("target", F.least(F.col("weight") * level, cap)).drop("weight")
+            target = F.least(F.col("weight") * level, cap)
+            return sources.withColumn("target", target).drop("weight")
         level, n_capped = max(level, (budget * total - capped_size) / float(free_weight)), count
 
 
@@ -142,7 +144,10 @@ def _draw(units: DataFrame, seed: int, block_rows: int) -> DataFrame:
     tokens, lot = F.col("size") * F.col("n_rows"), F.xxhash64(F.lit(seed), "key")
     units = units.withColumns({"tokens": tokens, "lot": lot, "block": F.pmod(lot, "n_blocks")})
     is_open, fan_in = ~F.col("chance").isin(0, 1), block_rows // _LANDING_UNITS
-    merged = {"block": F.floor(F.col("block") / fan_in), "n_blocks": F.ceil(F.col("n_blocks") / fan_in)}
+    merged = {
+        "block": F.floor(F.col("block") / fan_in),
+        "n_blocks": F.ceil(F.col("n_blocks") / fan_in),
+    }
     decided = []
     while True:
         flown = units.groupBy("number", "block").applyInArrow(balance, units.schema)

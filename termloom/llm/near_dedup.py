@@ -1,4 +1,4 @@
-"""Group near copies, by a Hamming join of MinHash signatures whose links are confirmed on full texts.
+"""Group near copies by a Hamming join of MinHash signatures, confirming links on the full texts.
 
 Documents with equal shingle sets become one node first, so exact copies cost nothing more. Only
 signatures are joined; texts are fetched and shuffled just for the candidates.
@@ -26,8 +26,8 @@ def find_near_duplicates(
 
     Words are the pieces between ASCII white space, with A to Z in either case; a text that is
     shorter than a shingle is one. Two documents are linked if their signatures are close and their
-    full sets reach the threshold. No such pair is missed, and :meth:`MinHash.recall` says how likely
-    similar sets are to be one. Chains of links form a component, named by its smallest id.
+    full sets reach the threshold. No such pair is missed, and :meth:`MinHash.recall` says how
+    likely similar sets are to be one. Chains of links form a component, named by its smallest id.
 
     Exactly one row of a component is kept, even if that id is repeated; a null id loses to any
     other. Null, empty and blank texts are linked with nothing. Other columns are ignored.
@@ -50,12 +50,12 @@ def drop_near_duplicates(
     losing = materialize(losing)
     rows, known = keyed(documents), KeyFilter.of(losing, "key")
     # Rows that are equal in id and text share a key, and are told apart only here.
-    number = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("document"))))
+    same_key = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("document")))
     spared = (
         known.possible(rows, "key")
         .join(losing.hint("merge"), "key", "left")
         .where("n_kept IS DISTINCT FROM 0")
-        .withColumn("number", number)
+        .withColumn("number", F.row_number().over(same_key))
         .where("n_kept IS NULL OR number = 1")
     )
     return known.impossible(rows, "key").union(spared.select(*rows.columns)).select("document.*")

@@ -1,7 +1,7 @@
 """Score the quality of texts with a support vector machine on naive Bayes features.
 
-A text is the set of its hashed n-grams, each scaled by how much likelier it is in good texts than in
-bad ones. The examples stay on the executors in blocks. In each round every block runs dual
+A text is the set of its hashed n-grams, each scaled by how much likelier it is in good texts than
+in bad ones. The examples stay on the executors in blocks. In each round every block runs dual
 coordinate descent on its own examples, and the changes to the weights are added up.
 """
 
@@ -44,7 +44,8 @@ def ngram_features(texts: pa.Array) -> list[np.ndarray]:
     data, hashes = np.frombuffer(words.buffer.data, np.uint8), words.hashes()
     repeats = hashes == np.roll(hashes, 1)
     repeats[words.bounds[:-1][words.counts > 0]] = False
-    shapes = mix(_SHAPE_OF[data[words.starts]] << 9 | _SHAPE_OF[data[words.ends - 1]] << 1 | repeats)
+    first, last = _SHAPE_OF[data[words.starts]], _SHAPE_OF[data[words.ends - 1]]
+    shapes = mix(first << 9 | last << 1 | repeats)
     grams = [
         *(ngram_hashes(hashes, words.bounds, n) for n in _WORD_GRAMS),
         *(ngram_hashes(shapes, words.bounds, n) for n in _SHAPE_GRAMS),
@@ -93,7 +94,7 @@ class QualityModel:
         return cls(ratios, weights, *fit_sigmoid(*np.concatenate(parts, axis=1)))
 
     def score(self, text: Column | str) -> Column:
-        """The probability, from the whole text, that it would be labelled 1. Null counts as empty."""
+        """The probability that a whole text would be labelled 1. Null counts as empty."""
         ratios, weights, slope, intercept = self.ratios, self.weights, self.slope, self.intercept
 
         def probabilities(texts: pa.Array) -> pa.Array:

@@ -88,10 +88,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each by what is read back from its text and loss mask."""
     template = ChatTemplate()
+    masked = masked_texts(F.col("text"), F.col("loss_mask"), template)
     read_back = format_conversations(turns, template).select(
         "conv_id",
         template.parse("text").alias("turns"),
-        F.array_join(masked_texts(F.col("text"), F.col("loss_mask"), template), "").alias("trained"),
+        F.array_join(masked, "").alias("trained"),
         F.length("text").cast("bigint").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -124,20 +125,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of copies that differ in white space at most, and its text's digest."""
+    """Every document's group of copies, white space apart, and its text's digest."""
     digest = F.sha2(collapse_spaces(F.col("text")), 256)
     found = find_exact_duplicates(_texts(spark, data_dir).withColumn("text_sha256", digest))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Every document's secrets as ``kind:start:end``, with the base kinds counted and hashed."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelt, ",")
 
     base = [rule.kind for rule in BASE_RULES]
     scanned = spread(_texts(spark, data_dir)).withColumn("secrets", find_secrets("text"))

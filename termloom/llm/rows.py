@@ -41,6 +41,14 @@ def keyed(documents: DataFrame, key: Column | None = None) -> DataFrame:
     return documents.select(key.alias("key"), F.struct(*columns_of(documents)).alias("document"))
 
 
+def unpacked(rows: DataFrame, **fields: Column) -> DataFrame:
+    """The columns that :func:`keyed` packed away, with ``fields`` replaced or added."""
+    document = F.col("document")
+    for name, value in fields.items():
+        document = document.withField(name, value)
+    return rows.select(document.alias("document")).select("document.*")
+
+
 @dataclass(frozen=True)
 class KeyFilter:
     """A Bloom filter as a table of 64-bit words: 2^20 at most, however many keys it was given.

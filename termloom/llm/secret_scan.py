@@ -73,13 +73,14 @@ def find_secrets(text: Column | str, rules: Sequence[Rule] = DEFAULT_RULES) -> C
     that don't overlap; one that is too short is dropped, but still uses up its text. Different
     rules may overlap. A null or empty text has no secrets, and texts may be of any length.
     """
-    return map_texts(text, Scanner.of(rules).scan, "array<struct<kind: string, start: int, end: int>>")
+    scanner = Scanner.of(rules)
+    return map_texts(text, scanner.scan, "array<struct<kind: string, start: int, end: int>>")
 
 
 def redact_secrets(
     documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, replacement: str = "[REDACTED]"
 ) -> DataFrame:
-    """Replace the secrets in ``text``, and add or replace ``secrets``, which says where they were."""
+    """Replace the secrets in ``text``; the column ``secrets`` is set to where they were."""
     scanned = documents.withColumn("secrets", find_secrets("text", rules))
     return scanned.withColumn("text", replace_spans(F.col("text"), F.col("secrets"), replacement))
 

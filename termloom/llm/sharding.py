@@ -53,12 +53,13 @@ def shuffle_into_shards(
         table = pa.Table.from_batches(loaded)
         lots = table["lot"].to_numpy()
         number = lots[0] % n_buckets
+        random = np.random.default_rng([seed % 2**64, number])
         # Rows arrive in any order, so the shuffle starts from the order of their lots.
-        order = fisher_yates(np.argsort(lots).tolist(), np.random.default_rng([seed % 2**64, number]))
+        order = fisher_yates(np.argsort(lots).tolist(), random)
         position = bucket_starts[number] + np.arange(len(order))
         shard = (np.searchsorted(shard_starts, position, "right") - 1).astype(np.int32)
-        placed = {"row": table["row"].take(order), "shard": shard, "slot": position - shard_starts[shard]}
-        yield from pa.table(placed).to_batches(max_chunksize=1024)
+        placed = [table["row"].take(order), shard, position - shard_starts[shard]]
+        yield from pa.table(placed, ["row", "shard", "slot"]).to_batches(max_chunksize=1024)
 
     schema = StructType([rows.schema["row"]]).add("shard", "integer").add("slot", "long")
     scattered = drawn.repartitionById(n_buckets, bucket)
@@ -93,13 +94,15 @@ def _with_lots(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
     content = F.xxhash64("row.text", others)
     size = F.coalesce(F.octet_length("row.text"), F.lit(0)) + F.octet_length(others)
     contents, figures = measure(
-        rows.groupBy(content.alias("content")).agg(F.count("*").alias("n"), F.sum(size).alias("size")),
+        rows.groupBy(content.alias("content")).agg(
+            F.count("*").alias("n"), F.sum(size).alias("size")
+        ),
         n_bytes=F.coalesce(F.sum("size"), F.lit(0)),
         n_repeated=F.count_if(F.col("n") > 1),
     )
 
     def drawn(part: DataFrame, copy: Column) -> DataFrame:
-        return part.select("row", F.xxhash64(F.lit(seed), content, copy.cast("bigint")).alias("lot"))
+        return part.select("row", F.xxhash64(F.lit(seed), content, copy.cast("long")).alias("lot"))
 
     if not figures["n_repeated"]:
         return drawn(rows, F.lit(0)), figures["n_bytes"]

@@ -23,11 +23,14 @@ def merge_spans(starts: Column, ends: Column) -> Column:
         )
         return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
-    return let(F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends")), merged)
+    ordered = F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends"))
+    return let(ordered, merged)
 
 
-def between_spans(spans: Column, length: Column, take: Callable[[Column, Column], Column]) -> Column:
-    """``take(position, size)`` for each stretch outside ordered, disjoint spans; positions from 1."""
+def between_spans(
+    spans: Column, length: Column, take: Callable[[Column, Column], Column]
+) -> Column:
+    """``take(position from 1, size)`` for each stretch outside ordered, disjoint spans."""
 
     def stretches(known: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), known["end"])

@@ -1,5 +1,7 @@
 """Plain DuckDB statements of what some reports return, over views named after the tables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 EXACT_DUPLICATES = r"""
 SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
        doc_id = min(doc_id) OVER copies AS kept, sha256(plain) AS text_sha256
@@ -8,7 +10,7 @@ FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ',
 WINDOW copies AS (PARTITION BY plain)
 """
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAP = f"""

@@ -18,7 +18,8 @@ SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("@@", "::", "###", ())])
 def test_hostile_turns_survive_the_round_trip(spark, template):
     draw = random.Random(0)
-    bits = [*template.controls, *"".join(template.controls), "%", "%3C", "%25", "%23", "\n", "é😀", "\\"]
+    controls = template.controls
+    bits = [*controls, *"".join(controls), "%", "%3C", "%25", "%23", "\n", "é😀", "\\"]
 
     def hostile():
         return "".join(draw.choices(bits, k=draw.randrange(6)))
@@ -27,7 +28,7 @@ def test_hostile_turns_survive_the_round_trip(spark, template):
         return draw.choice(["user", "assistant", hostile()]), hostile()
 
     sources = [[turn() for _ in range(draw.randint(1, 5))] for _ in range(300)]
-    rows = [(i, number, *own) for i, turns in enumerate(sources) for number, own in enumerate(turns)]
+    rows = [(i, n, *own) for i, turns in enumerate(sources) for n, own in enumerate(turns)]
     formatted = format_conversations(frame(spark, SCHEMA, rows[::-1]), template)
     trained = masked_texts(F.col("text"), F.col("loss_mask"), template)
     found = formatted.withColumns({"turns": template.parse("text"), "trained": trained}).collect()
@@ -41,7 +42,7 @@ def test_hostile_turns_survive_the_round_trip(spark, template):
         assert row.trained == [text for role, text in turns if role == "assistant"]
         raw = grammar.findall(row.text)
         assert len(raw) == len(turns)
-        assert not any(control in part for own in raw for part in own for control in template.controls)
+        assert not any(control in part for own in raw for part in own for control in controls)
         masked = [row.text[span.start : span.end] for span in row.loss_mask]
         assert masked == [text for role, text in raw if role == "assistant"]
 

@@ -21,7 +21,8 @@ def test_the_index_finds_every_occurrence(seed):
     index = FmIndex(np.array(text), sample_rate=1 + 3 * seed)
     phrases = [draw.choices(range(1, 3 + seed), k=draw.randint(1, 6)) for _ in range(60)]
     lengths = np.array(list(map(len, phrases)))
-    for phrase, low, high in zip(phrases, *index.search(np.concatenate(phrases), lengths.cumsum(), lengths)):
+    ranges = index.search(np.concatenate(phrases), lengths.cumsum(), lengths)
+    for phrase, low, high in zip(phrases, *ranges):
         expected = [i for i in range(len(text)) if text[i : i + len(phrase)] == phrase]
         assert sorted(index.locate(np.arange(low, high))) == expected
 
@@ -35,7 +36,8 @@ def test_the_report_matches_its_sql(spark, sample):
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 600, "block_bytes": 20}])
 def test_odd_rows_whatever_the_shards_and_blocks(spark, sizes):
-    items = [(10, "a b c d"), (9, "C, d; E"), (9, "C, d; E"), (2, "Ünï"), (None, "z z z"), (4, None), (5, "?")]
+    items = [(10, "a b c d"), (9, "C, d; E"), (9, "C, d; E"), (2, "Ünï")]
+    items += [(None, "z z z"), (4, None), (5, "?")]
     rows = [
         (1, "é A-b c d e, x b c d"),
         *[(2, "x Ünï ünï")] * 2,

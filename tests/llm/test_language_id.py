@@ -31,7 +31,7 @@ def test_the_lattice_sums_over_all_segmentations():
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 3).T
     totals, uses = [], np.zeros(len(PIECES))
     for count, word in enumerate(words):
-        paths = {tuple(path): probabilities[path].prod(axis=0) for path in segmentations(b" " + word)}
+        paths = {tuple(x): probabilities[x].prod(axis=0) for x in segmentations(b" " + word)}
         totals.append(sum(paths.values()))
         for path, probability in paths.items():
             np.add.at(uses, list(path), count * probability[0] / totals[-1][0])
@@ -60,7 +60,8 @@ def test_odd_rows(spark):
     model = LanguageModel.fit(frame(spark, LABELLED, labelled), load_pieces(), max_rows=1)
     assert model.languages == ["en", "ru"]
 
-    texts = ["THEY WENT", "детьми" * 50_000, "the " * 2000 + "погода " * 3000, None, "", "12 — 34 😀"]
+    texts = ["THEY WENT", "детьми" * 50_000, "the " * 2000 + "погода " * 3000]
+    texts += [None, "", "12 — 34 😀"]
     documents = with_clashing_columns(texts_frame(spark, [(None, text) for text in texts]))
     found = [row[0] for row in documents.select(model.identify("text")).collect()]
     assert [own.lang for own in found] == ["en", "ru", "ru", "und", "und", "und"]

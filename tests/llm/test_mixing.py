@@ -20,7 +20,8 @@ def amounts_of(sizes):
 
 
 @pytest.mark.parametrize(
-    "sizes", [np.random.default_rng(0).pareto(1.2, 3000).round(), [7] * 500, [0] * 50, [900] + [1] * 40]
+    "sizes",
+    [np.random.default_rng(0).pareto(1.2, 3000).round(), [7] * 500, [0] * 50, [900] + [1] * 40],
 )
 def test_the_flight_keeps_both_totals(sizes):
     amounts, chances = amounts_of(sizes), np.full(len(sizes), 0.37)

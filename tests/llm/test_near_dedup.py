@@ -47,7 +47,9 @@ def n_candidates(monkeypatch):
     return counts
 
 
-@pytest.mark.parametrize("minhash", [MinHash(), MinHash(bits=2, chunks=4, chunk_size=9, chunk_errors=2)])
+@pytest.mark.parametrize(
+    "minhash", [MinHash(), MinHash(bits=2, chunks=4, chunk_size=9, chunk_errors=2)]
+)
 def test_signatures_share_a_key_up_to_the_guaranteed_distance(minhash):
     sketches = minhash.unpack(minhash.sketch(pa.array(["some text"] * 300)).field("sketch")).copy()
     random = np.random.default_rng(0)
@@ -61,7 +63,8 @@ def test_signatures_share_a_key_up_to_the_guaranteed_distance(minhash):
 
 def test_signatures_estimate_the_similarity():
     minhash = MinHash(shingle_words=1)
-    texts = [" ".join(f"{i}-{w}" for w in range(first, first + 90)) for i in range(400) for first in (0, 10)]
+    pair = range(90), range(10, 100)
+    texts = [" ".join(f"{i}-{word}" for word in words) for i in range(400) for words in pair]
     signatures = minhash.unpack(minhash.sketch(pa.array(texts)).field("sketch"))["signature"]
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(126 * 0.2, abs=0.8)
@@ -87,7 +90,7 @@ def test_chains_and_crowds_around_the_threshold_in_small_tiles(spark, large_scal
 
 
 def test_crowds_cost_a_few_comparisons_per_member(spark, n_candidates):
-    """One crowd resembles only its original; the other lacks it and stays just below the threshold."""
+    """One crowd resembles only its original; the other lacks it, and so just stays unlinked."""
     linked, unlinked = prose(4, 300), prose(5, 300)
     texts = [edited(words, 12, seed) for words in (linked, unlinked) for seed in range(300)]
     rows = [*enumerate(texts), (600, " ".join(linked))]

@@ -24,17 +24,18 @@ def test_blocks_that_descend_side_by_side_close_the_duality_gap():
         changes, duals = zip(*steps)
         weights = weights + sum(changes)
     hinge = np.maximum(1 - signs * margins(features, ratios, weights), 0).sum()
-    assert weights @ weights / 2 + hinge == pytest.approx(np.sum(duals) - weights @ weights / 2, 1e-3)
+    penalty = weights @ weights / 2
+    assert hinge + penalty == pytest.approx(np.sum(duals) - penalty, 1e-3)
 
 
 def test_held_out_labels_are_predicted(spark, large_sample):
     found = {row.doc_id: row for row in queries.quality_scores(spark, large_sample).collect()}
     assert len(found) == len(records(large_sample, "documents"))
     assert all(row.held_out == is_held_out(doc_id) for doc_id, row in found.items())
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())
+    assert all(0 <= x.score <= 1 and x.predicted == (x.score >= 0.3) for x in found.values())
     tested = [row for row in records(large_sample, "labels") if is_held_out(row["doc_id"])]
     for label in (0, 1):
-        right = [found[row["doc_id"]].predicted == label for row in tested if row["quality"] == label]
+        right = [found[x["doc_id"]].predicted == label for x in tested if x["quality"] == label]
         assert np.mean(right) > 0.9
 
 
