@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 
-Every stage takes all documents that the one before it kept. Its result is stored as Parquet and read
-again, so no stage is ever recomputed for a later one.
+Every stage takes all documents that the one before it kept. Its result is stored as Parquet and
+read again, so no stage is ever recomputed for a later one.
 """
 
 import argparse
