@@ -31,7 +31,8 @@ def fly(
         if tokens[0] > _DOMINANT_SHARE * tokens.sum():
             moving, directions = units[None], _against_all_others(amounts[:, units])[None]
         else:
-            n_large = np.count_nonzero(2 * tokens >= tokens[0])
+            # Two larger units may be left over from earlier steps, so the third sets the scale.
+            n_large = np.count_nonzero(2 * tokens >= tokens[2])
             n_triples = np.clip(n_large // 3, 1, len(units) - leave)
             moving = units[: 3 * n_triples].reshape(-1, 3)
             directions = _within_triples(*amounts[:, moving])
