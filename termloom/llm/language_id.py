@@ -8,6 +8,7 @@ language. The probabilities are fitted by expectation-maximisation on a distribu
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +24,6 @@ from termloom.llm.batches import map_texts, text_portions
 from termloom.llm.kernels.lattice import WORD_START, PieceTrie, expected_counts, log_likelihoods
 from termloom.llm.kernels.words import TextBuffer, Words, byte_class
 from termloom.llm.rows import unused_name
-from termloom.operators.ranking import top_k_per_group
 from termloom.runtime import materialize, partition_by
 
 UNDETERMINED = "und"
@@ -35,6 +35,7 @@ _WORD_BYTES = byte_class(rb"[a-z\x80-\xFF]")
 # Scripts without spaces are scored in stretches of this length, whose products cannot underflow.
 _MAX_WORD_BYTES = 40
 _SMOOTHING = 0.01
+_BINS_PER_BIT = 8
 
 
 def load_pieces(path: str | None = None) -> list[bytes]:
@@ -75,15 +76,12 @@ class LanguageModel:
         others exist, the model finds every text undetermined.
         """
         usable = labelled.select("lang", "text").where(F.col("text").rlike(_LETTER)).dropna()
-        drawn = usable.withColumn("lot", F.xxhash64(F.lit(seed), "text"))
-        lots = materialize(drawn.groupBy("lang", "lot").count())
-        sizes = dict(lots.groupBy("lang").sum("count").orderBy("lang").take(MAX_LANGUAGES + 1))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        drawn = usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
+        sizes, cutoffs = _sizes_and_cutoffs(drawn, max_rows)
         languages, trie = list(sizes), PieceTrie(pieces)
         probabilities = np.full((len(pieces), len(languages)), 1 / len(pieces))
         if languages:
-            words = materialize(_count_words(_sample(drawn, lots, languages, max_rows)))
+            words = materialize(_count_words(_sample(drawn, cutoffs)))
             for _ in range(iterations):
                 probabilities = _reestimate(words, trie, probabilities)
         return cls(languages, np.log(list(sizes.values())), trie, probabilities)
@@ -139,13 +137,31 @@ def _identify(
     return pa.record_batch({"lang": lang, "score": score}).to_struct_array()
 
 
-def _sample(drawn: DataFrame, lots: DataFrame, languages: list[str], max_rows: int) -> DataFrame:
-    """Each language's texts with the lowest lots, as ``language`` (its number) and ``text``."""
-    lowest = top_k_per_group(lots, ["lang"], ["lot"], max_rows)
-    cutoffs = F.broadcast(lowest.groupBy("lang").agg(F.max("lot").alias("cutoff")))
-    chosen = drawn.join(cutoffs, "lang").where("lot <= cutoff")
-    number = F.array_position(F.lit(languages), F.col("lang")) - 1
-    return chosen.select(number.alias("language"), "text").distinct()
+def _sizes_and_cutoffs(drawn: DataFrame, max_rows: int) -> tuple[dict[str, int], dict[str, int]]:
+    """Per language in order, its rows, and a ``lot`` that at most ``max_rows`` texts stay within.
+
+    Both come from a logarithmic histogram of the lots, so no task sorts a whole language.
+    """
+    bins = (
+        drawn.groupBy("lang", F.floor(_BINS_PER_BIT * F.log2(F.col("lot") + 1.0)))
+        .agg(F.min("lot"), F.max("lot"), F.count_distinct("lot"), F.count("*"))
+        .take(MAX_LANGUAGES * 64 * _BINS_PER_BIT + 1)
+    )
+    sizes, n_texts, cutoffs = Counter(), Counter(), {}
+    for lang, _, lowest, highest, n_distinct, n_rows in sorted(bins):
+        sizes[lang] += n_rows
+        n_texts[lang] += n_distinct
+        cutoffs[lang] = highest if n_texts[lang] <= max_rows else cutoffs.get(lang, lowest)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    return sizes, cutoffs
+
+
+def _sample(drawn: DataFrame, cutoffs: dict[str, int]) -> DataFrame:
+    """The distinct texts within their cutoffs, as ``language`` (its number) and ``text``."""
+    number = F.array_position(F.lit(list(cutoffs)), F.col("lang")) - 1
+    cutoff = F.lit(list(cutoffs.values()))[number.cast("int")]
+    return drawn.where(F.col("lot") <= cutoff).select(number.alias("language"), "text").distinct()
 
 
 def _count_words(sample: DataFrame) -> DataFrame:
