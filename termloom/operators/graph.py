@@ -1,10 +1,12 @@
 """Iterative graph algorithms over edge tables."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.skew import KeyCounts, Lookup
-from termloom.runtime import materialize, materialize_as_table, measure
+from termloom.runtime import materialize, measure, temporary_table
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -47,9 +49,10 @@ def connected_components(edges: DataFrame) -> Lookup:
     """
     passes: list[Lookup] = []
     remaining = edges.select("a", "b")
-    while not passes or not remaining.isEmpty():
-        passes.append(_leaders(remaining, seed=len(passes)))
-        remaining = _contract(remaining, passes[-1])
+    with ExitStack() as tables:
+        while not passes or not remaining.isEmpty():
+            passes.append(_leaders(remaining, seed=len(passes)))
+            remaining = tables.enter_context(temporary_table(_contract(remaining, passes[-1])))
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -90,4 +93,4 @@ def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
         moved = leaders.renamed(node=end).join(edges, end)
         edges = moved.drop(end).withColumnRenamed("component", end)
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_as_table(ordered.distinct())
+    return ordered.distinct()

@@ -66,10 +66,10 @@ class KeyCounts:
 
     @classmethod
     def from_table(cls, table: DataFrame, key: str, count: str) -> KeyCounts:
-        """Adopt counts that are already stored."""
-        counts = table.select(key, F.col(count).alias("count"))
+        """Adopt counts that are already stored. The size is that of the whole table."""
+        counts = table.withColumnRenamed(count, "count")
         figures = [value.alias(name) for name, value in cls._figures(counts, key).items()]
-        return cls._build(key, counts, counts.agg(*figures).first().asDict())
+        return cls._build(key, counts.select(key, "count"), counts.agg(*figures).first().asDict())
 
     @property
     def is_small(self) -> bool:
@@ -77,18 +77,26 @@ class KeyCounts:
         return may_broadcast(self.table.sparkSession, self.n_bytes)
 
     def with_counts(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Add its key's ``count`` to every row, by an ``inner`` or ``left`` join.
+        """Add its key's ``count`` to every row, by an ``inner`` or ``left`` join."""
+        return self.attach(facts, self.table, "count", how)
 
-        If not all counts may be broadcast, those of the most frequent values still are. These
+    def attach(
+        self, facts: DataFrame, lookup: DataFrame, count: str, how: str = "inner"
+    ) -> DataFrame:
+        """An ``inner`` or ``left`` :meth:`join`, for a lookup that has the counts as ``count``.
+
+        If not all of it may be broadcast, the rows of the most frequent values still are. These
         cover the bulk of a long-tailed key such as terms, so only the rest of the rows is shuffled.
         """
         if self.is_small or self._least_common_count is None:
-            return self.join(facts, self.table, how)
-        is_common = F.col("count") >= self._least_common_count
-        common = F.broadcast(self.table.where(is_common))
-        rare = replace(self, table=self.table.where(~is_common), largest=self._least_common_count)
+            return self.join(facts, lookup, how)
+        least = self._least_common_count
+        is_common = F.col(count) >= least
+        common = F.broadcast(lookup.where(is_common))
+        rare = replace(self, table=self.table.where(F.col("count") < least), largest=least)
         others = facts.join(common, self.key, "left_anti")
-        return facts.join(common, self.key).unionByName(rare.salted_join(others, rare.table, how))
+        shuffled = rare.salted_join(others, lookup.where(~is_common), how)
+        return facts.join(common, self.key).unionByName(shuffled)
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Attach ``lookup``, which holds at most one row of a few numbers per counted value.

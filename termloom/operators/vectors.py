@@ -7,7 +7,7 @@ from termloom.functions.arrays import let
 from termloom.functions.weights import idf, log_tf, ratio, sum_squares
 from termloom.operators.corpus import term_counts
 from termloom.operators.ranking import top_k, with_position
-from termloom.operators.skew import KeyCounts, Lookup
+from termloom.operators.skew import KeyCounts
 from termloom.operators.tfidf import IdfModel, to_unit_length
 
 
@@ -22,7 +22,7 @@ def sparse_vectors(tokenized: DataFrame, key: str) -> tuple[DataFrame, DataFrame
     postings = term_counts(tokenized.select(key, "tokens"), keep_empty=True)
     entry = F.when(F.col("term").isNotNull(), F.struct("term_idx", "weight"))
     gathered = (
-        model.terms.join(postings, idf_table, "left")
+        model.terms.attach(postings, idf_table, "df", "left")
         .withColumn("weight", log_tf("tf") * F.col("idf"))
         .groupBy(key)
         .agg(F.collect_list(entry).alias("entries"), F.sqrt(sum_squares()).alias("norm"))
@@ -35,7 +35,8 @@ def sparse_vectors(tokenized: DataFrame, key: str) -> tuple[DataFrame, DataFrame
 
 def vector_entries(vectors: DataFrame, idf_table: DataFrame, key: str) -> DataFrame:
     """Spell :func:`sparse_vectors` out as rows of ``term, term_idx, idf, weight``."""
-    entries = Lookup.of(idf_table).join(vectors.select(key, F.inline("vector")), "term_idx")
+    positions = KeyCounts.from_table(idf_table, "term_idx", "df")
+    entries = positions.attach(vectors.select(key, F.inline("vector")), idf_table, "df")
     return entries.select(key, "term", "term_idx", "idf", "weight")
 
 

@@ -6,7 +6,7 @@ executors, so losing one never loses a result that later stages depend on.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -46,21 +46,49 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measure(
+    frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
     named = [column.alias(name) for name, column in aggregates.items()]
-    stored = materialize(frame.observe(observation, *named))
+    stored = keep(frame.observe(observation, *named))
     return stored, observation.get
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: columns are pruned and the true size is known."""
-    path = scratch_path(frame.sparkSession, "table")
+    return _write_table(frame, scratch_path(frame.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize_as_table` for the length of a block, after which its folder is removed."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    try:
+        yield _write_table(frame, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _write_table(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the actions of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while several actions read it. Its lineage stays."""

@@ -10,6 +10,12 @@ from tests import awkward_tables
 from tests.helpers import settings
 
 
+def sample_folder(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -28,13 +34,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """The sample tables at their middle size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """The sample tables at a size that models can learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
