@@ -11,7 +11,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.models import clusters, ratings, sections, topics
+from termloom.models import clusters, sections, topics
+from termloom.models.ratings import RatingModel
 from termloom.models.relevance import RelevanceModel
 from termloom.operators.corpus import tokenize
 from termloom.operators.evaluation import pair_grades
@@ -30,8 +31,8 @@ def predict_ratings(
 ) -> DataFrame:
     """Predict the ratings of newly loaded reviews from their words."""
     feed, is_old = read_table(spark, reviews, "reviews"), _before("loaded_at", cutoff)
-    _ensure_model(spark, model, retrain, lambda: ratings.fit(feed.where(is_old)))
-    return ratings.predict(PipelineModel.load(model), feed.where(~is_old))
+    _ensure_model(spark, model, retrain, lambda: RatingModel.fit(feed.where(is_old)))
+    return RatingModel.load(spark, model).predict(feed.where(~is_old))
 
 
 def classify_sections(
@@ -99,7 +100,7 @@ def learn_topics(
     """Write a corpus's ``topics`` with their main terms, and its documents' ``mixes`` of them."""
     with output_folder(spark, output, replace) as folder:
         tokenized = tokenize(read_corpus(spark, corpus), read_stopwords(spark, stopwords))
-        found, mixes = topics.learn_topics(tokenized, "file_name", k)
+        found, mixes = topics.learn_topics(VectorSpace.of(tokenized, "file_name"), k)
         write_rows(found, f"{folder}/topics")
         write_rows(mixes, f"{folder}/mixes")
     return read_back(found, f"{output}/topics"), read_back(mixes, f"{output}/mixes")
@@ -110,7 +111,10 @@ def _before(column: str, cutoff: str) -> Column:
 
 
 def _ensure_model(
-    spark: SparkSession, path: str, retrain: bool, fit: Callable[[], PipelineModel | RelevanceModel]
+    spark: SparkSession,
+    path: str,
+    retrain: bool,
+    fit: Callable[[], PipelineModel | RatingModel | RelevanceModel],
 ) -> None:
     if retrain or not FilePath(spark, path).exists():
         with output_folder(spark, path, replace=retrain) as folder:

@@ -1,5 +1,7 @@
 """Sort documents into subjects by spherical k-means (Dhillon and Modha, 2001)."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,31 +17,29 @@ _MIN_PASSES = 5
 
 
 def fit_centroids(
-    matrix: TermMatrix, k: int, max_passes: int = 15, tolerance: float = 0.01, seed: int = 0
-) -> np.ndarray:
-    """Unit centroids as the columns of a matrix.
+    matrix: TermMatrix, k: int, max_passes: int = 15, seed: int = 0, tolerance: float = 0.01
+) -> tuple[DataFrame, np.ndarray]:
+    """A model whose columns are the sums of the clusters' rows, and the lengths of those.
 
     A cluster's summed cosine to its centroid is the length of the sum of its rows. Passes stop
     when the total of these lengths gains less than ``tolerance``.
     """
-    centroids = np.random.default_rng(seed).normal(size=(matrix.width, k))
-    cohesion = 0.0
+    model, lengths = matrix.random_model(k, seed), np.ones(k)
     for done in range(1, max_passes + 1):
-        sums = matrix.back_project(centroids, winner_takes_all=True)
-        centroids = kernels.unit_rows(sums.T).T
-        before, cohesion = cohesion, np.linalg.norm(sums, axis=0).sum()
-        if done >= _MIN_PASSES and cohesion <= before * (1 + tolerance):
+        model, squares = matrix.per_term(model, k, partial(kernels.cluster_sums, lengths), power=2)
+        before, lengths = lengths.sum(), np.sqrt(squares)
+        if done >= _MIN_PASSES and lengths.sum() <= before * (1 + tolerance):
             break
-    return centroids
+    return model, lengths
 
 
 def cluster_documents(space: VectorSpace, k: int = 20) -> DataFrame:
     """Every document's ``cluster`` from 0 to ``k - 1``; null if it has no positive weight."""
-    matrix = TermMatrix.of(space)
-    centroids = space.bags.sparkSession.sparkContext.broadcast(fit_centroids(matrix, k))
-    cosines = matrix.rows.withColumn("cosines", kernels.projection("entries", centroids))
-    cluster = F.when(F.col("has_weight"), first_maximum("cosines"))
-    return cosines.select(space.key, cluster.alias("cluster"))
+    matrix = TermMatrix.of(space.weights, space.key)
+    model, lengths = fit_centroids(matrix, k)
+    cosines = matrix.per_row(model, k, partial(kernels.centroid_cosines, lengths))
+    closest = cosines.select(space.key, first_maximum("vector").alias("cluster"))
+    return space.bags.select(space.key).join(closest, space.key, "left")
 
 
 def describe_clusters(space: VectorSpace, assigned: DataFrame, n_terms: int = 10) -> DataFrame:
@@ -50,7 +50,11 @@ def describe_clusters(space: VectorSpace, assigned: DataFrame, n_terms: int = 10
         .groupBy("cluster", "term")
         .agg(F.sum("weight").alias("weight"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-    heaviest = top_terms(sums, ["cluster"], n_terms).groupBy("cluster").agg(in_order.alias("terms"))
     sizes = members.table.groupBy("cluster").agg(F.count("*").alias("n_docs"))
-    return sizes.join(heaviest, "cluster")
+    return sizes.join(heaviest_terms(sums, "cluster", n_terms), "cluster")
+
+
+def heaviest_terms(weights: DataFrame, group: str, n_terms: int) -> DataFrame:
+    """Each group's heaviest ``terms`` as a list, from rows of the group with ``term, weight``."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return top_terms(weights, [group], n_terms).groupBy(group).agg(in_order.alias("terms"))

@@ -7,82 +7,80 @@ that share none of its words, and a term's neighbours suggest how to widen a que
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import kernels
 from termloom.models.matrix import TermMatrix
+from termloom.models.neighbours import close_vectors
 from termloom.operators.corpus import term_counts
-from termloom.operators.ranking import best_first, top_k_per_group, with_position
-from termloom.runtime import partition_by
+from termloom.operators.ranking import best_first, top_k_per_group
+from termloom.operators.tfidf import IdfModel, VectorSpace
+from termloom.runtime import materialize
 
 _SPARE_DIMENSIONS = 8
-_QUERIES_PER_BROADCAST = 20_000
+# Directions this much weaker than the strongest are rounding noise.
+_NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The leading right singular vectors of a corpus (``basis``) and their singular values."""
+    """The leading right singular vectors of a corpus, and their singular values (``strengths``).
 
+    The vectors are those of the table ``model``, which has every term, times the small ``mixing``.
+    """
+
+    idf: IdfModel
     matrix: TermMatrix
-    basis: np.ndarray
+    model: DataFrame
+    mixing: np.ndarray
     strengths: np.ndarray
 
     @classmethod
-    def fit(cls, matrix: TermMatrix, rank: int = 48, passes: int = 3, seed: int = 0) -> LatentSpace:
-        """Randomized subspace iteration (Halko, Martinsson and Tropp, 2011)."""
-        basis = np.random.default_rng(seed).normal(size=(matrix.width, rank + _SPARE_DIMENSIONS))
-        squares = np.zeros(basis.shape[1])
-        for _ in range(passes if matrix.width else 0):
-            basis, squares, _ = np.linalg.svd(matrix.back_project(basis), full_matrices=False)
-        return cls(matrix, basis[:, :rank], np.sqrt(squares[:rank]))
+    def fit(cls, space: VectorSpace, rank: int = 48, passes: int = 3, seed: int = 0) -> LatentSpace:
+        """Randomized subspace iteration (Halko, Martinsson and Tropp, 2011).
+
+        The model is kept orthonormal through its Gram matrix, which is all that is collected.
+        """
+        matrix, width = TermMatrix.of(space.weights, space.key), rank + _SPARE_DIMENSIONS
+        model, mixing, squares = matrix.random_model(width, seed), np.eye(width), np.ones(width)
+        for _ in range(passes):
+            model, _ = matrix.per_term(model, width, partial(kernels.power_step, mixing))
+            directions, squares, _ = np.linalg.svd(_gram(model, width), hermitian=True)
+            lengths = np.where(squares > _NEGLIGIBLE * squares[0], np.sqrt(squares), np.inf)
+            mixing = directions / lengths
+        return cls(space.model, matrix, model, mixing[:, :rank], squares[:rank] ** 0.25)
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """The ``k`` closest documents to each tokenized query that has a term of the model.
+        """The ``k`` closest documents to each tokenized query that has a term of the corpus.
 
-        Queries are broadcast, a bounded number at a time, and each batch of documents hands on only
-        its ``k`` best per query. Returns ``query_id``, ``rank``, the key and ``score``, a cosine.
+        Returns ``query_id``, ``rank``, the key and ``score``, a cosine.
         """
-        key, basis = self.matrix.key, self._broadcast(self.basis)
-        documents = _embed(self.matrix.rows, key, basis)
-        asked = _embed(self.matrix.fold_in(term_counts(queries), "query_id"), "query_id", basis)
-        asked = with_position(asked, ["query_id"], "position")
-        schema = f"position bigint, {key} {dict(documents.dtypes)[key]}, score double"
-
-        def answer(first: int) -> DataFrame:
-            some = asked.where(F.col("position").between(first, first + _QUERIES_PER_BROADCAST - 1))
-            vectors = some.toArrow().sort_by("position")["vector"]
-            shared = self._broadcast(kernels.from_lists(vectors, self.basis.shape[1]))
-            found = documents.mapInArrow(kernels.best_matches(shared, key, k), schema)
-            return found.withColumn("position", F.col("position") + first)
-
-        firsts = range(0, max(asked.count(), 1), _QUERIES_PER_BROADCAST)
-        scores = reduce(DataFrame.union, map(answer, firsts))
-        hits = top_k_per_group(scores, ["position"], best_first("score", key), k)
-        return hits.join(asked, "position").select("query_id", "rank", key, "score")
+        asked = TermMatrix.of(self.idf.weigh(term_counts(queries)), "query_id")
+        close = close_vectors(self.embed(asked), self.embed(self.matrix), len(self.strengths), k)
+        hits = top_k_per_group(close, ["id"], best_first("score", "other"), k)
+        return hits.toDF("query_id", "rank", self.matrix.key, "score")
 
     def related_terms(self, k: int = 5) -> DataFrame:
-        """The ``k`` nearest of each term of the model: ``term, rank, related_term, similarity``."""
-        vectors = kernels.unit_rows(self.basis * self.strengths)
-        closest = kernels.closest_rows("vector", self._broadcast(vectors), k + 1)
-        names = self.matrix.vocabulary.renamed(term="related_term", column="position")
-        pairs = (
-            partition_by(self.matrix.by_term(vectors), "term")
-            .select("term", "column", F.inline(closest))
-            .where(F.col("position") != F.col("column"))
-            .join(names.hinted, "position")
-            .select("term", "related_term", F.col("score").alias("similarity"))
-        )
-        return top_k_per_group(pairs, ["term"], best_first("similarity", "related_term"), k)
-
-    def _broadcast(self, values: np.ndarray) -> Broadcast:
-        return self.matrix.rows.sparkSession.sparkContext.broadcast(values)
-
-
-def _embed(rows: DataFrame, key: str, basis: Broadcast) -> DataFrame:
-    vector = kernels.projection("entries", basis)
-    return rows.where(F.size("entries") > 0).select(key, vector.alias("vector"))
+        """The ``k`` nearest of every term: ``term, rank, related_term, similarity``."""
+        vector = kernels.unit_product("vector", self.mixing * self.strengths)
+        terms = materialize(self.model.select(F.col("term").alias("id"), vector.alias("vector")))
+        close = close_vectors(terms, terms, len(self.strengths), k + 1).where("id != other")
+        nearest = top_k_per_group(close, ["id"], best_first("score", "other"), k)
+        return nearest.toDF("term", "rank", "related_term", "similarity")
+
+    def embed(self, matrix: TermMatrix) -> DataFrame:
+        """The rows of a matrix as unit vectors of the space: ``id, vector``."""
+        step = partial(kernels.embeddings, self.mixing)
+        return materialize(matrix.per_row(self.model, len(self.mixing), step).toDF("id", "vector"))
+
+
+def _gram(model: DataFrame, width: int) -> np.ndarray:
+    parts = model.select("vector").mapInArrow(kernels.gram_cells, "cell bigint, value double")
+    gram = np.zeros((width, width))
+    for cell, value in parts.groupBy("cell").sum("value").collect():
+        gram.flat[cell] = value
+    return gram

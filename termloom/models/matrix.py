@@ -1,94 +1,92 @@
 """A corpus as a distributed sparse matrix, for the models that need linear algebra.
 
-There is a row for every document, but a column only for each of the most widespread terms. That
-bounds a model, which has a few numbers per column, at a few megabytes whatever the corpus's size.
-Models are the only thing that is broadcast or collected.
+There is a row for every document and a column for every term. A model is a table of ``term,
+vector`` and never leaves the executors. For a pass, each block of rows is joined with the vectors
+of just the terms that it uses, so even the most common term travels only once per block.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import kernels
-from termloom.functions.weights import log_tf, sum_squares
-from termloom.operators.ranking import with_position
-from termloom.operators.skew import Lookup
-from termloom.operators.tfidf import VectorSpace
-from termloom.runtime import materialize
+from termloom.functions.weights import sum_squares
+from termloom.operators.skew import KeyCounts
+from termloom.runtime import materialize, measure, partition_by
+
+_ENTRIES_PER_BLOCK = 200_000
 
 
 @dataclass(frozen=True)
 class TermMatrix:
-    """Unit TF-IDF rows over a bounded vocabulary.
+    """Unit rows in blocks of bounded size.
 
-    ``rows`` has the ``key``, ``has_weight`` and ``entries``, an ``array<struct<column, value>>``.
-    ``vocabulary`` has ``term, idf, column``.
+    ``rows`` has ``block``, the ``key`` and the arrays ``terms`` and ``values``. ``uses`` has a row
+    of ``block, term, df`` for each term of a block, and ``terms`` counts those rows.
     """
 
     key: str
     rows: DataFrame
-    vocabulary: Lookup
+    uses: DataFrame
+    terms: KeyCounts
 
     @classmethod
-    def of(cls, space: VectorSpace, max_terms: int = 1 << 15, min_df: int = 3) -> TermMatrix:
-        """Lay a corpus out over at most ``max_terms`` terms that ``min_df`` documents hold."""
-        usable = space.model.table.where((F.col("df") >= min_df) & (F.col("idf") > 0))
-        numbered = with_position(usable.drop("df"), ["idf", "term"], "column")
-        vocabulary = Lookup.of(numbered.where(F.col("column") < max_terms))
-        postings = space.bags.select(
-            space.key, space.has_weight().alias("has_weight"), F.inline_outer("bag")
+    def of(cls, weights: DataFrame, key: str) -> TermMatrix:
+        """Lay out the positive ones of weights, which are the ``key`` with ``term, df, weight``."""
+        gathered, figures = measure(
+            weights.where("weight > 0")
+            .groupBy(key)
+            .agg(
+                F.sort_array(F.collect_list(F.struct("term", "df", "weight"))).alias("entries"),
+                F.sqrt(sum_squares()).alias("norm"),
+            ),
+            n_entries=F.sum(F.size("entries")),
+        )
+        n_blocks = (figures["n_entries"] or 0) // _ENTRIES_PER_BLOCK + 1
+        placed = gathered.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
+        values = F.transform("entries.weight", lambda weight: weight / F.col("norm"))
+        rows = placed.withColumns({"terms": F.col("entries.term"), "values": values})
+        uses = materialize(placed.select("block", F.inline("entries")).drop("weight").distinct())
+        return cls(key, rows.drop("entries", "norm"), uses, KeyCounts.of(uses, "term"))
+
+    def random_model(self, rank: int, seed: int) -> DataFrame:
+        """A vector of numbers between -1 and 1 for every term."""
+        cells = (f"xxhash64({seed}, {i}, term) / pow(2, 63)" for i in range(rank))
+        return self.terms.table.selectExpr("term", f"array({', '.join(cells)}) AS vector")
+
+    def per_row(self, model: DataFrame, rank: int, step: kernels.Step) -> DataFrame:
+        """Apply a step that gives a vector per row: the key with that ``vector``."""
+        task = kernels.block_task(step, self.key, per_term=False)
+        return self._apply(model, rank, task, f"{self.key} {dict(self.rows.dtypes)[self.key]}")
+
+    def per_term(
+        self, model: DataFrame, rank: int, step: kernels.Step, power: int = 1
+    ) -> tuple[DataFrame, np.ndarray]:
+        """Apply a step that gives a vector per term, and add up the blocks' results.
+
+        Returns them as a new model, with the sum over all terms of each place to the ``power``.
+        """
+        task = kernels.block_task(step, self.key, per_term=True)
+        summed, figures = measure(
+            self._apply(model, rank, task, "term string")
+            .groupBy("term")
+            .agg(F.expr(_sums("vector[{}]", rank)).alias("vector")),
+            totals=F.expr(_sums(f"pow(vector[{{}}], {power})", rank)),
         )
-        rows = _unit_rows(postings, [space.key, "has_weight"], vocabulary)
-        # Every task of a pass hands in a result of the model's size, so there is one per core.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return cls(space.key, materialize(rows).coalesce(cores), vocabulary)
-
-    @property
-    def width(self) -> int:
-        """The number of columns."""
-        return self.vocabulary.n_rows
-
-    def fold_in(self, postings: DataFrame, key: str) -> DataFrame:
-        """Lay other term counts out over the same columns, as the ``key`` with ``entries``."""
-        return _unit_rows(postings, [key], self.vocabulary)
-
-    def back_project(self, basis: np.ndarray, winner_takes_all: bool = False) -> np.ndarray:
-        """One pass over the rows; see :func:`termloom.functions.kernels.back_projection`."""
-        shared = self.rows.sparkSession.sparkContext.broadcast(basis)
-        rank = basis.shape[1]
-        task = kernels.back_projection(shared, winner_takes_all)
-        totals = (
-            self.rows.select("entries")
-            .mapInArrow(task, "column bigint, sums array<double>")
-            .groupBy("column")
-            .agg(F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(rank))}) AS sums"))
-            .toArrow()
+        return summed, np.array([total or 0.0 for total in figures["totals"]])
+
+    def _apply(self, model: DataFrame, rank: int, task: kernels.PairTask, name: str) -> DataFrame:
+        sized = replace(self.terms, n_bytes=self.terms.n_bytes + 8 * rank * self.terms.n_keys)
+        rows, vectors = (
+            partition_by(side, "block").groupBy("block")
+            for side in (self.rows, sized.join(self.uses, model))
         )
-        shared.unpersist()
-        result = np.zeros(basis.shape)
-        result[totals["column"].to_numpy()] = kernels.from_lists(totals["sums"], rank)
-        return result
-
-    def by_term(self, model: np.ndarray) -> DataFrame:
-        """A model with one row per column as a table of ``term, column, vector``."""
-        table = pa.table({"column": np.arange(len(model)), "vector": kernels.to_lists(model)})
-        rows = self.rows.sparkSession.createDataFrame(table)
-        return rows.join(self.vocabulary.hinted, "column").select("term", "column", "vector")
-
-
-def _unit_rows(postings: DataFrame, key: list[str], vocabulary: Lookup) -> DataFrame:
-    entry = F.when(F.col("column").isNotNull(), F.struct("column", F.col("weight").alias("value")))
-    in_order = F.sort_array("entries")
-    scaled = F.transform(in_order, lambda e: e.withField("value", e.value / F.col("norm")))
-    return (
-        vocabulary.join(postings, "term", "left")
-        .withColumn("weight", log_tf("tf") * F.col("idf"))
-        .groupBy(*key)
-        .agg(F.collect_list(entry).alias("entries"), F.sqrt(sum_squares()).alias("norm"))
-        .select(*key, scaled.alias("entries"))
-    )
+        return rows.cogroup(vectors).applyInArrow(task, f"{name}, vector array<double>")
+
+
+def _sums(cell: str, rank: int) -> str:
+    return f"array({', '.join(f'sum({cell.format(i)})' for i in range(rank))})"

@@ -1,61 +1,90 @@
-"""Predict a review's rating from its words, by ridge regression on the most telling ones."""
+"""Predict a review's rating from all of its words, by ridge regression.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+A rating is the overall mean plus a weighted mean of the effects of the review's terms. A term's
+``weight`` is how clearly its reviews' ratings differ from the rest, so filler hardly dilutes it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions import text
-from termloom.operators.ranking import best_first
-from termloom.runtime import measure
+from termloom.functions.weights import comparable, ratio
+from termloom.operators.skew import KeyCounts
+from termloom.runtime import materialize, measure
+from termloom.sources.paths import FilePath
 
 LOWEST, HIGHEST = 1.0, 5.0
 
+# A term whose mean rating lies so many standard errors off the overall mean has half its weight.
+_HALF_WEIGHT_ERRORS = 3.5
+_LEAST_WEIGHT = 1e-3
+
+
+@dataclass(frozen=True)
+class RatingModel:
+    """The ``mean`` rating, and a table of every term: ``term, df, weight, effect``."""
+
+    mean: float
+    terms: DataFrame
+
+    @classmethod
+    def fit(cls, reviews: DataFrame, passes: int = 3, penalty: float = 0.5) -> RatingModel:
+        """Learn from the reviews whose rating is on the scale, each ``review_id`` once.
+
+        In each pass every term takes on the mean error of its reviews (Andersen and Kak, 1984).
+        """
+        rated = reviews.where(F.col("overall").between(LOWEST, HIGHEST))
+        examples, figures = measure(
+            _tokenized(rated, "overall"), mean=F.avg("overall"), spread=F.stddev_pop("overall")
+        )
+        mean = figures["mean"] or (LOWEST + HIGHEST) / 2
+        offset = (F.col("overall") - mean).alias("offset")
+        postings = examples.select("review_id", offset, F.explode("tokens").alias("term"))
+
+        df = F.count("*").alias("df")
+        errors = F.sum("offset") / F.sqrt(F.count("*") + 5) / (figures["spread"] or 1.0)
+        weight = errors**4 / (errors**4 + _HALF_WEIGHT_ERRORS**4) + _LEAST_WEIGHT
+        terms = postings.groupBy("term").agg(df, weight.alias("weight"), F.lit(0.0).alias("effect"))
+        terms = materialize(terms)
+
+        counts, review = KeyCounts.from_table(terms, "term", "df"), Window.partitionBy("review_id")
+        effect = F.sum(F.expr("share * (effect + error)")) / (F.sum("share") + penalty)
+        for _ in range(passes):
+            terms = materialize(
+                counts.attach(postings, terms, "df")
+                .withColumn("share", F.col("weight") / F.sum("weight").over(review))
+                .withColumn("error", F.col("offset") - F.sum(F.expr("share * effect")).over(review))
+                .groupBy("term")
+                .agg(df, F.max("weight").alias("weight"), effect.alias("effect"))
+            )
+        return cls(mean, terms)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        """Read what :meth:`save` wrote."""
+        mean = float(FilePath(spark, f"{path}/mean.txt").read_text())
+        return cls(mean, spark.read.parquet(f"{path}/terms"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.terms.write.parquet(f"{path}/terms")
+        FilePath(self.terms.sparkSession, f"{path}/mean.txt").write_text(repr(self.mean))
+
+    def predict(self, reviews: DataFrame) -> DataFrame:
+        """One row per ``review_id``, with a ``predicted`` rating on the scale."""
+        tokenized = materialize(_tokenized(reviews))
+        postings = tokenized.select("review_id", F.explode_outer("tokens").alias("term"))
+        counts = KeyCounts.from_table(self.terms, "term", "df")
+        rating = comparable(self.mean + ratio(F.sum(F.expr("weight * effect")), F.sum("weight")))
+        clipped = F.greatest(F.lit(LOWEST), F.least(F.lit(HIGHEST), rating)).alias("predicted")
+        return counts.attach(postings, self.terms, "df", "left").groupBy("review_id").agg(clipped)
+
 
-def fit(reviews: DataFrame, max_terms: int = 1024, min_z: float = 3.0) -> PipelineModel:
-    """Learn from the reviews whose rating is on the scale, each ``review_id`` once.
-
-    A term is a feature if the mean rating of its reviews lies ``min_z`` standard errors off the
-    overall mean. With so few features, the regression takes a single pass.
-    """
-    rated = _distinct(reviews.where(F.col("overall").between(LOWEST, HIGHEST)), "overall")
-    # One wordless review of middling rating is the prior, and keeps a model possible without data.
-    prior = reviews.sparkSession.sql(f"SELECT {(LOWEST + HIGHEST) / 2}D, array()")
-    examples, figures = measure(
-        rated.select("overall", _tokens()).union(prior),
-        mean=F.avg("overall"),
-        spread=F.stddev_pop("overall"),
-    )
-    deviation = F.abs(F.sum(F.col("overall") - figures["mean"])) / F.sqrt(F.count("*") + 5)
-    telling = (
-        examples.select("overall", F.explode("tokens").alias("term"))
-        .groupBy("term")
-        .agg(deviation.alias("deviation"))
-        .where(F.col("deviation") > min_z * figures["spread"])
-        .orderBy(*best_first("deviation", "term"))
-        .limit(max_terms)
-    )
-    vocabulary = [row.term for row in telling.collect()] or [""]
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="held"),
-        Normalizer(p=1, inputCol="held", outputCol="features"),
-        LinearRegression(labelCol="overall", regParam=0.02, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
-    """One row per ``review_id``, with a ``predicted`` rating on the scale."""
-    scored = model.transform(_distinct(reviews).select("review_id", _tokens()))
-    clipped = F.greatest(F.lit(LOWEST), F.least(F.lit(HIGHEST), "prediction"))
-    return scored.select("review_id", clipped.alias("predicted"))
-
-
-def _distinct(reviews: DataFrame, *more: str) -> DataFrame:
-    return reviews.select("review_id", "summary", "review_text", *more).distinct()
-
-
-def _tokens() -> Column:
+def _tokenized(reviews: DataFrame, *more: str) -> DataFrame:
+    distinct = reviews.select("review_id", "summary", "review_text", *more).distinct()
     words = text.search_tokens(F.concat_ws("\n", "summary", "review_text"))
-    return F.array_distinct(words).alias("tokens")
+    return distinct.select("review_id", *more, F.array_distinct(words).alias("tokens"))

@@ -1,8 +1,17 @@
-"""Recommend products from who reviewed what, by item-to-item collaborative filtering."""
+"""Recommend products from who reviewed what, through a few dozen learned tastes.
 
-from pyspark.sql import DataFrame, Window
+Authors are mixes of tastes, as documents are of topics. Products are never paired up, so the work
+is linear in the history, and all of an author's products count however many there are.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions import kernels
+from termloom.models.matrix import TermMatrix
+from termloom.models.topics import fit_topics
 from termloom.operators.ranking import best_first, top_k_per_group, with_position
 from termloom.operators.skew import KeyCounts, Lookup
 from termloom.runtime import materialize, partition_by
@@ -10,62 +19,51 @@ from termloom.runtime import materialize, partition_by
 _BLOCK = 1024
 
 
-def recommend(
-    reviews: DataFrame, k: int = 10, neighbours: int = 20, basket_size: int = 32
-) -> DataFrame:
+def recommend(reviews: DataFrame, k: int = 10, n_tastes: int = 48, passes: int = 4) -> DataFrame:
     """For every author, ``k`` products that they have not reviewed: ``reviewer_id, rank, asin``.
 
-    Each product votes for the ``neighbours`` most often reviewed by the same people, and an author
-    adds up the votes of their products. The most popular products fill the remaining places.
+    A product's audience is the sum of its authors' mixes. An author leans to the audiences of their
+    products, and a product scores its share of the reviews of each taste, weighted by that leaning.
     """
-    pairs = materialize(reviews.select("reviewer_id", "asin").dropna().distinct())
-    products, authors = KeyCounts.of(pairs, "asin"), KeyCounts.of(pairs, "reviewer_id")
-    # A product goes by its place in the popularity ranking, so ties fall to the more popular one.
-    by_popularity = products.table.select("asin", (-F.col("count")).alias("order"))
-    items = Lookup.of(with_position(by_popularity, ["order", "asin"], "item").drop("order"))
-    history = materialize(partition_by(products.join(pairs, items.table).drop("asin")))
+    pairs = materialize(reviews.selectExpr("reviewer_id", "asin AS term").dropna().distinct())
+    products, authors = KeyCounts.of(pairs, "term"), KeyCounts.of(pairs, "reviewer_id")
+    weights = products.with_counts(pairs).selectExpr(
+        "reviewer_id", "term", "count AS df", f"log1p({authors.n_keys} / count) AS weight"
+    )
+    matrix = TermMatrix.of(weights, "reviewer_id")
+    model, totals = fit_topics(matrix, n_tastes, passes)
+    model, totals = matrix.per_term(model, n_tastes, partial(kernels.summed_mixes, totals))
+    leanings = Lookup.of(matrix.per_row(model, n_tastes, kernels.mean_term_mixes))
+    shares = F.zip_with("vector", F.lit(totals.tolist()), lambda own, total: own / total)
+    audiences = Lookup.of(model.select("term", shares.alias("shares")))
 
-    votes = Lookup.of(_neighbours(history, authors, neighbours, basket_size)).join(history, "item")
-    offers = (
-        votes.selectExpr("reviewer_id", "other AS item", "vote", "false AS seen")
-        .union(_popular(authors, items.n_rows, k).select("*", F.lit(0.0), F.lit(False)))
-        .union(history.select("reviewer_id", "item", F.lit(0.0), F.lit(True)))
-        .groupBy("reviewer_id", "item")
-        .agg(F.sum("vote").alias("score"), F.max("seen").alias("seen"))
-        .where(~F.col("seen"))
+    offers = _favourites(leanings.table.join(authors.table, "reviewer_id"), audiences, k)
+    unseen = materialize(offers.distinct().join(pairs, ["reviewer_id", "term"], "left_anti"))
+    score = F.expr(" + ".join(f"vector[{i}] * shares[{i}]" for i in range(n_tastes)))
+    scored = leanings.join(audiences.join(unseen, "term"), "reviewer_id").select(
+        "reviewer_id", F.col("term").alias("asin"), score.alias("score")
     )
-    best = top_k_per_group(offers, ["reviewer_id"], best_first("score", "item"), k)
-    return items.join(materialize(best), "item").select("reviewer_id", "rank", "asin")
+    return top_k_per_group(scored, ["reviewer_id"], best_first("score", "asin"), k).drop("score")
 
 
-def _neighbours(history: DataFrame, authors: KeyCounts, k: int, basket_size: int) -> DataFrame:
-    """Each ``item``'s ``k`` most frequent companions (``other``), with votes that sum to 1.
+def _favourites(leanings: DataFrame, audiences: Lookup, k: int) -> DataFrame:
+    """Offer each author the leading products of every taste, in proportion to their leaning.
 
-    A long history is dealt into baskets of about ``basket_size``, and products are paired within a
-    basket. Every review thus counts, and the pairs grow only linearly with an author's activity.
+    The main taste offers so many that ``k`` of them must be new.
     """
-    basket = F.pmod(F.xxhash64("reviewer_id", "item"), F.ceil(F.col("count") / basket_size))
-    dealt = authors.with_counts(history).select("reviewer_id", basket.alias("basket"), "item")
-    together = (
-        partition_by(dealt, "reviewer_id", "basket")
-        .groupBy("reviewer_id", "basket")
-        .agg(F.collect_list("item").alias("items"))
-        .select(F.explode("items").alias("item"), "items")
-        .select("item", F.explode("items").alias("other"))
-        .where("item != other")
-        .groupBy("item", "other")
-        .count()
-    )
-    closest = top_k_per_group(together, ["item"], [F.desc("count"), "other"], k)
-    vote = F.col("count") / F.sum("count").over(Window.partitionBy("item"))
-    return closest.select("item", "other", vote.alias("vote"))
-
-
-def _popular(authors: KeyCounts, n_items: int, k: int) -> DataFrame:
-    """Offer each author so many of the most popular items that ``k`` of them must be new."""
-    needed = F.least(F.col("count") + k, F.lit(n_items))
+    by_taste = audiences.table.select("term", F.posexplode("shares").alias("taste", "share"))
+    ranked = by_taste.withColumn("order", -F.col("share"))
+    lists = with_position(ranked, ["taste", "order", "term"], "place").select("place", "term")
+    depth = f"floor(least(count + {k}, {audiences.n_rows}) * (leaning / strongest))"
     # In blocks, so that a very long history makes many rows rather than one huge array.
-    starts = F.sequence(F.lit(0), needed - 1, F.lit(_BLOCK))
-    blocks = authors.table.withColumn("start", F.explode(starts))
-    item = F.explode(F.sequence("start", F.least(F.col("start") + _BLOCK, needed) - 1))
-    return partition_by(blocks, "reviewer_id", "start").select("reviewer_id", item.alias("item"))
+    blocks = (
+        leanings.withColumn("strongest", F.array_max("vector"))
+        .select("*", F.posexplode("vector").alias("taste", "leaning"))
+        .selectExpr("reviewer_id", f"taste * {audiences.n_rows}L AS first", f"{depth} AS depth")
+        .where("depth > 0")
+        .selectExpr("*", f"explode(sequence(first, first + depth - 1, {_BLOCK})) AS start")
+    )
+    places = partition_by(blocks, "reviewer_id", "start").selectExpr(
+        "reviewer_id", f"explode(sequence(start, least(start + {_BLOCK}, first + depth) - 1)) place"
+    )
+    return Lookup.of(lists).join(places, "place").drop("place")

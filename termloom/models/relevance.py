@@ -12,19 +12,18 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.weights import comparable, ratio
+from termloom.functions.weights import ratio
 from termloom.operators.corpus import distinct_terms
-from termloom.operators.ranking import top_k_per_group
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import VectorSpace
 from termloom.runtime import materialize
 
 _FEATURES = ["cosine", "coverage", "profile_match"]
-# A term in fewer documents would hardly ever come up again, and is left out of the profiles.
-_MIN_DF = 5
+# Grades say little about a rare term. One in so many documents has half its weight in a profile.
+_HALF_WEIGHT_DF = 5
 
 
 @dataclass(frozen=True)
@@ -35,21 +34,13 @@ class RelevanceModel:
     blend: PipelineModel
 
     @classmethod
-    def fit(
-        cls, space: VectorSpace, queries: DataFrame, grades: DataFrame, profile_terms: int = 200
-    ) -> RelevanceModel:
+    def fit(cls, space: VectorSpace, queries: DataFrame, grades: DataFrame) -> RelevanceModel:
         """Learn from tokenized ``queries`` and ``grades``, which has one row per graded pair."""
         pairs = _with_pull(materialize(grades.select("query_id", space.key, "grade").dropna()))
         terms = _pair_terms(space, pairs)
 
-        covariances = (
-            terms.where(F.col("df") >= _MIN_DF)
-            .groupBy("query_id", "term")
-            .agg(F.sum(F.col("pull") * F.col("weight")).alias("profile_weight"))
-        )
-        strongest = [comparable(F.abs("profile_weight")).desc(), "term"]
         profiles = materialize(
-            top_k_per_group(covariances, ["query_id"], strongest, profile_terms).drop("rank")
+            terms.groupBy("query_id", "term").agg(F.sum(_contribution()).alias("profile_weight"))
         )
 
         examples = _features(pairs, terms, space.key, queries, profiles).select("grade", *_FEATURES)
@@ -88,6 +79,11 @@ def _with_pull(graded: DataFrame) -> DataFrame:
     return Lookup.of(per_query).join(graded, "query_id").select(*graded.columns, pull.alias("pull"))
 
 
+def _contribution() -> Column:
+    """What a term of a graded pair adds to its query's profile."""
+    return F.col("pull") * F.col("weight") * F.col("df") / (F.col("df") + _HALF_WEIGHT_DF)
+
+
 def _pair_terms(space: VectorSpace, pairs: DataFrame) -> DataFrame:
     """Repeat every pair for each term of its document, with that term's unit weight."""
     scaled = Lookup.of(space.norms.join(pairs, space.key))
@@ -101,7 +97,7 @@ def _features(
     asked = distinct_terms(queries).select("query_id", "n_terms", F.explode("terms").alias("term"))
     known = Lookup.of(asked.join(profiles, ["query_id", "term"], "full"))
     # A training pair is matched with the profile less its own pull on it, as a new pair would be.
-    others = F.col("profile_weight") - F.col("pull") * F.col("weight")
+    others = F.col("profile_weight") - _contribution()
     matches = (
         terms.join(known.hinted, ["query_id", "term"])
         .groupBy("query_id", key)

@@ -1,67 +1,53 @@
-"""Learn the topics of a corpus by latent Dirichlet allocation."""
+"""Learn the topics of a corpus by probabilistic latent semantic analysis (Hofmann, 1999).
 
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+Every pass of expectation-maximisation covers all documents and terms. The counts of terms by topic
+stay a distributed table, and only each topic's total is collected.
+"""
+
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import let
-from termloom.runtime import materialize, measure
+from termloom.functions import kernels
+from termloom.functions.arrays import strings
+from termloom.models.clusters import fit_centroids, heaviest_terms
+from termloom.models.matrix import TermMatrix
+from termloom.operators.tfidf import VectorSpace
+
 
-# An online update is noisy if it sees fewer documents than this.
-_SMALLEST_BATCH = 500
+def fit_topics(
+    matrix: TermMatrix, k: int, passes: int, seed: int = 0
+) -> tuple[DataFrame, np.ndarray]:
+    """A model of each term's weight in every topic, and the topics' totals.
+
+    A few passes of clustering give the start, from which topics emerge much sooner than from noise.
+    """
+    model, totals = fit_centroids(matrix, k, passes, seed)
+    for _ in range(passes):
+        model, totals = matrix.per_term(model, k, partial(kernels.topic_counts, totals))
+    return model, totals
 
 
 def learn_topics(
-    tokenized: DataFrame,
-    key: str,
-    k: int = 16,
-    n_terms: int = 10,
-    max_terms: int = 1 << 14,
-    updates: int = 24,
-    seed: int = 0,
+    space: VectorSpace, k: int = 16, n_terms: int = 10, passes: int = 4, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Return the topics as ``topic, terms``, and the documents as their key with ``topic, share``.
 
-    Every document has a row per topic, and its shares sum to 1. The model covers the ``max_terms``
-    most frequent terms, less those in over a fifth of the documents, which belong to no subject.
-    It is fitted online, on batches that add up to the size of the corpus at least.
+    Every document has a row per topic, and its shares sum to 1. Terms count by their TF-IDF weight,
+    so that those which belong to no subject need not be left out.
     """
-    spark, even = tokenized.sparkSession, F.array_repeat(F.lit(1 / k), k)
-    documents, figures = measure(tokenized.select(key, "tokens"), n_docs=F.count("*"))
-    n_docs = figures["n_docs"]
-    counter = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=max_terms,
-        minDF=2,
-        maxDF=max(n_docs / 5, 20),
-    ).fit(documents)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return _topic_table(spark, [[]] * k), _shares(documents, key, even)
-
-    counts = materialize(counter.transform(documents).drop("tokens"))
-    batch_share = min(max(1 / updates, _SMALLEST_BATCH / n_docs), 1.0)
-    learner = LDA(k=k, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    model = learner.fit(counts)
-    described = sorted(model.describeTopics(n_terms).collect())
-    terms = [[vocabulary[i] for i in topic.termIndices] for topic in described]
-    # A document without any term of the model gets zeros from it.
-    mix = let(
-        vector_to_array("topicDistribution"),
-        lambda shares: F.when(F.array_max(shares) > 0, shares).otherwise(even),
+    matrix = TermMatrix.of(space.weights, space.key)
+    model, totals = fit_topics(matrix, k, passes, seed)
+    weights = model.select("term", F.posexplode("vector").alias("topic", "weight"))
+    topics = (
+        space.bags.sparkSession.range(k)
+        .select(F.col("id").cast("int").alias("topic"))
+        .join(heaviest_terms(weights.where("weight > 0"), "topic", n_terms), "topic", "left")
+        .withColumn("terms", F.coalesce("terms", strings([])))
     )
-    return _topic_table(spark, terms), _shares(model.transform(counts), key, mix)
-
-
-def _topic_table(spark: SparkSession, terms: list[list[str]]) -> DataFrame:
-    numbers = pa.array(range(len(terms)), pa.int32())
-    lists = pa.array(terms, pa.list_(pa.string()))
-    return spark.createDataFrame(pa.table({"topic": numbers, "terms": lists}))
-
-
-def _shares(documents: DataFrame, key: str, mix: Column) -> DataFrame:
-    return documents.select(key, F.posexplode(mix).alias("topic", "share"))
+    mixes = matrix.per_row(model, k, partial(kernels.topic_mixes, totals))
+    mix = F.coalesce("vector", F.array_repeat(F.lit(1 / k), k))
+    documents = space.bags.select(space.key).join(mixes, space.key, "left")
+    return topics, documents.select(space.key, F.posexplode(mix).alias("topic", "share"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from termloom.jobs import learning as jobs
 from termloom.models.latent import LatentSpace
-from termloom.models.matrix import TermMatrix
 from termloom.models.recommendations import recommend
 from termloom.operators.queries import tokenize_queries
 from termloom.plans import inputs
@@ -70,9 +69,9 @@ def latent_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five terms with the nearest word vectors to each widespread term of the news."""
+    """The five terms with the nearest word vectors to each term of the news."""
     return _latent_news(spark, data_dir).related_terms()
 
 
 def _latent_news(spark: SparkSession, data_dir: str) -> LatentSpace:
-    return LatentSpace.fit(TermMatrix.of(inputs.news_space(spark, data_dir)))
+    return LatentSpace.fit(inputs.news_space(spark, data_dir))

@@ -10,8 +10,11 @@ import numpy as np
 import pytest
 
 from termloom.jobs import learning as jobs
+from termloom.models import clusters, neighbours, topics
 from termloom.models.latent import LatentSpace
-from termloom.models.matrix import TermMatrix
+from termloom.models.ratings import RatingModel
+from termloom.models.recommendations import recommend
+from termloom.models.relevance import RelevanceModel
 from termloom.operators.tfidf import VectorSpace
 from termloom.plans import learning
 from termloom.plans.inputs import paths
@@ -76,8 +79,8 @@ def test_a_stored_model_is_reused_until_retraining(spark, tmp_path, awkward):
 
 
 def test_predictions_need_no_training_rows(spark, awkward):
-    ratings = learning.predict_rating_from_text(spark, awkward, cutoff="1900-01-01")
-    assert_rows(ratings, [(key, 3.0) for key in range(1, 11)])
+    predicted = learning.predict_rating_from_text(spark, awkward, cutoff="1900-01-01")
+    assert_rows(predicted, [(key, 3.0) for key in range(1, 11)])
     scores = learning.learn_search_ranking(spark, awkward, cutoff="1900-01-01").collect()
     assert len(scores) == 6
     assert all(math.isfinite(row.score) for row in scores)
@@ -153,12 +156,11 @@ def test_latent_search_finds_documents_judged_relevant(spark, large_sample):
     assert fmean(grades[hit] for hit in hits if hit in grades) > 1.5 * fmean(grades.values())
 
 
-def test_the_latent_space_links_terms_through_shared_documents(spark, monkeypatch):
-    monkeypatch.setattr("termloom.models.latent._QUERIES_PER_BROADCAST", 1)
+def test_the_latent_space_links_terms_through_shared_documents(spark):
     subjects = [["oak", "elm", "ash", "fir"], ["cod", "eel", "ray", "dab", "gar"]]
     documents = [list(pair) for words in subjects for pair in combinations(words, 2)] + [[]]
     corpus = frame(spark, "id bigint, tokens array<string>", enumerate(documents))
-    latent = LatentSpace.fit(TermMatrix.of(VectorSpace.of(corpus, "id")), rank=2)
+    latent = LatentSpace.fit(VectorSpace.of(corpus, "id"), rank=2)
     gram = brute_force.cosine_matrix(dict(enumerate(documents)))[:-1, :-1]
     np.fill_diagonal(gram, 1)
     assert latent.strengths**2 == pytest.approx(np.linalg.eigvalsh(gram)[::-1][:2])
@@ -185,3 +187,65 @@ def test_models_cope_with_a_tiny_awkward_corpus(spark, awkward, query):
     rows = query(spark, awkward).collect()
     assert rows
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+
+
+@pytest.fixture(scope="module")
+def twins(spark):
+    """Over 34,000 terms, none of which more than two documents hold."""
+    rows = [(i, [f"{i // 2}-{word}" for word in [*range(3400), f"own{i}"]]) for i in range(20)]
+    return VectorSpace.of(frame(spark, "id bigint, tokens array<string>", rows), "id")
+
+
+def test_rare_terms_get_neighbours_and_hits(spark, twins):
+    latent = LatentSpace.fit(twins, rank=10)
+    related = latent.related_terms(k=1).collect()
+    assert len(related) == 34_020
+    assert all(row.term.split("-")[0] == row.related_term.split("-")[0] for row in related)
+    asked = frame(spark, "query_id bigint, tokens array<string>", [(1, ["9-99"]), (2, ["0-own0"])])
+    hits = latent.search(asked, k=2).select("query_id", "id")
+    assert_rows(hits, [(1, 18), (1, 19), (2, 0), (2, 1)])
+
+
+def test_rare_terms_decide_clusters_and_topics(twins):
+    _, mixes = topics.learn_topics(twins, k=8, passes=2)
+    main_topics = {row.id: row.topic for row in sorted(mixes.collect(), key=lambda row: row.share)}
+    for group_of in (dict(clusters.cluster_documents(twins).collect()), main_topics):
+        assert all(group_of[i] == group_of[i ^ 1] for i in range(20))
+        assert len(set(group_of.values())) >= 4
+
+
+def test_hashed_cells_find_the_close_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 64)
+    random = np.random.default_rng(0)
+    vectors = np.repeat(random.normal(size=(300, 48)), 3, axis=0) + random.normal(0, 0.5, (900, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = frame(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
+    found = {row[:2] for row in neighbours.close_vectors(table, table, 48, 3).collect()}
+    nearest = np.argsort(-vectors @ vectors.T)[:, 1:3]
+    assert fmean((i, other) in found for i, own in enumerate(nearest) for other in own) > 0.9
+
+
+def test_ratings_are_learned_from_thousands_of_terms(spark):
+    rows = [(i, f"word{i % 3000}", None, 1.0 + 4 * (i % 2)) for i in range(30_000)]
+    schema = "review_id bigint, summary string, review_text string, overall double"
+    model = RatingModel.fit(frame(spark, schema, rows))
+    predicted = model.predict(frame(spark, schema, rows[:3000])).collect()
+    assert fmean(abs(rating - 1 - 4 * (i % 2)) < 1 for i, rating in predicted) > 0.95
+
+
+def test_relevance_is_learned_from_hundreds_of_rare_terms(spark):
+    documents = [(i, [f"word{i % 300}"]) for i in range(900)]
+    space = VectorSpace.of(frame(spark, "id bigint, tokens array<string>", documents), "id")
+    queries = frame(spark, "query_id bigint, tokens array<string>", [(1, ["other"])])
+    pairs = frame(spark, "query_id long, id long, grade int", [(1, i, i % 2) for i in range(900)])
+    model = RelevanceModel.fit(space, queries, pairs.where("id < 600"))
+    scores = model.score(space, queries, pairs.where("id >= 600")).collect()
+    assert len(scores) == 300 and all(round(row.score) == row.id % 2 for row in scores)
+
+
+def test_long_histories_relate_all_of_their_products(spark):
+    rows = [(f"{kind}{fan}", f"{kind}{i}") for kind in "abc" for fan in "12" for i in range(400)]
+    rows += [("new", "c7"), ("new", "c8")]
+    lists = recommend(frame(spark, "reviewer_id string, asin string", rows), k=398)
+    expected = [(f"c{i}",) for i in range(400) if i not in (7, 8)]
+    assert_rows(lists.where("reviewer_id = 'new'").select("asin"), expected)
