@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.graph import page_rank
-from termloom.operators.ranking import top_k, top_k_per_group
+from termloom.operators.ranking import top_k_per_group, with_position
 from termloom.operators.reviews import avg_rating, review_totals
 from termloom.operators.skew import KeyCounts, Lookup
 from termloom.runtime import materialize, measure
 
-_MASK_BITS = 63
-
 
 def link_rank(products: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the catalogue's also-bought links: ``asin, link_rank, n_inbound``."""
@@ -55,24 +53,28 @@ def co_reviewed(reviews: DataFrame, k: int = 5, prolific: int = 256) -> DataFram
 
     Returns ``asin, rank, other_asin, n_shared``; the counts are exact.
 
-    Pairing up an author's products is quadratic, so it is not done for the most active authors of
-    more than ``prolific`` products. Each of those is one bit in a mask per product, and their part
-    of any count is the overlap of two masks.
+    Products with a single author can have no partner, and go first. Pairing up an author's other
+    products is quadratic, so it is not done for the most active authors of more than ``prolific``.
+    Each product lists those of them that it has, as its mask, and their part of any count is the
+    overlap of two masks. Masks grow as wide as pays: an author is listed unless more authors are
+    ahead of them than they have products.
     """
     history = materialize(reviews.select("reviewer_id", "asin").dropna().distinct())
-    authors = KeyCounts.of(history, "reviewer_id")
+    products = KeyCounts.of(history, "asin", at_least=2)
+    history = materialize(products.join(history, products.table, "left_semi"))
+    authors, no_mask = KeyCounts.of(history, "reviewer_id"), F.array().cast("array<bigint>")
     if authors.largest > prolific:
-        busy = authors.table.where(F.col("count") > prolific)
-        bits = top_k(busy, [F.desc("count"), "reviewer_id"], _MASK_BITS).selectExpr(
-            "reviewer_id", "shiftleft(1L, rank - 1) AS bit"
-        )
-        marked = history.join(F.broadcast(bits), "reviewer_id", "left")
-        masks = Lookup.of(marked.dropna().groupBy("asin").agg(F.bit_or("bit").alias("mask")))
-        ordinary = masks.join(marked.where(F.col("bit").isNull()), "asin", "left").fillna(0, "mask")
+        busy = authors.table.where(F.col("count") > prolific).withColumn("order", -F.col("count"))
+        ranked = with_position(busy, ["order", "reviewer_id"], "number").where("number < count")
+        listed = ranked.select("reviewer_id", "number")
+        mask = F.sort_array(F.collect_list("number")).alias("mask")
+        masks = Lookup.of(authors.join(history, listed).groupBy("asin").agg(mask))
+        ordinary = masks.join(authors.join(history, listed, "left_anti"), "asin", "left")
+        ordinary = materialize(ordinary.withColumn("mask", F.coalesce("mask", no_mask)))
         pairs = _author_pairs(ordinary, KeyCounts.of(ordinary, "reviewer_id"), prolific)
         pairs = pairs.union(_mask_pairs(masks, k, prolific))
     else:
-        pairs = _author_pairs(history.withColumn("mask", F.lit(0)), authors, prolific)
+        pairs = _author_pairs(history.withColumn("mask", no_mask), authors, prolific)
 
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("asin", "other_asin")
     counts = (
@@ -93,7 +95,7 @@ def _author_pairs(history: DataFrame, authors: KeyCounts, rows_per_salt: int) ->
     return (
         authors.salted_join(low, high, rows_per_salt=rows_per_salt)
         .where("low < high")
-        .withColumn("n_prolific", F.expr("bit_count(low_mask & high_mask)"))
+        .withColumn("n_prolific", F.size(F.array_intersect("low_mask", "high_mask")))
         .selectExpr("low", "high", "1 AS n_ordinary", "n_prolific")
     )
 
@@ -103,35 +105,31 @@ def _mask_pairs(masks: Lookup, k: int, rows_per_salt: int) -> DataFrame:
 
     Products with equal masks are interchangeable here and ties go to the smaller id. So masks are
     compared instead of products, and each offers only its ``k + 1`` first ones: one of them may be
-    the product that asks. Two masks meet under the two lowest bits that they share.
+    the product that asks. Two masks meet under the first two authors that they share.
     """
 
-    def by_bit_pair(frame: DataFrame, mask: str) -> DataFrame:
-        bits = F.expr(
-            f"filter(transform(sequence(0, {_MASK_BITS - 1}), i -> shiftleft(1L, i)),"
-            f" bit -> ({mask} & bit) != 0)"
-        )
+    def by_author_pair(frame: DataFrame, mask: str) -> DataFrame:
         return (
-            frame.withColumn("lower", F.explode(bits))
-            .withColumn("upper", F.explode(bits))
+            frame.withColumn("lower", F.explode(mask))
+            .withColumn("upper", F.explode(mask))
             .where("lower < upper")
-            .selectExpr(*frame.columns, "upper", "lower | upper AS bit_pair")
+            .selectExpr(*frame.columns, "array(lower, upper) AS authors")
         )
 
-    several = masks.table.where(F.bit_count("mask") >= 2)
+    several = masks.table.where(F.size("mask") >= 2)
     classes = materialize(
         top_k_per_group(several, ["mask"], ["asin"], k + 1)
         .groupBy("mask")
         .agg(F.collect_list("asin").alias("firsts"))
     )
-    asking = by_bit_pair(classes.select("mask"), "mask")
-    offering = by_bit_pair(classes.toDF("other_mask", "firsts"), "other_mask").drop("upper")
+    asking = by_author_pair(classes.select("mask"), "mask")
+    offering = by_author_pair(classes.toDF("other_mask", "firsts"), "other_mask")
     offers = (
-        KeyCounts.of(asking, "bit_pair")
+        KeyCounts.of(asking, "authors")
         .salted_join(asking, offering, rows_per_salt=rows_per_salt)
-        .where("(mask & other_mask & (upper | (upper - 1))) = bit_pair")
-        .withColumn("n_prolific", F.expr("bit_count(mask & other_mask)"))
-        .selectExpr("mask", "explode(firsts) AS other", "n_prolific")
+        .withColumn("shared", F.array_intersect("mask", "other_mask"))
+        .where("slice(shared, 1, 2) = authors")
+        .selectExpr("mask", "explode(firsts) AS other", "size(shared) AS n_prolific")
     )
     best = top_k_per_group(offers, ["mask"], [F.desc("n_prolific"), "other"], k + 1)
     return (

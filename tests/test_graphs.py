@@ -98,3 +98,21 @@ def test_co_reviewed_is_exact_whoever_counts_as_prolific(spark, prolific):
     rows = [(f"r{i}", product) for i, basket in enumerate(baskets) for product in basket]
     table = frame(spark, "reviewer_id string, asin string", rows * 2 + [(None, "p1"), ("r1", None)])
     assert_rows(product_graph.co_reviewed(table, prolific=prolific), expected)
+
+
+def test_no_number_of_prolific_authors_is_paired_up(spark, monkeypatch):
+    """Fifty couples review 120 products each, and everyone as many that nobody else does."""
+    rows = [(f"r{i}", f"p{i // 2}-{n:03d}") for i in range(100) for n in range(120)]
+    rows += [(f"r{i}", f"own{i}-{n}") for i in range(150) for n in range(120)]
+    n_pairs, author_pairs = [], product_graph._author_pairs
+
+    def counting(*arguments):
+        n_pairs.append(author_pairs(*arguments).count())
+        return author_pairs(*arguments)
+
+    monkeypatch.setattr(product_graph, "_author_pairs", counting)
+    table = frame(spark, "reviewer_id string, asin string", rows)
+    found = product_graph.co_reviewed(table, k=1, prolific=50)
+    firsts = [(f"p{i}-{n:03d}", 1, f"p{i}-{n == 0:03d}", 2) for i in range(50) for n in range(120)]
+    assert_rows(found, firsts)
+    assert n_pairs == [0]
