@@ -35,11 +35,11 @@ def ingest_corpus(
     """Gather a folder with one text file per document into a corpus table.
 
     Listing and opening many small files is slow, so it pays to do it once and run all other jobs
-    on the table. They recognize it if ``output`` ends in ``.parquet``.
+    on the table. They recognize it if ``output`` ends in ``.parquet``. Empty files are left out.
     """
     with output_folder(spark, output, replace) as staging:
         n_bytes = F.octet_length("text").cast("bigint")
-        documents = read_corpus(spark, folder).withColumn("n_bytes", n_bytes)
+        documents = read_corpus(spark, folder).withColumn("n_bytes", n_bytes).where("n_bytes > 0")
         write_rows(documents.hint("rebalance"), staging)
     return read_back(documents, output)
 

@@ -5,8 +5,10 @@ they take the table that holds the same content instead.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions import text
@@ -27,22 +29,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.text(path).select(F.col("value").alias("line")))
 
 
-def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read JSON lines leniently, skipping those that are malformed.
-
-    Without a ``schema`` it is inferred, at the cost of one more pass.
-    """
-    return spark.read.json(path, schema=schema, mode="DROPMALFORMED")
-
-
 def read_corpus(
     spark: SparkSession, path: str, names: Sequence[str] | None = None, with_times: bool = False
 ) -> DataFrame:
     """One ``file_name, text`` row per document, from a folder of UTF-8 files or a corpus table.
 
     With ``names``, only those of them that exist are read, and the folder is not listed.
-    ``with_times`` adds ``modified_at``. As is Spark's custom, a folder's empty files and names
-    starting with ``.`` or ``_`` are passed over.
+    ``with_times`` adds ``modified_at``. Empty files are documents too. As is Spark's custom,
+    a folder's names that start with ``.`` or ``_`` are passed over.
     """
     if not is_table(path):
         documents = _read_folder(spark, path, names)
@@ -65,6 +59,13 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path)
 
 
+def read_named_dump(spark: SparkSession, path: str) -> DataFrame:
+    """A dump as ``file_name, line``."""
+    if is_table(path):
+        return read_numbered_dump(spark, path).drop("line_id")
+    return spread(spark.read.text(path).select(_file_name(), F.col("value").alias("line")))
+
+
 def read_numbered_dump(spark: SparkSession, path: str) -> DataFrame:
     """A dump as ``line_id, file_name, line``. In files, ``line_id`` is the line's number from 0.
 
@@ -73,13 +74,11 @@ def read_numbered_dump(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table(path):
         return spread(read_table(spark, path, "review_lines"), "line_id")
-    # The name is percent-encoded, but a plus sign in it stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     scan = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
-        name.alias("file_name"),
+        _file_name(),
         F.col("value").alias("line"),
     )
     lines = materialize(spread(scan, "row"))
@@ -114,18 +113,35 @@ def read_query(spark: SparkSession, query: str | Sequence[str]) -> list[str]:
     return row[0] if row else []
 
 
+def _file_name() -> Column:
+    # The name is percent-encoded, but a plus sign in it stands for itself.
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
 def _read_folder(spark: SparkSession, folder: str, names: Sequence[str] | None) -> DataFrame:
     paths = [folder]
     if names is not None:
         files = [FilePath(spark, f"{folder}/{name}") for name in sorted(set(names))]
         paths = [escape_glob(str(file)) for file in files if file.exists()]
+    scan = spark.read.format("binaryFile").load(paths)
+    filled = scan.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("content").cast("string").alias("text"),
+        F.col("modificationTime").alias("modified_at"),
+    )
     return (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("content").cast("string").alias("text"),
-            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        )
+        filled.union(_empty_files(scan.inputFiles(), filled))
+        .withColumn("modified_at", F.convert_timezone(None, F.lit("UTC"), "modified_at"))
         .where(~F.col("file_name").rlike(r"\A[._]"))
     )
+
+
+def _empty_files(listing: Sequence[str], filled: DataFrame) -> DataFrame:
+    """Spark lists empty files, but its scans give no row for them. This makes those rows."""
+    spark = filled.sparkSession
+    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, listing), pa.string())}))
+    named = listed.withColumn("file_name", F.substring_index("path", "/", -1))
+    empty = named.join(filled, "file_name", "left_anti").collect()
+    rows = [(file.file_name, "", FilePath(spark, file.path).modified_at()) for file in empty]
+    return spark.createDataFrame(rows, filled.schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,11 @@ class FilePath:
         """The size of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> datetime:
+        """When the file was last written."""
+        milliseconds = self._files.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
     def read_text(self) -> str:
         """Read a small UTF-8 file."""
         stream = self._files.open(self._path)

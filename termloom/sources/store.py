@@ -10,12 +10,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termloom.runtime import materialize
 from termloom.sources.paths import FilePath, escape_glob
 
 # A table with more appended folders than this has its smaller half merged into one.
@@ -24,7 +25,7 @@ MAX_FOLDERS = 32
 
 @dataclass
 class _Table:
-    """A manifest's entry. Rows in ``overlay`` hide those in ``folders`` with the same ``key``."""
+    """A manifest's entry. Rows in an ``overlay`` folder hide earlier ones with the same ``key``."""
 
     schema: dict[str, Any]
     folders: list[str]
@@ -55,7 +56,9 @@ class Store:
         table = self._tables[name]
         rows = self._scan(table, table.folders)
         if table.overlay:
-            return _overlaid(rows, self._scan(table, table.overlay), table.key)
+            changed = self._scan(table, table.overlay)
+            kept = rows.join(changed, table.key, "left_anti").select(rows.columns)
+            return kept.union(self._newest(table, table.overlay))
         return rows
 
     def get(self, name: str) -> DataFrame | None:
@@ -71,6 +74,17 @@ class Store:
         paths = [escape_glob(f"{self.root}/{folder}") for folder in folders]
         return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
 
+    def _newest(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        """Each key's row from the last of these folders that has one."""
+        if len(folders) == 1:
+            return self._scan(table, folders)
+        parts = (
+            self._scan(table, [folder]).select(*table.key, F.struct("*").alias("row"), F.lit(age))
+            for age, folder in enumerate(reversed(folders))
+        )
+        versions = reduce(DataFrame.union, parts).toDF(*table.key, "_row", "_age")
+        return versions.groupBy(*table.key).agg(F.expr("min_by(_row, _age) _row")).select("_row.*")
+
     def _manifest(self, version: int) -> FilePath:
         return FilePath(self.spark, f"{self.root}/commits/{version:010d}.json")
 
@@ -108,18 +122,21 @@ class Update(Store):
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by a non-null ``key``, without rewriting the others.
 
-        Changed rows gather in an overlay that hides their stored counterparts. The table is
-        rewritten only once the overlay has grown to half its size.
+        Each call adds just its own rows to an overlay that hides their stored counterparts. The
+        table is rewritten only once the overlay has grown to half its size.
         """
         if name not in self:
             self.write(name, rows)
             return
         table = self._tables[name]
-        if table.overlay:
-            rows = _overlaid(self._scan(table, table.overlay), materialize(rows), key)
-        table.overlay, table.key = [self._put(name, rows)], list(key)
+        table.overlay, table.key = [*table.overlay, self._put(name, rows)], list(key)
         if 2 * self._n_bytes(*table.overlay) > self._n_bytes(*table.folders):
             self.write(name, self.read(name))
+        elif len(table.overlay) > MAX_FOLDERS:
+            # A folder is merged with the newer ones only once these have caught up with its size.
+            sizes = [self._n_bytes(folder) for folder in table.overlay]
+            first = next((i for i, n in enumerate(sizes) if n <= sum(sizes[i + 1 :])), -2)
+            table.overlay[first:] = [self._put(name, self._newest(table, table.overlay[first:]))]
 
     def commit(self) -> None:
         """Publish the changes, if there are any. Fails if another writer has committed since."""
@@ -148,7 +165,3 @@ def updating(spark: SparkSession, root: str) -> Iterator[Update]:
     update = Update(spark, root)
     yield update
     update.commit()
-
-
-def _overlaid(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(newer, list(key), "left_anti").select(rows.columns).unionByName(newer)

@@ -1,8 +1,10 @@
 """Readers, output folders and the snapshot store."""
 
 import gzip
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from termloom.sources import files, sinks
@@ -12,8 +14,8 @@ from tests.helpers import assert_rows, frame, settings, write_files
 
 def test_a_folder_gives_exact_names_and_whole_texts(spark, tmp_path):
     names = ["a.txt", "b c.txt", "d+e.txt", "f%20g.txt", "É.TXT", "[1]*.txt", "plain.gz", "k=v"]
-    loaded = {name: f"{name}\r\n𠮷\r\n" for name in names}
-    passed_over = {"empty": "", ".hidden": "x", "_meta": "x", "_a=b": "x"}
+    loaded = {name: f"{name}\r\n𠮷\r\n" for name in names} | {"empty %41+é [2]": ""}
+    passed_over = {".hidden": "x", "_meta": "x", "_a=b": "x"}
     folder = write_files(tmp_path, loaded | passed_over)
     assert_rows(files.read_corpus(spark, folder), loaded.items())
     named = files.read_corpus(spark, folder, ["[1]*.txt", "f%20g.txt", "missing"])
@@ -41,15 +43,6 @@ def test_a_query_is_its_first_line(spark, tmp_path, content, words):
     assert files.read_query(spark, f"{tmp_path}/query") == words
 
 
-@pytest.mark.parametrize("schema", [None, "asin string, price double"])
-def test_json_reads_alike_plain_and_gzipped(spark, tmp_path, schema):
-    content = '{"asin": "007", "price": 1.5}\n{"asin": "B"}\nnot json\n'
-    write_files(tmp_path, {"a.json": content, "b.json.gz": gzip.compress(content.encode())})
-    for name in ("a.json", "b.json.gz"):
-        rows = files.read_json(spark, f"{tmp_path}/{name}", schema)
-        assert_rows(rows, [("007", 1.5), ("B", None)])
-
-
 def test_lines_are_numbered_across_splits(spark, tmp_path):
     content = "".join(f"{number}\n" for number in range(2000))
     packed = gzip.compress(content.encode())
@@ -140,3 +133,17 @@ def test_small_upserts_leave_the_bulk_of_a_table_in_place(spark, tmp_path):
     assert len(fourth.live_folders()) == 1
     assert_rows(fourth.read("t").groupBy("value").count(), [(1, 2), (2, 1), (3, 19_997)])
     assert_rows(first.read("t").groupBy("value").count(), [(0, 10_000)])
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.sources.store.MAX_FOLDERS", 6)
+    written, expected = [0], {}
+    for number, (start, end) in enumerate([(0, 50_000), *((i, i + 70) for i in range(0, 450, 50))]):
+        with updating(spark, str(tmp_path)) as update:
+            rows = spark.range(start, end, numPartitions=1).selectExpr("id", f"{number} AS value")
+            update.upsert("t", rows, ["id"])
+        expected |= dict.fromkeys(range(start, end), number)
+        written.append(sum(pq.read_metadata(f).num_rows for f in tmp_path.glob("t/*/part-*")))
+    # The seventh small batch finds too many folders, and merges their 370 rows.
+    assert [b - a for a, b in pairwise(written)] == [50_000, *[70] * 6, 70 + 370, 70, 70]
+    assert dict(Store(spark, str(tmp_path)).read("t").collect()) == expected
