@@ -50,9 +50,11 @@ JOBS: tuple[Callable[..., DataFrame | tuple[DataFrame, ...]], ...] = (
     index.build_index,
     index.refresh_index,
     index.search_index,
+    index.audit_index,
     reviews.top_reviewed_products,
     reviews.ingest_reviews,
     reviews.ingest_products,
+    reviews.ingest_json,
     reviews.upsert_products,
     reviews.merge_reviews,
     learning.predict_ratings,

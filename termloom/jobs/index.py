@@ -54,6 +54,12 @@ def search_index(spark: SparkSession, queries: str, store: str, k: int = 10) ->
     return load_index(Store(spark, store)).search(saved, keyword_vectors(saved), k)
 
 
+def audit_index(spark: SparkSession, store: str, corpus: str, stopwords: str) -> DataFrame:
+    """Find the files that a stored index lacks, has out of date or should no longer have."""
+    tokenized = tokenize(read_corpus(spark, corpus), read_stopwords(spark, stopwords))
+    return load_index(Store(spark, store)).audit(tokenized)
+
+
 def save_index(update: Update, documents: DataFrame, counts: DataFrame, model: IdfModel) -> None:
     """Put an index into a store. ``documents`` starts with the key and has a ``removed`` flag."""
     key = documents.columns[0]

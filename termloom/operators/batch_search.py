@@ -4,30 +4,27 @@ Queries meet documents through their shared terms, so the work follows the numbe
 not queries times documents. Results have ``query_id``, ``rank``, the document key and ``score``.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import without
 from termloom.functions.weights import bm25, comparable, log_tf, ratio
 from termloom.operators.queries import keyword_vectors, one_hot_vectors, query_terms
 from termloom.operators.ranking import best_first, top_k, top_k_per_group
 from termloom.operators.search import keyword_scores
 from termloom.operators.skew import KeyCounts, Lookup
 from termloom.operators.tfidf import VectorSpace, to_unit_length, top_terms
-from termloom.runtime import measure
+from termloom.runtime import materialize, measure
 
-# For rough norms: the upper IDF of each band of common terms, with the IDF that stands for it.
-_IDF_BANDS = {0.75: 0.5, 1.5: 1.2}
-_RARE_IDF = 2.8
-_MOST_COMMON_TERMS = 2000
+# Up to this many query terms are used to pick out the documents that need a norm.
+_LISTED_TERMS = 10_000
 
 
 def cosines(space: VectorSpace, vectors: DataFrame) -> DataFrame:
     """The ``score`` of every query vector with every document that shares a term with it."""
-    return _over_norms(_dot_products(space, vectors), space)
+    return _over_norms(*_dot_products(space, vectors))
 
 
 def best_hits(scores: DataFrame, key: str, k: int) -> DataFrame:
@@ -57,19 +54,28 @@ def search_one_hot(space: VectorSpace, queries: DataFrame, k: int = 10) -> DataF
     return _search(space, queries, one_hot_vectors(queries, space.model.table), k)
 
 
-def search_approximately(
-    space: VectorSpace, queries: DataFrame, k: int = 10, shortlist: int = 100
+def search_with_bounds(
+    space: VectorSpace, queries: DataFrame, k: int = 10, n_common: int = 1 << 14
 ) -> DataFrame:
-    """Up to ``k`` good documents per query, with their true keyword cosine.
+    """Every query's ``k`` best documents with a positive keyword cosine, weighing only a few.
 
-    Exact search joins every posting of the corpus to the IDF table just to learn the norms. Here a
-    rough norm that needs no join chooses ``shortlist`` documents per query, and only those are
-    weighed in full.
+    Plain search joins every posting of every match to the vocabulary just to learn the norms. Here
+    only the ``n_common`` most common terms are looked up; any other's IDF lies between theirs and
+    that of a unique term. This bounds each score from both sides, and a document is weighed in full
+    only if it may beat what ``k`` others are sure of. So ``n_common`` changes the work, not the
+    hits.
     """
-    products = _dot_products(_with_rough_norms(space), keyword_vectors(queries))
-    guessed = products.where("dot > 0").withColumn("score", F.expr("dot / rough_norm"))
-    chosen = Lookup.of(best_hits(guessed, space.key, max(k, shortlist)))
-    return best_hits(_over_norms(chosen.table, space.only(chosen.hinted)), space.key, k)
+    key = space.key
+    products, matching = _dot_products(space, keyword_vectors(queries))
+    bounded = materialize(
+        products.where("dot > 0")
+        .join(_norm_bounds(matching, n_common), key)
+        .selectExpr("*", "dot / longest AS score", "try_divide(dot, shortest) AS most")
+    )
+    sure = best_hits(bounded, key, k).where(F.col("rank") == k).selectExpr("query_id", "score bar")
+    is_beaten = F.coalesce(comparable("most") < comparable("bar"), F.lit(False))
+    contenders = Lookup.of(Lookup.of(sure).join(bounded, "query_id", "left").where(~is_beaten))
+    return best_hits(_over_norms(contenders.table, space.only(contenders.hinted)), key, k)
 
 
 def search_bm25(tokenized: DataFrame, key: str, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -167,29 +173,32 @@ def _search(space: VectorSpace, queries: DataFrame, vectors: DataFrame, k: int)
     return best_hits(scores, space.key, k)
 
 
-def _dot_products(space: VectorSpace, vectors: DataFrame) -> DataFrame:
+def _dot_products(space: VectorSpace, vectors: DataFrame) -> tuple[DataFrame, VectorSpace]:
+    """``query_id``, the key and ``dot``, and a part of the corpus that has all those documents."""
     # The IDF travels with the few query terms, so the postings need no join with the vocabulary.
     asked = Lookup.of(vectors.join(space.model.table.drop("df"), "term"))
-    carried = space.bags.drop("bag").columns
-    product = log_tf("tf") * F.col("idf") * F.col("query_weight")
-    return (
-        asked.join(space.bags.select(*carried, F.inline("bag")), "term")
-        .groupBy("query_id", *carried)
-        .agg(F.sum(product).alias("dot"))
+    product = F.sum(log_tf("tf") * F.col("idf") * F.col("query_weight")).alias("dot")
+    products = asked.join(space.postings, "term").groupBy("query_id", space.key).agg(product)
+    if asked.n_rows <= _LISTED_TERMS:
+        space = space.holding({row.term for row in asked.table.collect()})
+    return products, space
+
+
+def _norm_bounds(space: VectorSpace, n_common: int) -> DataFrame:
+    """The key with the ``shortest`` and ``longest`` that its norm can be."""
+    common, figures = measure(
+        space.model.table.orderBy("idf", "term").limit(n_common), rarest=F.max("idf")
     )
 
+    def norm(other_idf: float) -> Column:
+        return F.sqrt(F.sum((log_tf("tf") * F.coalesce("idf", F.lit(other_idf))) ** 2))
 
-def _with_rough_norms(space: VectorSpace) -> VectorSpace:
-    """Add a ``rough_norm`` to the bags, from how many of their terms lie in each band of IDF."""
-    common = space.model.table.where(F.col("idf") < max(_IDF_BANDS)).orderBy("idf", "term")
-    rows = common.take(_MOST_COMMON_TERMS)
-    squares, uncounted = F.lit(0.0), F.size("terms")
-    for upper, typical in _IDF_BANDS.items():
-        above = F.size(without("terms", [row.term for row in rows if row.idf < upper]))
-        squares, uncounted = squares + (uncounted - above) * typical**2, above
-    rough_norm = F.sqrt(squares + uncounted * _RARE_IDF**2)
-    bags = space.bags.withColumn("terms", F.col("bag.term")).withColumn("rough_norm", rough_norm)
-    return replace(space, bags=bags.drop("terms"))
+    lowest, highest = figures["rarest"] or 0.0, math.log10(max(space.model.n_docs, 1))
+    return (
+        space.postings.join(F.broadcast(common), "term", "left")
+        .groupBy(space.key)
+        .agg(norm(lowest).alias("shortest"), norm(highest).alias("longest"))
+    )
 
 
 def _over_norms(products: DataFrame, space: VectorSpace) -> DataFrame:

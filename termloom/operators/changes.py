@@ -47,6 +47,15 @@ def winning_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def current_files(files: DataFrame, changes: DataFrame) -> DataFrame:
+    """The corpus after all changes: ``file_name, text, modified_at`` of the files that remain."""
+    originals = original_versions(files).select("file_name", "text", "changed_at", "change_id")
+    versions = originals.union(changes.select(originals.columns))
+    newest = top_k_per_group(versions, ["file_name"], [_version().desc()], 1)
+    remaining = newest.where("text IS NOT NULL")
+    return remaining.selectExpr("file_name", "text", "changed_at AS modified_at")
+
+
 def add_totals(stored: DataFrame | None, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add two tables of sums by ``key``. ``stored`` is None before the first delivery."""
     if stored is None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termloom.functions.arrays import is_among
 from termloom.functions.weights import idf
 from termloom.operators.batch_search import best_hits, with_zero_scores
+from termloom.operators.corpus import term_counts
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import IdfModel, normalize
 
@@ -53,6 +54,40 @@ class SearchIndex:
             F.sum("unit_weight").alias("sum_weight"),
         )
 
+    def audit(self, tokenized: DataFrame) -> DataFrame:
+        """Compare the index with a corpus: the key, ``status`` and how many terms differ.
+
+        A document is ``missing`` from the index, ``orphaned`` in it, ``stale`` or ``ok``. Its terms
+        were added, dropped or recounted. Both sides are shuffled once, by document.
+        """
+        key, old, new = self.key, F.col("old"), F.col("new")
+        # A row without a term stands for a document itself, so that empty ones are seen too.
+        indexed = self.postings.select(key, "term", "tf").unionByName(self.keys, True)
+        current = term_counts(tokenized.select(key, "tokens"), keep_empty=True)
+        sides = indexed.selectExpr(key, "term", "coalesce(tf, 1) AS old", "0L AS new").union(
+            current.selectExpr(key, "term", "0L", "coalesce(tf, 1)")
+        )
+        changes = {
+            "n_added": old == 0,
+            "n_dropped": new == 0,
+            "n_recounted": (old != new) & (F.least(old, new) > 0),
+        }
+        is_term = F.col("term").isNotNull()
+        status = (
+            F.when(F.sum(old) == 0, "missing")
+            .when(F.sum(new) == 0, "orphaned")
+            .when(F.bool_or(is_term & (old != new)), "stale")
+            .otherwise("ok")
+        )
+        counts = [F.count_if(is_term & differs).alias(name) for name, differs in changes.items()]
+        return (
+            sides.repartition(key)
+            .groupBy(key, "term")
+            .agg(F.sum(old).alias("old"), F.sum(new).alias("new"))
+            .groupBy(key)
+            .agg(status.alias("status"), *counts)
+        )
+
     def search(self, queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
         """Every query's ``k`` best documents by cosine with its vector, zero scores included."""
         asked, postings = Lookup.of(vectors), self.postings

@@ -68,6 +68,6 @@ def _close_terms(words: DataFrame, vocabulary: DataFrame, edits: int) -> DataFra
     return (
         Lookup.of(probes)
         .join(listed, "signature")
-        .select("word", "term", "df", F.levenshtein("lowered", "term").alias("distance"))
-        .where(F.col("distance") <= edits)
+        .select("word", "term", "df", F.levenshtein("lowered", "term", edits).alias("distance"))
+        .where(F.col("distance") >= 0)
     )

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import is_among, term_bag
+from termloom.functions.arrays import has_any_of, is_among, term_bag
 from termloom.functions.weights import idf, log_tf, ratio, sum_squares
 from termloom.operators.ranking import best_first, top_k_per_group
 from termloom.operators.skew import KeyCounts, Lookup
-from termloom.runtime import measure
+from termloom.runtime import materialize_as_table, measure
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class VectorSpace:
     def of(cls, tokenized: DataFrame, key: str) -> VectorSpace:
         """Materialize the documents' term counts and fit the IDF model on them."""
         counted = tokenized.select(key, term_bag("tokens").alias("bag"))
-        bags, figures = measure(counted, n_docs=F.count("*"))
+        bags, figures = measure(counted, materialize_as_table, n_docs=F.count("*"))
         model = IdfModel.from_postings(bags.select(F.inline("bag")), figures["n_docs"])
         return cls(key, bags, model)
 
@@ -89,6 +89,10 @@ class VectorSpace:
         """Some of the documents, still weighted against the whole corpus."""
         return replace(self, bags=self.bags.join(keys, self.key, "left_semi"))
 
+    def holding(self, words: Collection[str]) -> VectorSpace:
+        """The documents with one of ``words``, still weighted against the whole corpus."""
+        return replace(self, bags=self.bags.where(has_any_of("bag.term", words)))
+
     def has_weight(self) -> Column:
         """Whether a row of ``bags`` has a positive weight: a term that some document lacks."""
         n_universal = 0

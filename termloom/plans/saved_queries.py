@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs import index
 from termloom.operators import batch_search as batch
-from termloom.operators import evaluation, phrases, queries, snippets, spelling
+from termloom.operators import evaluation, facets, phrases, queries, snippets, spelling
 from termloom.operators.tfidf import IdfModel
 from termloom.plans import inputs
 from termloom.runtime import scratch_path
@@ -41,10 +41,26 @@ def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search_index(spark, saved, store)
 
 
+def search_refreshed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best news files for every saved query, from a stored index after all changes."""
+    news, changes, stopwords = inputs.paths(data_dir, "news_files", "news_changes", "stopwords")
+    store = scratch_path(spark, "index")
+    index.build_index(spark, news, stopwords, store)
+    index.refresh_index(spark, changes, stopwords, store)
+    return index.search_index(spark, *inputs.paths(data_dir, "query_files"), store)
+
+
+def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many news files match every saved query, by section and month, with subtotals."""
+    news = inputs.news_tokens(spark, data_dir, with_times=True)
+    labels = inputs.table(spark, data_dir, "news_labels")
+    return facets.facet_counts(news, "file_name", labels, _saved(spark, data_dir))
+
+
 def approx_batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of every saved query's ten best news files, found with less work."""
+    """Every saved query's ten best matching news files, found by bounding scores."""
     space = inputs.news_space(spark, data_dir)
-    return batch.search_approximately(space, _saved(spark, data_dir)).drop("rank")
+    return batch.search_with_bounds(space, _saved(spark, data_dir)).drop("rank")
 
 
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:

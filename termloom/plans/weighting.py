@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from termloom.jobs import index
 from termloom.jobs import vectors as jobs
 from termloom.operators import snippets, tfidf, vectors
+from termloom.operators.changes import current_files
 from termloom.operators.corpus import term_counts
 from termloom.plans import inputs
 from termloom.runtime import scratch_path
@@ -83,3 +84,13 @@ def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index.build_index(spark, news, stopwords, store)
     postings = index.refresh_index(spark, changes, stopwords, store)
     return postings.select("file_name", "term", "tf", "weight")
+
+
+def audit_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored index of the news differs from the news as all changes have left them."""
+    news, stopwords = inputs.paths(data_dir, "news_files", "stopwords")
+    store, corpus = scratch_path(spark, "index"), scratch_path(spark, "news") + ".parquet"
+    index.build_index(spark, news, stopwords, store)
+    files, changes = (inputs.table(spark, data_dir, x) for x in ("news_files", "news_changes"))
+    current_files(files, changes).write.parquet(corpus)
+    return index.audit_index(spark, store, corpus, stopwords)

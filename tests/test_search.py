@@ -5,11 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from termloom.operators import search, snippets, spelling
+from termloom.jobs import search as search_jobs
+from termloom.operators import batch_search, search, snippets, spelling
+from termloom.operators.tfidf import VectorSpace
 from termloom.plans import saved_queries, sql
 from termloom.plans import search as search_plans
 from tests import brute_force
-from tests.helpers import assert_rows, frame, records, run_sql
+from tests.helpers import assert_rows, frame, records, run_sql, settings, write_files, write_table
 
 SCHEMA = "name string, text string"
 
@@ -51,15 +53,6 @@ def test_the_two_cosines_differ_on_repeated_and_unknown_words(spark, query, keyw
     assert_rows(scores, [("a", 0.0, 0.0), ("b", keyword, one_hot), ("c", 0.0, 0.0)])
 
 
-def edit_distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, row = row, [i]
-        for j, y in enumerate(b):
-            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
-
-
 @pytest.mark.usefixtures("any_scale")
 def test_spelling_finds_what_comparing_with_every_term_finds(spark):
     chance = random.Random(2)
@@ -71,7 +64,7 @@ def test_spelling_finds_what_comparing_with_every_term_finds(spark):
     asked, stopwords = sorted(words("abcÉ𠮷", 300)), {"a"}
     expected = []
     for word in set(asked) - set(df) - stopwords:
-        distance, _, term = min((edit_distance(word.lower(), t), -n, t) for t, n in df.items())
+        distance, _, term = min((brute_force.edit_distance(word.lower(), t), -df[t], t) for t in df)
         expected.append((1, word, *((term, distance, df[term]) if distance <= 2 else [None] * 3)))
 
     queries = frame(spark, "query_id bigint, text string", [(1, " ".join(asked * 2) + "\nzzz")])
@@ -109,3 +102,46 @@ def test_approximate_search_finds_nearly_all_hits_with_their_true_scores(spark,
     assert len(found) == len(wanted)
     assert len(both) >= 0.97 * len(wanted)
     assert all(found[pair] == pytest.approx(wanted[pair]) for pair in both)
+
+
+@pytest.mark.parametrize("n_common, most_weighed", [(1, 160), (2000, 10)])
+def test_score_bounds_spare_work_but_lose_no_hit(spark, monkeypatch, n_common, most_weighed):
+    """The best files have more terms than the others that match, but don't repeat them."""
+    texts = [["kw", *(f"a{i}-{n}" for n in range(12))] for i in range(10)]
+    texts += [["kw", *[f"b{i}-{n}" for n in range(10)] * 10] for i in range(150)]
+    texts += [[f"c{i}"] for i in range(3000)]
+    space = VectorSpace.of(frame(spark, "id bigint, tokens array<string>", enumerate(texts)), "id")
+    queries = frame(spark, "query_id bigint, text string", [(1, "kw")])
+    expected = batch_search.search_keywords(space, queries).collect()
+
+    weighed, over_norms = [], batch_search._over_norms
+
+    def counting(products, part):
+        weighed.append(part.bags.count())
+        return over_norms(products, part)
+
+    monkeypatch.setattr(batch_search, "_over_norms", counting)
+    assert_rows(batch_search.search_with_bounds(space, queries, n_common=n_common), expected)
+    assert sorted(row.id for row in expected) == list(range(10)) and sum(weighed) <= most_weighed
+
+
+def test_a_large_vocabulary_costs_no_further_scan_of_the_texts(spark, sample, capsys):
+    with settings(spark, {"spark.termloom.broadcastBytes": "20000"}):
+        search_plans.search_documents(spark, sample).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "text:string" not in plan
+
+
+def test_a_folder_and_its_table_give_equal_hits(spark, tmp_path):
+    texts = {"a": "head\ntext     oak elm\ntail", "b": "head\ntext     elm ash\ntail", "c": ""}
+    folder = write_files(tmp_path / "corpus", texts)
+    table = write_table(tmp_path / "corpus.parquet", "news_files", texts.items())
+    given = write_files(tmp_path / "stopwords", {"list": "the"}), ["elm"]
+
+    def hits(corpus):
+        found = search_jobs.search_with_snippets(spark, corpus, *given, f"{corpus}-hits")
+        named = search_jobs.search_named_documents(spark, corpus, *given, ["a", "c"])
+        return found.collect() + named.collect()
+
+    assert len(expected := hits(table)) == 5
+    assert_rows(hits(folder), expected)
