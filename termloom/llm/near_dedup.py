@@ -90,7 +90,7 @@ def _verdicts(documents: DataFrame, minhash: MinHash, block_rows: int) -> DataFr
     winners = nodes.join(firsts.join(linked.drop("key"), "component"), "node", "left").select(
         "digest", F.coalesce("first", own).alias("first")
     )
-    copies = KeyCounts.from_table(nodes, "digest", "n_rows")
+    copies = KeyCounts.from_table(nodes.drop("sketch"), "digest", "n_rows")
     first = F.coalesce("first", own)
     return copies.join(rows.drop("sketch"), winners, "left").select(
         "key", "n_shingles", first.key.doc_id.alias("component_id"), (first == own).alias("kept")

@@ -51,7 +51,7 @@ def test_held_out_languages_are_recognised(spark, sample):
 def test_odd_rows(spark):
     labelled = [
         *[("en", "The weather was fine and they went out with the children.")] * 2,
-        ("en", "What would you have done there?"),
+        ("en", "Do you know where they went?"),
         ("ru", "Погода была хорошая, и они пошли гулять с детьми."),
         ("xx", "1234"),
         ("xx", None),
