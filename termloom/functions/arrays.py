@@ -13,7 +13,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def strings(words: Iterable[str]) -> Column:
     """A literal array of a few strings, which may be none."""
-    return F.lit(list(words)).cast("array<string>")
+    return F.expr(f"CAST(array({', '.join(map(_string_literal, words))}) AS array<string>)")
 
 
 def holds_any(values: Column | str, words: Iterable[str]) -> Column:
@@ -26,24 +26,14 @@ def compact(values: Column | str) -> Column:
     return F.array_compact(F.coalesce(values, strings([])))
 
 
-def term_bag(tokens: Column | str) -> Column:
-    """Count an array of non-null tokens into ``array<struct<term, tf>>``, ordered by term."""
-
-    def runs(ordered: Column) -> Column:
-        def entries(edges: Column) -> Column:
-            return F.transform(
-                F.slice(edges, 2, F.size(edges)),
-                lambda end, i: F.struct(
-                    ordered[end - 1].alias("term"), (end - edges[i]).cast("bigint").alias("tf")
-                ),
-            )
-
-        def is_edge(position: Column) -> Column:
-            return ~F.get(ordered, position).eqNullSafe(F.get(ordered, position - 1))
-
-        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), entries)
-
-    return let(F.sort_array(tokens), runs)
+def term_bag(tokens: str) -> Column:
+    """Count a named array of non-null tokens into ``array<struct<term, tf>>``, ordered by term."""
+    # Edges are where the sorted tokens change. As in let(), a one-element array binds a name.
+    edges = "filter(sequence(0, size(sorted)), i -> NOT get(sorted, i) <=> get(sorted, i - 1))"
+    entry = "named_struct('term', sorted[stop - 1], 'tf', bigint(stop - edges[i]))"
+    entries = f"transform(slice(edges, 2, size(edges)), (stop, i) -> {entry})"
+    bag = f"transform(array({edges}), edges -> {entries})[0]"
+    return F.expr(f"transform(array(sort_array(`{tokens}`)), sorted -> {bag})[0]")
 
 
 def adjacent_pairs(tokens: str) -> Column:

@@ -45,7 +45,7 @@ def first_maximum(scores: Column | str) -> Column:
 
 def weight_in(vector: Mapping[str, float], term: Column | str) -> Column:
     """The weight that a literal query vector gives to ``term``; null if it gives none."""
-    values = F.lit(list(vector.values())).cast("array<double>")
+    values = F.expr(f"CAST(array({', '.join(f'{x}D' for x in vector.values())}) AS array<double>)")
     return F.try_element_at(F.map_from_arrays(strings(vector), values), term)
 
 

@@ -60,10 +60,10 @@ class IdfModel:
 
         Rows of unknown or null terms are dropped, or with ``how="left"`` kept with null weights.
         """
-        df = F.col("count")
-        rarity = idf(self.n_docs, df)
-        added = [df.alias("df"), rarity.alias("idf"), (log_tf("tf") * rarity).alias("weight")]
-        return self.terms.with_counts(postings, how).select(*postings.columns, *added)
+        counted = self.terms.with_counts(postings, how)
+        rarity = idf(self.n_docs, F.col("df"))
+        named = counted.selectExpr(*(f"`{name}`" for name in postings.columns), "count AS df")
+        return named.withColumns({"idf": rarity, "weight": log_tf("tf") * rarity})
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,8 @@ Lineage is only ever cut in the folder that ``spark.checkpoint.dir`` names. That
 executors, so losing one never loses a result that later stages depend on.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -31,7 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="termloom-"))
+        if not folder:
+            folder = tempfile.mkdtemp(prefix="termloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

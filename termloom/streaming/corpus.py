@@ -1,7 +1,7 @@
 """Keep word counts and document frequencies current while files arrive and change.
 
 A vocabulary grows without bound, so these sums live in stored tables and not in the stream's own
-state. Each batch writes only the rows that it changes.
+state. Each batch appends only the rows that it changes, until the store compacts them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
