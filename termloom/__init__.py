@@ -10,6 +10,7 @@ The package is layered; each layer uses only those listed before it:
 ``jobs``       batch entry points that take paths
 ``streaming``  entry points that keep a store current from a stream
 ``plans``      named queries over a folder of Parquet tables
+``llm``        optional: preparation of training data for language models
 """
 
 __version__ = "0.1.0"
