@@ -33,8 +33,8 @@ def find_near_duplicates(
     other. Null, empty and blank texts are linked with nothing. Other columns are ignored.
     ``block_rows`` only sets the size of the tiles in which a large bucket is compared.
     """
-    verdicts = _verdicts(documents, minhash, block_rows)
-    return verdicts.select("key.doc_id", "n_shingles", "component_id", "kept")
+    decisions = _decisions(documents, minhash, block_rows)
+    return decisions.select("key.doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(
@@ -42,7 +42,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all of their columns."""
     losing = (
-        _verdicts(documents, minhash, block_rows)
+        _decisions(documents, minhash, block_rows)
         .groupBy("key")
         .agg(F.count_if("kept").alias("n_kept"), F.count("*").alias("n_rows"))
         .where("n_kept < n_rows")
@@ -61,7 +61,7 @@ def drop_near_duplicates(
     return known.impossible(rows, "key").union(spared.select(*rows.columns)).select("document.*")
 
 
-def _verdicts(documents: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
+def _decisions(documents: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     """Every row's ``key``, ``n_shingles``, ``component_id`` and ``kept``."""
     texts = documents.select(document_key().alias("key"), "text")
     schema = "n_shingles bigint, digest binary, sketch binary"

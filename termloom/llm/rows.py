@@ -1,4 +1,4 @@
-"""Identify rows, and join a few of them to their verdicts without shuffling the whole corpus."""
+"""Identify rows, and join a few of them to their decisions without shuffling the whole corpus."""
 
 from __future__ import annotations
 

@@ -120,3 +120,7 @@ def test_odd_rows(spark):
     assert kept.columns == documents.columns and all(map(has_clashing_columns, found))
     expected = [row for row in rows[1:] if row[0] not in (None, 9)]
     assert_rows([row[:2] for row in found], expected)
+
+
+def test_an_empty_table(spark):
+    assert find_near_duplicates(texts_frame(spark, [])).collect() == []
