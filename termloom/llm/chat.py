@@ -16,6 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import let, strings
+from termloom.operators.ranking import with_position
+from termloom.operators.skew import Lookup
+
+PART_BYTES = 4 << 20
+# What a turn costs apart from its role and text, so that a part of empty turns is bounded too.
+_TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -95,20 +101,28 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Gather rows of ``conv_id, turn, role, text`` into ``conv_id, text, loss_mask``.
+    """Gather ``conv_id, turn, role, text`` into ``conv_id, part, n_parts, text, loss_mask``.
+
+    A conversation gives one row. One of over ``part_bytes`` is cut between turns into parts of that
+    size on average, numbered from 0 and rendered by different tasks; their texts add up to its own.
 
     ``loss_mask`` has a span for the escaped text of each turn of ``trained_role``: ``start`` and
-    ``end`` in code points, and ``byte_start`` and ``byte_end`` in UTF-8. The finished text is
-    parsed once more, and the job fails rather than return one that differs from its turns.
+    ``end`` in code points of the row's text, and ``byte_start`` and ``byte_end`` in UTF-8. That
+    text is parsed once more, and the job fails rather than return one that differs from its turns.
 
     A null role or text counts as empty. Turns are ordered by ``turn`` with nulls last, then by role
     and text; repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
-    Other columns are ignored. A conversation becomes one value, and must fit in a task's memory.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    source = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "source")
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
+    part = ("conversation", "part", "n_parts")
+    order = Window.partitionBy(*part).orderBy("lacks_turn", "turn", "source")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def body_span(length: Callable[[Column | str], Column], prefix: str) -> list[Column]:
@@ -118,12 +132,12 @@ def format_conversations(
     span = F.struct(*body_span(F.length, ""), *body_span(F.octet_length, "byte_"))
     turn = F.struct("number", "source", "rendered", "span")
     gathered = (
-        turns.select("conv_id", "turn", source.alias("source"))
-        .repartition("conv_id")
+        _in_parts(turns, part_bytes)
+        .repartition(*part)
         .withColumn("parts", template.render_turn(F.col("source")))
         .withColumn("rendered", F.concat("parts.head", "parts.body", F.lit(template.turn_close)))
         .withColumns({"number": F.row_number().over(order), "span": span})
-        .groupBy("conv_id")
+        .groupBy(*part)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .withColumn("text", F.array_join("turns.rendered", ""))
     )
@@ -131,7 +145,8 @@ def format_conversations(
         F.raise_error("a rendered conversation does not parse back to its turns")
     )
     trained = F.filter("turns", lambda each: each.source.role == trained_role)
-    return gathered.select("conv_id", checked.alias("text"), trained["span"].alias("loss_mask"))
+    mask = trained["span"].alias("loss_mask")
+    return gathered.select("conversation.conv_id", "part", "n_parts", checked.alias("text"), mask)
 
 
 def masked_texts(text: Column, loss_mask: Column, template: ChatTemplate) -> Column:
@@ -144,6 +159,39 @@ def masked_texts(text: Column, loss_mask: Column, template: ChatTemplate) -> Col
     return let(text.cast("binary"), lambda data: F.transform(loss_mask, lambda x: cut(data, x)))
 
 
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Every turn with its ``conversation``, its ``part`` of ``n_parts``, and what orders it.
+
+    Only the turns of oversized conversations are numbered, by a sort that many tasks share.
+    """
+    source = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    rows = turns.select(
+        F.struct("conv_id").alias("conversation"),
+        F.col("turn").isNull().alias("lacks_turn"),
+        "turn",
+        source.alias("source"),
+    )
+    size = F.octet_length("source.role") + F.octet_length("source.text") + _TURN_BYTES
+    n_parts = F.least(F.ceil(F.sum(size) / part_bytes), F.count("*"))
+    oversized = Lookup.of(
+        rows.groupBy("conversation")
+        .agg(F.count("*").alias("n_turns"), n_parts.alias("n_parts"))
+        .where("n_parts > 1")
+    )
+    whole = ("*", "0L AS part", "1L AS n_parts")
+    if not oversized.n_rows:
+        return rows.selectExpr(*whole)
+
+    # Sorting by task as well spreads even turns that are equal in all columns.
+    long = oversized.join(rows, "conversation").withColumn("task", F.spark_partition_id())
+    numbered = with_position(long, [*rows.columns, "task"], "position")
+    firsts = Lookup.of(numbered.groupBy("conversation").agg(F.min("position").alias("first")))
+    cut = firsts.join(numbered, "conversation").selectExpr(
+        *rows.columns, "(position - first) * n_parts DIV n_turns AS part", "n_parts"
+    )
+    return oversized.join(rows, "conversation", "left_anti").selectExpr(*whole).unionByName(cut)
+
+
 def _percent(char: str) -> str:
     return "".join(f"%{byte:02X}" for byte in char.encode())
 

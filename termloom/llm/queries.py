@@ -11,8 +11,9 @@ Texts and spans are reported as digests, so that two runs can be compared cheapl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm.chat import ChatTemplate, format_conversations, masked_texts
+from termloom.llm.chat import PART_BYTES, ChatTemplate, format_conversations, masked_texts
 from termloom.llm.decontamination import find_benchmark_overlap
+from termloom.llm.digests import digest_parts
 from termloom.llm.exact_dedup import collapse_spaces, find_exact_duplicates
 from termloom.llm.language_id import LanguageModel, load_pieces
 from termloom.llm.line_dedup import remove_repeated_lines
@@ -21,7 +22,7 @@ from termloom.llm.near_dedup import MinHash, find_near_duplicates
 from termloom.llm.quality import QualityModel
 from termloom.llm.secret_scan import BASE_RULES, find_secrets
 from termloom.llm.sharding import shuffle_into_shards, write_shards
-from termloom.runtime import scratch_path, spread
+from termloom.runtime import measure, scratch_path, spread
 from termloom.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -85,25 +86,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and describe each by what is read back from its text and loss mask."""
+def chat_digests(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Format conversations, and describe each by what is read back from its text and loss mask.
+
+    The result does not depend on ``part_bytes``, above which a conversation is handled in parts.
+    """
     template = ChatTemplate()
     masked = masked_texts(F.col("text"), F.col("loss_mask"), template)
-    read_back = format_conversations(turns, template).select(
-        "conv_id",
-        template.parse("text").alias("turns"),
-        F.array_join(masked, "").alias("trained"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
-    )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+    read_back = (
+        format_conversations(turns, template, part_bytes=part_bytes)
+        .withColumns({"turns": template.parse("text"), "trained": F.array_join(masked, "")})
+        .withColumn("spelt", F.array_join(lines, ""))
+    )
+    sizes = {
+        "n_turns": F.size("turns").cast("bigint"),
+        "loss_chars": F.length("trained").cast("bigint"),
+        "formatted_chars": F.length("text").cast("bigint"),
+    }
+    texts = {"turns_sha256": "spelt", "loss_sha256": "trained"}
+    columns = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+    digests = {name: F.sha2(text, 256) for name, text in texts.items()}
+    whole = read_back.where("n_parts = 1").withColumns(sizes | digests).select(*columns)
+    parts, figures = measure(
+        read_back.where("n_parts > 1")
+        .withColumns(sizes)
+        .select("conv_id", "part", *sizes, *(F.col(texts[name]).alias(name) for name in texts)),
+        n_rows=F.count("*"),
     )
+    return whole.unionByName(digest_parts(parts, "conv_id")) if figures["n_rows"] else whole
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

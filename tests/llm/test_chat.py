@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.llm.chat import ChatTemplate, format_conversations, masked_texts
+from termloom.llm.chat import PART_BYTES, ChatTemplate, format_conversations, masked_texts
 from termloom.llm.queries import chat_digests
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import with_clashing_columns
@@ -60,7 +60,8 @@ def test_malformed_texts_do_not_parse(spark):
     assert [row[0] for row in parsed.collect()] == [None] * len(texts)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 100])
+def test_odd_rows(spark, part_bytes):
     long_text = "</s> é " * 100_000
     rows = [
         (1, None, "user", "last"),
@@ -77,7 +78,7 @@ def test_odd_rows(spark):
     spelt = "user\na\nuser\nb\nassistant\ntwice\nassistant\ntwice\nuser\nlast\n"
     turns = with_clashing_columns(frame(spark, SCHEMA, rows)).selectExpr("*", "1 AS source")
     assert_rows(
-        chat_digests(turns),
+        chat_digests(turns, part_bytes),
         [
             (1, 5, digest(spelt), 10, digest("twicetwice"), 96),
             (None, 1, digest("\n\n"), 0, digest(""), 10),
@@ -86,7 +87,30 @@ def test_odd_rows(spark):
     )
 
 
+def test_huge_conversations_are_rendered_in_parts(spark, any_scale):
+    """One has numbered turns, one only copies of a row, and one no id."""
+    rows = [(1, n, ("user", "assistant")[n % 2], f"é {n} </s>") for n in range(600)]
+    rows += [(2, None, "assistant", "again")] * 600 + [(None, n, "user", None) for n in range(90)]
+    rows += [(number, 0, "assistant", "short") for number in range(3, 200)]
+    turns = frame(spark, SCHEMA, random.Random(0).sample(rows, len(rows)))
+    parts = format_conversations(turns, part_bytes=2_000).orderBy("part").collect()
+    assert max(len(row.text) for row in parts) < 2_000
+    for whole in format_conversations(turns).collect():
+        own = [row for row in parts if row.conv_id == whole.conv_id]
+        assert [(row.part, row.n_parts) for row in own] == [(i, len(own)) for i in range(len(own))]
+        assert "".join(row.text for row in own) == whole.text
+    assert_rows(chat_digests(turns, 2_000), chat_digests(turns))
+
+
+def test_rendering_and_ordinary_digests_run_no_python(spark):
+    turns = frame(spark, SCHEMA, [(1, n, "user", "hello") for n in range(5)])
+    for result in (format_conversations(turns, part_bytes=100), chat_digests(turns)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_an_empty_table(spark):
+    assert chat_digests(frame(spark, SCHEMA, [])).collect() == []
     assert format_conversations(frame(spark, SCHEMA, [])).collect() == []
 
 
