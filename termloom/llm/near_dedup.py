@@ -5,7 +5,7 @@ signatures are joined; texts are fetched and shuffled just for the candidates.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import map_texts
@@ -13,6 +13,7 @@ from termloom.llm.hamming_join import Buckets, attach_to_ends
 from termloom.llm.kernels.minhash import MinHash
 from termloom.llm.rows import KeyFilter, document_key, keyed
 from termloom.operators.graph import connected_components
+from termloom.operators.ranking import top_k_per_group
 from termloom.operators.skew import KeyCounts, Lookup
 from termloom.runtime import materialize, materialize_as_table
 
@@ -48,17 +49,12 @@ def drop_near_duplicates(
         .where("n_kept < n_rows")
     )
     losing = materialize(losing)
-    rows, known = keyed(documents), KeyFilter.of(losing, "key")
-    # Rows that are equal in id and text share a key, and are told apart only here.
-    same_key = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("document")))
-    spared = (
-        known.possible(rows, "key")
-        .join(losing.hint("merge"), "key", "left")
-        .where("n_kept IS DISTINCT FROM 0")
-        .withColumn("number", F.row_number().over(same_key))
-        .where("n_kept IS NULL OR number = 1")
-    )
-    return known.impossible(rows, "key").union(spared.select(*rows.columns)).select("document.*")
+    has_words = F.col("document.text").rlike(r"[^\x20\x09-\x0D]")
+    suspects, clear = KeyFilter.of(losing, "key").split(keyed(documents), "key", has_words)
+    # Rows that are equal in id and text share a key. Each task hands on just one of them.
+    singles = top_k_per_group(suspects, ["key"], [F.xxhash64(F.to_json("document"))], 1)
+    spared = singles.join(losing.where("n_kept = 0").hint("merge"), "key", "left_anti")
+    return clear.union(spared.select(*clear.columns)).select("document.*")
 
 
 def _decisions(documents: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:

@@ -67,18 +67,18 @@ class KeyFilter:
 
     def possible(self, rows: DataFrame, key: Column | str) -> DataFrame:
         """All rows with a recorded key, and a few others."""
-        return self._rows(rows, key, True)
+        return self.split(rows, key)[0]
 
-    def impossible(self, rows: DataFrame, key: Column | str) -> DataFrame:
-        """The rows that :meth:`possible` leaves out."""
-        return self._rows(rows, key, False)
-
-    def _rows(self, rows: DataFrame, key: Column | str, wanted: bool) -> DataFrame:
+    def split(
+        self, rows: DataFrame, key: Column | str, among: Column | bool = True
+    ) -> tuple[DataFrame, DataFrame]:
+        """The :meth:`possible` rows for which ``among`` holds, and all others."""
         word, bits = _probe(key)
         names = unused_name(rows, "word"), unused_name(rows, "bits")
         held_word, held_bits = map(F.col, names)
         joined = rows.join(F.broadcast(self.words.toDF(*names)), word == held_word, "left")
-        return joined.where(held_bits.bitwiseAND(bits).eqNullSafe(bits) == wanted).drop(*names)
+        is_possible = ((held_bits.bitwiseAND(bits) == bits) & among).eqNullSafe(True)
+        return joined.where(is_possible).drop(*names), joined.where(~is_possible).drop(*names)
 
 
 def left_join_few(rows: DataFrame, few: DataFrame) -> DataFrame:
@@ -86,9 +86,9 @@ def left_join_few(rows: DataFrame, few: DataFrame) -> DataFrame:
 
     ``rows`` is scanned twice; ``few`` should be materialized.
     """
-    known = KeyFilter.of(few, "key")
-    joined = known.possible(rows, "key").join(few.hint("merge"), "key", "left")
-    return joined.unionByName(known.impossible(rows, "key"), allowMissingColumns=True)
+    possible, others = KeyFilter.of(few, "key").split(rows, "key")
+    joined = possible.join(few.hint("merge"), "key", "left")
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def _probe(key: Column | str) -> tuple[Column, Column]:

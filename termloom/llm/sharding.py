@@ -106,10 +106,9 @@ def _with_lots(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
 
     if not figures["n_repeated"]:
         return drawn(rows, F.lit(0)), figures["n_bytes"]
-    repeated = KeyFilter.of(contents.where("n > 1"), "content")
-    single = drawn(repeated.impossible(rows, content), F.lit(0))
-    copies = drawn(_numbered_copies(repeated.possible(rows, content)), F.col("copy"))
-    return single.union(copies), figures["n_bytes"]
+    repeated, single = KeyFilter.of(contents.where("n > 1"), "content").split(rows, content)
+    copies = drawn(_numbered_copies(repeated), F.col("copy"))
+    return drawn(single, F.lit(0)).union(copies), figures["n_bytes"]
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:

@@ -45,4 +45,6 @@ def test_the_key_filter_loses_no_key_and_passes_few_others(spark):
     known = KeyFilter.of(rows.where("id % 10 = 0"), "id")
     passed = {row.id for row in known.possible(rows, "id").collect()}
     assert passed >= set(range(0, 50_000, 10)) and len(passed) < 5_050
-    assert known.impossible(rows, "id").count() == 50_000 - len(passed)
+    assert known.split(rows, "id")[1].count() == 50_000 - len(passed)
+    n_low = sum(number < 100 for number in passed)
+    assert [x.count() for x in known.split(rows, "id", rows.id < 100)] == [n_low, 50_000 - n_low]

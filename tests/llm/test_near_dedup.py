@@ -122,5 +122,14 @@ def test_odd_rows(spark):
     assert_rows([row[:2] for row in found], expected)
 
 
+def test_a_much_repeated_row_is_reduced_before_it_is_shuffled(spark):
+    others = [(i, " ".join(prose(i, 20))) for i in range(2, 50)] + [(50, " ")] * 3
+    kept = drop_near_duplicates(texts_frame(spark, [(1, "the same row")] * 3_000 + others))
+    assert_rows(kept, [(1, "the same row"), *others])
+    plan = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in plan)
+
+
 def test_an_empty_table(spark):
+    assert drop_near_duplicates(texts_frame(spark, [])).collect() == []
     assert find_near_duplicates(texts_frame(spark, [])).collect() == []
