@@ -80,7 +80,7 @@ def merge_cleaned_corpus(
     with updating(spark, store) as update:
         if "documents" not in update:
             files = read_corpus(spark, corpus, with_times=True)
-            update.write("documents", clean(original_versions(files), ignored))
+            update.write("documents", clean(original_versions(files), ignored), ["file_name"])
     with updating(spark, store) as update:
         arrived = read_table(spark, changes, "news_changes")
         winners = winning_changes(arrived, update.read("documents"))

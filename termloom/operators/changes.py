@@ -5,8 +5,6 @@ change id and so loses a tie. A removal stays on record as a version with ``remo
 an older change that arrives later cannot bring the file back.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +26,19 @@ def original_versions(files: DataFrame) -> DataFrame:
     )
 
 
+def touched_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of the files that ``changes`` names. A few are looked up, not scanned for."""
+    touched = Lookup.of(changes.select("file_name").distinct())
+    return touched.prune(stored, "file_name").join(touched.hinted, "file_name", "left_semi")
+
+
 def winning_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Each file's newest change, as a version with ``text``, if it is newer than the stored one.
 
     Applying the result and asking again gives nothing, which makes every merge repeatable.
     """
     order = [F.desc("changed_at"), F.desc("change_id")]
-    touched = Lookup.of(changes.select("file_name").distinct())
-    current = stored.join(touched.hinted, "file_name", "left_semi").select(
+    current = touched_versions(changes, stored).select(
         "file_name", _version().alias("stored_version")
     )
     return (
@@ -56,22 +59,6 @@ def current_files(files: DataFrame, changes: DataFrame) -> DataFrame:
     return remaining.selectExpr("file_name", "text", "changed_at AS modified_at")
 
 
-def add_totals(stored: DataFrame | None, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add two tables of sums by ``key``. ``stored`` is None before the first delivery."""
-    if stored is None:
-        return new
-    sums = [F.sum(name).alias(name) for name in new.columns if name not in key]
-    return stored.select(new.columns).unionByName(new).groupBy(*key).agg(*sums)
-
-
-def changed_totals(stored: DataFrame | None, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like :func:`add_totals`, but only for the keys of ``new``."""
-    if stored is None:
-        return new
-    added = Lookup.of(new)
-    return add_totals(stored.join(added.hinted, list(key), "left_semi"), added.table, key)
-
-
 def unseen(records: DataFrame, seen: DataFrame | None, record_id: str, time: str) -> DataFrame:
     """One row for each record id that ``seen`` doesn't hold yet.
 

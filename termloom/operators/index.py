@@ -5,16 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import is_among
 from termloom.functions.weights import idf
 from termloom.operators.batch_search import best_hits, with_zero_scores
 from termloom.operators.corpus import term_counts
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import IdfModel, normalize
 
-# Up to this many query terms are handed to the scan as a filter.
-_PUSHED_TERMS = 10_000
-
 
 def weighted_postings(counts: DataFrame, key: str, model: IdfModel) -> DataFrame:
     """Weigh term counts and lay them out for storing.
@@ -90,11 +86,9 @@ class SearchIndex:
 
     def search(self, queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
         """Every query's ``k`` best documents by cosine with its vector, zero scores included."""
-        asked, postings = Lookup.of(vectors), self.postings
-        if asked.n_rows <= _PUSHED_TERMS:
-            postings = postings.where(is_among("term", [row.term for row in asked.table.collect()]))
+        asked = Lookup.of(vectors)
         scores = (
-            asked.join(postings, "term")
+            asked.join(asked.prune(self.postings, "term"), "term")
             .groupBy("query_id", self.key)
             .agg(F.sum(F.col("unit_weight") * F.col("query_weight")).alias("score"))
         )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
+from termloom.functions.arrays import is_among
 from termloom.runtime import cached, measure, partition_by
 
 Attach = Callable[[DataFrame], DataFrame]
@@ -29,6 +30,8 @@ ROWS_PER_SALT = ("spark.termloom.rowsPerSalt", 10_000)
 _MEMORY_PER_FILE_BYTE = 8
 _ROW_OVERHEAD_BYTES = 48
 _SALTS_PER_TASK = 4
+# A lookup of up to this many rows is handed to a scan as a filter.
+_PUSHED_ROWS = 10_000
 _UNHASHABLE = r"\b(map<|variant\b)"
 
 
@@ -183,6 +186,13 @@ class Lookup:
         """The same table with columns renamed, as ``old="new"``."""
         return replace(self, table=self.table.withColumnsRenamed(names))
 
+    def prune(self, scan: DataFrame, key: str) -> DataFrame:
+        """Let a scan skip what holds none of these strings, if they are few. Others may remain."""
+        if self.n_rows > _PUSHED_ROWS:
+            return scan
+        values = self.table.select(key).dropna().collect()
+        return scan.where(is_among(key, [value for (value,) in values]))
+
     def prefilter(self, facts: DataFrame, key: str) -> DataFrame:
         """Drop the facts that match nothing, but only if that takes no shuffle."""
         return self.join(facts, key, "left_semi") if self.is_small else facts

@@ -21,16 +21,28 @@ from termloom.sources.paths import FilePath, escape_glob
 
 # A table with more appended folders than this has its smaller half merged into one.
 MAX_FOLDERS = 32
+# Parquet's options for a Bloom filter on one column, as small as the row group's values allow.
+_KEY_FILTER = {
+    "parquet.bloom.filter.enabled#{}": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#{}": "14",
+    "parquet.bloom.filter.fpp#{}": "0.0001",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+}
 
 
 @dataclass
 class _Table:
-    """A manifest's entry. Rows in an ``overlay`` folder hide earlier ones with the same ``key``."""
+    """A manifest's entry. Rows in an ``overlay`` folder hide earlier ones with the same ``key``.
+
+    In a ``summed`` table, the rows that its folders have for a key add up instead.
+    """
 
     schema: dict[str, Any]
     folders: list[str]
     overlay: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    summed: bool = False
 
 
 class Store:
@@ -54,7 +66,7 @@ class Store:
         if name not in self:
             raise FileNotFoundError(f"the store at {self.root} has no table {name!r}")
         table = self._tables[name]
-        rows = self._scan(table, table.folders)
+        rows = self._combined(table, table.folders)
         if table.overlay:
             changed = self._scan(table, table.overlay)
             kept = rows.join(changed, table.key, "left_anti").select(rows.columns)
@@ -74,6 +86,13 @@ class Store:
         paths = [escape_glob(f"{self.root}/{folder}") for folder in folders]
         return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
 
+    def _combined(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(table, folders)
+        if not table.summed or len(folders) == 1:
+            return rows
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in table.key]
+        return rows.groupBy(*table.key).agg(*sums).select(rows.columns)
+
     def _newest(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         """Each key's row from the last of these folders that has one."""
         if len(folders) == 1:
@@ -83,7 +102,10 @@ class Store:
             for age, folder in enumerate(reversed(folders))
         )
         versions = reduce(DataFrame.union, parts).toDF(*table.key, "_row", "_age")
-        return versions.groupBy(*table.key).agg(F.expr("min_by(_row, _age) _row")).select("_row.*")
+        newest = versions.groupBy(*table.key).agg(F.expr("min_by(_row, _age) _row"))
+        # The key is taken from the grouping, so that a filter on it reaches the scans.
+        names = StructType.fromJson(table.schema).names
+        return newest.select(*(x if x in table.key else F.col("_row")[x].alias(x) for x in names))
 
     def _manifest(self, version: int) -> FilePath:
         return FilePath(self.spark, f"{self.root}/commits/{version:010d}.json")
@@ -106,9 +128,14 @@ class Update(Store):
         super().__init__(spark, root)
         self._opened_with = self._as_json()
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Replace the content of a table."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._put(name, rows)])
+    def write(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        """Replace the content of a table.
+
+        The columns of ``key`` get Parquet Bloom filters, so that a scan for a few of their values
+        skips the row groups that hold none.
+        """
+        table = _Table(rows.schema.jsonValue(), [self._put(name, rows, key)], key=list(key))
+        self._tables[name] = table
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -117,7 +144,18 @@ class Update(Store):
         if len(table.folders) > MAX_FOLDERS:
             by_size = sorted(table.folders, key=self._n_bytes, reverse=True)
             large, small = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-            table.folders = [*large, self._put(name, self._scan(table, small))]
+            table.folders = [*large, self._put(name, self._combined(table, small))]
+
+    def add(self, name: str, sums: DataFrame, key: Sequence[str]) -> None:
+        """Add one row of bigints and doubles per ``key`` to a table's, without reading those.
+
+        The amounts are appended, and summed up when the table is read or its folders are merged.
+        """
+        if name in self and self._tables[name].overlay:
+            self.write(name, self.read(name))
+        table = self._tables.setdefault(name, _Table(sums.schema.jsonValue(), []))
+        table.key, table.summed = list(key), True
+        self.append(name, sums)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by a non-null ``key``, without rewriting the others.
@@ -126,17 +164,18 @@ class Update(Store):
         table is rewritten only once the overlay has grown to half its size.
         """
         if name not in self:
-            self.write(name, rows)
+            self.write(name, rows, key)
             return
         table = self._tables[name]
-        table.overlay, table.key = [*table.overlay, self._put(name, rows)], list(key)
+        table.overlay, table.key = [*table.overlay, self._put(name, rows, key)], list(key)
         if 2 * self._n_bytes(*table.overlay) > self._n_bytes(*table.folders):
-            self.write(name, self.read(name))
+            self.write(name, self.read(name), key)
         elif len(table.overlay) > MAX_FOLDERS:
             # A folder is merged with the newer ones only once these have caught up with its size.
             sizes = [self._n_bytes(folder) for folder in table.overlay]
             first = next((i for i, n in enumerate(sizes) if n <= sum(sizes[i + 1 :])), -2)
-            table.overlay[first:] = [self._put(name, self._newest(table, table.overlay[first:]))]
+            merged = self._newest(table, table.overlay[first:])
+            table.overlay[first:] = [self._put(name, merged, key)]
 
     def commit(self) -> None:
         """Publish the changes, if there are any. Fails if another writer has committed since."""
@@ -146,9 +185,10 @@ class Update(Store):
             draft.write_text(self._as_json())
             draft.rename(manifest)
 
-    def _put(self, name: str, rows: DataFrame) -> str:
+    def _put(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> str:
         folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        options = {x.format(column): value for column in key for x, value in _KEY_FILTER.items()}
+        rows.write.options(**options).parquet(f"{self.root}/{folder}")
         return folder
 
     def _n_bytes(self, *folders: str) -> int:

@@ -1,16 +1,15 @@
 """Keep word counts and document frequencies current while files arrive and change.
 
 A vocabulary grows without bound, so these sums live in stored tables and not in the stream's own
-state. Each batch appends only the rows that it changes, until the store compacts them.
+state. A batch appends what it adds to them without reading them; the store sums the amounts up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import idf
-from termloom.operators.changes import changed_totals, original_versions, winning_changes
+from termloom.operators.changes import original_versions, touched_versions, winning_changes
 from termloom.operators.corpus import document_lines, tokenize
-from termloom.operators.skew import Lookup
 from termloom.operators.term_stats import count_words
 from termloom.runtime import materialize, spread
 from termloom.sources.files import read_corpus, read_stopwords
@@ -30,8 +29,7 @@ def stream_word_count(
 
     def step(batch: DataFrame, update: Update) -> None:
         lines = document_lines(spread(batch, "file_name")) if is_table(files) else spread(batch)
-        counts = changed_totals(update.get("counts"), count_words(lines), ["word"])
-        update.upsert("counts", counts, ["word"])
+        update.add("counts", count_words(lines), ["word"])
 
     if is_table(files):
         stream = stream_table(spark, files, "news_files", files_per_batch)
@@ -62,14 +60,14 @@ def stream_document_frequency(
     def step(batch: DataFrame, update: Update) -> None:
         stored = update.read("documents")
         new = materialize(with_terms(winning_changes(batch, stored)))
-        old = stored.join(Lookup.of(new.select("file_name")).hinted, "file_name", "left_semi")
+        old = touched_versions(new, stored)
         _tally(update, _signed(new, 1).unionByName(_signed(old, -1)))
         update.upsert("documents", new, ["file_name"])
 
     with updating(spark, store) as update:
         if "documents" not in update:
             files = read_corpus(spark, corpus, with_times=True)
-            update.write("documents", with_terms(original_versions(files)))
+            update.write("documents", with_terms(original_versions(files)), ["file_name"])
             _tally(update, _signed(update.read("documents"), 1))
     stream = stream_table(spark, changes, "news_changes", files_per_batch)
     result = runner.run(stream, store, step, interval)
@@ -89,7 +87,6 @@ def _tally(update: Update, documents: DataFrame) -> None:
         .agg(F.sum("sign").alias("df"))
         .where(F.col("df") != 0)
     )
-    frequencies = changed_totals(update.get("frequencies"), moves, ["term"])
-    update.upsert("frequencies", frequencies, ["term"])
+    update.add("frequencies", moves, ["term"])
     gained = documents.agg(F.sum("sign")).first()[0] or 0
     update.properties["n_docs"] = update.properties.get("n_docs", 0) + gained

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.changes import changed_totals, unseen
+from termloom.operators.changes import unseen
 from termloom.operators.reviews import avg_rating, review_totals, top_reviewed
+from termloom.operators.skew import Lookup
+from termloom.runtime import materialize
 from termloom.sources.store import Update
 from termloom.sources.tables import read_table, stream_table
 from termloom.streaming import runner
@@ -24,12 +26,22 @@ def stream_top_reviewed_products(
     """Keep a ``ranking`` of the most-reviewed priced products current.
 
     The stream's state is one row of sums per product. It has no watermark: no review is too late.
+    Counts only grow, so a batch ranks just its own products and the ``leaders`` so far. The stored
+    ``totals`` of all others are read only after the catalogue's prices have changed.
     """
 
-    def step(changed: DataFrame, update: Update) -> None:
+    def step(batch: DataFrame, update: Update) -> None:
+        changed, catalogue = materialize(batch), read_table(update.spark, products, "products")
         update.upsert("totals", changed, ["asin"])
-        catalogue = read_table(update.spark, products, "products")
-        update.write("ranking", top_reviewed(update.read("totals"), catalogue, k))
+        prices = str(catalogue.agg(F.sum(F.xxhash64("asin", "price").cast("dec(38)"))).first()[0])
+        if update.properties.get("prices") == prices:
+            earlier = update.read("leaders").join(changed, "asin", "left_anti")
+            rivals = Lookup.of(earlier.unionByName(changed))
+        else:
+            rivals = Lookup.of(update.read("totals"))
+        update.write("ranking", top_reviewed(rivals.table, rivals.prefilter(catalogue, "asin"), k))
+        update.write("leaders", rivals.table.join(update.read("ranking"), "asin", "left_semi"))
+        update.properties["prices"] = prices
 
     stream = stream_table(spark, reviews, "reviews", files_per_batch).dropna(subset=["asin"])
     return runner.run(review_totals(stream, "asin"), store, step, interval).read("ranking")
@@ -56,7 +68,7 @@ def stream_daily_review_stats(
         update.append("seen", new.select("review_id", "loaded_at"))
         update.append("late", new.where(F.col("late").isNotNull()).select("late.*"))
         on_time = new.where(F.col("late").isNull()).dropna(subset=_DAILY_KEY)
-        update.upsert("daily", _new_daily_totals(on_time, update.get("daily")), _DAILY_KEY)
+        update.add("daily", review_totals(on_time, *_DAILY_KEY), _DAILY_KEY)
 
     # Only late reviews are kept whole; the texts of all others stay out of the shuffle.
     stream = stream_table(spark, reviews, "reviews", files_per_batch).select(
@@ -69,11 +81,3 @@ def stream_daily_review_stats(
     )
     daily = runner.run(stream, store, step, interval).read("daily")
     return daily.select(*_DAILY_KEY, "n_reviews", avg_rating())
-
-
-def _new_daily_totals(reviews: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The sums of the days and products that ``reviews`` touch. Earlier days aren't read."""
-    if stored is not None:
-        (first_day,) = reviews.agg(F.min("day")).first()
-        stored = stored.where(F.col("day") >= F.lit(first_day))
-    return changed_totals(stored, review_totals(reviews, *_DAILY_KEY), _DAILY_KEY)

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from termloom.operators.changes import touched_versions
 from termloom.plans.sql import equivalent_sql
-from termloom.sources.store import Store
+from termloom.sources.store import Store, Update, updating
 from termloom.sources.tables import stream_table, table_path
 from termloom.streaming import corpus, reviews, runner, search
 from tests.awkward_tables import TABLES
-from tests.helpers import assert_rows, run_sql, write_files, write_table
+from tests.helpers import assert_rows, frame, run_sql, settings, write_files, write_table
 
 # Each job with the table that it streams, and all of its input tables in order.
 STREAMS = [
@@ -33,6 +34,62 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, awkward, job, strea
     assert_rows(result, run_sql(awkward, equivalent_sql(job.__name__))[1])
 
 
+@pytest.mark.parametrize("job, streamed, inputs", STREAMS[:4])
+def test_a_batch_does_not_read_the_stored_sums(
+    spark, tmp_path, monkeypatch, awkward, job, streamed, inputs
+):
+    inbox, opened = tmp_path / "inbox.parquet", []
+    paths = {name: table_path(awkward, name) for name in inputs.split()} | {streamed: str(inbox)}
+
+    def read(update, name):
+        opened.append(name)
+        return Store.read(update, name)
+
+    # Tables this small would be compacted after every batch, were their size known.
+    monkeypatch.setattr(Update, "_n_bytes", lambda *_: 0)
+    monkeypatch.setattr(Update, "read", read)
+    for part in range(2):
+        opened.clear()
+        write_table(inbox / f"{part}.parquet", streamed, TABLES[streamed][part::2])
+        job(spark, *paths.values(), f"{tmp_path}/store")
+    assert not {"counts", "frequencies", "totals", "daily"} & set(opened)
+
+
+def test_changed_files_are_looked_up_without_a_scan(spark, tmp_path):
+    names = spark.range(0, 40_000, 1, 20).selectExpr("md5(string(id)) AS file_name", "id")
+    with updating(spark, str(tmp_path)) as update:
+        for rows in (names, names.where("id < 300"), names.where("id > 39700")):
+            update.upsert("documents", rows, ["file_name"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = touched_versions(names.where("id BETWEEN 5000 AND 5019"), update.read("documents"))
+        assert sorted(row.id for row in found.collect()) == list(range(5000, 5020))
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [x for x in map(leaves.apply, range(leaves.size())) if "parquet" in x.nodeName()]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 40_000 / 8
+
+
+def test_sums_add_up_across_merged_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.sources.store.MAX_FOLDERS", 4)
+    for number in range(9):
+        amounts = frame(spark, "word string, n bigint", [("all", number - 2), (str(number % 2), 1)])
+        with updating(spark, str(tmp_path)) as update:
+            update.add("sums", amounts, ["word"])
+    store = Store(spark, str(tmp_path))
+    assert_rows(store.read("sums"), [("all", 18), ("0", 5), ("1", 4)])
+    assert len(store.live_folders()) <= 4
+
+
+def test_a_newly_priced_product_is_ranked_without_a_new_review(spark, tmp_path):
+    inbox, catalogue = tmp_path / "inbox", tmp_path / "products.parquet"
+    deliveries = [("aaaabbc", "bc", ("b", 2)), ("cc", "bc", ("c", 3)), ("b", "abc", ("a", 4))]
+    for number, (reviewed, priced, leader) in enumerate(deliveries):
+        write_table(inbox / f"{number}.parquet", "reviews", [{"asin": x} for x in reviewed])
+        write_table(catalogue, "products", [(asin, 1.0) for asin in priced])
+        paths = map(str, (inbox, catalogue, tmp_path / "store"))
+        ranking = reviews.stream_top_reviewed_products(spark, *paths, k=1)
+        assert_rows(ranking.select("asin", "n_reviews"), [leader])
+
+
 def test_words_are_counted_from_arriving_text_files(spark, tmp_path):
     for name, content in {"1.txt": "a b\r\nb", "2.txt": "b c."}.items():
         inbox = write_files(tmp_path / "inbox", {name: content})
