@@ -121,8 +121,7 @@ def format_conversations(
     """
     if part_bytes < 1:
         raise ValueError("part_bytes must be positive")
-    part = ("conversation", "part", "n_parts")
-    order = Window.partitionBy(*part).orderBy("lacks_turn", "turn", "source")
+    order = Window.partitionBy("piece").orderBy("lacks_turn", "turn", "source")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def body_span(length: Callable[[Column | str], Column], prefix: str) -> list[Column]:
@@ -133,11 +132,11 @@ def format_conversations(
     turn = F.struct("number", "source", "rendered", "span")
     gathered = (
         _in_parts(turns, part_bytes)
-        .repartition(*part)
+        .repartition("piece")
         .withColumn("parts", template.render_turn(F.col("source")))
         .withColumn("rendered", F.concat("parts.head", "parts.body", F.lit(template.turn_close)))
         .withColumns({"number": F.row_number().over(order), "span": span})
-        .groupBy(*part)
+        .groupBy("piece")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .withColumn("text", F.array_join("turns.rendered", ""))
     )
@@ -145,8 +144,7 @@ def format_conversations(
         F.raise_error("a rendered conversation does not parse back to its turns")
     )
     trained = F.filter("turns", lambda each: each.source.role == trained_role)
-    mask = trained["span"].alias("loss_mask")
-    return gathered.select("conversation.conv_id", "part", "n_parts", checked.alias("text"), mask)
+    return gathered.select("piece.*", checked.alias("text"), trained["span"].alias("loss_mask"))
 
 
 def masked_texts(text: Column, loss_mask: Column, template: ChatTemplate) -> Column:
@@ -160,7 +158,7 @@ def masked_texts(text: Column, loss_mask: Column, template: ChatTemplate) -> Col
 
 
 def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Every turn with its ``conversation``, its ``part`` of ``n_parts``, and what orders it.
+    """Every turn with its ``piece`` (``conv_id, part, n_parts``) and what orders it there.
 
     Only the turns of oversized conversations are numbered, by a sort that many tasks share.
     """
@@ -178,18 +176,20 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
         .agg(F.count("*").alias("n_turns"), n_parts.alias("n_parts"))
         .where("n_parts > 1")
     )
-    whole = ("*", "0L AS part", "1L AS n_parts")
-    if not oversized.n_rows:
-        return rows.selectExpr(*whole)
 
+    def placed(own: DataFrame, part: str = "0L", parts: str = "1L") -> DataFrame:
+        piece = f"struct(conversation.conv_id, {part} AS part, {parts} AS n_parts) AS piece"
+        return own.selectExpr(piece, "lacks_turn", "turn", "source")
+
+    if not oversized.n_rows:
+        return placed(rows)
     # Sorting by task as well spreads even turns that are equal in all columns.
     long = oversized.join(rows, "conversation").withColumn("task", F.spark_partition_id())
     numbered = with_position(long, [*rows.columns, "task"], "position")
     firsts = Lookup.of(numbered.groupBy("conversation").agg(F.min("position").alias("first")))
-    cut = firsts.join(numbered, "conversation").selectExpr(
-        *rows.columns, "(position - first) * n_parts DIV n_turns AS part", "n_parts"
-    )
-    return oversized.join(rows, "conversation", "left_anti").selectExpr(*whole).unionByName(cut)
+    cut = firsts.join(numbered, "conversation")
+    whole = placed(oversized.join(rows, "conversation", "left_anti"))
+    return whole.union(placed(cut, "(position - first) * n_parts DIV n_turns", "n_parts"))
 
 
 def _percent(char: str) -> str:

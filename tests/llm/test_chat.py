@@ -109,6 +109,11 @@ def test_rendering_and_ordinary_digests_run_no_python(spark):
         assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_ordinary_conversations_are_shuffled_once(spark):
+    digests = chat_digests(frame(spark, SCHEMA, [(n % 2, n, "user", "hello") for n in range(5)]))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert chat_digests(frame(spark, SCHEMA, [])).collect() == []
     assert format_conversations(frame(spark, SCHEMA, [])).collect() == []
