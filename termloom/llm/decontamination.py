@@ -22,6 +22,7 @@ from termloom.llm.kernels.fm_index import END_OF_TEXT, FmIndex
 from termloom.llm.kernels.words import TextBuffer, Words, as_lists, byte_class, enumerate_groups
 from termloom.llm.rows import keyed, left_join_few, unpacked
 from termloom.llm.spans import merge_spans, replace_spans
+from termloom.operators.skew import KeyCounts
 from termloom.runtime import materialize
 
 # ASCII digits and lowercase letters, and all characters beyond ASCII.
@@ -98,7 +99,7 @@ def _search(
         passes = (rows.select("key", search_block(number)) for number in range(1, n_blocks))
         hits = reduce(DataFrame.union, (materialize(x.where(F.size(spans) > 0)) for x in passes))
         earlier = hits.groupBy("key").agg(gathered("spans"), gathered("item_ids"))
-        rows = left_join_few(rows, materialize(earlier))
+        rows = left_join_few(rows, materialize(earlier), KeyCounts.of(hits, "key", at_least=2))
         spans = F.concat(spans, F.coalesce("spans", F.array()))
         item_ids = F.array_union(item_ids, F.coalesce("item_ids", F.array()))
 

@@ -46,7 +46,8 @@ def remove_repeated_lines(
         .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
         .select("key", merge_spans(F.col("runs.start"), F.col("runs.end")).alias("runs"))
     )
-    return _rewrite(left_join_few(keyed(documents), materialize(runs)))
+    repeated = KeyCounts.of(hashed, "key", at_least=2)
+    return _rewrite(left_join_few(keyed(documents), materialize(runs), repeated))
 
 
 def _lines(text: Column) -> Column:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from termloom.llm.batches import map_texts
 from termloom.llm.kernels.cube import fly, land
 from termloom.llm.kernels.words import TextBuffer, Words
-from termloom.llm.rows import document_key, keyed
+from termloom.llm.rows import KeyFilter, document_key, keyed
 from termloom.operators.ranking import with_position
-from termloom.operators.skew import Lookup
+from termloom.operators.skew import KeyCounts, Lookup
 from termloom.runtime import materialize, measure
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -48,10 +48,12 @@ def plan_mix(
     times the corpus's total ``size``, which defaults to :func:`count_words`. A target stops at
     ``max_repeats`` times its source's size, and the excess is shared out again by weight.
 
-    Returns ``doc_id, source, size, source_size, target, repeats``, with ``n_rows`` and a ``key``
-    for :func:`apply_mix`: rows that are equal in id, text and source all count, but share one row
-    and one decision. A null size is 0, and a source of size 0 gives nothing. Ids may be null. The
-    plan depends only on the rows and the parameters, not on partitioning.
+    Returns ``doc_id, source, size, source_size, target, repeats`` and a ``key`` for
+    :func:`apply_mix`. Rows that are equal in id, text and source share one row of the plan:
+    ``n_extra`` of these ``n_rows`` are taken once more, so even a source that consists of one
+    repeated row meets its target. A null size is 0, and a source of size 0 gives nothing. Ids may
+    be null, other columns are ignored, and an empty table has an empty plan. The plan depends only
+    on the rows and the parameters, not on partitioning.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(*given, budget, max_repeats) < 0:
@@ -72,25 +74,42 @@ def plan_mix(
     weighted = with_position(sources, ["stratum"], "number").withColumn("weight", _weight(weights))
     targets = Lookup.of(_with_targets(weighted, budget, max_repeats))
 
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    expected = targets.join(units, "stratum").withColumn("chance", rate - F.floor(rate))
-    return _draw(expected, seed, block_rows).select(
+    # Whole copies are certain; only a last, fractional one is left to the draw.
+    copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("n_rows")
+    expected = targets.join(units, "stratum").withColumn("chance", copies - F.floor(copies))
+    drawn = _draw(expected, seed, block_rows)
+    return drawn.withColumn("n_taken", F.floor(copies) + F.col("chance").cast("bigint")).selectExpr(
         "key.document.doc_id",
         "stratum.source",
         "size",
         "source_size",
         "target",
-        (F.floor(rate) + F.col("chance")).cast("int").alias("repeats"),
+        "int(n_taken DIV n_rows) AS repeats",
         "n_rows",
+        "n_taken % n_rows AS n_extra",
         "key",
     )
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: each row, with all of its columns, as often as its plan says."""
-    taken = plan.where(F.col("repeats") > 0).select("key", "repeats")
-    joined = keyed(documents, _key()).join(taken.hint("merge"), "key")
-    return joined.select(F.inline(F.array_repeat("document", "repeats")))
+    rows, shared = keyed(documents, _key()), plan.where("n_rows > 1")
+    repeated = KeyCounts.from_table(shared, "key", "n_rows")
+    taken = repeated.salted_join(rows, plan.where("repeats > 0").select("key", "repeats"))
+    mixed = taken.select(F.inline(F.array_repeat("document", "repeats")))
+    if not repeated.n_keys:
+        return mixed
+    return mixed.union(_extra_rows(rows, shared.where("n_extra > 0").select("key", "n_extra")))
+
+
+def _extra_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``n_extra`` of the documents of each wanted ``key``, numbered across tasks to find them."""
+    likely = KeyFilter.of(wanted, "key").possible(rows, "key")
+    ties = {"lot": F.xxhash64(F.to_json("document")), "row": F.monotonically_increasing_id()}
+    numbered = with_position(materialize(likely.withColumns(ties)), ["key", *ties], "place")
+    firsts = numbered.groupBy("key").agg(F.min("place").alias("first")).join(wanted, "key")
+    placed = Lookup.of(firsts).join(numbered, "key")
+    return placed.where("place < first + n_extra").select("document.*")
 
 
 def _key() -> Column:
@@ -132,8 +151,8 @@ def _draw(units: DataFrame, seed: int, block_rows: int) -> DataFrame:
     """Turn every ``chance`` into 0 or 1. Each pass merges blocks; a source's last block lands."""
 
     def balance(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("tokens", "descending"), ("lot", "ascending")])
-        amounts = np.array([block["tokens"], block["n_rows"]], float)
+        block = block.sort_by([("size", "descending"), ("lot", "ascending")])
+        amounts = np.array([block["size"], np.ones(len(block))], float)
         lots = block["lot"].to_numpy().view(np.uint64)
         random = np.random.default_rng([lots.sum(), block["n_blocks"][0].as_py()])
         chances = fly(block["chance"].to_numpy(), amounts, _LANDING_UNITS, random)
@@ -141,8 +160,8 @@ def _draw(units: DataFrame, seed: int, block_rows: int) -> DataFrame:
             chances = land(chances, amounts)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
-    tokens, lot = F.col("size") * F.col("n_rows"), F.xxhash64(F.lit(seed), "key")
-    units = units.withColumns({"tokens": tokens, "lot": lot, "block": F.pmod(lot, "n_blocks")})
+    lot = F.xxhash64(F.lit(seed), "key")
+    units = units.withColumns({"lot": lot, "block": F.pmod(lot, "n_blocks")})
     is_open, fan_in = ~F.col("chance").isin(0, 1), block_rows // _LANDING_UNITS
     merged = {
         "block": F.floor(F.col("block") / fan_in),

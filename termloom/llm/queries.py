@@ -20,6 +20,7 @@ from termloom.llm.line_dedup import remove_repeated_lines
 from termloom.llm.mixing import plan_mix
 from termloom.llm.near_dedup import MinHash, find_near_duplicates
 from termloom.llm.quality import QualityModel
+from termloom.llm.rows import unfold
 from termloom.llm.secret_scan import BASE_RULES, find_secrets
 from termloom.llm.sharding import shuffle_into_shards, write_shards
 from termloom.runtime import measure, scratch_path, spread
@@ -55,7 +56,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, beside its source's size and target."""
     plan = plan_mix(read(spark, data_dir, "documents", "doc_id", "text", "source"), SOURCE_WEIGHTS)
-    every_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    repeats = F.expr("repeats + int(copy < n_extra)")
+    every_row = unfold(plan.drop("key"), "n_rows").withColumn("repeats", repeats)
     taken = (F.col("size") * F.col("repeats")).alias("taken")
     return every_row.select("doc_id", "size", "source_size", "target", taken, "source", "repeats")
 

@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.runtime import materialize
+from termloom.operators.skew import KeyCounts
+from termloom.runtime import materialize, materialize_as_table, partition_by
 
 _FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 3
+_COPIES_PER_ROW = 1024
 
 
 def columns_of(frame: DataFrame, *without: str) -> list[Column]:
@@ -81,14 +83,25 @@ class KeyFilter:
         return joined.where(is_possible).drop(*names), joined.where(~is_possible).drop(*names)
 
 
-def left_join_few(rows: DataFrame, few: DataFrame) -> DataFrame:
+def left_join_few(rows: DataFrame, few: DataFrame, repeated: KeyCounts) -> DataFrame:
     """Left join on ``key`` in which rows that certainly have no partner are not shuffled.
 
-    ``rows`` is scanned twice; ``few`` should be materialized.
+    ``rows`` is scanned twice; ``few`` should be materialized. Much ``repeated`` keys are salted.
     """
     possible, others = KeyFilter.of(few, "key").split(rows, "key")
-    joined = possible.join(few.hint("merge"), "key", "left")
-    return joined.unionByName(others, allowMissingColumns=True)
+    return repeated.salted_join(possible, few, "left").unionByName(others, allowMissingColumns=True)
+
+
+def unfold(rows: DataFrame, count: str) -> DataFrame:
+    """Make each row as often as its positive ``count`` says, numbered from 0 as ``copy``.
+
+    The copies of a very frequent row are made by many tasks.
+    """
+    firsts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_ROW))
+    stored = materialize_as_table(rows.withColumn("copy", F.explode(firsts)))
+    spread = stored.where("copy = 0").union(partition_by(stored.where("copy > 0"), "copy", count))
+    last = F.least(F.col("copy") + _COPIES_PER_ROW, count) - 1
+    return spread.withColumn("copy", F.explode(F.sequence("copy", last)))
 
 
 def _probe(key: Column | str) -> tuple[Column, Column]:

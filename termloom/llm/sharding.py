@@ -14,10 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termloom.llm.rows import KeyFilter, columns_of
-from termloom.runtime import materialize_as_table, measure
-
-_COPIES_PER_ROW = 1024
+from termloom.llm.rows import KeyFilter, columns_of, unfold
+from termloom.runtime import measure
 
 
 def shuffle_into_shards(
@@ -107,16 +105,5 @@ def _with_lots(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
     if not figures["n_repeated"]:
         return drawn(rows, F.lit(0)), figures["n_bytes"]
     repeated, single = KeyFilter.of(contents.where("n > 1"), "content").split(rows, content)
-    copies = drawn(_numbered_copies(repeated), F.col("copy"))
+    copies = drawn(unfold(repeated.groupBy("row").count(), "count"), F.col("copy"))
     return drawn(single, F.lit(0)).union(copies), figures["n_bytes"]
-
-
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Number equal rows from 0 as ``copy``. A very frequent one is made anew by many tasks."""
-    batches = rows.groupBy("row").count().withColumn(
-        "first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_ROW)))
-    )
-    stored = materialize_as_table(batches)
-    spread = stored.where("first = 0").union(stored.where("first > 0").repartition("first"))
-    last = F.least(F.col("first") + _COPIES_PER_ROW, "count") - 1
-    return spread.select("row", F.explode(F.sequence("first", last)).alias("copy"))

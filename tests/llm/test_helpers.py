@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from termloom.llm.batches import portions
 from termloom.llm.kernels.words import TextBuffer, Words
-from termloom.llm.rows import KeyFilter
+from termloom.llm.rows import KeyFilter, left_join_few, unfold
 from termloom.llm.spans import replace_spans
-from tests.helpers import frame
+from termloom.operators.skew import KeyCounts
+from tests.helpers import assert_rows, frame, settings
 
 
 def test_words_are_numbered_and_hashed_by_their_whole_spelling():
@@ -48,3 +49,23 @@ def test_the_key_filter_loses_no_key_and_passes_few_others(spark):
     assert known.split(rows, "id")[1].count() == 50_000 - len(passed)
     n_low = sum(number < 100 for number in passed)
     assert [x.count() for x in known.split(rows, "id", rows.id < 100)] == [n_low, 50_000 - n_low]
+
+
+def largest_task(rows):
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_a_frequent_row_is_unfolded_by_many_tasks(spark):
+    counts = {"once": 1, "full": 1_024, "hot": 30_000}
+    copies = unfold(frame(spark, "name string, n bigint", counts.items()), "n")
+    assert_rows(copies, [(name, n, copy) for name, n in counts.items() for copy in range(n)])
+    assert largest_task(copies) < 10_000
+
+
+def test_a_repeated_key_meets_its_partner_in_many_tasks(spark, large_scale):
+    rows = spark.range(0, 9_000, 1, 30).selectExpr("if(id % 3 = 0, id, 1) AS key")
+    few = frame(spark, "key bigint, decision string", [(1, "cut")])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = left_join_few(rows, few, KeyCounts.of(rows, "key", at_least=2))
+        assert_rows(joined, rows.join(few, "key", "left"))
+        assert largest_task(joined) < 3_000

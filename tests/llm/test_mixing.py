@@ -9,6 +9,7 @@ import pytest
 from termloom.llm import queries
 from termloom.llm.kernels.cube import fly, land, undecided
 from termloom.llm.mixing import apply_mix, plan_mix
+from termloom.sources.tables import table_path
 from tests.helpers import assert_rows, frame, records
 from tests.llm.corpora import has_clashing_columns, with_clashing_columns
 
@@ -92,5 +93,17 @@ def test_odd_rows_and_a_cap_that_causes_another(spark):
     assert Counter(row.doc_id for row in found) == {1: 3, 2: 6, None: 1}
 
 
+def test_sources_of_one_repeated_row_meet_their_targets(spark, tmp_path, large_scale):
+    rows = [(1, "one two", "a")] * 2_000 + [(None, "one two", "b")] * 1_500
+    documents = with_clashing_columns(frame(spark, SCHEMA, rows))
+    mixed = apply_mix(documents, plan_mix(documents, [5, 2])).collect()
+    assert Counter(row.source for row in mixed) == {"a": 2_500, "b": 1_000}
+    assert all(map(has_clashing_columns, mixed))
+
+    documents.write.parquet(table_path(tmp_path, "documents"))
+    report = queries.source_mix(spark, str(tmp_path)).groupBy("source", "taken").count()
+    assert_rows(report, [("a", 2, 1_500), ("a", 4, 500), ("b", 0, 500), ("b", 2, 1_000)])
+
+
 def test_an_empty_table(spark):
     assert plan_mix(frame(spark, SCHEMA, []), [1]).collect() == []

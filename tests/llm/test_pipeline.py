@@ -2,20 +2,27 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from termloom.sources.tables import table_path
-from tests.helpers import frame
+from tests.helpers import assert_rows, frame
 from tests.llm.corpora import has_clashing_columns, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 LEAK = " ".join(prose("leak", 12))
 
 
-def run(spark, folder, rows):
+def write_inputs(spark, folder, rows):
     documents = with_clashing_columns(frame(spark, SCHEMA, rows))
     documents.write.parquet(table_path(folder, "documents"))
     benchmark = frame(spark, "item_id bigint, text string", [(1, LEAK)])
     benchmark.write.parquet(table_path(folder, "benchmark"))
+    return documents
+
+
+def run(spark, folder, rows):
+    documents = write_inputs(spark, folder, rows)
     result = corpus_pipeline.run(spark, str(folder))
     assert result.columns == [*documents.columns, "shard", "slot"]
     return result.collect()
@@ -43,5 +50,29 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {row.shard for row in found} == set(range(24))
 
 
+@pytest.mark.parametrize(
+    "stage, n_kept",
+    [
+        ("language_id", [2, 1, 0, 0, 1]),
+        ("near_dedup", [1, 0, 1, 1, 1]),
+        ("decontamination", [2, 1, 1, 1, 0]),
+        ("mixing", [2, 1, 0, 0, 1]),
+        ("sharding", [2, 1, 1, 1, 1]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, n_kept):
+    rows = [
+        (1, "a repeated row", "en", "a"),
+        (None, "a repeated row", None, "a"),
+        (None, None, None, None),
+        (1, "", "en", None),
+        (2, " ".join(prose(2, 30_000)) + f" {LEAK}", "en", "a"),
+    ]
+    documents = write_inputs(spark, tmp_path, [rows[0], *rows])
+    found = dict(corpus_pipeline.STAGES)[stage](spark, documents, str(tmp_path)).collect()
+    assert_rows([row[:4] for row in found], list(Counter(dict(zip(rows, n_kept))).elements()))
+    assert all(map(has_clashing_columns, found))
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert run(spark, tmp_path, []) == []
