@@ -20,27 +20,46 @@ from termloom.runtime import SESSION_SETTINGS, materialize_as_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that no learned language clearly explains."""
+    """Drop the documents without a letter, and those that no learned language clearly explains.
+
+    Null and empty texts go. A row is judged by its text alone, so its other columns may be null,
+    and repeated rows all stay.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    First means the smallest id, with null last; of repeated rows one stays. Texts without a word
+    are copies of nothing, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of an item of the folder's benchmark."""
+    """Drop the documents that hold ten consecutive words of an item of the folder's benchmark.
+
+    A row is judged by its whole text alone. Null and empty texts stay, as do clean repeated rows.
+    """
     return decontaminate(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources' words follow their weights."""
+    """Take each document up to three times, so that the sources' words follow their weights.
+
+    Null is a source of its own, the last. Repeated rows all count. Null and empty texts have no
+    words, and a source of only such texts gives nothing.
+    """
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents, repeats apart, and add each one's ``shard`` and ``slot``."""
+    """Shuffle the documents and add each one's ``shard`` and ``slot``.
+
+    Every row stays, whatever is null in it, and repeats are scattered independently. Input columns
+    of those two names are replaced.
+    """
     return shuffle_into_shards(docs, N_SHARDS)
 
 
