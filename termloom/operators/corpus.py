@@ -1,15 +1,15 @@
 """Turn raw documents into lines, tokens and term counts.
 
 A table of documents has a ``text`` column, and a tokenized one has ``tokens``, an array that
-neither is nor holds null. All other columns are carried along. Nothing here shuffles.
+neither is nor holds null. All other columns are carried along. Nothing here shuffles, unless the
+stopwords come as a table.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import arrays, text
+from termloom.operators.stopwords import Stopwords, remove_stopwords, without_punctuation
 
 # The labels that open the first, second and last line of a news file are followed by five spaces.
 _LABEL_GAP = " " * 5
@@ -50,19 +50,19 @@ def validate_layout(documents: DataFrame) -> DataFrame:
     )
 
 
-def tokenize(documents: DataFrame, stopwords: Collection[str]) -> DataFrame:
+def tokenize(documents: DataFrame, stopwords: Stopwords) -> DataFrame:
     """Replace ``text`` with its search terms. Stopwords match exactly as they are listed."""
     return _with_tokens(documents, text.search_tokens(_text_or_empty()), stopwords)
 
 
-def clean(documents: DataFrame, stopwords: Collection[str]) -> DataFrame:
+def clean(documents: DataFrame, stopwords: Stopwords) -> DataFrame:
     """Replace ``text`` with ``cleaned``: the body's words without punctuation, joined by spaces.
 
     Stopwords lose their punctuation too, so listing ``we'll`` removes ``well``.
     """
     words = text.split_spaces(text.strip_punctuation(text.body(F.lower(_text_or_empty()))))
     return (
-        _with_tokens(documents, words, text.strip_stopwords(stopwords))
+        _with_tokens(documents, words, without_punctuation(stopwords))
         .withColumns(
             {"cleaned": F.array_join("tokens", " "), "n_tokens": F.size("tokens").cast("bigint")}
         )
@@ -70,10 +70,10 @@ def clean(documents: DataFrame, stopwords: Collection[str]) -> DataFrame:
     )
 
 
-def tokenize_cleaned(cleaned: DataFrame, stopwords: Collection[str]) -> DataFrame:
+def tokenize_cleaned(cleaned: DataFrame, stopwords: Stopwords) -> DataFrame:
     """Split a stored result of :func:`clean`, dropping stopwords again in case the list grew."""
     documents = cleaned.drop("n_tokens").withColumnRenamed("cleaned", "text")
-    return _with_tokens(documents, text.split_spaces("text"), text.strip_stopwords(stopwords))
+    return _with_tokens(documents, text.split_spaces("text"), without_punctuation(stopwords))
 
 
 def accept_tokens(token_lists: DataFrame) -> DataFrame:
@@ -114,6 +114,5 @@ def _text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def _with_tokens(documents: DataFrame, tokens: Column, stopwords: Collection[str]) -> DataFrame:
-    unfiltered = documents.withColumn("tokens", tokens).drop("text")
-    return unfiltered.withColumn("tokens", arrays.without("tokens", stopwords))
+def _with_tokens(documents: DataFrame, tokens: Column, stopwords: Stopwords) -> DataFrame:
+    return remove_stopwords(documents.withColumn("tokens", tokens).drop("text"), stopwords)

@@ -1,7 +1,5 @@
 """Find documents that hold a query's terms next to each other and in order."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +7,11 @@ from termloom.functions import arrays
 from termloom.operators.corpus import tokenize
 from termloom.operators.queries import tokenize_queries
 from termloom.operators.skew import Lookup
+from termloom.operators.stopwords import Stopwords
 
 
 def phrase_matches(
-    documents: DataFrame, key: str, queries: DataFrame, stopwords: Collection[str]
+    documents: DataFrame, key: str, queries: DataFrame, stopwords: Stopwords
 ) -> DataFrame:
     """Per query and matching document, ``n_matches`` and the term position ``first_pos``.
 

@@ -15,7 +15,7 @@ table of ``query_id, term, query_weight``.
 
 import math
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from termloom.functions import arrays, text
 from termloom.operators.corpus import tokenize
 from termloom.operators.skew import Lookup
+from termloom.operators.stopwords import Stopwords
 from termloom.operators.tfidf import IdfModel
 
 
@@ -36,7 +37,7 @@ def one_hot_vector(words: Sequence[str], model: IdfModel) -> dict[str, float]:
     return keyword_vector(model.known(words))
 
 
-def tokenize_queries(queries: DataFrame, stopwords: Collection[str]) -> DataFrame:
+def tokenize_queries(queries: DataFrame, stopwords: Stopwords) -> DataFrame:
     """``query_id, tokens``, for searches that treat a query like the text of a document."""
     return tokenize(queries.select("query_id", text.first_line("text").alias("text")), stopwords)
 

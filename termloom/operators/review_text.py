@@ -4,7 +4,7 @@ A product's document is all of its reviews together. That text is never assemble
 counted per review and summed by product and term, which spreads a best-seller over all tasks.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from termloom.operators.queries import keyword_vector
 from termloom.operators.ranking import best_first, top_k
 from termloom.operators.reviews import TOTALS, avg_rating, lowest_prices, review_totals
 from termloom.operators.search import cosine_scores
+from termloom.operators.stopwords import Stopwords
 from termloom.operators.tfidf import IdfModel, top_terms
 from termloom.runtime import materialize
 
 
-def product_weights(reviews: DataFrame, stopwords: Collection[str]) -> DataFrame:
+def product_weights(reviews: DataFrame, stopwords: Stopwords) -> DataFrame:
     """TF-IDF weights by ``asin`` and term. Products without any term count towards the IDF."""
     texts = reviews.select("asin", F.col("review_text").alias("text")).where("asin IS NOT NULL")
     postings = materialize(
@@ -32,7 +33,7 @@ def product_weights(reviews: DataFrame, stopwords: Collection[str]) -> DataFrame
     return IdfModel.from_postings(postings, n_products).weigh(postings)
 
 
-def product_keywords(reviews: DataFrame, stopwords: Collection[str], k: int = 10) -> DataFrame:
+def product_keywords(reviews: DataFrame, stopwords: Stopwords, k: int = 10) -> DataFrame:
     """Every product's ``k`` most characteristic terms: ``asin, rank, term, tf, weight``."""
     weights = product_weights(reviews, stopwords).select("asin", "term", "tf", "weight")
     return top_terms(weights, ["asin"], k)
@@ -41,7 +42,7 @@ def product_keywords(reviews: DataFrame, stopwords: Collection[str], k: int = 10
 def search_products(
     reviews: DataFrame,
     products: DataFrame,
-    stopwords: Collection[str],
+    stopwords: Stopwords,
     words: Sequence[str],
     k: int = 10,
 ) -> DataFrame:
@@ -57,7 +58,7 @@ def search_products(
     return top_k(rows, best_first("score", "asin"), k)
 
 
-def term_rating_profile(reviews: DataFrame, stopwords: Collection[str]) -> DataFrame:
+def term_rating_profile(reviews: DataFrame, stopwords: Stopwords) -> DataFrame:
     """For every term of the rated reviews: ``n_reviews, avg_rating, n_products``."""
     rated = reviews.where("overall IS NOT NULL").select(
         "asin", "overall", F.col("review_text").alias("text")

@@ -5,14 +5,13 @@ therefore depends neither on the number of distinct values nor on the size of th
 """
 
 import math
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions import text
-from termloom.functions.arrays import is_among
 from termloom.operators.reviews import lowest_prices, product_categories
+from termloom.operators.stopwords import Stopwords, mark_stopwords
 
 # Large sketches are merged in two steps, so that no task receives one from every other task.
 _SKETCHES_PER_MERGE = 1000
@@ -41,9 +40,7 @@ def vocabulary_growth(tokenized: DataFrame, period: str, precision: int = 15) ->
     )
 
 
-def frequent_words(
-    documents: DataFrame, stopwords: Collection[str], share: float = 0.001
-) -> DataFrame:
+def frequent_words(documents: DataFrame, stopwords: Stopwords, share: float = 0.001) -> DataFrame:
     """Lowercased words that make up ``share`` of all words: ``word, est_count, is_stopword``.
 
     Every such word is reported, and none that is less than half as frequent. The frequent-items
@@ -53,7 +50,7 @@ def frequent_words(
     counters, most = math.ceil(14 / share), math.ceil(2 / share)
     summary = f"approx_top_k_accumulate(word, {counters})"
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})"
-    return (
+    frequent = (
         documents.select(
             F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("part"),
             F.explode(text.word_runs(F.lower("text"))).alias("word"),
@@ -65,8 +62,9 @@ def frequent_words(
         .agg(F.expr(merged).alias("candidates"), F.sum("n").alias("n_words"))
         .select("n_words", F.inline("candidates").alias("word", "est_count"))
         .where(F.col("est_count") >= 0.75 * share * F.col("n_words"))
-        .select("word", "est_count", is_among("word", stopwords).alias("is_stopword"))
+        .select("word", "est_count")
     )
+    return mark_stopwords(frequent, "word", stopwords)
 
 
 def distinct_authors(reviews: DataFrame, precision: int = 12) -> DataFrame:

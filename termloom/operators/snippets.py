@@ -4,12 +4,12 @@ Lines are weighted with their own document as the corpus. Documents are therefor
 key once, while they are still compact text, and every later window and sum stays in that task.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions import arrays, text
+from termloom.functions import text
 from termloom.functions.kernels import line_centrality
 from termloom.functions.weights import comparable, first_maximum, idf, log_tf
 from termloom.operators.corpus import document_lines, term_counts, tokenize
@@ -17,18 +17,19 @@ from termloom.operators.queries import keyword_vector, keyword_vectors
 from termloom.operators.ranking import best_first, top_k_per_group
 from termloom.operators.search import cosine_scores, search_documents, with_texts
 from termloom.operators.skew import Lookup
+from termloom.operators.stopwords import Stopwords, remove_stopwords
 from termloom.operators.tfidf import to_unit_length
 from termloom.runtime import materialize, partition_by
 
 
-def line_weights(documents: DataFrame, key: str, stopwords: Collection[str]) -> DataFrame:
+def line_weights(documents: DataFrame, key: str, stopwords: Stopwords) -> DataFrame:
     """The key with ``line_no, term, tf, lf, line_idf, weight``: ``lf`` lines hold the term."""
     lines = document_lines(partition_by(documents.select(key, "text"), key))
     return _weigh_lines(lines, key, stopwords).where(F.col("term").isNotNull()).drop("n_lines")
 
 
 def score_lines(
-    documents: DataFrame, key: str, stopwords: Collection[str], words: Sequence[str]
+    documents: DataFrame, key: str, stopwords: Stopwords, words: Sequence[str]
 ) -> DataFrame:
     """Every line with its keyword cosine: the key, ``line_no`` and ``line_score``.
 
@@ -38,7 +39,7 @@ def score_lines(
 
 
 def best_lines(
-    documents: DataFrame, key: str, stopwords: Collection[str], words: Sequence[str]
+    documents: DataFrame, key: str, stopwords: Stopwords, words: Sequence[str]
 ) -> DataFrame:
     """Replace ``text`` with the most relevant line: ``line_no``, ``line`` and ``line_score``.
 
@@ -49,7 +50,7 @@ def best_lines(
 
 
 def search_with_snippets(
-    documents: DataFrame, key: str, stopwords: Collection[str], words: Sequence[str], k: int = 10
+    documents: DataFrame, key: str, stopwords: Stopwords, words: Sequence[str], k: int = 10
 ) -> DataFrame:
     """The ``k`` documents most relevant to a keyword query, each with its most relevant line."""
     hits = search_documents(documents, key, stopwords, words, k)
@@ -59,7 +60,7 @@ def search_with_snippets(
 
 
 def add_snippets(
-    hits: DataFrame, queries: DataFrame, documents: DataFrame, key: str, stopwords: Collection[str]
+    hits: DataFrame, queries: DataFrame, documents: DataFrame, key: str, stopwords: Stopwords
 ) -> DataFrame:
     """Add the most relevant line to the hits of many queries.
 
@@ -81,7 +82,7 @@ def add_snippets(
 def central_lines(
     documents: DataFrame,
     key: str,
-    stopwords: Collection[str],
+    stopwords: Stopwords,
     iterations: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
@@ -90,11 +91,10 @@ def central_lines(
     Centrality is PageRank over the lines of the document, linked by their cosine (LexRank; Erkan
     and Radev, 2004). All iterations happen in the task that read the document, with no shuffle.
     """
+    split = documents.where(F.col("text") != "").select(key, text.lines("text").alias("lines"))
+    tokenized = split.withColumn("tokens", F.transform("lines", text.search_tokens))
     return (
-        documents.where(F.col("text") != "")
-        .select(key, text.lines("text").alias("lines"))
-        .withColumn("tokens", F.transform("lines", text.search_tokens))
-        .withColumn("tokens", arrays.each_without("tokens", stopwords))
+        remove_stopwords(tokenized, stopwords, by_line=True)
         .withColumn("values", line_centrality("tokens", iterations, damping))
         .withColumn("line_no", first_maximum("values"))
         .withColumns({"line": F.get("lines", "line_no"), "centrality": F.get("values", "line_no")})
@@ -103,7 +103,7 @@ def central_lines(
 
 
 def _score_lines(
-    partitioned: DataFrame, key: str, stopwords: Collection[str], words: Sequence[str]
+    partitioned: DataFrame, key: str, stopwords: Stopwords, words: Sequence[str]
 ) -> DataFrame:
     marked = partitioned.withColumn("matches", text.mentions("text", words))
     lines = document_lines(marked).withColumn("line", F.when(F.col("matches"), F.col("line")))
@@ -111,7 +111,7 @@ def _score_lines(
     return cosine_scores(weights, [key, "line_no"], line_score=keyword_vector(words))
 
 
-def _weigh_lines(lines: DataFrame, key: str, stopwords: Collection[str]) -> DataFrame:
+def _weigh_lines(lines: DataFrame, key: str, stopwords: Stopwords) -> DataFrame:
     """Weigh the terms of lines; a line without terms keeps one row with a null weight."""
     units = lines.select(key, "line_no", "n_lines", F.col("line").alias("text"))
     return (

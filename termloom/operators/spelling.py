@@ -1,25 +1,23 @@
 """Suggest vocabulary terms for query words that the corpus doesn't know."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import is_among
 from termloom.operators.queries import query_terms
 from termloom.operators.ranking import top_k_per_group
 from termloom.operators.skew import Lookup
+from termloom.operators.stopwords import Stopwords, mark_stopwords
 
 
 def suggest_spelling(
-    queries: DataFrame, vocabulary: DataFrame, stopwords: Collection[str], max_distance: int = 2
+    queries: DataFrame, vocabulary: DataFrame, stopwords: Stopwords, max_distance: int = 2
 ) -> DataFrame:
     """One row per query and unknown word: ``query_id, word, suggestion, distance, df``.
 
     ``vocabulary`` has ``term, df``. The suggestion is the term fewest edits away from the
     lowercased word, then the more widespread one; it is null beyond ``max_distance``.
     """
-    words = query_terms(queries).where(~is_among("term", stopwords))
+    words = mark_stopwords(query_terms(queries), "term", stopwords).where("NOT is_stopword")
     known = vocabulary.join(words, "term", "left_semi")
     unknown = words.join(known, "term", "left_anti").select("query_id", F.col("term").alias("word"))
     close = _close_terms(unknown.select("word").distinct(), vocabulary, max_distance)

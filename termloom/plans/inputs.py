@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.corpus import tokenize
+from termloom.operators.stopwords import Stopwords
 from termloom.operators.tfidf import VectorSpace
 from termloom.runtime import spread
 from termloom.sources.files import read_corpus, read_stopwords, read_token_docs
@@ -22,7 +23,7 @@ def paths(data_dir: str, *names: str) -> list[str]:
     return [table_path(data_dir, name) for name in names]
 
 
-def stopwords(spark: SparkSession, data_dir: str) -> frozenset[str]:
+def stopwords(spark: SparkSession, data_dir: str) -> Stopwords:
     """The stopword list."""
     return read_stopwords(spark, table_path(data_dir, "stopwords"))
 

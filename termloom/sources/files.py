@@ -15,11 +15,12 @@ from termloom.functions import text
 from termloom.functions.arrays import is_among
 from termloom.operators.corpus import accept_tokens, document_lines
 from termloom.operators.skew import Lookup
+from termloom.operators.stopwords import Stopwords
 from termloom.runtime import materialize, spread
 from termloom.sources.paths import FilePath, escape_glob
 from termloom.sources.tables import is_table, read_table
 
-MAX_STOPWORDS = 100_000
+STOPWORDS_IN_MEMORY = 10_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -92,15 +93,15 @@ def read_numbered_dump(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("row + shift AS line_id", "file_name", "line")
 
 
-def read_stopwords(spark: SparkSession, path: str) -> frozenset[str]:
+def read_stopwords(spark: SparkSession, path: str) -> Stopwords:
     """The entries of a stopword file, one per line, or of a stopword table; nothing is trimmed.
 
-    The list becomes a constant of the plans that use it, and so must be of a stopword list's size.
+    A list of usual length is returned as a set, and a longer one stays a table.
     """
     entries = read_table(spark, path, "stopwords") if is_table(path) else spark.read.text(path)
-    rows = entries.take(MAX_STOPWORDS + 1)
-    if len(rows) > MAX_STOPWORDS:
-        raise ValueError(f"{path} has more than {MAX_STOPWORDS} entries; is it a stopword list?")
+    rows = entries.take(STOPWORDS_IN_MEMORY + 1)
+    if len(rows) > STOPWORDS_IN_MEMORY:
+        return Lookup.of(entries.toDF("word").dropna().distinct())
     return frozenset(row[0] for row in rows if row[0] is not None)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from termloom.plans import corpus, saved_queries, search
 from termloom.sources import files, sinks
 from termloom.sources.store import Store, updating
 from tests.helpers import assert_rows, frame, settings, write_files
@@ -29,10 +30,23 @@ def test_stopwords_lose_only_their_line_endings(spark, tmp_path):
     assert files.read_stopwords(spark, f"{tmp_path}/stopwords") == {"the", "Of ", "", "we'll"}
 
 
-def test_an_oversized_stopword_list_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "MAX_STOPWORDS", 2)
-    with pytest.raises(ValueError, match="stopword list"):
-        files.read_stopwords(spark, write_files(tmp_path, {"stopwords": "a\nb\nc"}))
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus.tokenize_corpus,
+        corpus.clean_corpus,
+        corpus.approx_frequent_words,
+        search.central_line_per_doc,
+        search.search_with_snippets,
+        saved_queries.suggest_query_spelling,
+    ],
+)
+def test_a_stopword_list_beyond_memory_gives_the_same(spark, awkward, monkeypatch, request, query):
+    expected = query(spark, awkward).collect()
+    monkeypatch.setattr(files, "STOPWORDS_IN_MEMORY", 2)
+    request.getfixturevalue("large_scale")
+    assert expected
+    assert_rows(query(spark, awkward), expected)
 
 
 @pytest.mark.parametrize(
