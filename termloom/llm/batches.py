@@ -5,12 +5,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 2 << 20
 # What a row costs apart from its text, so that a portion of tiny texts is bounded too.
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python two portions at a time, unless the session names a size.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default size add up to
+    some 150 MB a core. The size of a batch changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * PORTION_BYTES)
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -11,6 +11,7 @@ Texts and spans are reported as digests, so that two runs can be compared cheapl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.llm.batches import use_small_batches
 from termloom.llm.chat import PART_BYTES, ChatTemplate, format_conversations, masked_texts
 from termloom.llm.decontamination import find_benchmark_overlap
 from termloom.llm.digests import digest_parts
@@ -135,6 +136,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by shingles of two words."""
+    use_small_batches(spark)
     return find_near_duplicates(_texts(spark, data_dir), MinHash(shingle_words=2))
 
 

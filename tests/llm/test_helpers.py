@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import portions
+from termloom.llm.batches import portions, use_small_batches
 from termloom.llm.kernels.words import TextBuffer, Words
 from termloom.llm.rows import KeyFilter, left_join_few, unfold
 from termloom.llm.spans import replace_spans
@@ -33,6 +33,15 @@ def test_portions_keep_to_their_limit_unless_one_item_exceeds_it():
     assert [(part.start, part.stop) for part in found] == [(0, 2), (2, 3), (3, 6), (6, 7)]
 
 
+def test_batches_are_made_small_unless_the_session_names_a_size(spark):
+    session, name = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    use_small_batches(session)
+    assert session.conf.get(name) == str(4 << 20)
+    session.conf.set(name, "32m")
+    use_small_batches(session)
+    assert session.conf.get(name) == "32m"
+
+
 def test_overlapping_spans_are_replaced_once(spark):
     spans = [{"start": 6, "end": 7}, {"start": 1, "end": 4}, {"start": 2, "end": 3}]
     rows = [("0é😀3456", spans), ("plain", []), (None, [])]
