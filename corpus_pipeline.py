@@ -3,13 +3,14 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 
 Every stage takes all documents that the one before it kept. Its result is stored as Parquet and
-read again, so no stage is ever recomputed for a later one.
+read again, so no stage is ever recomputed for a later one. A stage can also be run by itself.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termloom.llm.batches import use_small_batches
 from termloom.llm.decontamination import decontaminate
 from termloom.llm.language_id import keep_identified
 from termloom.llm.mixing import apply_mix, plan_mix
@@ -25,6 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and empty texts go. A row is judged by its text alone, so its other columns may be null,
     and repeated rows all stay.
     """
+    use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
@@ -34,6 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     First means the smallest id, with null last; of repeated rows one stays. Texts without a word
     are copies of nothing, and all stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +45,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A row is judged by its whole text alone. Null and empty texts stay, as do clean repeated rows.
     """
+    use_small_batches(spark)
     return decontaminate(docs, read(spark, sf_dir, "benchmark"))
 
 
@@ -51,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source of its own, the last. Repeated rows all count. Null and empty texts have no
     words, and a source of only such texts gives nothing.
     """
+    use_small_batches(spark)
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
@@ -60,6 +65,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, whatever is null in it, and repeats are scattered independently. Input columns
     of those two names are replaced.
     """
+    use_small_batches(spark)
     return shuffle_into_shards(docs, N_SHARDS)
 
 
