@@ -1,11 +1,16 @@
 """Recommend products from who reviewed what, through a few dozen learned tastes.
 
-Authors are mixes of tastes, as documents are of topics. Products are never paired up, so the work
+Authors are mixes of tastes, as documents are of topics. Products are never paired up, so learning
 is linear in the history, and all of an author's products count however many there are.
+
+The result is that of scoring every product for every author. Each taste lists the products by their
+share of it, and the lists are read until nothing further down can be among an author's best (the
+threshold algorithm of Fagin, Lotem and Naor, 2003).
 """
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +22,8 @@ from termloom.operators.skew import KeyCounts, Lookup
 from termloom.runtime import materialize, partition_by
 
 _BLOCK = 1024
+# Scores this close may round to a tie, which the product's id then decides.
+_TIE_MARGIN = 2e-9
 
 
 def recommend(reviews: DataFrame, k: int = 10, n_tastes: int = 48, passes: int = 4) -> DataFrame:
@@ -37,33 +44,68 @@ def recommend(reviews: DataFrame, k: int = 10, n_tastes: int = 48, passes: int =
     shares = F.zip_with("vector", F.lit(totals.tolist()), lambda own, total: own / total)
     audiences = Lookup.of(model.select("term", shares.alias("shares")))
 
-    offers = _favourites(leanings.table.join(authors.table, "reviewer_id"), audiences, k)
-    unseen = materialize(offers.distinct().join(pairs, ["reviewer_id", "term"], "left_anti"))
+    lists = _taste_lists(audiences)
     score = F.expr(" + ".join(f"vector[{i}] * shares[{i}]" for i in range(n_tastes)))
-    scored = leanings.join(audiences.join(unseen, "term"), "reviewer_id").select(
-        "reviewer_id", F.col("term").alias("asin"), score.alias("score")
+
+    def best_of(offers: DataFrame) -> DataFrame:
+        unseen = materialize(offers.distinct().join(pairs, ["reviewer_id", "term"], "left_anti"))
+        scored = leanings.join(audiences.join(unseen, "term"), "reviewer_id").select(
+            "reviewer_id", "term", score.alias("score")
+        )
+        return top_k_per_group(scored, ["reviewer_id"], best_first("score", "term"), k)
+
+    # The heads of the lists set the score to beat. The main taste's is so long that k must be new.
+    depth = f"floor(least(count + {k}, {audiences.n_rows}) * (leaning / array_max(vector)))"
+    heads = leanings.table.join(authors.table, "reviewer_id").selectExpr(
+        "reviewer_id",
+        "vector",
+        f"array_repeat(0L, {n_tastes}) AS starts",
+        f"transform(vector, leaning -> {depth}) AS ends",
     )
-    return top_k_per_group(scored, ["reviewer_id"], best_first("score", "asin"), k).drop("score")
+    leaders = materialize(best_of(_offers(heads, lists, audiences.n_rows)))
 
+    rungs, ceilings = _ceilings(lists, n_tastes, audiences.n_rows)
+    ends = kernels.list_depths("vector", "ends", F.col("score") - _TIE_MARGIN, rungs, ceilings)
+    rests = heads.join(leaders.where(F.col("rank") == k), "reviewer_id").select(
+        "reviewer_id", F.col("ends").alias("starts"), ends.alias("ends")
+    )
+    rivals = _offers(materialize(rests), lists, audiences.n_rows)
+    best = best_of(rivals.unionByName(leaders.select("reviewer_id", "term")))
+    return best.select("reviewer_id", "rank", F.col("term").alias("asin"))
 
-def _favourites(leanings: DataFrame, audiences: Lookup, k: int) -> DataFrame:
-    """Offer each author the leading products of every taste, in proportion to their leaning.
 
-    The main taste offers so many that ``k`` of them must be new.
-    """
+def _taste_lists(audiences: Lookup) -> Lookup:
+    """All products by falling share, for one taste after another: ``place, term, share``."""
     by_taste = audiences.table.select("term", F.posexplode("shares").alias("taste", "share"))
     ranked = by_taste.withColumn("order", -F.col("share"))
-    lists = with_position(ranked, ["taste", "order", "term"], "place").select("place", "term")
-    depth = f"floor(least(count + {k}, {audiences.n_rows}) * (leaning / strongest))"
-    # In blocks, so that a very long history makes many rows rather than one huge array.
+    placed = with_position(ranked, ["taste", "order", "term"], "place")
+    return Lookup.of(placed.select("place", "term", "share"))
+
+
+def _ceilings(lists: Lookup, n_tastes: int, n_products: int) -> tuple[np.ndarray, np.ndarray]:
+    """Depths that grow by a quarter up to the lists' end, and each taste's share at every one."""
+    rungs = [0]
+    while rungs[-1] < n_products:
+        rungs.append(min(rungs[-1] * 5 // 4 + 1, n_products))
+    ceilings = np.zeros((n_tastes, len(rungs)))
+    on_rungs = lists.table.where((F.col("place") % max(n_products, 1)).isin(rungs))
+    for place, share in on_rungs.select("place", "share").collect():
+        taste, depth = divmod(place, n_products)
+        ceilings[taste, rungs.index(depth)] = share
+    return np.array(rungs), ceilings
+
+
+def _offers(stretches: DataFrame, lists: Lookup, n_products: int) -> DataFrame:
+    """Offer each author what every taste lists between their ``starts`` and ``ends`` for it."""
+    first = f"taste * {n_products}L"
+    # In blocks, so that a very long stretch makes many rows rather than one huge array.
     blocks = (
-        leanings.withColumn("strongest", F.array_max("vector"))
-        .select("*", F.posexplode("vector").alias("taste", "leaning"))
-        .selectExpr("reviewer_id", f"taste * {audiences.n_rows}L AS first", f"{depth} AS depth")
-        .where("depth > 0")
-        .selectExpr("*", f"explode(sequence(first, first + depth - 1, {_BLOCK})) AS start")
+        stretches.selectExpr("reviewer_id", "posexplode(arrays_zip(starts, ends)) AS (taste, own)")
+        .selectExpr("reviewer_id", f"{first} + own.starts AS first", f"{first} + own.ends AS stop")
+        .where("first < stop")
+        .selectExpr("*", f"explode(sequence(first, stop - 1, {_BLOCK})) AS start")
     )
     places = partition_by(blocks, "reviewer_id", "start").selectExpr(
-        "reviewer_id", f"explode(sequence(start, least(start + {_BLOCK}, first + depth) - 1)) place"
+        "reviewer_id", f"explode(sequence(start, least(start + {_BLOCK}, stop) - 1)) AS place"
     )
-    return Lookup.of(lists).join(places, "place").drop("place")
+    return lists.join(places, "place").select("reviewer_id", "term")

@@ -15,6 +15,7 @@ from termloom.models.latent import LatentSpace
 from termloom.models.ratings import RatingModel
 from termloom.models.recommendations import recommend
 from termloom.models.relevance import RelevanceModel
+from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import VectorSpace
 from termloom.plans import learning
 from termloom.plans.inputs import paths
@@ -249,3 +250,26 @@ def test_long_histories_relate_all_of_their_products(spark):
     lists = recommend(frame(spark, "reviewer_id string, asin string", rows), k=398)
     expected = [(f"c{i}",) for i in range(400) if i not in (7, 8)]
     assert_rows(lists.where("reviewer_id = 'new'").select("asin"), expected)
+
+
+def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
+    tables, measured = {}, Lookup.of
+
+    def remembered(table):
+        tables[tuple(table.columns)] = lookup = measured(table)
+        return lookup
+
+    monkeypatch.setattr(Lookup, "of", remembered)
+    random = np.random.default_rng(0)
+    pairs = {(f"a{i}", f"p{j}") for i in range(300) for j in random.integers(150, size=1 + i % 5)}
+    pairs |= {("avid", f"p{j}") for j in range(148)}
+    found = recommend(frame(spark, "reviewer_id string, asin string", sorted(pairs)), 5, 8, 1)
+
+    leanings = tables["reviewer_id", "vector"].table.collect()
+    audiences = tables["term", "shares"].table.collect()
+    expected = []
+    for author, leaning in leanings:
+        ranked = sorted((-round(np.dot(leaning, shares), 9), asin) for asin, shares in audiences)
+        unseen = [asin for _, asin in ranked if (author, asin) not in pairs]
+        expected += [(author, rank, asin) for rank, asin in enumerate(unseen[:5], 1)]
+    assert_rows(found, expected)
