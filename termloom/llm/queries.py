@@ -50,8 +50,8 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that occurred earlier, and which those were."""
-    return remove_repeated_lines(_texts(spark, data_dir))
+    """Every document without any line that occurred earlier, and which lines those were."""
+    return remove_repeated_lines(_texts(spark, data_dir), min_lines=1)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

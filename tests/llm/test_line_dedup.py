@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 from termloom.llm.line_dedup import remove_repeated_lines
+from termloom.llm.queries import repeated_lines
 from tests.helpers import assert_rows
 from tests.llm.corpora import has_clashing_columns, texts_frame, with_clashing_columns
 
@@ -76,3 +77,17 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeated_lines(texts_frame(spark, [])).collect() == []
+
+
+def test_the_report_keeps_no_repeat_however_short(spark, tmp_path):
+    # These pages and their boilerplate are made up for the test.
+    texts = [
+        ("first\nAll rights reserved.\nTop", "first\nAll rights reserved.\nTop"),
+        ("All rights reserved.\nsecond", "second"),
+        ("third\nAll rights reserved.\nTop", "third"),
+        ("fourth\nTop\nfifth\nfourth", "fourth\nfifth"),
+        (" clean\r\n\nTop speed\n", " clean\r\n\nTop speed\n"),
+    ]
+    before, after = (list(enumerate(column)) for column in zip(*texts))
+    texts_frame(spark, before).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(repeated_lines(spark, str(tmp_path)).select("doc_id", "text"), after)
