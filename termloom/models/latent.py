@@ -60,7 +60,7 @@ class LatentSpace:
         Returns ``query_id``, ``rank``, the key and ``score``, a cosine.
         """
         asked = TermMatrix.of(self.idf.weigh(term_counts(queries)), "query_id")
-        close = close_vectors(self.embed(asked), self.embed(self.matrix), len(self.strengths), k)
+        close = close_vectors(self.embed(asked), self.embed(self.matrix), k)
         hits = top_k_per_group(close, ["id"], best_first("score", "other"), k)
         return hits.toDF("query_id", "rank", self.matrix.key, "score")
 
@@ -68,7 +68,7 @@ class LatentSpace:
         """The ``k`` nearest of every term: ``term, rank, related_term, similarity``."""
         vector = kernels.unit_product("vector", self.mixing * self.strengths)
         terms = materialize(self.model.select(F.col("term").alias("id"), vector.alias("vector")))
-        close = close_vectors(terms, terms, len(self.strengths), k + 1).where("id != other")
+        close = close_vectors(terms, terms, k + 1).where("id != other")
         nearest = top_k_per_group(close, ["id"], best_first("score", "other"), k)
         return nearest.toDF("term", "rank", "related_term", "similarity")
 

@@ -1,58 +1,32 @@
-"""Find the nearest dense unit vectors, by a join on random-hyperplane cells (Charikar, 2002)."""
+"""Find the nearest dense unit vectors exactly, by multiplying both sides in tiles."""
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import kernels
-from termloom.operators.skew import Lookup
-from termloom.runtime import materialize, partition_by
+from termloom.functions.weights import SCORE_PLACES
+from termloom.runtime import partition_by
 
-CELL_ROWS = 4096
+TILE_ROWS = 16_384
 
 
-def close_vectors(
-    asking: DataFrame,
-    offered: DataFrame,
-    rank: int,
-    k: int,
-    cosine: float = 0.7,
-    recall: float = 0.9,
-) -> DataFrame:
-    """Candidates for the ``k`` nearest of each ``id, vector`` among others: ``id, other, score``.
+def close_vectors(asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """Candidates that hold the ``k`` nearest offered to each ``id, vector``: ``id, other, score``.
 
-    Hyperplanes cut the space into cells of about ``CELL_ROWS`` offered vectors. It is cut so many
-    times over that two vectors of this ``cosine`` share a cell with probability ``recall``, at any
-    size; closer ones are surer to. A cell is searched in full, and a crowded one by several tasks.
+    Both sides are dealt into parts of about ``TILE_ROWS`` vectors, and every part meets every part
+    of the other side. A task's memory is thus bounded, while the work is the product of the sizes.
     """
-    n_planes = math.ceil(math.log2(max(offered.count() / CELL_ROWS, 1)))
-    together = (1 - math.acos(cosine) / math.pi) ** n_planes
-    n_cuts = math.ceil(math.log(1 - recall) / math.log(1 - together)) if n_planes else 1
-    planes = np.random.default_rng(0).normal(size=(n_cuts, n_planes, rank))
-
-    def in_cells(vectors: DataFrame) -> DataFrame:
-        compact = vectors.select("id", F.col("vector").cast("array<float>"))
-        located = materialize(compact.withColumn("cells", kernels.cells("vector", planes)))
-        return located.select("id", "vector", F.explode("cells").alias("cell"))
-
-    def n_parts(vectors: DataFrame, name: str) -> DataFrame:
-        return vectors.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias(f"n_{name}s"))
+    n_parts = {"row": asking.count() // TILE_ROWS + 1, "column": offered.count() // TILE_ROWS + 1}
 
     def in_tiles(vectors: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            grid.join(vectors, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("id"), f"n_{own}s"))
-            .withColumn(other, F.expr(f"explode(sequence(0, n_{other}s - 1))"))
+            vectors.withColumn(own, F.expr(f"pmod(xxhash64(id), {n_parts[own]})"))
+            .withColumn(other, F.expr(f"explode(sequence(0L, {n_parts[other] - 1}L))"))
             .select(*(F.col(name).alias(name) for name in (*tile, "id", "vector")))
         )
 
-    tile, right = ("cell", "row", "column"), in_cells(offered)
-    left = right if asking is offered else in_cells(asking)
-    grid = Lookup.of(n_parts(left, "row").join(n_parts(right, "column"), "cell"))
-    sides = in_tiles(left, "row", "column"), in_tiles(right, "column", "row")
+    tile = "row", "column"
+    sides = in_tiles(asking, "row", "column"), in_tiles(offered, "column", "row")
     askers, offers = (partition_by(side, *tile).groupBy(*tile) for side in sides)
     schema = f"id {dict(asking.dtypes)['id']}, other {dict(offered.dtypes)['id']}, score double"
-    found = askers.cogroup(offers).applyInArrow(kernels.best_matches(k), schema)
-    return found.groupBy("id", "other").agg(F.max("score").alias("score"))
+    return askers.cogroup(offers).applyInArrow(kernels.best_matches(k, SCORE_PLACES), schema)

@@ -9,12 +9,15 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from termloom.functions.kernels import unit_rows
 from termloom.jobs import learning as jobs
 from termloom.models import clusters, neighbours, topics
 from termloom.models.latent import LatentSpace
+from termloom.models.matrix import TermMatrix
 from termloom.models.ratings import RatingModel
 from termloom.models.recommendations import recommend
 from termloom.models.relevance import RelevanceModel
+from termloom.operators.corpus import term_counts
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import VectorSpace
 from termloom.plans import learning
@@ -215,15 +218,38 @@ def test_rare_terms_decide_clusters_and_topics(twins):
         assert len(set(group_of.values())) >= 4
 
 
-def test_hashed_cells_find_the_close_vectors(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 64)
+def test_tiles_find_the_close_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 64)
     random = np.random.default_rng(0)
     vectors = np.repeat(random.normal(size=(300, 48)), 3, axis=0) + random.normal(0, 0.5, (900, 48))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     table = frame(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
-    found = {row[:2] for row in neighbours.close_vectors(table, table, 48, 3).collect()}
+    found = {row[:2] for row in neighbours.close_vectors(table, table, 3).collect()}
     nearest = np.argsort(-vectors @ vectors.T)[:, 1:3]
-    assert fmean((i, other) in found for i, own in enumerate(nearest) for other in own) > 0.9
+    assert all((i, other) in found for i, own in enumerate(nearest) for other in own)
+
+
+def test_latent_neighbours_equal_comparing_all_vectors(spark, monkeypatch):
+    def nearest(asking, offered, k):
+        names, vectors = map(np.array, zip(*sorted(offered)))
+        for name, vector in asking:
+            order = np.argsort(-(vectors @ vector).round(9), kind="stable")[: k + 1]
+            others = [other for other in names[order].tolist() if other != name]
+            yield from ((name, rank, other) for rank, other in enumerate(others[:k], 1))
+
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 2000)
+    texts = np.random.default_rng(0).integers(6000, size=(9000, 5)).astype(str).tolist()
+    corpus = frame(spark, "id bigint, tokens array<string>", enumerate(texts))
+    latent = LatentSpace.fit(VectorSpace.of(corpus, "id"), passes=1)
+    words = [(-1 - i, texts[i][:1]) for i in range(100)]
+    queries = frame(spark, "query_id bigint, tokens array<string>", words)
+    asked = latent.embed(TermMatrix.of(latent.idf.weigh(term_counts(queries)), "query_id"))
+    hits = nearest(asked.collect(), latent.embed(latent.matrix).collect(), 10)
+    assert_rows(latent.search(queries).drop("score"), list(hits))
+
+    names, vectors = zip(*latent.model.collect())
+    terms = list(zip(names, unit_rows(np.array(vectors) @ (latent.mixing * latent.strengths))))
+    assert_rows(latent.related_terms().drop("similarity"), list(nearest(terms, terms, 5)))
 
 
 def test_ratings_are_learned_from_thousands_of_terms(spark):
