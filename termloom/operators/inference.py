@@ -1,14 +1,16 @@
 """Give JSON lines of unknown schema the narrowest types that fit all of them.
 
 Spark's own inference reads leniently and drops empty objects. Here only a line that is exactly one
-object counts, and a place whose values disagree becomes a string of their JSON text.
+object counts, and a place whose values disagree becomes a string of their JSON text. Where there
+are too many fields for a schema, the widest objects become maps.
 """
 
 import json
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from termloom.runtime import materialize
+
 # Tasks receive this module's code with their closure, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Field names, with None for the elements of an array.
-Path = tuple[str | None, ...]
+# Field names, with None for the elements of an array and _ANY_KEY for the values of a map.
+Path = tuple[str | int | None, ...]
+_ANY_KEY = 0
 
 # A schema is part of every plan that uses it. Objects that are keyed by data would exceed this.
 MAX_PATHS = 10_000
@@ -30,24 +35,23 @@ MAX_PATHS = 10_000
 _KINDS = {type(None): "null", str: "string", bool: "boolean", float: "double", list: "array"}
 
 
-def infer_schema(dump: DataFrame) -> T.StructType:
+def infer_schema(dump: DataFrame) -> T.StructType | T.MapType:
     """The type of a dump's objects. Tasks report only their distinct paths and kinds."""
-
-    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = {place for line in batch["line"].to_pylist() for place in _places(_decode(line))}
-            yield pa.record_batch({"place": pa.array(map(json.dumps, seen), pa.string())})
-
-    places = dump.select("line").mapInArrow(observe, "place string").distinct().take(MAX_PATHS + 1)
-    if len(places) > MAX_PATHS:
-        raise ValueError(f"the dump has over {MAX_PATHS} fields; state a schema with maps instead")
+    places = _distinct_places(dump.select("line"), lambda line: _places(_decode(line)))
+    while places.count() > MAX_PATHS and (widest := _widest_objects(places)):
+        places = _distinct_places(places.select("place"), partial(_folded_places, widest))
+    found = {tuple(json.loads(row.place)) for row in places.collect()}
+    # A map's values share one type, so where some of them have become maps, all must.
+    for depth in range(max(map(len, found), default=0)):
+        maps = {place[:depth] for place in found if place[depth : depth + 1] == (_ANY_KEY,)}
+        found = {_folded(maps, place) for place in found} if maps else found
     kinds: dict[Path, set[str]] = defaultdict(set)
-    for *path, kind in (json.loads(row.place) for row in places):
+    for *path, kind in found:
         kinds[tuple(path)] |= {kind} - {"null"}
-    return _struct_at((), dict(kinds))
+    return _object_at((), dict(kinds))
 
 
-def with_records(dump: DataFrame, schema: T.StructType) -> DataFrame:
+def with_records(dump: DataFrame, schema: T.StructType | T.MapType) -> DataFrame:
     """Add each line's typed ``record``, which is null unless the line is exactly one object."""
     arrow_type = to_arrow_type(schema)
 
@@ -87,6 +91,38 @@ def _places(value: Any, path: Path = ()) -> Iterator[Path]:
             yield from _places(inner, (*path, None))
 
 
+def _distinct_places(texts: DataFrame, places_of: Callable[[str], Iterable[Path]]) -> DataFrame:
+    """Every ``place`` that a column of texts gives, and a field's ``parent`` path, both as JSON."""
+
+    def parent(place: Path) -> str | None:
+        return json.dumps(place[:-2]) if len(place) > 1 and isinstance(place[-2], str) else None
+
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = {place for text in batch[0].to_pylist() for place in places_of(text)}
+            columns = [pa.array(map(part, seen), pa.string()) for part in (json.dumps, parent)]
+            yield pa.record_batch(columns, ["place", "parent"])
+
+    return materialize(texts.mapInArrow(observe, "place string, parent string").distinct())
+
+
+def _widest_objects(places: DataFrame) -> set[Path]:
+    """The paths of the objects that have over half as many fields as the widest one."""
+    widths = places.dropna().groupBy("parent").count()
+    rows = widths.orderBy(F.desc("count"), "parent").take(MAX_PATHS)
+    return {tuple(json.loads(parent)) for parent, width in rows if 2 * width > rows[0]["count"]}
+
+
+def _folded_places(maps: set[Path], place: str) -> Iterator[Path]:
+    yield _folded(maps, tuple(json.loads(place)))
+
+
+def _folded(maps: set[Path], place: Path) -> Path:
+    """What a place becomes once the objects at these paths are maps."""
+    is_key = (isinstance(step, str) and place[:i] in maps for i, step in enumerate(place[:-1]))
+    return *(_ANY_KEY if key else step for key, step in zip(is_key, place)), place[-1]
+
+
 def _type_at(path: Path, kinds: dict[Path, set[str]]) -> T.DataType:
     seen = kinds.get(path)
     if seen == {"boolean"}:
@@ -96,11 +132,13 @@ def _type_at(path: Path, kinds: dict[Path, set[str]]) -> T.DataType:
     if seen == {"array"}:
         return T.ArrayType(_type_at((*path, None), kinds))
     if seen and seen - {"empty"} == {"struct"}:
-        return _struct_at(path, kinds)
+        return _object_at(path, kinds)
     return T.StringType()
 
 
-def _struct_at(path: Path, kinds: dict[Path, set[str]]) -> T.StructType:
+def _object_at(path: Path, kinds: dict[Path, set[str]]) -> T.StructType | T.MapType:
+    if (*path, _ANY_KEY) in kinds:
+        return T.MapType(T.StringType(), _type_at((*path, _ANY_KEY), kinds))
     names = sorted(inner[-1] for inner in kinds if inner and inner[:-1] == path)
     return T.StructType([T.StructField(name, _type_at((*path, name), kinds)) for name in names])
 
@@ -110,6 +148,9 @@ def _conform(value: Any, kind: T.DataType) -> Any:
         return value
     if isinstance(kind, T.StructType):
         return {field.name: _conform(value.get(field.name), field.dataType) for field in kind}
+    if isinstance(kind, T.MapType):
+        keys = (name.encode(errors="backslashreplace") for name in value)
+        return [(key, _conform(inner, kind.valueType)) for key, inner in zip(keys, value.values())]
     if isinstance(kind, T.ArrayType):
         return [_conform(inner, kind.elementType) for inner in value]
     if isinstance(kind, T.DoubleType):
@@ -122,8 +163,10 @@ def _describe(prefix: str, field: T.StructField, parents: Column) -> Iterator[Co
     """Aggregates for a field and all below it, given each row's array of the structs around it."""
     path = prefix + re.sub(r"[.\[\]\\]", r"\\\g<0>", field.name)
     kind, values = field.dataType, F.array_compact(parents.getField(field.name))
-    while isinstance(kind, T.ArrayType):
+    while isinstance(kind, T.ArrayType | T.MapType):
         yield _summary(path, kind, values)
+        if isinstance(kind, T.MapType):
+            kind, values = T.ArrayType(kind.valueType), F.transform(values, F.map_values)
         path, kind, values = f"{path}[]", kind.elementType, F.array_compact(F.flatten(values))
     yield _summary(path, kind, values)
     for inner in kind if isinstance(kind, T.StructType) else ():
