@@ -39,7 +39,8 @@ def ingest_corpus(
     """
     with output_folder(spark, output, replace) as staging:
         n_bytes = F.octet_length("text").cast("bigint")
-        documents = read_corpus(spark, folder).withColumn("n_bytes", n_bytes).where("n_bytes > 0")
+        files = read_corpus(spark, folder, with_empty=False)
+        documents = files.withColumn("n_bytes", n_bytes).where("n_bytes > 0")
         write_rows(documents.hint("rebalance"), staging)
     return read_back(documents, output)
 

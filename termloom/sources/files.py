@@ -5,9 +5,7 @@ they take the table that holds the same content instead.
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,16 +29,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_corpus(
-    spark: SparkSession, path: str, names: Sequence[str] | None = None, with_times: bool = False
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] | None = None,
+    with_times: bool = False,
+    with_empty: bool = True,
 ) -> DataFrame:
     """One ``file_name, text`` row per document, from a folder of UTF-8 files or a corpus table.
 
     With ``names``, only those of them that exist are read, and the folder is not listed.
-    ``with_times`` adds ``modified_at``. Empty files are documents too. As is Spark's custom,
-    a folder's names that start with ``.`` or ``_`` are passed over.
+    ``with_times`` adds ``modified_at``. A folder's empty files are documents too, unless
+    ``with_empty`` is off. As is Spark's custom, its names that start with ``.`` or ``_`` are
+    passed over.
     """
     if not is_table(path):
-        documents = _read_folder(spark, path, names)
+        documents = _read_folder(spark, path, names, with_times, with_empty)
     elif names is None:
         documents = spread(read_table(spark, path, "news_files"), "file_name")
     else:
@@ -115,34 +118,54 @@ def read_query(spark: SparkSession, query: str | Sequence[str]) -> list[str]:
 
 
 def _file_name() -> Column:
-    # The name is percent-encoded, but a plus sign in it stands for itself.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    return _unquoted("_metadata.file_name").alias("file_name")
 
 
-def _read_folder(spark: SparkSession, folder: str, names: Sequence[str] | None) -> DataFrame:
+def _unquoted(path: str) -> Column:
+    # The path is percent-encoded, but a plus sign in it stands for itself.
+    return F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+
+
+def _read_folder(
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str] | None,
+    with_times: bool,
+    with_empty: bool,
+) -> DataFrame:
     paths = [folder]
     if names is not None:
         files = [FilePath(spark, f"{folder}/{name}") for name in sorted(set(names))]
         paths = [escape_glob(str(file)) for file in files if file.exists()]
     scan = spark.read.format("binaryFile").load(paths)
-    filled = scan.select(
+    documents = scan.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("text"),
         F.col("modificationTime").alias("modified_at"),
     )
-    return (
-        filled.union(_empty_files(scan.inputFiles(), filled))
-        .withColumn("modified_at", F.convert_timezone(None, F.lit("UTC"), "modified_at"))
-        .where(~F.col("file_name").rlike(r"\A[._]"))
-    )
+    if with_empty:
+        empty = _empty_files(scan, documents, with_times)
+        documents = documents.unionByName(empty, allowMissingColumns=True)
+    in_utc = F.convert_timezone(None, F.lit("UTC"), "modified_at")
+    return documents.withColumn("modified_at", in_utc).where(~F.col("file_name").rlike(r"\A[._]"))
 
 
-def _empty_files(listing: Sequence[str], filled: DataFrame) -> DataFrame:
+def _empty_files(scan: DataFrame, filled: DataFrame, with_times: bool) -> DataFrame:
     """Spark lists empty files, but its scans give no row for them. This makes those rows."""
-    spark = filled.sparkSession
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, listing), pa.string())}))
-    named = listed.withColumn("file_name", F.substring_index("path", "/", -1))
-    empty = named.join(filled, "file_name", "left_anti").collect()
-    rows = [(file.file_name, "", FilePath(spark, file.path).modified_at()) for file in empty]
+    spark = scan.sparkSession
+    named = _listing(scan).withColumn("file_name", F.substring_index("path", "/", -1))
+    empty = named.join(filled, "file_name", "left_anti")
+    if not with_times:
+        return materialize(empty.select("file_name", F.lit("").alias("text")))
+    # Python tasks cannot reach every file system that Spark can, so the session fetches the times.
+    rows = [(x.file_name, "", FilePath(spark, x.path).modified_at()) for x in empty.collect()]
     return spark.createDataFrame(rows, filled.schema)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file of a scan. The list stays in the JVM, which holds it anyway."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_strings).toDF(), spark)
+    return listed.select(_unquoted("value").alias("path"))

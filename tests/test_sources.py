@@ -1,12 +1,15 @@
 """Readers, output folders and the snapshot store."""
 
 import gzip
+import os
+from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from termloom.jobs.corpus import ingest_corpus
 from termloom.plans import corpus, saved_queries, search
 from termloom.sources import files, sinks
 from termloom.sources.store import Store, updating
@@ -25,6 +28,29 @@ def test_a_folder_gives_exact_names_and_whole_texts(spark, tmp_path):
     assert files.read_corpus(spark, folder, ["missing"]).count() == 0
 
 
+def test_a_folder_is_read_without_bringing_its_files_into_python(spark, tmp_path, monkeypatch):
+    contents = {"full": "text", "empty": "", "also empty": ""}
+    folder = write_files(tmp_path, contents)
+    with monkeypatch.context() as patch:
+        for method in ("inputFiles", "collect"):
+            patch.setattr(type(spark.range(0)), method, lambda _: pytest.fail("files were fetched"))
+        documents = files.read_corpus(spark, folder)
+    assert_rows(documents, contents.items())
+
+
+def test_empty_files_have_times_on_request(spark, tmp_path):
+    folder = write_files(tmp_path, {"full": "text", "empty %41+": ""})
+    os.utime(tmp_path / "empty %41+", (86_400, 86_400))
+    empty = files.read_corpus(spark, folder, with_times=True).where("text = ''")
+    assert empty.collect() == [("empty %41+", "", datetime(1970, 1, 2))]
+
+
+def test_ingesting_does_not_look_for_empty_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_empty_files", lambda *_: pytest.fail("they would be dropped"))
+    folder = write_files(tmp_path / "in", {"full": "text", "empty": ""})
+    assert_rows(ingest_corpus(spark, folder, f"{tmp_path}/out"), [("full", "text", 4)])
+
+
 def test_stopwords_lose_only_their_line_endings(spark, tmp_path):
     write_files(tmp_path, {"stopwords": "the\r\nOf \r\n\r\nwe'll\nthe"})
     assert files.read_stopwords(spark, f"{tmp_path}/stopwords") == {"the", "Of ", "", "we'll"}
