@@ -4,6 +4,7 @@
 ``labels``         doc_id, quality (0 or 1)
 ``benchmark``      item_id, text
 ``conversations``  conv_id, turn, role, text
+``embeddings``     vec_id, embedding, label
 
 Texts and spans are reported as digests, so that two runs can be compared cheaply.
 """
@@ -16,20 +17,24 @@ from termloom.llm.chat import PART_BYTES, ChatTemplate, format_conversations, ma
 from termloom.llm.decontamination import find_benchmark_overlap
 from termloom.llm.digests import digest_parts
 from termloom.llm.exact_dedup import collapse_spaces, find_exact_duplicates
+from termloom.llm.hard_negatives import mine_hard_negatives
 from termloom.llm.language_id import LanguageModel, load_pieces
 from termloom.llm.line_dedup import remove_repeated_lines
 from termloom.llm.mixing import plan_mix
 from termloom.llm.near_dedup import MinHash, find_near_duplicates
 from termloom.llm.quality import QualityModel
+from termloom.llm.quality_rules import apply_quality_rules
 from termloom.llm.rows import unfold
 from termloom.llm.secret_scan import BASE_RULES, find_secrets
 from termloom.llm.sharding import shuffle_into_shards, write_shards
+from termloom.llm.source_divergence import audit_sources
 from termloom.runtime import measure, scratch_path, spread
 from termloom.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 N_SHARDS = 24
 QUALITY_THRESHOLD = 0.3
+ROWS_PER_ANCHOR = 100
 # The bytes that a shard's record takes beside its text.
 _RECORD_BYTES = 8
 
@@ -175,5 +180,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score")
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source is from the others of its language, and the terms that it overuses."""
+    return audit_sources(read(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its distances from its language's histograms, and if it is kept."""
+    documents = spread(read(spark, data_dir, "documents", "doc_id", "text", "lang"))
+    return apply_quality_rules(documents).drop("text", "lang")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives of every hundredth embedding, found among all of them."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ROWS_PER_ANCHOR == 0)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents", "doc_id", "text")

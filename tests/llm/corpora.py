@@ -37,7 +37,7 @@ def is_held_out(doc_id):
 
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "conversations"):
+        for name in ("documents", "benchmark", "conversations", "embeddings"):
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
