@@ -1,185 +1,192 @@
-"""Give JSON lines of unknown schema the narrowest types that fit all of them.
+"""Give JSON objects of unknown schema the narrowest types that fit all of them.
 
-Spark's own inference reads leniently and drops empty objects. Here only a line that is exactly one
-object counts, and a place whose values disagree becomes a string of their JSON text. Where there
-are too many fields for a schema, the widest objects become maps.
+Spark's own inference drops empty objects, and gathers the whole schema in one place, which objects
+that are keyed by data make as large as the data. Here the objects are variants, which are unnested
+level by level into a table with a row per path. Only the paths that become columns are collected.
 """
 
-import json
-import re
-import sys
+from __future__ import annotations
+
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from typing import Any
+from dataclasses import dataclass
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
-
-from termloom.runtime import materialize
-
-# Tasks receive this module's code with their closure, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Field names, with None for the elements of an array and _ANY_KEY for the values of a map.
-Path = tuple[str | int | None, ...]
-_ANY_KEY = 0
-
-# A schema is part of every plan that uses it. Objects that are keyed by data would exceed this.
-MAX_PATHS = 10_000
-
-_KINDS = {type(None): "null", str: "string", bool: "boolean", float: "double", list: "array"}
-
 
-def infer_schema(dump: DataFrame) -> T.StructType | T.MapType:
-    """The type of a dump's objects. Tasks report only their distinct paths and kinds."""
-    places = _distinct_places(dump.select("line"), lambda line: _places(_decode(line)))
-    while places.count() > MAX_PATHS and (widest := _widest_objects(places)):
-        places = _distinct_places(places.select("place"), partial(_folded_places, widest))
-    found = {tuple(json.loads(row.place)) for row in places.collect()}
-    # A map's values share one type, so where some of them have become maps, all must.
-    for depth in range(max(map(len, found), default=0)):
-        maps = {place[:depth] for place in found if place[depth : depth + 1] == (_ANY_KEY,)}
-        found = {_folded(maps, place) for place in found} if maps else found
-    kinds: dict[Path, set[str]] = defaultdict(set)
-    for *path, kind in found:
-        kinds[tuple(path)] |= {kind} - {"null"}
-    return _object_at((), dict(kinds))
-
-
-def with_records(dump: DataFrame, schema: T.StructType | T.MapType) -> DataFrame:
-    """Add each line's typed ``record``, which is null unless the line is exactly one object."""
-    arrow_type = to_arrow_type(schema)
+from termloom.functions.arrays import strings
+from termloom.operators.skew import Lookup
+from termloom.runtime import materialize, measure
+
+MAX_COLUMNS = 1000
+
+_MAX_COLUMN_DEPTH = 16
+_LEVELS_PER_SCAN = 5
+# A path is a list of steps: this one into the elements of an array, or a dot and a field's name.
+_INTO_ELEMENTS = "[]"
+_MEMBERS = "array<struct<name: string, value: variant>>"
+_SCALAR_KINDS = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "BIGINT": "bigint"}
+# The type of a path by the sorted kinds of its non-null values. All other mixtures are strings.
+_FITTING_TYPES = {
+    "boolean": "boolean",
+    "bigint": "bigint",
+    "double": "double",
+    "bigint double": "double",
+    "array": "array",
+    "object": "struct",
+    "empty object": "struct",
+}
+_SCALAR_TYPES = {
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+}
+
+
+@dataclass(frozen=True)
+class JsonPaths:
+    """Every path at which some JSON objects have a value, however many and however deep.
+
+    A path whose values fit no one type is a string, and has no paths below it. Besides the columns
+    of :meth:`describe`, ``table`` has the ``steps`` of each path, and as its ``crowding`` the
+    number of fields of the widest object that it lies in.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, record: Column) -> JsonPaths:
+        """Find the paths of a variant column of objects. Null records are passed over."""
+        roots = rows.select(strings([]).alias("steps"), record.alias("value"))
+        paths = materialize(_typed(_tally(roots)))
+        below_root = paths.where("size(steps) > 0")
+        widths = below_root.groupBy(F.expr("slice(steps, 1, size(steps) - 1) AS steps")).count()
+        containers = paths.join(widths, "steps").selectExpr(
+            "steps AS above", "data_type != 'string' AS is_open", "count AS width"
+        )
+        ancestors = F.expr("explode(transform(steps, (step, depth) -> slice(steps, 1, depth)))")
+        return cls(
+            Lookup.of(containers)
+            .join(below_root.withColumn("above", ancestors), "above")
+            .groupBy(*paths.columns)
+            .agg(F.bool_and("is_open").alias("is_reached"), F.max("width").alias("crowding"))
+            .where("is_reached")
+        )
+
+    def describe(self) -> DataFrame:
+        """``path, data_type``, the number of non-null values, and their ``total`` if numeric.
+
+        A path reads like ``related.also_bought[]``. Dots, brackets and backslashes in a name are
+        escaped with a backslash.
+        """
+
+        def spelt(step: Column) -> Column:
+            escaped = F.regexp_replace(step, r"(?<!\A)[.\[\]\\]", r"\\$0")
+            return F.when(step == _INTO_ELEMENTS, step).otherwise(escaped)
+
+        path = F.substr(F.array_join(F.transform("steps", spelt), ""), F.lit(2))
+        return self.table.select(path.alias("path"), "data_type", "n_values", "total")
+
+    def record_type(self, max_columns: int = MAX_COLUMNS) -> T.StructType | T.VariantType:
+        """A type of at most ``max_columns`` paths, to which every object can be cast without loss.
+
+        Paths in narrow objects are taken first. An object whose fields find no room stays a
+        variant, as does whatever is nested too deeply for a Parquet schema.
+        """
+        ranked = (
+            self.table.where(F.size("steps") <= _MAX_COLUMN_DEPTH)
+            .select("steps", "data_type", F.struct("crowding", F.size("steps")).alias("turn"))
+            .orderBy("turn")
+            .take(max_columns + 1)
+        )
+        # The fields of an object share their turn, so all of them become columns or none.
+        overflowing = [row.turn for row in ranked[max_columns:]]
+        members: dict[tuple[str, ...], list[Row]] = defaultdict(list)
+        for row in sorted(row for row in ranked if row.turn not in overflowing):
+            members[tuple(row.steps[:-1])].append(row)
+
+        def type_of(steps: list[str], data_type: str) -> T.DataType:
+            inner = {x.steps[-1]: type_of(x.steps, x.data_type) for x in members[tuple(steps)]}
+            if not inner:
+                return _SCALAR_TYPES.get(data_type, T.VariantType())
+            if data_type == "array":
+                return T.ArrayType(inner[_INTO_ELEMENTS])
+            return T.StructType([T.StructField(step[1:], kind) for step, kind in inner.items()])
+
+        return type_of([], "struct")
+
+
+def _tally(roots: DataFrame) -> DataFrame:
+    """``n_values`` and ``total`` by ``steps`` and ``kind``, for these values and all in them."""
+    tallies = []
+    while True:
+        nodes = roots.selectExpr("*", "string(NULL) AS kind", "double(NULL) AS number")
+        for _ in range(_LEVELS_PER_SCAN):
+            nodes = _visit(nodes)
+        sums = F.count("*").alias("n_values"), F.sum("number").alias("total")
+        tally, figures = measure(
+            nodes.groupBy("steps", "kind").agg(*sums), n_deeper=F.count_if(F.isnull("kind"))
+        )
+        tallies.append(tally.where("kind IS NOT NULL"))
+        if not figures["n_deeper"]:
+            return reduce(DataFrame.union, tallies)
+        roots = materialize(nodes.where("kind IS NULL").select("steps", "value"))
+
+
+def _visit(nodes: DataFrame) -> DataFrame:
+    """Turn each ``value`` into its ``kind`` and ``number``, and add a row for each of its members.
+
+    Members are cast out of their container. ``variant_explode`` would give each of them a copy of
+    all field names of its line, which is quadratic in the width of an object.
+    """
+    unnamed = F.arrays_zip(strings([]), F.col("value").try_cast("array<variant>"))
+    named = F.map_entries(F.col("value").try_cast("map<string, variant>"))
+    fields, elements = F.col("fields"), F.col("elements")
+    kind = (
+        F.when(F.isnull("value"), F.coalesce("kind", F.lit("null")))
+        .when(elements.isNotNull(), "array")
+        .when(fields.isNotNull(), F.when(F.size(fields) > 0, "object").otherwise("empty"))
+        .otherwise(_translated(F.schema_of_variant("value"), _SCALAR_KINDS, "double"))
+    )
+    number = F.when(F.col("kind").isin("bigint", "double"), F.col("value").try_cast("double"))
+    # The node itself goes on as the row without a member.
+    member = F.explode_outer(F.array_prepend(F.coalesce(fields, elements), None))
+    step = F.coalesce(F.concat(F.lit("."), "member.name"), F.lit(_INTO_ELEMENTS))
+    return (
+        nodes.withColumns({"fields": named.cast(_MEMBERS), "elements": unnamed.cast(_MEMBERS)})
+        .withColumn("kind", kind)
+        .withColumn("number", F.coalesce("number", number))
+        .select("steps", "kind", "number", member.alias("member"))
+        .select(
+            F.nvl2("member", F.array_append("steps", step), "steps").alias("steps"),
+            "member.value",
+            *(F.when(F.isnull("member"), F.col(name)).alias(name) for name in ("kind", "number")),
+        )
+    )
 
-    @F.arrow_udf(schema)
-    def parse(lines: pa.Array) -> pa.Array:
-        return pa.array([_conform(_decode(line), schema) for line in lines.to_pylist()], arrow_type)
 
-    return dump.withColumn("record", parse("line"))
+def _typed(tally: DataFrame) -> DataFrame:
+    """One row per path: ``steps, data_type, n_values, total``."""
+    # An array has a path for its elements even if it never has any.
+    no_elements = tally.where("kind = 'array'").withColumns(
+        {"steps": F.array_append("steps", _INTO_ELEMENTS), "kind": F.lit("null")}
+    )
+    is_value = F.col("kind") != "null"
+    kinds = F.array_join(F.sort_array(F.collect_set(F.when(is_value, F.col("kind")))), " ")
+    return (
+        tally.union(no_elements)
+        .groupBy("steps")
+        .agg(
+            _translated(kinds, _FITTING_TYPES, "string").alias("data_type"),
+            F.sum(F.when(is_value, F.col("n_values")).otherwise(0)).alias("n_values"),
+            F.sum("total").alias("total"),
+        )
+        .withColumn("total", F.when(F.col("data_type") != "string", F.col("total")))
+    )
 
 
-def describe_table(table: DataFrame) -> DataFrame:
-    """A row of ``path, data_type, n_values, total`` for every column, at every depth."""
-    whole = F.array(F.struct("*"))
-    rows = [row for field in table.schema for row in _describe("", field, whole)]
-    return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
-def _decode(line: str) -> dict[str, Any] | None:
-    try:
-        value = json.loads(line, parse_constant=int)
-    except (ValueError, RecursionError):
-        return None
-    return value if isinstance(value, dict) else None
-
-
-def _places(value: Any, path: Path = ()) -> Iterator[Path]:
-    """The path of a value and of all within it, each followed by the kind of value there."""
-    if isinstance(value, dict):
-        yield *path, "struct" if value else "empty"
-        for name, inner in value.items():
-            yield from _places(inner, (*path, name))
-    elif type(value) is int:
-        yield *path, "bigint" if -(1 << 63) <= value < 1 << 63 else "double"
-    else:
-        yield *path, _KINDS[type(value)]
-        for inner in value if isinstance(value, list) else ():
-            yield from _places(inner, (*path, None))
-
-
-def _distinct_places(texts: DataFrame, places_of: Callable[[str], Iterable[Path]]) -> DataFrame:
-    """Every ``place`` that a column of texts gives, and a field's ``parent`` path, both as JSON."""
-
-    def parent(place: Path) -> str | None:
-        return json.dumps(place[:-2]) if len(place) > 1 and isinstance(place[-2], str) else None
-
-    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = {place for text in batch[0].to_pylist() for place in places_of(text)}
-            columns = [pa.array(map(part, seen), pa.string()) for part in (json.dumps, parent)]
-            yield pa.record_batch(columns, ["place", "parent"])
-
-    return materialize(texts.mapInArrow(observe, "place string, parent string").distinct())
-
-
-def _widest_objects(places: DataFrame) -> set[Path]:
-    """The paths of the objects that have over half as many fields as the widest one."""
-    widths = places.dropna().groupBy("parent").count()
-    rows = widths.orderBy(F.desc("count"), "parent").take(MAX_PATHS)
-    return {tuple(json.loads(parent)) for parent, width in rows if 2 * width > rows[0]["count"]}
-
-
-def _folded_places(maps: set[Path], place: str) -> Iterator[Path]:
-    yield _folded(maps, tuple(json.loads(place)))
-
-
-def _folded(maps: set[Path], place: Path) -> Path:
-    """What a place becomes once the objects at these paths are maps."""
-    is_key = (isinstance(step, str) and place[:i] in maps for i, step in enumerate(place[:-1]))
-    return *(_ANY_KEY if key else step for key, step in zip(is_key, place)), place[-1]
-
-
-def _type_at(path: Path, kinds: dict[Path, set[str]]) -> T.DataType:
-    seen = kinds.get(path)
-    if seen == {"boolean"}:
-        return T.BooleanType()
-    if seen and seen <= {"bigint", "double"}:
-        return T.DoubleType() if "double" in seen else T.LongType()
-    if seen == {"array"}:
-        return T.ArrayType(_type_at((*path, None), kinds))
-    if seen and seen - {"empty"} == {"struct"}:
-        return _object_at(path, kinds)
-    return T.StringType()
-
-
-def _object_at(path: Path, kinds: dict[Path, set[str]]) -> T.StructType | T.MapType:
-    if (*path, _ANY_KEY) in kinds:
-        return T.MapType(T.StringType(), _type_at((*path, _ANY_KEY), kinds))
-    names = sorted(inner[-1] for inner in kinds if inner and inner[:-1] == path)
-    return T.StructType([T.StructField(name, _type_at((*path, name), kinds)) for name in names])
-
-
-def _conform(value: Any, kind: T.DataType) -> Any:
-    if value is None or isinstance(kind, T.LongType | T.BooleanType):
-        return value
-    if isinstance(kind, T.StructType):
-        return {field.name: _conform(value.get(field.name), field.dataType) for field in kind}
-    if isinstance(kind, T.MapType):
-        keys = (name.encode(errors="backslashreplace") for name in value)
-        return [(key, _conform(inner, kind.valueType)) for key, inner in zip(keys, value.values())]
-    if isinstance(kind, T.ArrayType):
-        return [_conform(inner, kind.elementType) for inner in value]
-    if isinstance(kind, T.DoubleType):
-        return float(str(value))
-    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
-    return text.encode(errors="replace")
-
-
-def _describe(prefix: str, field: T.StructField, parents: Column) -> Iterator[Column]:
-    """Aggregates for a field and all below it, given each row's array of the structs around it."""
-    path = prefix + re.sub(r"[.\[\]\\]", r"\\\g<0>", field.name)
-    kind, values = field.dataType, F.array_compact(parents.getField(field.name))
-    while isinstance(kind, T.ArrayType | T.MapType):
-        yield _summary(path, kind, values)
-        if isinstance(kind, T.MapType):
-            kind, values = T.ArrayType(kind.valueType), F.transform(values, F.map_values)
-        path, kind, values = f"{path}[]", kind.elementType, F.array_compact(F.flatten(values))
-    yield _summary(path, kind, values)
-    for inner in kind if isinstance(kind, T.StructType) else ():
-        yield from _describe(f"{path}.", inner, values)
-
-
-def _summary(path: str, kind: T.DataType, values: Column) -> Column:
-    total = F.lit(None).cast("double")
-    if isinstance(kind, T.NumericType):
-        total = F.sum(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value))
-    return F.struct(
-        F.lit(path).alias("path"),
-        F.lit(kind.simpleString().partition("<")[0]).alias("data_type"),
-        F.sum(F.size(values)).alias("n_values"),
-        total.alias("total"),
-    )
+def _translated(value: Column, table: dict[str, str], default: str) -> Column:
+    known = F.map_from_arrays(strings(table), strings(table.values()))
+    return F.coalesce(F.try_element_at(known, value), F.lit(default))
