@@ -50,11 +50,6 @@ def is_among(column: str, words: Collection[str]) -> Column:
     return F.expr(_membership(f"`{column}`", words))
 
 
-def has_any_of(column: str, words: Collection[str]) -> Column:
-    """Whether an array, given as SQL, holds one of many words."""
-    return F.expr(f"exists({column}, word -> {_membership('word', words)})")
-
-
 def without(column: str, words: Collection[str]) -> Column:
     """The named array column less all of ``words``; order and repeats are kept."""
     return F.expr(f"filter(`{column}`, word -> NOT {_membership('word', words)})")

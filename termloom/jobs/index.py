@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from termloom.jobs.vectors import save_idf
 from termloom.operators.changes import VERSION_COLUMNS, original_versions, winning_changes
 from termloom.operators.corpus import term_counts, tokenize
-from termloom.operators.index import SearchIndex, weighted_postings
+from termloom.operators.index import SearchIndex, inverted
 from termloom.operators.queries import keyword_vectors
 from termloom.operators.skew import Lookup
-from termloom.operators.tfidf import IdfModel, VectorSpace
+from termloom.operators.tfidf import IdfModel, VectorSpace, normalize
 from termloom.runtime import materialize
 from termloom.sources.files import read_corpus, read_stopwords
 from termloom.sources.store import Store, Update, updating
@@ -44,7 +44,8 @@ def refresh_index(spark: SparkSession, changes: str, stopwords: str, store: str)
             counts = _replace_files(update.read("postings"), versions, new_counts)
             documents = _replace_files(update.read("documents"), versions, versions.table)
             n_docs = documents.where(~F.col("removed")).count()
-            save_index(update, documents, counts, IdfModel.from_postings(counts, n_docs))
+            model = IdfModel.from_postings(counts, n_docs)
+            save_index(update, documents, normalize(model.weigh(counts), ["file_name"]), model)
     return Store(spark, store).read("postings")
 
 
@@ -60,11 +61,10 @@ def audit_index(spark: SparkSession, store: str, corpus: str, stopwords: str) ->
     return load_index(Store(spark, store)).audit(tokenized)
 
 
-def save_index(update: Update, documents: DataFrame, counts: DataFrame, model: IdfModel) -> None:
+def save_index(update: Update, documents: DataFrame, postings: DataFrame, model: IdfModel) -> None:
     """Put an index into a store. ``documents`` starts with the key and has a ``removed`` flag."""
-    key = documents.columns[0]
     update.write("documents", documents)
-    update.write("postings", weighted_postings(counts, key, model))
+    update.write("postings", inverted(postings, documents.columns[0]))
     save_idf(update, model)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import vectors
-from termloom.operators.corpus import term_counts, tokenize
-from termloom.operators.tfidf import IdfModel, to_unit_length
+from termloom.operators.corpus import tokenize
+from termloom.operators.tfidf import IdfModel
 from termloom.sources.files import read_corpus, read_stopwords, read_token_docs
 from termloom.sources.sinks import output_folder, read_back, write_rows
 from termloom.sources.store import Store, Update, updating
@@ -49,9 +49,9 @@ def vectorize_changes(spark: SparkSession, changes: str, stopwords: str, store:
     the original corpus.
     """
     records = read_table(spark, changes, "news_changes").select("change_id", "text").dropna()
-    postings = term_counts(tokenize(records.distinct(), read_stopwords(spark, stopwords)))
-    weights = load_idf(Store(spark, store)).weigh(postings)
-    return to_unit_length(weights.select("change_id", "term", "tf", "weight"), ["change_id"])
+    model = load_idf(Store(spark, store))
+    weighed = model.weigh_documents(tokenize(records.distinct(), read_stopwords(spark, stopwords)))
+    return model.spell_out(weighed).selectExpr("change_id", "term", "tf", "unit_weight AS weight")
 
 
 def save_idf(update: Update, model: IdfModel) -> None:

@@ -15,7 +15,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.weights import ratio
 from termloom.operators.corpus import distinct_terms
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import VectorSpace
@@ -86,9 +85,7 @@ def _contribution() -> Column:
 
 def _pair_terms(space: VectorSpace, pairs: DataFrame) -> DataFrame:
     """Repeat every pair for each term of its document, with that term's unit weight."""
-    scaled = Lookup.of(space.norms.join(pairs, space.key))
-    weight = ratio(F.col("weight"), F.col("norm"))
-    return space.weights.join(scaled.hinted, space.key).withColumn("weight", weight)
+    return space.unit_weights.join(Lookup.of(pairs).hinted, space.key)
 
 
 def _features(

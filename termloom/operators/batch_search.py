@@ -11,20 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import bm25, comparable, log_tf, ratio
+from termloom.operators.corpus import with_bags
 from termloom.operators.queries import keyword_vectors, one_hot_vectors, query_terms
 from termloom.operators.ranking import best_first, top_k, top_k_per_group
 from termloom.operators.search import keyword_scores
 from termloom.operators.skew import KeyCounts, Lookup
-from termloom.operators.tfidf import VectorSpace, to_unit_length, top_terms
-from termloom.runtime import materialize, measure
-
-# Up to this many query terms are used to pick out the documents that need a norm.
-_LISTED_TERMS = 10_000
+from termloom.operators.tfidf import IdfModel, VectorSpace, to_unit_length, top_terms
+from termloom.runtime import materialize, materialize_as_table, measure
 
 
 def cosines(space: VectorSpace, vectors: DataFrame) -> DataFrame:
     """The ``score`` of every query vector with every document that shares a term with it."""
-    return _over_norms(*_dot_products(space, vectors))
+    score = F.sum(F.col("unit_weight") * F.col("query_weight")).alias("score")
+    return Lookup.of(vectors).join(space.postings, "term").groupBy("query_id", space.key).agg(score)
 
 
 def best_hits(scores: DataFrame, key: str, k: int) -> DataFrame:
@@ -55,27 +54,36 @@ def search_one_hot(space: VectorSpace, queries: DataFrame, k: int = 10) -> DataF
 
 
 def search_with_bounds(
-    space: VectorSpace, queries: DataFrame, k: int = 10, n_common: int = 1 << 14
+    tokenized: DataFrame, key: str, queries: DataFrame, k: int = 10, n_common: int = 1 << 14
 ) -> DataFrame:
     """Every query's ``k`` best documents with a positive keyword cosine, weighing only a few.
 
-    Plain search joins every posting of every match to the vocabulary just to learn the norms. Here
+    Plain search looks every term of every document up in the vocabulary to learn the norms. Here
     only the ``n_common`` most common terms are looked up; any other's IDF lies between theirs and
     that of a unique term. This bounds each score from both sides, and a document is weighed in full
     only if it may beat what ``k`` others are sure of. So ``n_common`` changes the work, not the
     hits.
     """
-    key = space.key
-    products, matching = _dot_products(space, keyword_vectors(queries))
+    counted = with_bags(tokenized.select(key, "tokens"))
+    bags, figures = measure(counted, materialize_as_table, n_docs=F.count("*"))
+    postings = bags.select(key, F.inline("bag"))
+    model = IdfModel.from_postings(postings, figures["n_docs"])
+    # The IDF travels with the few query terms, so the postings need no join with the vocabulary.
+    asked = Lookup.of(keyword_vectors(queries).join(model.table.drop("df"), "term"))
     bounded = materialize(
-        products.where("dot > 0")
-        .join(_norm_bounds(matching, n_common), key)
+        asked.join(postings, "term")
+        .groupBy("query_id", key)
+        .agg(F.sum(log_tf("tf") * F.col("idf") * F.col("query_weight")).alias("dot"))
+        .where("dot > 0")
+        .join(_norm_bounds(postings, key, model, n_common), key)
         .selectExpr("*", "dot / longest AS score", "try_divide(dot, shortest) AS most")
     )
     sure = best_hits(bounded, key, k).where(F.col("rank") == k).selectExpr("query_id", "score bar")
     is_beaten = F.coalesce(comparable("most") < comparable("bar"), F.lit(False))
     contenders = Lookup.of(Lookup.of(sure).join(bounded, "query_id", "left").where(~is_beaten))
-    return best_hits(_over_norms(contenders.table, space.only(contenders.hinted)), key, k)
+    weighed = model.weigh_bags(bags.join(contenders.hinted, key, "left_semi"))
+    score = ratio(F.col("dot"), F.col("norm")).alias("score")
+    return best_hits(weighed.join(contenders.hinted, key).select("query_id", key, score), key, k)
 
 
 def search_bm25(tokenized: DataFrame, key: str, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -173,36 +181,18 @@ def _search(space: VectorSpace, queries: DataFrame, vectors: DataFrame, k: int)
     return best_hits(scores, space.key, k)
 
 
-def _dot_products(space: VectorSpace, vectors: DataFrame) -> tuple[DataFrame, VectorSpace]:
-    """``query_id``, the key and ``dot``, and a part of the corpus that has all those documents."""
-    # The IDF travels with the few query terms, so the postings need no join with the vocabulary.
-    asked = Lookup.of(vectors.join(space.model.table.drop("df"), "term"))
-    product = F.sum(log_tf("tf") * F.col("idf") * F.col("query_weight")).alias("dot")
-    products = asked.join(space.postings, "term").groupBy("query_id", space.key).agg(product)
-    if asked.n_rows <= _LISTED_TERMS:
-        space = space.holding({row.term for row in asked.table.collect()})
-    return products, space
-
-
-def _norm_bounds(space: VectorSpace, n_common: int) -> DataFrame:
+def _norm_bounds(postings: DataFrame, key: str, model: IdfModel, n_common: int) -> DataFrame:
     """The key with the ``shortest`` and ``longest`` that its norm can be."""
     common, figures = measure(
-        space.model.table.orderBy("idf", "term").limit(n_common), rarest=F.max("idf")
+        model.table.orderBy("idf", "term").limit(n_common), rarest=F.max("idf")
     )
 
     def norm(other_idf: float) -> Column:
         return F.sqrt(F.sum((log_tf("tf") * F.coalesce("idf", F.lit(other_idf))) ** 2))
 
-    lowest, highest = figures["rarest"] or 0.0, math.log10(max(space.model.n_docs, 1))
+    lowest, highest = figures["rarest"] or 0.0, math.log10(max(model.n_docs, 1))
     return (
-        space.postings.join(F.broadcast(common), "term", "left")
-        .groupBy(space.key)
+        postings.join(F.broadcast(common), "term", "left")
+        .groupBy(key)
         .agg(norm(lowest).alias("shortest"), norm(highest).alias("longest"))
     )
-
-
-def _over_norms(products: DataFrame, space: VectorSpace) -> DataFrame:
-    score = ratio(F.col("dot"), F.col("norm"))
-    return products.join(space.norms.hinted, space.key).select(
-        "query_id", space.key, score.alias("score")
-    )

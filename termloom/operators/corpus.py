@@ -95,6 +95,11 @@ def distinct_terms(tokenized: DataFrame) -> DataFrame:
     )
 
 
+def with_bags(tokenized: DataFrame) -> DataFrame:
+    """Replace ``tokens`` with ``bag``: each distinct ``term`` in order, with its count ``tf``."""
+    return tokenized.withColumn("bag", arrays.term_bag("tokens")).drop("tokens")
+
+
 def bags_of_words(tokenized: DataFrame) -> DataFrame:
     """Replace ``tokens`` with ``bag`` (terms with their counts), ``n_terms`` and ``n_tokens``."""
     bags = tokenized.withColumn("bag", arrays.term_bag("tokens"))

@@ -9,18 +9,16 @@ from termloom.functions.weights import idf
 from termloom.operators.batch_search import best_hits, with_zero_scores
 from termloom.operators.corpus import term_counts
 from termloom.operators.skew import Lookup
-from termloom.operators.tfidf import IdfModel, normalize
 
 
-def weighted_postings(counts: DataFrame, key: str, model: IdfModel) -> DataFrame:
-    """Weigh term counts and lay them out for storing.
+def inverted(postings: DataFrame, key: str) -> DataFrame:
+    """Lay postings with their ``weight`` and ``unit_weight`` out for storing.
 
     Postings are split into ranges of term and key. A stored term is thus found through file
     statistics, and a very common term fills several files instead of one huge one.
     """
     return (
-        normalize(model.weigh(counts), [key])
-        .select("term", key, "tf", "weight", "unit_weight")
+        postings.select("term", key, "tf", "weight", "unit_weight")
         .repartitionByRange("term", key)
         .sortWithinPartitions("term")
     )

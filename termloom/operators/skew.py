@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from termloom.functions.arrays import is_among
-from termloom.runtime import cached, measure, partition_by
+from termloom.runtime import byte_setting, cached, measure, partition_by
 
 Attach = Callable[[DataFrame], DataFrame]
 
@@ -40,9 +40,7 @@ def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
     Lowering or switching off Spark's own broadcast threshold has the same effect here.
     """
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", threshold).groups()
-    on_disk = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    on_disk = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
     return n_bytes < min(on_disk * _MEMORY_PER_FILE_BYTE, _setting(spark, BROADCAST_BYTES))
 
 
@@ -91,14 +89,12 @@ class KeyCounts:
         If not all of it may be broadcast, the rows of the most frequent values still are. These
         cover the bulk of a long-tailed key such as terms, so only the rest of the rows is shuffled.
         """
-        if self.is_small or self._least_common_count is None:
+        if self.is_small or self.least_common_count > self.largest:
             return self.join(facts, lookup, how)
-        least = self._least_common_count
-        is_common = F.col(count) >= least
+        is_common = F.col(count) >= self.least_common_count
         common = F.broadcast(lookup.where(is_common))
-        rare = replace(self, table=self.table.where(F.col("count") < least), largest=least)
         others = facts.join(common, self.key, "left_anti")
-        shuffled = rare.salted_join(others, lookup.where(~is_common), how)
+        shuffled = self.rare.salted_join(others, lookup.where(~is_common), how)
         return facts.join(common, self.key).unionByName(shuffled)
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -133,16 +129,22 @@ class KeyCounts:
             yield partial(salting.join, dealt, how=how)
 
     @cached_property
-    def _least_common_count(self) -> int | None:
-        """The lowest count, as a power of two, from which on all values fit into a broadcast."""
+    def least_common_count(self) -> int:
+        """A count from which on all values, which may be none, fit into a broadcast."""
         bands = self.table.groupBy(F.floor(F.log2("count"))).agg(_total_bytes(self.table))
-        lowest, n_bytes = None, 0
+        lowest, n_bytes = self.largest + 1, 0
         for exponent, band_bytes in sorted(bands.collect(), reverse=True):
             n_bytes += band_bytes
             if may_broadcast(self.table.sparkSession, n_bytes):
                 lowest = 2**exponent
         return lowest
 
+    @property
+    def rare(self) -> KeyCounts:
+        """The values below :attr:`least_common_count`, for a :meth:`salted_join` of just those."""
+        least = self.least_common_count
+        return replace(self, table=self.table.where(F.col("count") < least), largest=least - 1)
+
     @staticmethod
     def _figures(counts: DataFrame, key: str) -> dict[str, Column]:
         return {

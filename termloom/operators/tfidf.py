@@ -1,27 +1,34 @@
-"""TF-IDF weights in long form: one row per document and term, and no row for an absent term."""
+"""TF-IDF weights, worked out within each document's own row.
+
+A *weighed* document has a ``bag`` of ``term, tf, df``, ordered by term, and the ``norm`` of its
+vector. Cosines and all scaled weights follow from that row alone. Postings, the long form with a row
+per document and term, can be weighed too, for documents that are too large for one row.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import has_any_of, is_among, term_bag
-from termloom.functions.weights import idf, log_tf, ratio, sum_squares
+from termloom.functions.arrays import is_among
+from termloom.functions.weights import idf, log_tf, ratio, sum_squares, weight_in
+from termloom.operators.corpus import with_bags
+from termloom.operators.dictionary import TermDictionary
 from termloom.operators.ranking import best_first, top_k_per_group
 from termloom.operators.skew import KeyCounts, Lookup
-from termloom.runtime import materialize_as_table, measure
+from termloom.runtime import materialize_as_table
 
 
 @dataclass(frozen=True)
 class IdfModel:
     """How many documents a corpus has, and how many of them hold each term.
 
-    The vocabulary grows with the corpus, so it stays a table. It is broadcast whole only while
-    its measured size allows; beyond that just the common terms are, and the rare ones shuffled.
+    The vocabulary grows with the corpus, so it stays a table. Tasks get all of it only while its
+    measured size allows; beyond that they get the common terms, and the rare ones are joined.
     """
 
     n_docs: int
@@ -55,22 +62,63 @@ class IdfModel:
         """The distinct words of one query that some document holds."""
         return sorted(row.term for row in self.table.where(is_among("term", words)).collect())
 
-    def weigh(self, postings: DataFrame, how: str = "inner") -> DataFrame:
-        """Add ``df``, ``idf`` and ``weight = (1 + log10(tf)) * idf`` to postings.
+    def weigh_documents(self, tokenized: DataFrame) -> DataFrame:
+        """Replace ``tokens`` with a weighed ``bag`` and its ``norm``. Unknown terms are dropped."""
+        return self.weigh_bags(with_bags(tokenized))
+
+    def weigh_bags(self, bags: DataFrame) -> DataFrame:
+        """:meth:`weigh_documents` for rows that have their ``bag`` of ``term, tf`` already."""
+        return self.with_norms(self._dictionary.annotate(bags))
+
+    def with_norms(self, bags: DataFrame) -> DataFrame:
+        """Add the ``norm`` of each ``bag`` whose entries have their ``df``."""
+        squares = F.aggregate("bag", F.lit(0.0), lambda total, x: total + self.weight(x) ** 2)
+        return bags.withColumn("norm", F.sqrt(squares))
+
+    def weight(self, entry: Column) -> Column:
+        """``(1 + log10(tf)) * log10(N / df)`` for an entry of a weighed bag."""
+        return log_tf(entry.tf) * idf(self.n_docs, entry.df)
+
+    def unit_weight(self, entry: Column) -> Column:
+        """An entry's :meth:`weight` over the ``norm`` of its row; 0 in a zero vector."""
+        return ratio(self.weight(entry), F.col("norm"))
+
+    def cosine(self, query: Mapping[str, float]) -> Column:
+        """The score of a weighed document for the vector of one query."""
 
-        Rows of unknown or null terms are dropped, or with ``how="left"`` kept with null weights.
-        """
-        counted = self.terms.with_counts(postings, how)
+        def plus(total: Column, entry: Column) -> Column:
+            return total + self.weight(entry) * weight_in(query, entry.term)
+
+        asked = F.filter("bag", lambda entry: entry.term.isin(list(query)))
+        return ratio(F.aggregate(asked, F.lit(0.0), plus), F.col("norm"))
+
+    def spell_out(self, weighed: DataFrame) -> DataFrame:
+        """Replace ``bag`` and ``norm`` with a row per term, as :func:`normalize` would give it."""
+        # A plain inline would make Spark add a size filter that weighs every document twice.
+        postings = weighed.select(*weighed.drop("bag").columns, F.inline_outer("bag"))
+        postings = postings.where("term IS NOT NULL")
+        return _scaled(self._with_weights(postings), F.col("norm")).drop("norm")
+
+    def weigh(self, postings: DataFrame) -> DataFrame:
+        """Add ``df``, ``idf`` and ``weight`` to postings, and drop those of unknown terms."""
+        counted = self.terms.with_counts(postings)
+        return self._with_weights(counted.select(*postings.columns, F.col("count").alias("df")))
+
+    def _with_weights(self, postings: DataFrame) -> DataFrame:
         rarity = idf(self.n_docs, F.col("df"))
-        named = counted.selectExpr(*(f"`{name}`" for name in postings.columns), "count AS df")
-        return named.withColumns({"idf": rarity, "weight": log_tf("tf") * rarity})
+        return postings.withColumns({"idf": rarity, "weight": log_tf("tf") * rarity})
+
+    @cached_property
+    def _dictionary(self) -> TermDictionary:
+        return TermDictionary(self.table.drop("idf"), self.terms)
 
 
 @dataclass(frozen=True)
 class VectorSpace:
-    """A corpus that has been tokenized and counted once, for work that reads it several times.
+    """A corpus that has been weighed once, for work that reads it several times.
 
-    ``bags`` has one row per document, empty ones too: its ``key`` and its ``bag`` of term counts.
+    ``bags`` is a stored table with one row per document, empty ones too: its ``key``, its weighed
+    ``bag`` and its ``norm``. Nothing that reads it needs the vocabulary again.
     """
 
     key: str
@@ -79,46 +127,29 @@ class VectorSpace:
 
     @classmethod
     def of(cls, tokenized: DataFrame, key: str) -> VectorSpace:
-        """Materialize the documents' term counts and fit the IDF model on them."""
-        counted = tokenized.select(key, term_bag("tokens").alias("bag"))
-        bags, figures = measure(counted, materialize_as_table, n_docs=F.count("*"))
-        model = IdfModel.from_postings(bags.select(F.inline("bag")), figures["n_docs"])
-        return cls(key, bags, model)
+        """Fit the IDF model in one scan of the documents, and weigh and store them in another."""
+        model = IdfModel.fit(tokenized)
+        weighed = model.weigh_documents(tokenized.select(key, "tokens"))
+        return cls(key, materialize_as_table(weighed), model)
 
     def only(self, keys: DataFrame) -> VectorSpace:
         """Some of the documents, still weighted against the whole corpus."""
         return replace(self, bags=self.bags.join(keys, self.key, "left_semi"))
 
-    def holding(self, words: Collection[str]) -> VectorSpace:
-        """The documents with one of ``words``, still weighted against the whole corpus."""
-        return replace(self, bags=self.bags.where(has_any_of("bag.term", words)))
-
-    def has_weight(self) -> Column:
-        """Whether a row of ``bags`` has a positive weight: a term that some document lacks."""
-        n_universal = 0
-        if self.model.terms.largest == self.model.n_docs:
-            n_universal = self.model.table.where(F.col("df") == self.model.n_docs).count()
-        return F.size("bag") > n_universal
-
     @property
     def postings(self) -> DataFrame:
-        """The key with ``term, tf``."""
-        return self.bags.select(self.key, F.inline("bag"))
+        """The key with ``term, tf, df, idf, weight, sumsq_weight, unit_weight``."""
+        return self.model.spell_out(self.bags)
 
     @property
     def weights(self) -> DataFrame:
         """The key with ``term, tf, df, idf, weight``."""
-        return self.model.weigh(self.postings)
+        return self.postings.drop("sumsq_weight", "unit_weight")
 
     @property
     def unit_weights(self) -> DataFrame:
         """:attr:`weights` with every document scaled to unit length."""
-        return to_unit_length(self.weights, [self.key])
-
-    @cached_property
-    def norms(self) -> Lookup:
-        """The key with ``norm``, for every document that has a term."""
-        return Lookup.of(vector_norms(self.weights, [self.key]).select(self.key, "norm"))
+        return at_unit_length(self.postings)
 
 
 def normalize(weights: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -126,34 +157,37 @@ def normalize(weights: DataFrame, key: Sequence[str]) -> DataFrame:
 
     A zero vector stays zero. The window spans the distinct terms of one document.
     """
-    return (
-        weights.withColumn("_squares", sum_squares().over(Window.partitionBy(*key)))
-        .withColumns(
-            {
-                "sumsq_weight": ratio(F.col("weight"), F.col("_squares")),
-                "unit_weight": ratio(F.col("weight"), F.sqrt("_squares")),
-            }
-        )
-        .drop("_squares")
-    )
+    norm = F.sqrt(sum_squares().over(Window.partitionBy(*key)))
+    return _scaled(weights.withColumn("_norm", norm), F.col("_norm")).drop("_norm")
+
+
+def at_unit_length(normalized: DataFrame) -> DataFrame:
+    """Keep ``unit_weight`` as the only ``weight``, so that every vector has length 1 or 0."""
+    scaled = normalized.withColumn("weight", F.col("unit_weight"))
+    return scaled.drop("sumsq_weight", "unit_weight")
 
 
 def to_unit_length(weights: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Scale ``weight`` so that every vector has length 1 or 0."""
-    scaled = normalize(weights, key).withColumn("weight", F.col("unit_weight"))
-    return scaled.select(*weights.columns)
-
-
-def vector_norms(weights: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per vector, with ``n_terms``, ``sum_squares`` and ``norm``."""
-    squares = F.coalesce(sum_squares(), F.lit(0.0))
-    return weights.groupBy(*key).agg(
-        F.count("term").alias("n_terms"),
-        squares.alias("sum_squares"),
-        F.sqrt(squares).alias("norm"),
+    """Scale the ``weight`` of postings so that every vector has length 1 or 0."""
+    return at_unit_length(normalize(weights, key))
+
+
+def vector_norms(weighed: DataFrame) -> DataFrame:
+    """Replace the ``bag`` of weighed documents with ``n_terms`` and ``sum_squares``."""
+    return weighed.select(
+        *weighed.drop("bag", "norm").columns,
+        F.size("bag").cast("bigint").alias("n_terms"),
+        (F.col("norm") ** 2).alias("sum_squares"),
+        "norm",
     )
 
 
 def top_terms(weights: DataFrame, key: Sequence[str], k: int = 10) -> DataFrame:
     """The ``k`` heaviest terms of every vector, with ``rank``."""
     return top_k_per_group(weights, key, best_first("weight", "term"), k)
+
+
+def _scaled(weights: DataFrame, norm: Column) -> DataFrame:
+    weight = F.col("weight")
+    scaled = {"sumsq_weight": ratio(weight, norm * norm), "unit_weight": ratio(weight, norm)}
+    return weights.withColumns(scaled)

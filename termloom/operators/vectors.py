@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import let
-from termloom.functions.weights import idf, log_tf, ratio, sum_squares
-from termloom.operators.corpus import term_counts
+from termloom.functions.weights import idf, log_tf
+from termloom.operators.corpus import term_counts, with_bags
+from termloom.operators.dictionary import TermDictionary, TermTable
 from termloom.operators.ranking import top_k, with_position
 from termloom.operators.skew import KeyCounts
 from termloom.operators.tfidf import IdfModel, to_unit_length
@@ -19,18 +20,13 @@ def sparse_vectors(tokenized: DataFrame, key: str) -> tuple[DataFrame, DataFrame
     """
     model = IdfModel.fit(tokenized)
     idf_table = with_position(model.table, ["term"], "term_idx")
-    postings = term_counts(tokenized.select(key, "tokens"), keep_empty=True)
-    entry = F.when(F.col("term").isNotNull(), F.struct("term_idx", "weight"))
-    gathered = (
-        model.terms.attach(postings, idf_table, "df", "left")
-        .withColumn("weight", log_tf("tf") * F.col("idf"))
-        .groupBy(key)
-        .agg(F.collect_list(entry).alias("entries"), F.sqrt(sum_squares()).alias("norm"))
-    )
-    vector = F.transform(
-        F.sort_array("entries"), lambda e: e.withField("weight", ratio(e.weight, F.col("norm")))
-    )
-    return gathered.select(key, vector.alias("vector")), idf_table
+    dictionary = TermDictionary(idf_table.drop("idf"), model.terms)
+    weighed = model.with_norms(dictionary.annotate(with_bags(tokenized.select(key, "tokens"))))
+
+    def placed(entry: Column) -> Column:
+        return F.struct(entry.term_idx.alias("term_idx"), model.unit_weight(entry).alias("weight"))
+
+    return weighed.select(key, F.transform("bag", placed).alias("vector")), idf_table
 
 
 def vector_entries(vectors: DataFrame, idf_table: DataFrame, key: str) -> DataFrame:
@@ -43,30 +39,21 @@ def vector_entries(vectors: DataFrame, idf_table: DataFrame, key: str) -> DataFr
 def dense_vectors(tokenized: DataFrame, key: str, width: int = 128) -> tuple[DataFrame, DataFrame]:
     """Return dense unit vectors over the ``width`` most widespread terms, and those terms.
 
-    The terms come as ``term_idx, term, df, idf``. There are at most ``width`` of them, which
-    bounds both their broadcast and what is gathered per document.
+    The terms come as ``term_idx, term, df, idf``. There are at most ``width`` of them, so every
+    task gets them all, and no document is shuffled.
     """
     model = IdfModel.fit(tokenized)
-    dimensions = top_k(model.table, [F.desc("df"), "term"], width).select(
-        (F.col("rank") - 1).alias("term_idx"), "term", "df", "idf"
-    )
-    entry = F.when(F.col("term_idx").isNotNull(), F.struct("term_idx", "weight"))
-    gathered = (
-        term_counts(tokenized.select(key, "tokens"), keep_empty=True)
-        .join(F.broadcast(dimensions), "term", "left")
-        .withColumn("weight", log_tf("tf") * F.col("idf"))
-        .groupBy(key)
-        .agg(
-            F.map_from_entries(F.collect_list(entry)).alias("weights"),
-            F.sqrt(sum_squares()).alias("norm"),
-        )
-    )
+    widest = top_k(model.table, [F.desc("df"), "term"], width)
+    dimensions = widest.select((F.col("rank") - 1).alias("term_idx"), "term", "df", "idf")
+    bags = TermTable.of(dimensions.drop("idf")).annotate(with_bags(tokenized.select(key, "tokens")))
+    by_position = F.map_from_arrays("bag.term_idx", F.transform("bag", model.unit_weight))
 
     def laid_out(weights: Column) -> Column:
-        cells = F.array_repeat(F.lit(0), min(width, model.terms.n_keys))
-        return F.transform(cells, lambda _, position: ratio(weights[position], F.col("norm")))
+        zeros = F.array_repeat(F.lit(0.0), min(width, model.terms.n_keys))
+        return F.transform(zeros, lambda zero, position: F.coalesce(weights[position], zero))
 
-    return gathered.select(key, let(F.col("weights"), laid_out).alias("vector")), dimensions
+    vector = let(by_position, laid_out).alias("vector")
+    return model.with_norms(bags).select(key, vector), dimensions
 
 
 def hashed_vectors(tokenized: DataFrame, key: str, width: int = 1 << 18) -> DataFrame:

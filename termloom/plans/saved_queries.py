@@ -59,8 +59,8 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved query's ten best matching news files, found by bounding scores."""
-    space = inputs.news_space(spark, data_dir)
-    return batch.search_with_bounds(space, _saved(spark, data_dir)).drop("rank")
+    tokenized = inputs.news_tokens(spark, data_dir)
+    return batch.search_with_bounds(tokenized, "file_name", _saved(spark, data_dir)).drop("rank")
 
 
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:

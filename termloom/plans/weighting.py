@@ -7,7 +7,6 @@ from termloom.jobs import index
 from termloom.jobs import vectors as jobs
 from termloom.operators import snippets, tfidf, vectors
 from termloom.operators.changes import current_files
-from termloom.operators.corpus import term_counts
 from termloom.plans import inputs
 from termloom.runtime import scratch_path
 
@@ -21,8 +20,9 @@ def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of every news file with its weight: plain, over the sum of squares, and unit."""
-    weights = inputs.news_space(spark, data_dir).weights.drop("df", "idf")
-    return tfidf.normalize(weights, ["file_name"])
+    tokenized = inputs.news_tokens(spark, data_dir)
+    model = tfidf.IdfModel.fit(tokenized)
+    return model.spell_out(model.weigh_documents(tokenized)).drop("df", "idf")
 
 
 def top_terms_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,7 @@ def line_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every tokenized document's TF-IDF vector."""
     tokenized = inputs.token_docs(spark, data_dir)
-    weights = tfidf.IdfModel.fit(tokenized).weigh(term_counts(tokenized, keep_empty=True), "left")
-    return tfidf.vector_norms(weights, ["doc_id"])
+    return tfidf.vector_norms(tfidf.IdfModel.fit(tokenized).weigh_documents(tokenized))
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ executors, so losing one never loses a result that later stages depend on.
 """
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -13,6 +14,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings for a session that is started just for this library. None of them changes a result.
 SESSION_SETTINGS = {
@@ -66,6 +68,22 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     return _write_table(frame, scratch_path(frame.sparkSession, "table"))
 
 
+def materialize_in_place(frame: DataFrame, task: str) -> DataFrame:
+    """Store ``frame`` with the number of the ``task`` that made each row, and bucketed by it.
+
+    The result is laid out like ``partition_by(..., task)`` without having been shuffled, so other
+    rows can be sent to meet its own. Only a catalog table can have buckets; its entry is dropped
+    again at once, and its files stay in the shared folder.
+    """
+    spark, name = frame.sparkSession, f"termloom_{uuid.uuid4().hex}"
+    writer = frame.withColumn(task, F.spark_partition_id()).write.bucketBy(_n_tasks(spark), task)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "table"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize_as_table` for the length of a block, after which its folder is removed."""
@@ -94,6 +112,12 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A session setting such as ``128MB`` as a number of bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while several actions read it. Its lineage stays."""
@@ -109,9 +133,17 @@ def partition_by(frame: DataFrame, *key: str) -> DataFrame:
 
     The number of tasks is fixed, since adaptive execution would go by the rows' present size.
     """
-    spark = frame.sparkSession
+    return frame.repartition(_n_tasks(frame.sparkSession), *key)
+
+
+def _n_tasks(spark: SparkSession) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a scan has no more tasks than the cluster has cores."""
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
@@ -121,4 +153,4 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     parsing as well. Inputs with more splits than cores are left as they are, unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *key) if has_few_splits(scan) else scan

@@ -7,10 +7,10 @@ from termloom.functions.weights import comparable
 from termloom.jobs.index import load_index, save_index
 from termloom.jobs.vectors import fit_idf, load_idf
 from termloom.operators.changes import unseen
-from termloom.operators.corpus import term_counts, tokenize
+from termloom.operators.corpus import tokenize
 from termloom.operators.queries import keyword_vectors, one_hot_vectors
 from termloom.operators.skew import Lookup
-from termloom.operators.tfidf import VectorSpace, to_unit_length
+from termloom.operators.tfidf import VectorSpace
 from termloom.sources.files import read_stopwords, read_token_docs
 from termloom.sources.store import Store, Update, updating
 from termloom.sources.tables import read_table, stream_table
@@ -39,13 +39,13 @@ def stream_query_alerts(
 
     def step(batch: DataFrame, update: Update) -> None:
         new = unseen(batch, update.get("alerts"), "change_id", "loaded_at")
-        postings = term_counts(tokenize(new, ignored))
-        weights = to_unit_length(load_idf(update).weigh(postings), ["change_id"])
+        model = load_idf(update)
+        weights = model.spell_out(model.weigh_documents(tokenize(new, ignored)))
         alerts = (
             Lookup.of(keyword_vectors(read_table(update.spark, queries, "query_files")))
             .join(weights, "term")
             .groupBy("change_id", "query_id", "file_name", "loaded_at")
-            .agg(F.sum(F.col("weight") * F.col("query_weight")).alias("score"))
+            .agg(F.sum(F.col("unit_weight") * F.col("query_weight")).alias("score"))
             .where(comparable("score") >= threshold)
         )
         update.append("alerts", alerts)

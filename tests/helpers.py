@@ -68,6 +68,27 @@ def settings(spark, options):
                 spark.conf.set(name, value)
 
 
+def executed_steps(result):
+    """Compute a DataFrame, and list the nodes of the physical plan that it ended up with."""
+    result.collect()
+    pending, steps = [result._jdf.queryExecution().executedPlan()], []
+    while pending:
+        steps.append(step := pending.pop())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        else:
+            pending += map(step.children().apply, range(step.children().size()))
+    return steps
+
+
+def shuffled_rows(result):
+    """Compute a DataFrame, and list how many rows each of its shuffles moved."""
+    exchanges = [step for step in executed_steps(result) if step.nodeName() == "Exchange"]
+    return [step.metrics().apply("shuffleRecordsWritten").value() for step in exchanges]
+
+
 def assert_rows(actual, expected):
     """Assert that two bags of rows are equal, with floats compared to nine digits."""
     left, right = (sorted(map(_plain, _rows(side)), key=_order) for side in (actual, expected))

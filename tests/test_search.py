@@ -7,7 +7,7 @@ import pytest
 
 from termloom.jobs import search as search_jobs
 from termloom.operators import batch_search, search, snippets, spelling
-from termloom.operators.tfidf import VectorSpace
+from termloom.operators.tfidf import IdfModel, VectorSpace
 from termloom.plans import saved_queries, sql
 from termloom.plans import search as search_plans
 from tests import brute_force
@@ -110,18 +110,18 @@ def test_score_bounds_spare_work_but_lose_no_hit(spark, monkeypatch, n_common, m
     texts = [["kw", *(f"a{i}-{n}" for n in range(12))] for i in range(10)]
     texts += [["kw", *[f"b{i}-{n}" for n in range(10)] * 10] for i in range(150)]
     texts += [[f"c{i}"] for i in range(3000)]
-    space = VectorSpace.of(frame(spark, "id bigint, tokens array<string>", enumerate(texts)), "id")
+    corpus = frame(spark, "id bigint, tokens array<string>", enumerate(texts))
     queries = frame(spark, "query_id bigint, text string", [(1, "kw")])
-    expected = batch_search.search_keywords(space, queries).collect()
+    expected = batch_search.search_keywords(VectorSpace.of(corpus, "id"), queries).collect()
 
-    weighed, over_norms = [], batch_search._over_norms
+    weighed, weigh_bags = [], IdfModel.weigh_bags
 
-    def counting(products, part):
-        weighed.append(part.bags.count())
-        return over_norms(products, part)
+    def counting(model, bags):
+        weighed.append(bags.count())
+        return weigh_bags(model, bags)
 
-    monkeypatch.setattr(batch_search, "_over_norms", counting)
-    assert_rows(batch_search.search_with_bounds(space, queries, n_common=n_common), expected)
+    monkeypatch.setattr(IdfModel, "weigh_bags", counting)
+    assert_rows(batch_search.search_with_bounds(corpus, "id", queries, n_common=n_common), expected)
     assert sorted(row.id for row in expected) == list(range(10)) and sum(weighed) <= most_weighed
 
 

@@ -24,13 +24,14 @@ def test_weights_in_all_three_forms(spark):
         ("fir", 1, 1, 0.477121255, 0.477121255, 1.533463425, 0.855364246),
     ]
     assert_rows(second, expected)
+    assert_rows(space.postings.where("id = 2").drop("id"), expected)
 
 
 def test_a_vector_of_universal_terms_stays_zero(spark):
     space = tfidf.VectorSpace.of(frame(spark, SCHEMA, [(1, ["all"]), (2, ["all", "own"])]), "id")
     weights = space.unit_weights.select("id", "term", "weight")
     assert_rows(weights, [(1, "all", 0.0), (2, "all", 0.0), (2, "own", 1.0)])
-    assert_rows(space.bags.where(space.has_weight()).select("id"), [(2,)])
+    assert_rows(space.bags.where("norm > 0").select("id"), [(2,)])
 
 
 def test_an_empty_corpus_gives_an_empty_model(spark):
