@@ -43,6 +43,7 @@ JOBS: tuple[Callable[..., DataFrame | tuple[DataFrame, ...]], ...] = (
     search.search_with_snippets,
     search.search_one_hot,
     search.search_named_documents,
+    search.search_listed_documents,
     vectors.sparse_vectors,
     vectors.dense_vectors,
     vectors.fit_idf,

@@ -12,7 +12,7 @@ from termloom.jobs.corpus import clean_corpus
 from termloom.operators import search, snippets
 from termloom.operators.corpus import clean, tokenize_cleaned
 from termloom.runtime import materialize
-from termloom.sources.files import read_corpus, read_query, read_stopwords
+from termloom.sources.files import Names, read_corpus, read_names, read_query, read_stopwords
 from termloom.sources.sinks import output_folder, read_back, write_ranking
 from termloom.sources.tables import is_table
 
@@ -65,10 +65,27 @@ def search_named_documents(
     spark: SparkSession, corpus: str, stopwords: str, query: Query, names: Sequence[str]
 ) -> DataFrame:
     """Clean the named files and rank all of them, as a corpus of their own, by one-hot cosine."""
+    return _search_among(spark, corpus, stopwords, query, names, len(names))
+
+
+def search_listed_documents(
+    spark: SparkSession, corpus: str, stopwords: str, query: Query, name_list: str, k: int = 10
+) -> DataFrame:
+    """Clean the files on a list of any length, and find their ``k`` best by one-hot cosine.
+
+    ``name_list`` is a file with one name per line, or any table with a column ``file_name``. The
+    listed files are a corpus of their own, and of a folder no others are read.
+    """
+    return _search_among(spark, corpus, stopwords, query, read_names(spark, name_list), k)
+
+
+def _search_among(
+    spark: SparkSession, corpus: str, stopwords: str, query: Query, names: Names, k: int
+) -> DataFrame:
     ignored = read_stopwords(spark, stopwords)
     cleaned = clean(read_corpus(spark, corpus, names), ignored)
     tokenized = materialize(tokenize_cleaned(cleaned, ignored))
-    return search.search_tokenized(tokenized, "file_name", read_query(spark, query), len(names))
+    return search.search_tokenized(tokenized, "file_name", read_query(spark, query), k)
 
 
 def _read_once(spark: SparkSession, corpus: str) -> DataFrame:

@@ -45,6 +45,14 @@ def search_named_documents(
     return jobs.search_named_documents(spark, *_corpus_paths(data_dir), words, names)
 
 
+def search_labelled_documents(
+    spark: SparkSession, data_dir: str, words: Words = NEWS_QUERY
+) -> DataFrame:
+    """The ten best of the news files that editors have labelled, as a corpus of their own."""
+    (labels,) = inputs.paths(data_dir, "news_labels")
+    return jobs.search_listed_documents(spark, *_corpus_paths(data_dir), words, labels)
+
+
 def score_all_documents(
     spark: SparkSession, data_dir: str, words: Words = UNTIDY_QUERY
 ) -> DataFrame:

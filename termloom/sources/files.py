@@ -6,7 +6,7 @@ they take the table that holds the same content instead.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions import text
@@ -14,36 +14,39 @@ from termloom.functions.arrays import is_among
 from termloom.operators.corpus import accept_tokens, document_lines
 from termloom.operators.skew import Lookup
 from termloom.operators.stopwords import Stopwords
-from termloom.runtime import materialize, spread
-from termloom.sources.paths import FilePath, escape_glob
+from termloom.runtime import byte_setting, has_few_splits, materialize, partition_by, spread
+from termloom.sources.folders import read_folder
 from termloom.sources.tables import is_table, read_table
 
+Names = Sequence[str] | DataFrame
+
 STOPWORDS_IN_MEMORY = 10_000
 
+# The endings of the compressed formats that Spark reads but cannot split.
+_UNSPLITTABLE = r"\.(gz|gzip|zst|zstd|deflate|lz4|snappy)\z"
+_USUAL_COMPRESSION = 4
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per row, without its LF, CR or CRLF, from text files or a corpus table."""
     if is_table(path):
         return document_lines(read_corpus(spark, path)).select("line")
-    return spread(spark.read.text(path).select(F.col("value").alias("line")))
+    return _scan_lines(spark, path).select("line")
 
 
 def read_corpus(
-    spark: SparkSession,
-    path: str,
-    names: Sequence[str] | None = None,
-    with_times: bool = False,
-    with_empty: bool = True,
+    spark: SparkSession, path: str, names: Names | None = None, with_times: bool = False
 ) -> DataFrame:
     """One ``file_name, text`` row per document, from a folder of UTF-8 files or a corpus table.
 
-    With ``names``, only those of them that exist are read, and the folder is not listed.
-    ``with_times`` adds ``modified_at``. A folder's empty files are documents too, unless
-    ``with_empty`` is off. As is Spark's custom, its names that start with ``.`` or ``_`` are
-    passed over.
+    With ``names``, a list or a one-column table of any length, only those of them that exist are
+    read, each once. ``with_times`` adds ``modified_at``. For what counts as a document of a
+    folder, see :func:`termloom.sources.folders.read_folder`.
     """
-    if not is_table(path):
-        documents = _read_folder(spark, path, names, with_times, with_empty)
+    if isinstance(names, DataFrame):
+        documents = _read_listed(spark, path, names)
+    elif not is_table(path):
+        documents = read_folder(spark, path, None if names is None else set(names))
     elif names is None:
         documents = spread(read_table(spark, path, "news_files"), "file_name")
     else:
@@ -51,6 +54,13 @@ def read_corpus(
     return documents if with_times else documents.drop("modified_at")
 
 
+def read_names(spark: SparkSession, path: str) -> DataFrame:
+    """A ``file_name`` per line of text files, or that column of any table."""
+    if is_table(path):
+        return spark.read.schema("file_name string").parquet(path)
+    return spark.read.text(path).toDF("file_name")
+
+
 def read_token_docs(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of ``doc_id, tokens`` as a tokenized corpus."""
     return accept_tokens(spread(read_table(spark, path, "token_docs"), "doc_id"))
@@ -67,7 +77,7 @@ def read_named_dump(spark: SparkSession, path: str) -> DataFrame:
     """A dump as ``file_name, line``."""
     if is_table(path):
         return read_numbered_dump(spark, path).drop("line_id")
-    return spread(spark.read.text(path).select(_file_name(), F.col("value").alias("line")))
+    return _scan_lines(spark, path).select("file_name", "line")
 
 
 def read_numbered_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -78,14 +88,7 @@ def read_numbered_dump(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table(path):
         return spread(read_table(spark, path, "review_lines"), "line_id")
-    scan = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        _file_name(),
-        F.col("value").alias("line"),
-    )
-    lines = materialize(spread(scan, "row"))
+    lines = materialize(_scan_lines(spark, path))
     last_line = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - 1
     shifts = Lookup.of(
         lines.groupBy("file", "split")
@@ -117,55 +120,33 @@ def read_query(spark: SparkSession, query: str | Sequence[str]) -> list[str]:
     return row[0] if row else []
 
 
-def _file_name() -> Column:
-    return _unquoted("_metadata.file_name").alias("file_name")
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of text files with its ``file`` and ``file_name``, spread evenly over tasks.
 
-
-def _unquoted(path: str) -> Column:
-    # The path is percent-encoded, but a plus sign in it stands for itself.
-    return F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    ``row`` rises by one from line to line within a file's ``split``. A compressed file that cannot
+    be split is unpacked by one task; if it is large, its lines are dealt out at once, so that many
+    tasks parse them. The lines of all other files stay where they are read.
+    """
+    scan = spark.read.text(path)
+    columns = (
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        # The name is percent-encoded, but a plus sign in it stands for itself.
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.col("value").alias("line"),
+    )
+    most_packed = byte_setting(spark, "spark.sql.files.maxPartitionBytes") // _USUAL_COMPRESSION
+    is_packed = F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+    # A condition on these fields selects whole files when the scan is planned; none is read twice.
+    is_heavy = (is_packed & (F.col("_metadata.file_size") > most_packed)) | has_few_splits(scan)
+    dealt = partition_by(scan.where(is_heavy).select(*columns), "row")
+    return scan.where(~is_heavy).select(*columns).union(dealt)
 
 
-def _read_folder(
-    spark: SparkSession,
-    folder: str,
-    names: Sequence[str] | None,
-    with_times: bool,
-    with_empty: bool,
-) -> DataFrame:
-    paths = [folder]
-    if names is not None:
-        files = [FilePath(spark, f"{folder}/{name}") for name in sorted(set(names))]
-        paths = [escape_glob(str(file)) for file in files if file.exists()]
-    scan = spark.read.format("binaryFile").load(paths)
-    documents = scan.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("text"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    if with_empty:
-        empty = _empty_files(scan, documents, with_times)
-        documents = documents.unionByName(empty, allowMissingColumns=True)
-    in_utc = F.convert_timezone(None, F.lit("UTC"), "modified_at")
-    return documents.withColumn("modified_at", in_utc).where(~F.col("file_name").rlike(r"\A[._]"))
-
-
-def _empty_files(scan: DataFrame, filled: DataFrame, with_times: bool) -> DataFrame:
-    """Spark lists empty files, but its scans give no row for them. This makes those rows."""
-    spark = scan.sparkSession
-    named = _listing(scan).withColumn("file_name", F.substring_index("path", "/", -1))
-    empty = named.join(filled, "file_name", "left_anti")
-    if not with_times:
-        return materialize(empty.select("file_name", F.lit("").alias("text")))
-    # Python tasks cannot reach every file system that Spark can, so the session fetches the times.
-    rows = [(x.file_name, "", FilePath(spark, x.path).modified_at()) for x in empty.collect()]
-    return spark.createDataFrame(rows, filled.schema)
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file of a scan. The list stays in the JVM, which holds it anyway."""
-    spark = scan.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_strings).toDF(), spark)
-    return listed.select(_unquoted("value").alias("path"))
+def _read_listed(spark: SparkSession, path: str, listed: DataFrame) -> DataFrame:
+    names = Lookup.of(listed.toDF("file_name").dropna().distinct())
+    if not is_table(path):
+        return read_folder(spark, path, (name for (name,) in names.table.toLocalIterator()))
+    likely = names.prune(read_table(spark, path, "news_files"), "file_name")
+    return spread(likely, "file_name").join(names.hinted, "file_name", "left_semi")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from datetime import datetime, timezone
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,12 +15,33 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
+class ListedFile(NamedTuple):
+    """A file with its size, and when it was last written."""
+
+    path: str
+    n_bytes: int
+    modified_at: datetime
+
+    @classmethod
+    def of(cls, status: Any) -> ListedFile | None:
+        """What a Hadoop ``FileStatus`` says; None if it is that of a folder."""
+        if not status.isFile():
+            return None
+        modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+        return cls(status.getPath().toString(), status.getLen(), modified_at)
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
 class FilePath:
     """A path on whichever file system the session resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._spark, self._parse = spark, spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._parse(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -36,10 +59,17 @@ class FilePath:
         """The size of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def modified_at(self) -> datetime:
-        """When the file was last written."""
-        milliseconds = self._files.getFileStatus(self._path).getModificationTime()
-        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+    def files(self) -> Iterator[ListedFile]:
+        """The files of this folder. File systems that can do so list them a page at a time."""
+        listing = self._files.listStatusIterator(self._path)
+        while listing.hasNext():
+            if file := ListedFile.of(listing.next()):
+                yield file
+
+    def file_named(self, name: str) -> ListedFile | None:
+        """The file of this folder that has that name, if any."""
+        path = self._parse(f"{self}/{name}")
+        return ListedFile.of(self._files.getFileStatus(path)) if self._files.exists(path) else None
 
     def read_text(self) -> str:
         """Read a small UTF-8 file."""

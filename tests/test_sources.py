@@ -2,18 +2,29 @@
 
 import gzip
 import os
+import threading
 from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.jobs.corpus import ingest_corpus
 from termloom.plans import corpus, saved_queries, search
-from termloom.sources import files, sinks
+from termloom.sources import files, folders, sinks
+from termloom.sources.paths import FilePath
 from termloom.sources.store import Store, updating
-from tests.helpers import assert_rows, frame, settings, write_files
+from tests.helpers import (
+    assert_rows,
+    executed_steps,
+    frame,
+    settings,
+    shuffled_rows,
+    write_files,
+    write_table,
+)
 
 
 def test_a_folder_gives_exact_names_and_whole_texts(spark, tmp_path):
@@ -28,14 +39,66 @@ def test_a_folder_gives_exact_names_and_whole_texts(spark, tmp_path):
     assert files.read_corpus(spark, folder, ["missing"]).count() == 0
 
 
-def test_a_folder_is_read_without_bringing_its_files_into_python(spark, tmp_path, monkeypatch):
-    contents = {"full": "text", "empty": "", "also empty": ""}
+def test_a_large_folder_is_listed_and_read_in_parts(spark, tmp_path, monkeypatch):
+    contents = {f"{number}.txt": "text" * (number % 4) for number in range(25)}
     folder = write_files(tmp_path, contents)
-    with monkeypatch.context() as patch:
-        for method in ("inputFiles", "collect"):
-            patch.setattr(type(spark.range(0)), method, lambda _: pytest.fail("files were fetched"))
-        documents = files.read_corpus(spark, folder)
-    assert_rows(documents, contents.items())
+    write_files(tmp_path / "subfolder", {"inner.txt": "no document"})
+    listed, progress, list_files, read_part = [], [], FilePath.files, folders._read_part
+
+    def listing(path):
+        return (listed.append(file) or file for file in list_files(path))
+
+    def reading(session, part):
+        progress.append((len(listed), len(part)))
+        return read_part(session, part)
+
+    monkeypatch.setattr(folders, "FILES_PER_PART", 10)
+    monkeypatch.setattr(FilePath, "files", listing)
+    monkeypatch.setattr(folders, "_read_part", reading)
+    assert_rows(files.read_corpus(spark, folder), contents.items())
+    assert progress == [(10, 10), (20, 10), (25, 5)]
+
+
+@pytest.mark.usefixtures("any_scale")
+def test_names_may_come_as_a_table(spark, tmp_path, monkeypatch):
+    contents = {f"{number}.txt": "text" * (number % 4) for number in range(30)}
+    folder = write_files(tmp_path / "corpus", contents)
+    table = write_table(tmp_path / "corpus.parquet", "news_files", contents.items())
+    wanted = [*contents][::2]
+    write_files(tmp_path, {"names": "\r\n".join([*wanted, "0.txt", "missing", "", "../names"])})
+    names = files.read_names(spark, f"{tmp_path}/names").union(spark.sql("SELECT string(NULL)"))
+    monkeypatch.setattr(folders, "FILES_PER_PART", 10)
+    monkeypatch.setattr(FilePath, "files", lambda _: pytest.fail("the folder was listed"))
+    for corpus_path in (folder, table):
+        assert_rows(files.read_corpus(spark, corpus_path, names), [(x, contents[x]) for x in wanted])
+
+
+def test_named_files_are_looked_up_side_by_side(spark, tmp_path, monkeypatch):
+    contents = dict.fromkeys("abcd", "text")
+    all_asking, file_named = threading.Barrier(len(contents), timeout=20), FilePath.file_named
+
+    def waiting(path, name):
+        all_asking.wait()
+        return file_named(path, name)
+
+    monkeypatch.setattr(FilePath, "file_named", waiting)
+    assert files.read_corpus(spark, write_files(tmp_path, contents), [*contents]).count() == 4
+
+
+def test_one_huge_gzip_among_many_files_is_parsed_by_many_tasks(spark, tmp_path):
+    lines = {f"{number}.json": ["plain"] for number in range(2 * os.cpu_count())}
+    lines |= {"small.json.gz": ["packed"] * 5, "huge.json.gz": list(map(str, range(40_000)))}
+    texts = {name: "\n".join(own).encode() for name, own in lines.items()}
+    packed = {name: gzip.compress(texts[name]) for name in texts if name.endswith(".gz")}
+    folder = write_files(tmp_path, texts | packed)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        dump = files.read_named_dump(spark, folder)
+        assert shuffled_rows(dump) == [40_000]
+        scans = [step for step in executed_steps(dump) if step.nodeName().startswith("Scan")]
+        assert sum(scan.metrics().apply("numFiles").value() for scan in scans) == len(lines)
+        assert dump.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+        expected = [(i, name, line) for name, own in lines.items() for i, line in enumerate(own)]
+        assert_rows(files.read_numbered_dump(spark, folder), expected)
 
 
 def test_empty_files_have_times_on_request(spark, tmp_path):
@@ -45,8 +108,7 @@ def test_empty_files_have_times_on_request(spark, tmp_path):
     assert empty.collect() == [("empty %41+", "", datetime(1970, 1, 2))]
 
 
-def test_ingesting_does_not_look_for_empty_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "_empty_files", lambda *_: pytest.fail("they would be dropped"))
+def test_ingesting_leaves_empty_files_out(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"full": "text", "empty": ""})
     assert_rows(ingest_corpus(spark, folder, f"{tmp_path}/out"), [("full", "text", 4)])
 
