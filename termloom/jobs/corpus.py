@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.changes import original_versions, winning_changes
+from termloom.operators.changes import newest_versions, original_versions, winning_changes
 from termloom.operators.corpus import clean
 from termloom.operators.term_stats import count_words
 from termloom.sources.files import read_corpus, read_lines, read_stopwords
 from termloom.sources.sinks import output_folder, read_back, write_rows
-from termloom.sources.store import Store, updating
+from termloom.sources.store import read_resolved, updating
 from termloom.sources.tables import read_table
 
 
@@ -69,21 +69,27 @@ def clean_corpus(
 
 
 def merge_cleaned_corpus(
-    spark: SparkSession, corpus: str, changes: str, stopwords: str, store: str
+    spark: SparkSession,
+    corpus: str,
+    changes: str,
+    stopwords: str,
+    store: str,
+    compact: bool = False,
 ) -> DataFrame:
     """Apply a table of new, changed and removed files to a stored cleaned corpus.
 
     The corpus table is read only to start an empty store. After that, just the changes that win
-    are cleaned and written.
+    are cleaned and appended. ``compact`` then rewrites the store without superseded versions.
     """
     ignored = read_stopwords(spark, stopwords)
     with updating(spark, store) as update:
         if "documents" not in update:
             files = read_corpus(spark, corpus, with_times=True)
-            update.write("documents", clean(original_versions(files), ignored), ["file_name"])
+            cleaned = clean(original_versions(files), ignored)
+            update.write("documents", cleaned, lookup_by="file_name")
     with updating(spark, store) as update:
         arrived = read_table(spark, changes, "news_changes")
         winners = winning_changes(arrived, update.read("documents"))
-        update.upsert("documents", clean(winners, ignored), ["file_name"])
-    current = Store(spark, store).read("documents").where(~F.col("removed"))
+        update.append("documents", clean(winners, ignored))
+    current = read_resolved(update, "documents", newest_versions, compact).where(~F.col("removed"))
     return current.select("file_name", "change_id", "cleaned")

@@ -5,6 +5,8 @@ change id and so loses a tie. A removal stays on record as a version with ``remo
 an older change that arrives later cannot bring the file back.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,15 +34,35 @@ def touched_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return touched.prune(stored, "file_name").join(touched.hinted, "file_name", "left_semi")
 
 
+def summed(amounts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add up what batches have appended for each ``key``, in all other columns."""
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in key]
+    return amounts.groupBy(*key).agg(*sums)
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Drop the versions of a file that a later batch has superseded.
+
+    Only names and times are grouped, so the other columns stay in place while few files changed.
+    """
+    changed = Lookup.of(
+        versions.groupBy("file_name")
+        .agg(F.max(_version()).alias("newest"), F.count("*").alias("n_versions"))
+        .where("n_versions > 1")
+    )
+    is_newest = F.coalesce(F.col("newest") == _version(), F.lit(True))
+    marked = versions.join(changed.hinted, "file_name", "left")
+    return marked.where(is_newest).select(versions.columns)
+
+
 def winning_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each file's newest change, as a version with ``text``, if it is newer than the stored one.
+    """Each file's newest change, as a version with ``text``, if it is newer than all stored ones.
 
     Applying the result and asking again gives nothing, which makes every merge repeatable.
     """
     order = [F.desc("changed_at"), F.desc("change_id")]
-    current = touched_versions(changes, stored).select(
-        "file_name", _version().alias("stored_version")
-    )
+    newest = F.max(_version()).alias("stored_version")
+    current = touched_versions(changes, stored).groupBy("file_name").agg(newest)
     return (
         top_k_per_group(changes, ["file_name"], order, 1)
         .join(current, "file_name", "left")

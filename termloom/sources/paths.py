@@ -55,10 +55,6 @@ class FilePath:
         """Whether a file or folder is here."""
         return self._files.exists(self._path)
 
-    def n_bytes(self) -> int:
-        """The size of all files at or below this path."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def files(self) -> Iterator[ListedFile]:
         """The files of this folder. File systems that can do so list them a page at a time."""
         listing = self._files.listStatusIterator(self._path)

@@ -3,24 +3,25 @@
 Data is always written to new folders. A numbered JSON manifest then names the folders that make up
 each table, and its appearance is the commit. A run that stops early has changed nothing that
 readers see, and what a reader has opened never changes under it. A store has one writer at a time.
+
+The store gives back the rows that were put in. Where appended rows add up or supersede each other,
+the job that owns the table resolves them with a grouping of its own.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.sources.paths import FilePath, escape_glob
 
-# A table with more appended folders than this has its smaller half merged into one.
-MAX_FOLDERS = 32
+Resolver = Callable[[DataFrame], DataFrame]
+
 # Parquet's options for a Bloom filter on one column, as small as the row group's values allow.
 _KEY_FILTER = {
     "parquet.bloom.filter.enabled#{}": "true",
@@ -33,16 +34,11 @@ _KEY_FILTER = {
 
 @dataclass
 class _Table:
-    """A manifest's entry. Rows in an ``overlay`` folder hide earlier ones with the same ``key``.
-
-    In a ``summed`` table, the rows that its folders have for a key add up instead.
-    """
+    """A manifest's entry, with the ``options`` that the table's files are written with."""
 
     schema: dict[str, Any]
     folders: list[str]
-    overlay: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    summed: bool = False
+    options: dict[str, str]
 
 
 class Store:
@@ -66,12 +62,8 @@ class Store:
         if name not in self:
             raise FileNotFoundError(f"the store at {self.root} has no table {name!r}")
         table = self._tables[name]
-        rows = self._combined(table, table.folders)
-        if table.overlay:
-            changed = self._scan(table, table.overlay)
-            kept = rows.join(changed, table.key, "left_anti").select(rows.columns)
-            return kept.union(self._newest(table, table.overlay))
-        return rows
+        paths = [escape_glob(f"{self.root}/{folder}") for folder in table.folders]
+        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
 
     def get(self, name: str) -> DataFrame | None:
         """The rows of a table, or None if it has never been written."""
@@ -79,33 +71,7 @@ class Store:
 
     def live_folders(self) -> list[str]:
         """The data folders in use. Housekeeping may expire others once their readers are done."""
-        tables = self._tables.values()
-        return [f"{self.root}/{name}" for table in tables for name in table.folders + table.overlay]
-
-    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        paths = [escape_glob(f"{self.root}/{folder}") for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
-
-    def _combined(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(table, folders)
-        if not table.summed or len(folders) == 1:
-            return rows
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in table.key]
-        return rows.groupBy(*table.key).agg(*sums).select(rows.columns)
-
-    def _newest(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        """Each key's row from the last of these folders that has one."""
-        if len(folders) == 1:
-            return self._scan(table, folders)
-        parts = (
-            self._scan(table, [folder]).select(*table.key, F.struct("*").alias("row"), F.lit(age))
-            for age, folder in enumerate(reversed(folders))
-        )
-        versions = reduce(DataFrame.union, parts).toDF(*table.key, "_row", "_age")
-        newest = versions.groupBy(*table.key).agg(F.expr("min_by(_row, _age) _row"))
-        # The key is taken from the grouping, so that a filter on it reaches the scans.
-        names = StructType.fromJson(table.schema).names
-        return newest.select(*(x if x in table.key else F.col("_row")[x].alias(x) for x in names))
+        return [f"{self.root}/{name}" for table in self._tables.values() for name in table.folders]
 
     def _manifest(self, version: int) -> FilePath:
         return FilePath(self.spark, f"{self.root}/commits/{version:010d}.json")
@@ -128,54 +94,29 @@ class Update(Store):
         super().__init__(spark, root)
         self._opened_with = self._as_json()
 
-    def write(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+    def write(self, name: str, rows: DataFrame, lookup_by: str | None = None) -> None:
         """Replace the content of a table.
 
-        The columns of ``key`` get Parquet Bloom filters, so that a scan for a few of their values
+        The column ``lookup_by`` gets Parquet Bloom filters, so that a scan for a few of its values
         skips the row groups that hold none.
         """
-        table = _Table(rows.schema.jsonValue(), [self._put(name, rows, key)], key=list(key))
-        self._tables[name] = table
+        options = {key.format(lookup_by): value for key, value in _KEY_FILTER.items()}
+        self._tables[name] = _Table(rows.schema.jsonValue(), [], options if lookup_by else {})
+        self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), []))
-        table.folders.append(self._put(name, rows))
-        if len(table.folders) > MAX_FOLDERS:
-            by_size = sorted(table.folders, key=self._n_bytes, reverse=True)
-            large, small = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-            table.folders = [*large, self._put(name, self._combined(table, small))]
-
-    def add(self, name: str, sums: DataFrame, key: Sequence[str]) -> None:
-        """Add one row of bigints and doubles per ``key`` to a table's, without reading those.
-
-        The amounts are appended, and summed up when the table is read or its folders are merged.
-        """
-        if name in self and self._tables[name].overlay:
-            self.write(name, self.read(name))
-        table = self._tables.setdefault(name, _Table(sums.schema.jsonValue(), []))
-        table.key, table.summed = list(key), True
-        self.append(name, sums)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by a non-null ``key``, without rewriting the others.
+        """Add rows to a table, without reading or rewriting those that it has."""
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), [], {}))
+        folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.options(**table.options).parquet(f"{self.root}/{folder}")
+        table.folders.append(folder)
 
-        Each call adds just its own rows to an overlay that hides their stored counterparts. The
-        table is rewritten only once the overlay has grown to half its size.
-        """
-        if name not in self:
-            self.write(name, rows, key)
-            return
-        table = self._tables[name]
-        table.overlay, table.key = [*table.overlay, self._put(name, rows, key)], list(key)
-        if 2 * self._n_bytes(*table.overlay) > self._n_bytes(*table.folders):
-            self.write(name, self.read(name), key)
-        elif len(table.overlay) > MAX_FOLDERS:
-            # A folder is merged with the newer ones only once these have caught up with its size.
-            sizes = [self._n_bytes(folder) for folder in table.overlay]
-            first = next((i for i, n in enumerate(sizes) if n <= sum(sizes[i + 1 :])), -2)
-            merged = self._newest(table, table.overlay[first:])
-            table.overlay[first:] = [self._put(name, merged, key)]
+    def compact(self, **resolvers: Resolver) -> None:
+        """Rewrite every table of several folders as one, a named table by way of its resolver."""
+        for name, table in self._tables.items():
+            if len(table.folders) > 1:
+                rows, table.folders = self.read(name), []
+                self.append(name, resolvers[name](rows) if name in resolvers else rows)
 
     def commit(self) -> None:
         """Publish the changes, if there are any. Fails if another writer has committed since."""
@@ -185,15 +126,6 @@ class Update(Store):
             draft.write_text(self._as_json())
             draft.rename(manifest)
 
-    def _put(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> str:
-        folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        options = {x.format(column): value for column in key for x, value in _KEY_FILTER.items()}
-        rows.write.options(**options).parquet(f"{self.root}/{folder}")
-        return folder
-
-    def _n_bytes(self, *folders: str) -> int:
-        return sum(FilePath(self.spark, f"{self.root}/{folder}").n_bytes() for folder in folders)
-
     def _as_json(self) -> str:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return json.dumps({"tables": tables, "properties": self.properties}, indent=1)
@@ -205,3 +137,12 @@ def updating(spark: SparkSession, root: str) -> Iterator[Update]:
     update = Update(spark, root)
     yield update
     update.commit()
+
+
+def read_resolved(store: Store, name: str, resolver: Resolver, compact: bool = False) -> DataFrame:
+    """A table as ``resolver`` makes it. With ``compact``, that also replaces the appended rows."""
+    if not compact:
+        return resolver(store.read(name))
+    with updating(store.spark, store.root) as update:
+        update.compact(**{name: resolver})
+    return resolver(update.read(name))

@@ -1,14 +1,22 @@
 """Keep word counts and document frequencies current while files arrive and change.
 
 A vocabulary grows without bound, so these sums live in stored tables and not in the stream's own
-state. A batch appends what it adds to them without reading them; the store sums the amounts up.
+state. A batch appends what it adds to them without reading them; reading sums the amounts up.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import idf
-from termloom.operators.changes import original_versions, touched_versions, winning_changes
+from termloom.operators.changes import (
+    newest_versions,
+    original_versions,
+    summed,
+    touched_versions,
+    winning_changes,
+)
 from termloom.operators.corpus import document_lines, tokenize
 from termloom.operators.term_stats import count_words
 from termloom.runtime import materialize, spread
@@ -24,18 +32,21 @@ def stream_word_count(
     store: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep the table ``counts`` current while text files, or parts of a corpus table, arrive."""
 
     def step(batch: DataFrame, update: Update) -> None:
         lines = document_lines(spread(batch, "file_name")) if is_table(files) else spread(batch)
-        update.add("counts", count_words(lines), ["word"])
+        update.append("counts", count_words(lines))
 
     if is_table(files):
         stream = stream_table(spark, files, "news_files", files_per_batch)
     else:
         stream = stream_files(spark, files, "text", "line string", files_per_batch)
-    return runner.run(stream, store, step, interval).read("counts")
+    by_word = partial(summed, key=["word"])
+    result = runner.run(stream, store, step, interval, compact, counts=by_word)
+    return by_word(result.read("counts"))
 
 
 def stream_document_frequency(
@@ -46,6 +57,7 @@ def stream_document_frequency(
     store: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep a corpus's IDF table current while its files are added, changed and removed.
 
@@ -60,21 +72,26 @@ def stream_document_frequency(
     def step(batch: DataFrame, update: Update) -> None:
         stored = update.read("documents")
         new = materialize(with_terms(winning_changes(batch, stored)))
-        old = touched_versions(new, stored)
+        old = newest_versions(touched_versions(new, stored))
         _tally(update, _signed(new, 1).unionByName(_signed(old, -1)))
-        update.upsert("documents", new, ["file_name"])
+        update.append("documents", new)
 
     with updating(spark, store) as update:
         if "documents" not in update:
             files = read_corpus(spark, corpus, with_times=True)
-            update.write("documents", with_terms(original_versions(files)), ["file_name"])
+            update.write("documents", with_terms(original_versions(files)), lookup_by="file_name")
             _tally(update, _signed(update.read("documents"), 1))
     stream = stream_table(spark, changes, "news_changes", files_per_batch)
-    result = runner.run(stream, store, step, interval)
-    in_use = result.read("frequencies").where(F.col("df") > 0)
+    resolvers = {"documents": newest_versions, "frequencies": _terms_in_use}
+    result = runner.run(stream, store, step, interval, compact, **resolvers)
+    in_use = _terms_in_use(result.read("frequencies"))
     return in_use.withColumn("idf", idf(result.properties["n_docs"], F.col("df")))
 
 
+def _terms_in_use(moves: DataFrame) -> DataFrame:
+    return summed(moves, ["term"]).where(F.col("df") > 0)
+
+
 def _signed(versions: DataFrame, sign: int) -> DataFrame:
     return versions.where(~F.col("removed")).select("tokens", F.lit(sign).alias("sign"))
 
@@ -87,6 +104,6 @@ def _tally(update: Update, documents: DataFrame) -> None:
         .agg(F.sum("sign").alias("df"))
         .where(F.col("df") != 0)
     )
-    update.add("frequencies", moves, ["term"])
+    update.append("frequencies", moves)
     gained = documents.agg(F.sum("sign")).first()[0] or 0
     update.properties["n_docs"] = update.properties.get("n_docs", 0) + gained

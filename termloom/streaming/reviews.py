@@ -1,9 +1,11 @@
 """Keep product rankings and daily figures current while reviews arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.changes import unseen
+from termloom.operators.changes import summed, unseen
 from termloom.operators.reviews import avg_rating, review_totals, top_reviewed
 from termloom.operators.skew import Lookup
 from termloom.runtime import materialize
@@ -22,6 +24,7 @@ def stream_top_reviewed_products(
     k: int = 10,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep a ``ranking`` of the most-reviewed priced products current.
 
@@ -32,19 +35,20 @@ def stream_top_reviewed_products(
 
     def step(batch: DataFrame, update: Update) -> None:
         changed, catalogue = materialize(batch), read_table(update.spark, products, "products")
-        update.upsert("totals", changed, ["asin"])
+        update.append("totals", changed)
         prices = str(catalogue.agg(F.sum(F.xxhash64("asin", "price").cast("dec(38)"))).first()[0])
         if update.properties.get("prices") == prices:
             earlier = update.read("leaders").join(changed, "asin", "left_anti")
             rivals = Lookup.of(earlier.unionByName(changed))
         else:
-            rivals = Lookup.of(update.read("totals"))
+            rivals = Lookup.of(_latest_totals(update.read("totals")))
         update.write("ranking", top_reviewed(rivals.table, rivals.prefilter(catalogue, "asin"), k))
         update.write("leaders", rivals.table.join(update.read("ranking"), "asin", "left_semi"))
         update.properties["prices"] = prices
 
     stream = stream_table(spark, reviews, "reviews", files_per_batch).dropna(subset=["asin"])
-    return runner.run(review_totals(stream, "asin"), store, step, interval).read("ranking")
+    totals = review_totals(stream, "asin")
+    return runner.run(totals, store, step, interval, compact, totals=_latest_totals).read("ranking")
 
 
 def stream_daily_review_stats(
@@ -54,6 +58,7 @@ def stream_daily_review_stats(
     late_hours: int = 168,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep review counts and mean ratings per day and product, counting redelivered reviews once.
 
@@ -68,7 +73,7 @@ def stream_daily_review_stats(
         update.append("seen", new.select("review_id", "loaded_at"))
         update.append("late", new.where(F.col("late").isNotNull()).select("late.*"))
         on_time = new.where(F.col("late").isNull()).dropna(subset=_DAILY_KEY)
-        update.add("daily", review_totals(on_time, *_DAILY_KEY), _DAILY_KEY)
+        update.append("daily", review_totals(on_time, *_DAILY_KEY))
 
     # Only late reviews are kept whole; the texts of all others stay out of the shuffle.
     stream = stream_table(spark, reviews, "reviews", files_per_batch).select(
@@ -79,5 +84,12 @@ def stream_daily_review_stats(
         "overall",
         F.when(is_late, F.struct("*")).alias("late"),
     )
-    daily = runner.run(stream, store, step, interval).read("daily")
+    by_day = partial(summed, key=_DAILY_KEY)
+    daily = by_day(runner.run(stream, store, step, interval, compact, daily=by_day).read("daily"))
     return daily.select(*_DAILY_KEY, "n_reviews", avg_rating())
+
+
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    """Of the running totals that batches have appended for a product, the one that counts most."""
+    latest = F.max_by(F.struct(*totals.columns), "n_reviews").alias("latest")
+    return totals.groupBy("asin").agg(latest).select("latest.*")

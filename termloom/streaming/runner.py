@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from termloom.sources.store import Store, Update, updating
+from termloom.sources.store import Resolver, Store, Update, updating
 
 Step = Callable[[DataFrame, Update], None]
 
@@ -39,10 +39,18 @@ def start(stream: DataFrame, store: str, step: Step, interval: str | None = None
     )
 
 
-def run(stream: DataFrame, store: str, step: Step, interval: str | None = None) -> Store:
+def run(
+    stream: DataFrame,
+    store: str,
+    step: Step,
+    interval: str | None = None,
+    compact: bool = False,
+    **resolvers: Resolver,
+) -> Store:
     """Like :func:`start`, but wait for the query to end and return the store.
 
     If nothing has ever arrived, ``step`` is given an empty batch, so that its tables exist.
+    ``compact`` then merges the folders that batches have appended, by way of ``resolvers``.
     """
     spark = stream.sparkSession
     start(stream, store, step, interval).awaitTermination()
@@ -50,4 +58,6 @@ def run(stream: DataFrame, store: str, step: Step, interval: str | None = None)
         if "batch" not in update.properties:
             step(spark.createDataFrame([], stream.schema), update)
             update.properties["batch"] = -1
+        if compact:
+            update.compact(**resolvers)
     return Store(spark, store)

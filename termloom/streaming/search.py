@@ -27,6 +27,7 @@ def stream_query_alerts(
     threshold: float = 0.1,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Append to ``alerts`` wherever an arriving document scores high for a saved query.
 
@@ -53,7 +54,7 @@ def stream_query_alerts(
     if "idf" not in Store(spark, store):
         fit_idf(spark, corpus, stopwords, store)
     stream = stream_table(spark, changes, "news_changes", files_per_batch).dropna(subset=["text"])
-    return runner.run(stream, store, step, interval).read("alerts").drop("loaded_at")
+    return runner.run(stream, store, step, interval, compact).read("alerts").drop("loaded_at")
 
 
 def stream_search_requests(
@@ -64,6 +65,7 @@ def stream_search_requests(
     k: int = 10,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Append the best documents for every arriving query to ``answers``, by one-hot cosine.
 
@@ -83,4 +85,4 @@ def stream_search_requests(
             documents = space.bags.select("doc_id", F.lit(False).alias("removed"))
             save_index(update, documents, space.postings, space.model)
     stream = stream_table(spark, queries, "query_files", files_per_batch)
-    return runner.run(stream, store, step, interval).read("answers")
+    return runner.run(stream, store, step, interval, compact).read("answers")

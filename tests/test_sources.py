@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.jobs.corpus import ingest_corpus
+from termloom.operators.changes import newest_versions
 from termloom.plans import corpus, saved_queries, search
 from termloom.sources import files, folders, sinks
 from termloom.sources.paths import FilePath
-from termloom.sources.store import Store, updating
+from termloom.sources.store import Store, read_resolved, updating
 from tests.helpers import (
     assert_rows,
     executed_steps,
@@ -209,43 +210,22 @@ def test_the_newest_commit_is_found_and_a_second_writer_is_refused(spark, tmp_pa
     assert Store(spark, root).properties == {"number": 12}
 
 
-def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("termloom.sources.store.MAX_FOLDERS", 4)
-    for number in range(7):
-        with updating(spark, str(tmp_path)) as update:
-            update.append("t", spark.range(number, number + 1, numPartitions=1))
-    store = Store(spark, str(tmp_path))
-    assert len(store.live_folders()) <= 4
-    assert_rows(store.read("t"), spark.range(7))
-
-
-def test_small_upserts_leave_the_bulk_of_a_table_in_place(spark, tmp_path):
-    def upsert(start, end, value):
-        with updating(spark, str(tmp_path)) as update:
-            rows = spark.range(start, end, numPartitions=1).selectExpr("id", f"{value} AS value")
-            update.upsert("t", rows, ["id"])
-        return Store(spark, str(tmp_path))
-
-    first = upsert(0, 10_000, 0)
-    upsert(0, 3, 1)
-    third = upsert(2, 4, 2)
-    assert first.live_folders()[0] in third.live_folders()
-    assert_rows(third.read("t").groupBy("value").count(), [(0, 9996), (1, 2), (2, 2)])
-    fourth = upsert(3, 20_000, 3)
-    assert len(fourth.live_folders()) == 1
-    assert_rows(fourth.read("t").groupBy("value").count(), [(1, 2), (2, 1), (3, 19_997)])
-    assert_rows(first.read("t").groupBy("value").count(), [(0, 10_000)])
-
-
-def test_an_upsert_writes_only_its_own_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("termloom.sources.store.MAX_FOLDERS", 6)
+def test_a_batch_writes_only_its_own_rows_until_the_store_is_compacted(spark, tmp_path):
     written, expected = [0], {}
     for number, (start, end) in enumerate([(0, 50_000), *((i, i + 70) for i in range(0, 450, 50))]):
         with updating(spark, str(tmp_path)) as update:
-            rows = spark.range(start, end, numPartitions=1).selectExpr("id", f"{number} AS value")
-            update.upsert("t", rows, ["id"])
-        expected |= dict.fromkeys(range(start, end), number)
+            columns = "string(id) AS file_name", f"{number} AS changed_at", "int(NULL) AS change_id"
+            update.append("t", spark.range(start, end, numPartitions=1).selectExpr(*columns))
+            update.append("log", spark.range(number, number + 1, numPartitions=1))
+        expected |= dict.fromkeys(map(str, range(start, end)), number)
         written.append(sum(pq.read_metadata(f).num_rows for f in tmp_path.glob("t/*/part-*")))
-    # The seventh small batch finds too many folders, and merges their 370 rows.
-    assert [b - a for a, b in pairwise(written)] == [50_000, *[70] * 6, 70 + 370, 70, 70]
-    assert dict(Store(spark, str(tmp_path)).read("t").collect()) == expected
+    assert [b - a for a, b in pairwise(written)] == [50_000, *[70] * 9]
+
+    before = Store(spark, str(tmp_path))
+    for compact in (False, True):
+        current = read_resolved(before, "t", newest_versions, compact)
+        assert dict(current.drop("change_id").collect()) == expected
+    after = Store(spark, str(tmp_path))
+    assert (len(before.live_folders()), len(after.live_folders())) == (20, 2)
+    assert (before.read("t").count(), after.read("t").count()) == (written[-1], 50_000)
+    assert_rows(after.read("log"), spark.range(10))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from termloom.operators.changes import touched_versions
+from termloom.operators.changes import summed, touched_versions
 from termloom.plans.sql import equivalent_sql
 from termloom.sources.store import Store, Update, updating
 from termloom.sources.tables import stream_table, table_path
@@ -31,7 +31,12 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, awkward, job, strea
             write_table(inbox / f"{part}.parquet", streamed, TABLES[streamed][part::3])
         result = job(spark, *paths.values(), store, files_per_batch=1)
     assert Store(spark, store).properties["batch"] == 2
-    assert_rows(result, run_sql(awkward, equivalent_sql(job.__name__))[1])
+    _, expected = run_sql(awkward, equivalent_sql(job.__name__))
+    assert_rows(result, expected)
+
+    assert_rows(job(spark, *paths.values(), store, compact=True), expected)
+    tables = [folder.split("/")[-2] for folder in Store(spark, store).live_folders()]
+    assert len(tables) == len(set(tables))
 
 
 @pytest.mark.parametrize("job, streamed, inputs", STREAMS[:4])
@@ -45,8 +50,6 @@ def test_a_batch_does_not_read_the_stored_sums(
         opened.append(name)
         return Store.read(update, name)
 
-    # Tables this small would be compacted after every batch, were their size known.
-    monkeypatch.setattr(Update, "_n_bytes", lambda *_: 0)
     monkeypatch.setattr(Update, "read", read)
     for part in range(2):
         opened.clear()
@@ -58,8 +61,9 @@ def test_a_batch_does_not_read_the_stored_sums(
 def test_changed_files_are_looked_up_without_a_scan(spark, tmp_path):
     names = spark.range(0, 40_000, 1, 20).selectExpr("md5(string(id)) AS file_name", "id")
     with updating(spark, str(tmp_path)) as update:
-        for rows in (names, names.where("id < 300"), names.where("id > 39700")):
-            update.upsert("documents", rows, ["file_name"])
+        update.write("documents", names.where("id < 300"), lookup_by="file_name")
+        for rows in (names, names.where("id > 39700")):
+            update.append("documents", rows)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         found = touched_versions(names.where("id BETWEEN 5000 AND 5019"), update.read("documents"))
         assert sorted(row.id for row in found.collect()) == list(range(5000, 5020))
@@ -68,15 +72,16 @@ def test_changed_files_are_looked_up_without_a_scan(spark, tmp_path):
     assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 40_000 / 8
 
 
-def test_sums_add_up_across_merged_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("termloom.sources.store.MAX_FOLDERS", 4)
+def test_sums_add_up_across_merged_folders(spark, tmp_path):
     for number in range(9):
         amounts = frame(spark, "word string, n bigint", [("all", number - 2), (str(number % 2), 1)])
         with updating(spark, str(tmp_path)) as update:
-            update.add("sums", amounts, ["word"])
+            update.append("sums", amounts)
+            if number == 5:
+                update.compact(sums=lambda rows: summed(rows, ["word"]))
     store = Store(spark, str(tmp_path))
-    assert_rows(store.read("sums"), [("all", 18), ("0", 5), ("1", 4)])
-    assert len(store.live_folders()) <= 4
+    assert_rows(summed(store.read("sums"), ["word"]), [("all", 18), ("0", 5), ("1", 4)])
+    assert len(store.live_folders()) == 4 and store.read("sums").count() == 3 + 3 * 2
 
 
 def test_a_newly_priced_product_is_ranked_without_a_new_review(spark, tmp_path):
