@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs import corpus, index, learning, reviews, search, vectors
+from termloom.jobs import corpus, history, index, learning, reviews, search, vectors
 from termloom.plans.catalog import named_queries
 from termloom.runtime import SESSION_SETTINGS
 from termloom.sources.sinks import output_folder, read_back, write_rows
@@ -39,11 +39,14 @@ JOBS: tuple[Callable[..., DataFrame | tuple[DataFrame, ...]], ...] = (
     corpus.ingest_corpus,
     corpus.clean_corpus,
     corpus.merge_cleaned_corpus,
+    history.merge_history,
+    history.corpus_as_of,
     search.search_documents,
     search.search_with_snippets,
     search.search_one_hot,
     search.search_named_documents,
     search.search_listed_documents,
+    search.compare_searches,
     vectors.sparse_vectors,
     vectors.dense_vectors,
     vectors.fit_idf,
@@ -52,6 +55,8 @@ JOBS: tuple[Callable[..., DataFrame | tuple[DataFrame, ...]], ...] = (
     index.refresh_index,
     index.search_index,
     index.audit_index,
+    index.build_completions,
+    index.complete_word,
     reviews.top_reviewed_products,
     reviews.ingest_reviews,
     reviews.ingest_products,

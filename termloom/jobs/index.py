@@ -1,6 +1,7 @@
 """Jobs that build, refresh and search a stored index.
 
-The store holds ``postings``, ``idf`` and ``documents``, and commits the three together.
+The store holds ``postings``, ``idf`` and ``documents``, and commits the three together. A
+type-ahead table, ``completions``, can lie beside them or in a store of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.jobs.vectors import save_idf
 from termloom.operators.changes import VERSION_COLUMNS, original_versions, winning_changes
+from termloom.operators.completions import complete, completion_table
 from termloom.operators.corpus import term_counts, tokenize
 from termloom.operators.index import SearchIndex, inverted
 from termloom.operators.queries import keyword_vectors
@@ -61,6 +63,24 @@ def audit_index(spark: SparkSession, store: str, corpus: str, stopwords: str) ->
     return load_index(Store(spark, store)).audit(tokenized)
 
 
+def build_completions(
+    spark: SparkSession, corpus: str, stopwords: str, store: str, k: int = 10
+) -> DataFrame:
+    """Store a type-ahead table: the ``k`` most widespread terms of a corpus for each prefix."""
+    tokenized = tokenize(read_corpus(spark, corpus), read_stopwords(spark, stopwords))
+    table = completion_table(IdfModel.fit(tokenized).table, k)
+    with updating(spark, store) as update:
+        update.write("completions", table.orderBy("prefix", "rank"))
+        update.properties["n_completions"] = k
+    return Store(spark, store).read("completions")
+
+
+def complete_word(spark: SparkSession, store: str, prefix: str) -> DataFrame:
+    """Complete a partly typed word from a stored type-ahead table. Terms are in lowercase."""
+    stored = Store(spark, store)
+    return complete(stored.read("completions"), prefix, stored.properties["n_completions"])
+
+
 def save_index(update: Update, documents: DataFrame, postings: DataFrame, model: IdfModel) -> None:
     """Put an index into a store. ``documents`` starts with the key and has a ``removed`` flag."""
     update.write("documents", documents)

@@ -1,4 +1,4 @@
-"""Jobs that answer one keyword query from a corpus.
+"""Jobs that answer keyword queries straight from a corpus.
 
 ``corpus`` is a folder of text files or a corpus table, ``stopwords`` a file with one entry per
 line, and ``query`` a file whose first line holds the words, or the list of words itself.
@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs.corpus import clean_corpus
-from termloom.operators import search, snippets
+from termloom.operators import agreement, search, snippets
 from termloom.operators.corpus import clean, tokenize_cleaned
 from termloom.runtime import materialize
 from termloom.sources.files import Names, read_corpus, read_names, read_query, read_stopwords
 from termloom.sources.sinks import output_folder, read_back, write_ranking
-from termloom.sources.tables import is_table
+from termloom.sources.tables import is_table, read_table
 
 Query = str | Sequence[str]
 
@@ -79,6 +79,15 @@ def search_listed_documents(
     return _search_among(spark, corpus, stopwords, query, read_names(spark, name_list), k)
 
 
+def compare_searches(
+    spark: SparkSession, corpus: str, stopwords: str, queries: str, k: int = 10
+) -> DataFrame:
+    """Measure for a table of queries how far searching raw texts and cleaned bodies agree."""
+    documents, ignored = _read_once(spark, corpus), read_stopwords(spark, stopwords)
+    saved = read_table(spark, queries, "query_files")
+    return agreement.compare_searches(documents, "file_name", ignored, saved, k)
+
+
 def _search_among(
     spark: SparkSession, corpus: str, stopwords: str, query: Query, names: Names, k: int
 ) -> DataFrame:

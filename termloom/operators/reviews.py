@@ -66,15 +66,19 @@ def top_reviewed(totals: DataFrame, products: DataFrame, k: int = 10) -> DataFra
     return top_k(rows, [*_most_reviewed(), "price"], k)
 
 
-def top_per_category(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most-reviewed priced products of every category."""
-    rows = (
+def category_listings(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """The priced and reviewed products of every category, with their figures."""
+    return (
         review_totals(reviews, "asin")
         .join(lowest_prices(products), "asin")
         .join(product_categories(products), "asin")
         .select("category", "asin", "n_reviews", avg_rating(), "price")
     )
-    return top_k_per_group(rows, ["category"], _most_reviewed(), k)
+
+
+def top_per_category(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-reviewed priced products of every category."""
+    return top_k_per_group(category_listings(reviews, products), ["category"], _most_reviewed(), k)
 
 
 def top_per_month(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:

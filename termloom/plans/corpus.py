@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.jobs import corpus as jobs
+from termloom.jobs import history
 from termloom.operators import corpus, sketches, term_stats
 from termloom.plans import inputs
 from termloom.runtime import scratch_path
@@ -47,6 +48,12 @@ def merge_cleaned_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_cleaned_corpus(spark, *paths, scratch_path(spark, "cleaned"))
 
 
+def corpus_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that a news file has had, with its period, after all changes were merged."""
+    paths = inputs.paths(data_dir, "news_files", "news_changes")
+    return history.merge_history(spark, *paths, scratch_path(spark, "history"))
+
+
 def distinct_terms_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of terms of every tokenized document."""
     return corpus.distinct_terms(inputs.token_docs(spark, data_dir))

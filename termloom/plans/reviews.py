@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.jobs import reviews as jobs
-from termloom.operators import product_graph, review_text, reviews, sketches
+from termloom.operators import best_value, product_graph, review_text, reviews, sketches
 from termloom.plans import inputs
 from termloom.runtime import scratch_path
 
@@ -40,6 +40,11 @@ def top_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.top_rated(_reviews(spark, data_dir), _products(spark, data_dir))
 
 
+def best_value_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's products that no other beats on price, rating and review count together."""
+    return best_value.best_value(_reviews(spark, data_dir), _products(spark, data_dir))
+
+
 def rating_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review volume and mean rating in ten price bands."""
     return reviews.rating_by_price_band(_reviews(spark, data_dir), _products(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs import index
+from termloom.jobs import index, search
 from termloom.operators import batch_search as batch
 from termloom.operators import evaluation, facets, phrases, queries, snippets, spelling
 from termloom.operators.tfidf import IdfModel
@@ -102,5 +102,11 @@ def evaluate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.withColumnsRenamed({"precision": "precision_at_10", "ndcg": "ndcg_at_10"})
 
 
+def compare_search_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every saved query's rankings of the raw and of the cleaned news agree."""
+    paths = inputs.paths(data_dir, "news_files", "stopwords", "query_files")
+    return search.compare_searches(spark, *paths)
+
+
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "query_files")

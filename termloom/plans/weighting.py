@@ -76,6 +76,12 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.build_index(spark, *paths, scratch_path(spark, "index"))
 
 
+def build_query_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored type-ahead table of the news: the ten most widespread terms for each prefix."""
+    paths = inputs.paths(data_dir, "news_files", "stopwords")
+    return index.build_completions(spark, *paths, scratch_path(spark, "completions"))
+
+
 def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of the stored index after all changes have been merged into it."""
     news, changes, stopwords = inputs.paths(data_dir, "news_files", "news_changes", "stopwords")

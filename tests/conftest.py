@@ -57,6 +57,13 @@ def large_scale(spark):
         yield
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Keep small shuffles in as many tasks as large ones have, so that groups span several."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def any_scale(request):
     """Run a test once on each kind of join."""
