@@ -1,16 +1,23 @@
-"""Sum over all ways to spell words with the pieces of a vocabulary (Kudo, 2018)."""
+"""Sum over all ways to spell words with the pieces of a vocabulary (Kudo, 2018).
+
+Sums are kept as logarithms, so a word may have any length. Each byte of a word must be a piece.
+"""
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from termloom.llm.kernels.words import SEPARATOR, TextBuffer
+from termloom.llm.batches import portions
+from termloom.llm.kernels.words import SEPARATOR, TextBuffer, enumerate_groups
 
 WORD_START = b" "
-# Words times languages that one lattice holds.
-_CELLS = 1 << 16
+
+_LATTICE_BYTES = 1 << 15
+# Nodes times languages that are summed at once.
+_CELLS = 1 << 19
 
 
 class PieceTrie:
@@ -27,7 +34,19 @@ class PieceTrie:
         self._links = np.array(links, np.int32).T
         self._children: np.ndarray | None = None
 
-    def child(self, nodes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
+    def find(self, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
+        """The starts, ends and numbers of all pieces in ``data`` that end by their start's limit."""
+        starts = ends = np.arange(len(data), dtype=np.int32)
+        nodes, found = np.zeros_like(starts), []
+        while len(starts):
+            nodes, ends = self._child(nodes, data.take(ends)), ends + 1
+            pieces = self.piece_at.take(nodes)
+            found.append([column.compress(pieces >= 0) for column in (starts, ends, pieces)])
+            goes_on = (nodes > 0) & (nodes < self.n_inner) & (ends < limits.take(starts))
+            starts, ends, nodes = (column.compress(goes_on) for column in (starts, ends, nodes))
+        return list(map(np.concatenate, zip(*found)))
+
+    def _child(self, nodes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
         """Follow a byte from each of some inner nodes; 0 where no piece goes on like that."""
         # The dense table is large, so it is built by the task and not sent to it.
         if self._children is None:
@@ -38,89 +57,78 @@ class PieceTrie:
 
 def log_likelihoods(words: pa.Array, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
     """The log probability of each word under each column of piece ``probabilities``."""
-    result = np.empty((len(words), probabilities.shape[1]))
-    for chosen, lattice in _lattices(words, trie, probabilities.shape[1]):
-        result[chosen] = np.log(lattice.totals(lattice.forward(probabilities)))
-    return result
+    weights = np.log(probabilities.T, order="C")
+    result = np.empty((len(weights), len(words)))
+    for part, lattice in _lattices(words, trie):
+        step = 1 + _CELLS // len(lattice.depths)
+        for first in range(0, len(weights), step):
+            block = slice(first, first + step)
+            by_stretch = lattice.forward(weights[block]).take(lattice.last_nodes, axis=1)
+            result[block, part] = np.add.reduceat(by_stretch, lattice.first_stretches, axis=1)
+    return result.T
 
 
 def expected_counts(
     words: pa.Array, counts: np.ndarray, trie: PieceTrie, probabilities: np.ndarray
 ) -> np.ndarray:
     """How often each piece is used, on average over all segmentations of the counted words."""
-    result, column = np.zeros(trie.n_pieces), probabilities[:, None]
-    for chosen, lattice in _lattices(words, trie, 1):
-        before, after = lattice.forward(column), lattice.backward(column)
-        weights = counts[chosen, None] / lattice.totals(before)
-        for start, end, rows, pieces in lattice.edges:
-            through = before[start][rows] * column[pieces] * after[end][rows] * weights[rows]
-            np.add.at(result, pieces, through[:, 0])
+    result, weights = np.zeros(trie.n_pieces), np.log(probabilities)
+    for part, lattice in _lattices(words, trie):
+        (before,), (after,) = lattice.forward(weights[None]), lattice.backward(weights[None])
+        through = before[lattice.tails] + weights[lattice.pieces] + after[lattice.heads]
+        shares = np.exp(through - before[lattice.last_nodes][lattice.stretches])
+        result += np.bincount(lattice.pieces, shares * counts[part][lattice.words], len(result))
     return result
 
 
-class _Edges(NamedTuple):
-    """The words (``rows``) whose bytes from ``start`` to ``end`` are a piece, and those pieces."""
-
-    start: int
-    end: int
-    rows: np.ndarray
-    pieces: np.ndarray
-
-
 class _Lattice:
-    """All pieces within words that come longest first, each word with its start mark."""
-
-    def __init__(
-        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, trie: PieceTrie
-    ) -> None:
-        # For each position, how many of the words reach it.
-        self._reaching = np.searchsorted(-lengths, -np.arange(lengths[0] + 2), "right")
-        self.edges: list[_Edges] = []
-        for start in range(lengths[0]):
-            rows = np.arange(self._reaching[start + 1])
-            nodes, end = np.zeros(len(rows), np.int32), start
-            while len(rows):
-                nodes = trie.child(nodes, data.take(starts.take(rows) + end))
-                pieces, end = trie.piece_at.take(nodes), end + 1
-                found = np.flatnonzero(pieces >= 0)
-                self.edges.append(_Edges(start, end, rows.take(found), pieces.take(found)))
-                goes_on = (nodes > 0) & (nodes < trie.n_inner) & (rows < self._reaching[end + 1])
-                rows, nodes = rows.compress(goes_on), nodes.compress(goes_on)
-
-    def forward(self, probabilities: np.ndarray) -> list[np.ndarray]:
-        """Per position, the summed probability of all segmentations of each word up to it."""
-        sums = self._zeros(probabilities.shape[1])
-        sums[0][:] = 1
-        for start, end, rows, pieces in self.edges:
-            arriving = sums[start].take(rows, axis=0) * probabilities.take(pieces, axis=0)
-            sums[end][rows] = sums[end].take(rows, axis=0) + arriving
+    """All ``pieces`` within some ``words``, as edges from ``tails`` to ``heads``.
+
+    Every segmentation passes through a position that no piece spans. A word's sum is therefore the
+    product of the sums of the *stretches* between such positions, and all stretches are worked off
+    side by side. Each has nodes of its own, whose ``depths`` count from its start.
+    """
+
+    def __init__(self, words: pa.Array, trie: PieceTrie) -> None:
+        buffer = TextBuffer.of(words)
+        data = np.frombuffer(buffer.data.replace(bytes([SEPARATOR]), WORD_START), np.uint8)[:-1]
+        bounds = buffer.starts - 1
+        word_at = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(bounds))
+        starts, ends, self.pieces = trie.find(data, bounds[1:][word_at])
+
+        n_spanning = np.cumsum(np.bincount(starts + 1) - np.bincount(ends))
+        stretch_at = np.cumsum(n_spanning == 0, dtype=np.int32) - 1
+        lengths = np.diff(np.flatnonzero(n_spanning == 0))
+        self.words, self.stretches = word_at[starts], stretch_at[starts]
+        self.tails, self.heads = starts + self.stretches, ends + self.stretches
+        self.first_stretches, self.last_nodes = stretch_at[bounds[:-1]], np.cumsum(lengths + 1) - 1
+        owners, self.depths = enumerate_groups(lengths + 1)
+        self._heights = lengths[owners] - self.depths
+
+    def forward(self, weights: np.ndarray) -> np.ndarray:
+        """Per row of log ``weights``, each node's log sum over all paths that lead to it."""
+        return self._sweep(self.tails, self.heads, self.depths, weights)
+
+    def backward(self, weights: np.ndarray) -> np.ndarray:
+        """Per row of log ``weights``, each node's log sum over all paths that go on from it."""
+        return self._sweep(self.heads, self.tails, self._heights, weights)
+
+    def _sweep(
+        self, sources: np.ndarray, targets: np.ndarray, turns: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        order = np.argsort(turns[targets] * len(turns) + targets)
+        sources, targets, pieces = sources[order], targets[order], self.pieces[order]
+        first_edges = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
+        nodes = targets[first_edges[:-1]]
+        sums = np.zeros((len(weights), len(turns)))
+        for first, stop in pairwise(np.flatnonzero(np.diff(turns[nodes], prepend=0, append=0))):
+            edges = slice(first_edges[first], first_edges[stop])
+            arriving = sums.take(sources[edges], axis=1) + weights.take(pieces[edges], axis=1)
+            groups = first_edges[first:stop] - edges.start
+            sums[:, nodes[first:stop]] = np.logaddexp.reduceat(arriving, groups, axis=1)
         return sums
 
-    def backward(self, probabilities: np.ndarray) -> list[np.ndarray]:
-        """Per position, the summed probability of all segmentations of each word's rest."""
-        sums = self._zeros(probabilities.shape[1])
-        for values, n_longer in zip(sums, self._reaching[1:]):
-            values[n_longer:] = 1
-        for start, end, rows, pieces in reversed(self.edges):
-            sums[start][rows] += sums[end][rows] * probabilities[pieces]
-        return sums
 
-    def totals(self, forward: list[np.ndarray]) -> np.ndarray:
-        """Each word's forward sum at its own end."""
-        ending = [values[n_longer:] for values, n_longer in zip(forward, self._reaching[1:])]
-        return np.concatenate(ending[::-1])
-
-    def _zeros(self, width: int) -> list[np.ndarray]:
-        return [np.zeros((n_words, width)) for n_words in self._reaching[:-1]]
-
-
-def _lattices(
-    words: pa.Array, trie: PieceTrie, width: int
-) -> Iterator[tuple[np.ndarray, _Lattice]]:
-    buffer = TextBuffer.of(words)
-    data = np.frombuffer(buffer.data.replace(bytes([SEPARATOR]), WORD_START), np.uint8)
-    lengths = np.diff(buffer.starts)
-    longest_first, step = np.argsort(-lengths.astype(np.int16), kind="stable"), -(-_CELLS // width)
-    for first in range(0, len(words), step):
-        chosen = longest_first[first : first + step]
-        yield chosen, _Lattice(data, buffer.starts[chosen] - 1, lengths[chosen], trie)
+def _lattices(words: pa.Array, trie: PieceTrie) -> Iterator[tuple[slice, _Lattice]]:
+    for part in portions(pc.binary_length(words).to_numpy() + 1, _LATTICE_BYTES):
+        yield part, _Lattice(words[part], trie)

@@ -103,13 +103,6 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.bounds)
 
-    def cut(self, max_bytes: int) -> Words:
-        """The same words, but with each longer one divided into stretches of ``max_bytes``."""
-        word, stretch = enumerate_groups(-((self.starts - self.ends) // max_bytes))
-        starts = self.starts[word] + stretch * max_bytes
-        ends = np.minimum(starts + max_bytes, self.ends[word])
-        return Words(self.buffer, starts, ends, np.searchsorted(starts, self.buffer.starts))
-
     def encode(self) -> tuple[np.ndarray, pa.Array]:
         """Number the words exactly: each one's position among the distinct words, and those."""
         edges = np.append(np.column_stack((self.starts, self.ends)), len(self.buffer.data))

@@ -3,11 +3,15 @@
 Each language has its own probability for every piece. A word's probability is the sum over all of
 its segmentations, which the forward algorithm computes, so no tokenizer's choice of one favours a
 language. The probabilities are fitted by expectation-maximisation on a distributed table of words.
+
+Two background models compete with the languages, so that a text which none of them explains gets a
+low score: one draws any piece at random, as an unknown script seems to, and one any ASCII letter.
 """
 
 from __future__ import annotations
 
 import os
+import warnings
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
@@ -27,15 +31,14 @@ from termloom.llm.rows import unused_name
 from termloom.runtime import materialize, partition_by
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 _LETTER = r"\p{L}"
 _WORD_BYTES = byte_class(rb"[a-z\x80-\xFF]")
-# Scripts without spaces are scored in stretches of this length, whose products cannot underflow.
-_MAX_WORD_BYTES = 40
 _SMOOTHING = 0.01
+_BACKGROUND_PRIOR = 1e-3
 _BINS_PER_BIT = 8
+_LANGUAGES_AT_ONCE = 32
 
 
 def load_pieces(path: str | None = None) -> list[bytes]:
@@ -43,6 +46,8 @@ def load_pieces(path: str | None = None) -> list[bytes]:
 
     The default is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {_DEFAULT_VOCABULARY}")
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY)
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = (model.is_control, model.is_unknown, model.is_byte)
@@ -54,7 +59,7 @@ def load_pieces(path: str | None = None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Piece ``probabilities`` with a column per language. Their size is set by the vocabulary."""
+    """Piece ``probabilities`` with a column for each of ``languages``, and then the backgrounds."""
 
     languages: list[str]
     log_priors: np.ndarray
@@ -72,8 +77,9 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang``, on at most ``max_rows`` distinct texts per language.
 
-        The priors count all rows. Rows without a language or without a letter teach nothing; if no
-        others exist, the model finds every text undetermined.
+        There may be any number of languages. The priors count all rows, repeated ones too, and
+        other columns are ignored. Rows without a language or without a letter teach nothing; if no
+        others exist, as in an empty table, the model finds every text undetermined.
         """
         usable = labelled.select("lang", "text").where(F.col("text").rlike(_LETTER)).dropna()
         drawn = usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
@@ -84,12 +90,17 @@ class LanguageModel:
             words = materialize(_count_words(_sample(drawn, cutoffs)))
             for _ in range(iterations):
                 probabilities = _reestimate(words, trie, probabilities)
-        return cls(languages, np.log(list(sizes.values())), trie, probabilities)
+        backgrounds = _backgrounds(pieces)
+        priors = [n_rows / sizes.total() for n_rows in sizes.values()]
+        log_priors = np.log(priors + [_BACKGROUND_PRIOR] * len(backgrounds))
+        return cls(languages, log_priors, trie, np.column_stack([probabilities, *backgrounds]))
 
     def identify(self, text: Column | str) -> Column:
         """The likeliest language of a whole text and its posterior, as ``struct<lang, score>``.
 
-        A text that is null or has no letter is ``und`` with score 0. Ties go to the first language.
+        Texts and words of any length are scored whole. A text in no learned language gets the
+        nearest one, with a score near 0. One that is null or has no letter is ``und`` with score 0.
+        Ties go to the language that sorts first.
         """
         kernel = partial(_identify, self.languages, self.log_priors, self.trie, self.probabilities)
         return map_texts(F.make_valid_utf8(text), kernel, "lang string, score double")
@@ -103,16 +114,30 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages`` with at least ``min_score``.
 
-    By default all of the model's languages are wanted. Null and letterless texts are dropped.
+    By default all of the model's languages are wanted. Null and letterless texts are dropped, and
+    repeated rows share their fate. A model that has learned no language can judge nothing else, so
+    it keeps every text with a letter, and warns of that.
     """
+    if not model.languages:
+        warnings.warn("no text had a language to learn from; none is filtered by it", stacklevel=2)
+        return documents.where(F.col("text").rlike(_LETTER))
     name = unused_name(documents, "language")
     wanted = F.col(name).lang.isin(list(model.languages if languages is None else languages))
     identified = documents.withColumn(name, model.identify("text"))
     return identified.where(wanted & (F.col(name).score >= min_score)).drop(name)
 
 
+def _backgrounds(pieces: Sequence[bytes]) -> list[np.ndarray]:
+    is_letter = [len(piece) == 1 and (piece.islower() or piece == WORD_START) for piece in pieces]
+    return [_smoothed(np.ones(len(pieces))), _smoothed(np.array(is_letter))]
+
+
+def _smoothed(counts: np.ndarray) -> np.ndarray:
+    return (1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / len(counts)
+
+
 def _words(texts: pa.Array) -> Words:
-    return Words.of(TextBuffer.of(pc.utf8_lower(texts)), _WORD_BYTES).cut(_MAX_WORD_BYTES)
+    return Words.of(TextBuffer.of(pc.utf8_lower(texts)), _WORD_BYTES)
 
 
 def _identify(
@@ -125,35 +150,43 @@ def _identify(
     best, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
     has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
     if languages and has_letter.true_count:
-        words = _words(texts.filter(has_letter))
-        numbers, vocabulary = words.encode()
-        by_word = log_likelihoods(vocabulary, trie, probabilities).T.copy()
-        sums = [np.add.reduceat(values.take(numbers), words.bounds[:-1]) for values in by_word]
-        joint = np.column_stack(sums) + log_priors
-        scored = np.flatnonzero(has_letter)
-        best[scored] = joint.argmax(axis=1)
-        score[scored] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        sums = _text_likelihoods(texts.filter(has_letter), trie, probabilities)
+        joint = np.column_stack(list(sums)) + log_priors
+        scored, learned = np.flatnonzero(has_letter), joint[:, : len(languages)]
+        best[scored] = learned.argmax(axis=1)
+        score[scored] = np.exp(learned.max(axis=1) - np.logaddexp.reduce(joint, axis=1))
     lang = pa.array([*languages, UNDETERMINED]).take(best)
     return pa.record_batch({"lang": lang, "score": score}).to_struct_array()
 
 
-def _sizes_and_cutoffs(drawn: DataFrame, max_rows: int) -> tuple[dict[str, int], dict[str, int]]:
+def _text_likelihoods(
+    texts: pa.Array, trie: PieceTrie, probabilities: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The log probabilities of texts under one model after another. A word is scored just once."""
+    words = _words(texts)
+    numbers, vocabulary = words.encode()
+    for first in range(0, probabilities.shape[1], _LANGUAGES_AT_ONCE):
+        block = probabilities[:, first : first + _LANGUAGES_AT_ONCE]
+        for by_word in log_likelihoods(vocabulary, trie, block).T:
+            yield np.add.reduceat(by_word.take(numbers), words.bounds[:-1])
+
+
+def _sizes_and_cutoffs(drawn: DataFrame, max_rows: int) -> tuple[Counter[str], dict[str, int]]:
     """Per language in order, its rows, and a ``lot`` that at most ``max_rows`` texts stay within.
 
-    Both come from a logarithmic histogram of the lots, so no task sorts a whole language.
+    Both come from a logarithmic histogram of the lots, a few hundred rows per language at most, so
+    no task sorts a whole language.
     """
     bins = (
         drawn.groupBy("lang", F.floor(_BINS_PER_BIT * F.log2(F.col("lot") + 1.0)))
         .agg(F.min("lot"), F.max("lot"), F.count_distinct("lot"), F.count("*"))
-        .take(MAX_LANGUAGES * 64 * _BINS_PER_BIT + 1)
+        .collect()
     )
     sizes, n_texts, cutoffs = Counter(), Counter(), {}
     for lang, _, lowest, highest, n_distinct, n_rows in sorted(bins):
         sizes[lang] += n_rows
         n_texts[lang] += n_distinct
         cutoffs[lang] = highest if n_texts[lang] <= max_rows else cutoffs.get(lang, lowest)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     return sizes, cutoffs
 
 
@@ -196,4 +229,4 @@ def _reestimate(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) ->
     summed = uses.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros(probabilities.shape)
     counts.put(summed["cell"].to_numpy(), summed["uses"].to_numpy())
-    return (1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / len(counts)
+    return _smoothed(counts)

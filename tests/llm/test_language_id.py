@@ -2,10 +2,14 @@
 
 import math
 import random
+import re
+from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.llm import queries
 from termloom.llm.kernels.lattice import PieceTrie, expected_counts, log_likelihoods
@@ -40,6 +44,67 @@ def test_the_lattice_sums_over_all_segmentations():
     assert found == pytest.approx(uses)
 
 
+def forward(word, weights):
+    """The log sum over all segmentations of a word, given the log ``weights`` of the pieces."""
+    word, sums, longest = b" " + word, [0.0], max(map(len, weights))
+    for end in range(1, len(word) + 1):
+        starts = [at for at in range(max(end - longest, 0), end) if word[at:end] in weights]
+        sums.append(np.logaddexp.reduce([sums[at] + weights[word[at:end]] for at in starts]))
+    return sums[-1]
+
+
+def test_very_long_words_are_summed_whole():
+    draw, pieces = random.Random(1), load_pieces()
+    alphabets = "ab", "etaoinshr", "детьми", "的一是不了𠮷"
+    words = ["".join(draw.choices(letters, k=10_000)).encode() for letters in alphabets]
+    words += [b"a" * 40_000, b"a"]
+    probabilities = np.random.default_rng(1).dirichlet(np.ones(len(pieces)), 2).T
+    weights, trie = dict(zip(pieces, np.log(probabilities))), PieceTrie(pieces)
+    expected = np.array([forward(word, weights) for word in words])
+    assert log_likelihoods(pa.array(words), trie, probabilities) == pytest.approx(expected, 1e-12)
+
+    uses = expected_counts(pa.array(words), np.ones(len(words)), trie, probabilities[:, 0])
+    assert uses @ list(map(len, pieces)) == pytest.approx(sum(len(word) + 1 for word in words))
+
+
+def test_hundreds_of_languages_are_told_apart_and_ties_go_to_the_first(spark):
+    spellings = ["".join(letters) for letters in combinations(ascii_lowercase, 2)][:300]
+    labelled = [(f"l{i:03}", f"{word} " * 20) for i, word in enumerate([*spellings, spellings[0]])]
+    rows, pieces = frame(spark, LABELLED, labelled), [bytes([byte]) for byte in range(256)]
+    model = LanguageModel.fit(rows, pieces, iterations=1)
+    found = dict(rows.select("lang", model.identify("text").lang).collect())
+    assert found == {lang: lang for lang, _ in labelled} | {"l300": "l000"}
+
+
+def test_the_report_follows_the_model_and_not_the_held_out_labels(spark, sample, tmp_path):
+    documents = queries.read(spark, sample, "documents")
+    model = queries.fit_languages(documents)
+    relabelled = F.when(queries.is_held_out(), "other").otherwise(F.col("lang"))
+    documents.withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {row.doc_id: row for row in queries.document_languages(spark, str(tmp_path)).collect()}
+
+    weights = dict(zip(load_pieces(), np.log(model.probabilities)))
+    lettered = [row for row in records(sample, "documents") if any(map(str.isalpha, row["text"]))]
+    for row in sorted(lettered, key=lambda row: len(row["text"]))[:30]:
+        words = re.findall(rb"[a-z\x80-\xff]+", row["text"].lower().encode())
+        joint = model.log_priors + sum(forward(word, weights) for word in words)
+        posterior = np.exp(joint - np.logaddexp.reduce(joint))[: len(model.languages)]
+        assert found[row["doc_id"]].lang_pred == model.languages[posterior.argmax()]
+        assert found[row["doc_id"]].score == pytest.approx(posterior.max())
+
+
+def test_unlearned_scripts_and_gibberish_are_dropped(spark, sample):
+    draw = random.Random(2)
+    gibberish = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(30)]
+    foreign = ["今天天气很好，我们一起去公园散步。", "Погода была хорошая.", " ".join(gibberish)]
+    documents = queries.read(spark, sample, "documents")
+    good = documents.join(queries.read(spark, sample, "labels").where("quality = 1"), "doc_id")
+    planted = texts_frame(spark, [(-1, text) for text in foreign])
+    mixed = good.select(planted.columns).union(planted)
+    kept = [row.doc_id for row in keep_identified(mixed, queries.fit_languages(documents)).collect()]
+    assert -1 not in kept and len(kept) >= 0.99 * good.count()
+
+
 def test_held_out_languages_are_recognised(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in records(sample, "documents")}
     found = queries.document_languages(spark, sample).collect()
@@ -74,6 +139,7 @@ def test_odd_rows(spark):
 
 def test_a_model_without_examples_determines_nothing(spark):
     model = LanguageModel.fit(frame(spark, LABELLED, []), PIECES)
-    documents = texts_frame(spark, [(1, "abba")])
+    documents = texts_frame(spark, [(1, "abba"), (2, "12"), (3, None)])
     assert documents.select(model.identify("text")).first()[0] == ("und", 0.0)
-    assert keep_identified(documents, model).collect() == []
+    with pytest.warns(UserWarning, match="no text had a language"):
+        assert keep_identified(documents, model).collect() == [(1, "abba")]
