@@ -23,8 +23,9 @@ from termloom.runtime import SESSION_SETTINGS, materialize_as_table
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those that no learned language clearly explains.
 
-    Null and empty texts go. A row is judged by its text alone, so its other columns may be null,
-    and repeated rows all stay.
+    Null and empty texts go, as do unlearned scripts and gibberish. A row is judged by its text
+    alone, so its other columns may be null, and repeated rows all stay. If no row has a ``lang`` to
+    learn from, every text with a letter stays, and a warning says so.
     """
     use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))

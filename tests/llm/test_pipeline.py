@@ -74,5 +74,13 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, n_kept):
     assert all(map(has_clashing_columns, found))
 
 
+def test_an_unlabelled_corpus_is_not_dropped_in_silence(spark, tmp_path):
+    documents = frame(spark, SCHEMA, [(1, "some words", None, "a"), (2, "1234", None, "a")])
+    with pytest.warns(UserWarning, match="no text had a language"):
+        kept = corpus_pipeline.identify_languages(spark, documents, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
+@pytest.mark.filterwarnings("ignore:no text had a language")
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert run(spark, tmp_path, []) == []
