@@ -29,7 +29,8 @@ def remove_repeated_lines(
     Returns all rows and columns, with ``text`` rewritten, plus ``n_lines`` (before), ``n_removed``
     and ``removed``, the deleted runs as spans of line numbers. These replace input columns of the
     same names. A null text stays null; like an empty one it has no lines. Null ids come last. Rows
-    that are equal in id and text are one document, and each gets its result.
+    that are equal in id and text are one document, and each gets its result. Texts of any length
+    are compared whole, and an empty table gives no rows.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("a run needs at least one line and one character")

@@ -55,8 +55,11 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without any line that occurred earlier, and which lines those were."""
-    return remove_repeated_lines(_texts(spark, data_dir), min_lines=1)
+    """Every document without the runs of lines that occurred earlier, and which those were.
+
+    A run has three lines or a sentence's length, so a boilerplate line goes and a lone brace stays.
+    """
+    return remove_repeated_lines(_texts(spark, data_dir), min_lines=3, min_chars=50)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

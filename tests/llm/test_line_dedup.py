@@ -1,19 +1,23 @@
 """Winnowing against a comparison of all pairs of positions."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
+from termloom.llm import line_dedup
 from termloom.llm.line_dedup import remove_repeated_lines
 from termloom.llm.queries import repeated_lines
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, records
 from tests.llm.corpora import has_clashing_columns, texts_frame, with_clashing_columns
 
 
 def brute_force(texts, min_lines, min_chars):
     documents = [text.split("\n") for text in texts]
-    positions = [(d, i) for d, lines in enumerate(documents) for i in range(len(lines))]
-    deleted = set()
-    for (first, i), (later, j) in combinations(positions, 2):
+    positions, deleted = defaultdict(list), set()
+    for d, lines in enumerate(documents):
+        for i, line in enumerate(lines):
+            positions[line].append((d, i))
+    for (first, i), (later, j) in (x for own in positions.values() for x in combinations(own, 2)):
         run = []
         for a, b in zip(documents[first][i:], documents[later][j:]):
             if a != b:
@@ -79,15 +83,32 @@ def test_an_empty_table(spark):
     assert remove_repeated_lines(texts_frame(spark, [])).collect() == []
 
 
-def test_the_report_keeps_no_repeat_however_short(spark, tmp_path):
+def test_the_report_drops_boilerplate_and_keeps_a_lone_brace(spark, tmp_path):
     # These pages and their boilerplate are made up for the test.
+    notice = "All rights reserved by the makers of this made-up page."
     texts = [
-        ("first\nAll rights reserved.\nTop", "first\nAll rights reserved.\nTop"),
-        ("All rights reserved.\nsecond", "second"),
-        ("third\nAll rights reserved.\nTop", "third"),
-        ("fourth\nTop\nfifth\nfourth", "fourth\nfifth"),
-        (" clean\r\n\nTop speed\n", " clean\r\n\nTop speed\n"),
+        (f"first\n{notice}\nif (a) {{\n}}\nHome\nNews\nTop", None),
+        (f"{notice}\nsecond", "second"),
+        ("while (b) {\n}\nthird\nHome\nNews\nTop", "while (b) {\n}\nthird"),
+        ("fourth\nNews\nTop\nfifth\nfourth", None),
+        (" clean\r\n\nTop speed\n", None),
     ]
-    before, after = (list(enumerate(column)) for column in zip(*texts))
+    before = [(i, text) for i, (text, _) in enumerate(texts)]
+    after = [(i, changed or text) for i, (text, changed) in enumerate(texts)]
     texts_frame(spark, before).write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(repeated_lines(spark, str(tmp_path)).select("doc_id", "text"), after)
+
+
+def test_the_report_equals_brute_force_with_fewer_fingerprints_than_lines(
+    spark, sample, monkeypatch
+):
+    def filled(text):
+        return "\n".join(filter(None, (line.strip(" \t\v\f\r") for line in text.split("\n"))))
+
+    anchors, shared = [], line_dedup._shared
+    monkeypatch.setattr(line_dedup, "_shared", lambda rows: anchors.append(rows) or shared(rows))
+    found = [filled(row.text) for row in sorted(repeated_lines(spark, sample).collect())]
+    documents = sorted((row["doc_id"], row["text"]) for row in records(sample, "documents"))
+    texts = [filled(text) for _, text in documents]
+    assert found == brute_force(texts, 3, 50) and found != texts
+    assert anchors[0].count() < sum(text.count("\n") + 1 for text in texts)
