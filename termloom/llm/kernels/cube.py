@@ -6,9 +6,15 @@ average. Every step goes on until a unit reaches 0 or 1, which decides it.
 
 import numpy as np
 
-_TOLERANCE = 1e-9
+LANDING_UNITS = 8
 # A unit above this share of the undecided tokens is offset by all other units together.
-_DOMINANT_SHARE = 1 / 64
+DOMINANT_SHARE = 1 / 64
+
+_TOLERANCE = 1e-9
+# A rounding is near if it misses by this share of the tokens that were left to the landing.
+_LANDING_SLACK = 0.01
+# How many different totals of large units are told apart.
+_TOTALS = 1 << 18
 
 
 def undecided(chances: np.ndarray) -> np.ndarray:
@@ -22,13 +28,13 @@ def fly(
     """The flight phase: decide all but ``leave`` units, at least two, keeping both totals exactly.
 
     ``amounts`` has a row of tokens, in descending order, and a row of positive document counts. The
-    largest units are decided first, so that those left over can hardly disturb the balance.
+    largest units move first, so that as a rule those left over can hardly disturb the balance.
     """
     chances = chances.copy()
     units = undecided(chances)
     while len(units) > leave:
         tokens = amounts[0, units]
-        if tokens[0] > _DOMINANT_SHARE * tokens.sum():
+        if tokens[0] > DOMINANT_SHARE * tokens.sum():
             moving, directions = units[None], _against_all_others(amounts[:, units])[None]
         else:
             # Two larger units may be left over from earlier steps, so the third sets the scale.
@@ -41,16 +47,93 @@ def fly(
     return chances
 
 
-def land(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """The landing: the rounding of the last few units that is nearest in tokens, then documents."""
+def land(
+    chances: np.ndarray, amounts: np.ndarray, slack: float, random: np.random.Generator
+) -> np.ndarray:
+    """The landing: draw one of the near roundings of the last few units, by its likelihood.
+
+    Near ones miss the tokens by ``slack`` at most, or else by the least that any does. Only among
+    those do documents count, so that their total is given up first.
+    """
     chances = chances.copy()
     units = undecided(chances)
     roundings = np.arange(1 << len(units))[:, None] >> np.arange(len(units)) & 1
-    token_errors, document_errors = np.abs(amounts[:, units] @ (roundings - chances[units]).T)
-    chances[units] = roundings[np.lexsort((document_errors, token_errors.round(6)))[0]]
+    errors = np.abs(amounts[:, units] @ (roundings - chances[units]).T).round(6)
+    is_near = errors[0] <= max(errors[0].min(), slack)
+    is_near &= errors[1] < errors[1, is_near].min() + 1
+    odds = is_near * np.where(roundings, chances[units], 1 - chances[units]).prod(axis=1)
+    chances[units] = roundings[random.choice(len(odds), p=odds / odds.sum())]
+    return chances
+
+
+def decide(
+    chances: np.ndarray, amounts: np.ndarray, tolerance: float, random: np.random.Generator
+) -> np.ndarray:
+    """Fly and land, missing the tokens by about ``tolerance`` at most if any choice can.
+
+    The flight can get stuck on a unit that is too large for the others to offset with both totals
+    kept. Then the large units are decided first, for the tokens alone, and the others fly again.
+    """
+
+    def attempt(start: np.ndarray) -> np.ndarray:
+        flown = fly(start, amounts, LANDING_UNITS, random)
+        slack = min(tolerance, _LANDING_SLACK * amounts[0, undecided(flown)].sum())
+        return land(flown, amounts, slack, random)
+
+    def miss(drawn: np.ndarray) -> float:
+        return abs(amounts[0] @ (drawn - chances))
+
+    drawn = attempt(chances)
+    if miss(drawn) <= tolerance:
+        return drawn
+    settled = settle(chances, amounts[0], amounts[0] > tolerance, random)
+    return min(drawn, attempt(settled), key=miss)
+
+
+def settle(
+    chances: np.ndarray, tokens: np.ndarray, is_large: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Decide the large units, and shift the chances of the others to make up for them in tokens.
+
+    The large ones are drawn by their own chances. If the others cannot make up for that draw, it
+    gives way to the choice with the nearest total among those that leave the smallest miss.
+    """
+    chances, units = chances.copy(), random.permutation(undecided(chances))
+    large, small = units[is_large[units]], units[~is_large[units]]
+    goal, room = tokens[units] @ chances[units], tokens[small].sum()
+    is_drawn = random.random(len(large)) < chances[large]
+    drawn_total, large = tokens[large] @ is_drawn, large[np.argsort(~is_drawn, kind="stable")]
+
+    # Beyond twice the goal, taking nothing is nearer.
+    grain = max(2 * goal / _TOTALS, 1)
+    sizes = np.maximum(tokens[large] / grain, 1).round().astype(np.int64)
+    last_units = _subset_sums(sizes, int(2 * goal / grain))
+    totals = np.flatnonzero(last_units >= 0)
+    misses = np.maximum(np.abs(goal - room / 2 - totals * grain), room / 2)
+    total = totals[np.lexsort((np.abs(totals * grain - drawn_total), misses))[0]]
+    chances[large] = 0
+    while total:
+        chances[large[last_units[total]]] = 1
+        total -= sizes[last_units[total]]
+
+    before = tokens[small] @ chances[small]
+    after = np.clip(goal - tokens[large] @ chances[large], 0, room)
+    if after < before:
+        chances[small] *= after / before
+    elif after > before:
+        chances[small] = 1 - (1 - chances[small]) * (room - after) / (room - before)
     return chances
 
 
+def _subset_sums(sizes: np.ndarray, most: int) -> np.ndarray:
+    """For each total up to ``most``, the first unit that completes it with earlier ones, or -1."""
+    last_units = np.append(0, np.full(most, -1))
+    for unit in np.flatnonzero(sizes <= most):
+        ahead = last_units[sizes[unit] :]
+        ahead[(ahead < 0) & (last_units[: len(ahead)] >= 0)] = unit
+    return last_units
+
+
 def _against_all_others(amounts: np.ndarray) -> np.ndarray:
     """The projection onto the null space of the axis of the first unit that is free to move."""
     scaled = amounts / np.linalg.norm(amounts, axis=1, keepdims=True)

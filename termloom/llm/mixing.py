@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import map_texts
-from termloom.llm.kernels.cube import fly, land
+from termloom.llm.kernels.cube import DOMINANT_SHARE, LANDING_UNITS, decide, fly, settle
 from termloom.llm.kernels.words import TextBuffer, Words
 from termloom.llm.rows import KeyFilter, document_key, keyed
 from termloom.operators.ranking import with_position
@@ -24,7 +24,8 @@ from termloom.runtime import materialize, measure
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-_LANDING_UNITS = 8
+# The share of its target by which a source may miss it without another attempt.
+_TOLERANCE = 0.005
 
 
 def count_words(text: Column | str) -> Column:
@@ -46,7 +47,8 @@ def plan_mix(
     ``weights`` maps sources to weights, and unlisted sources weigh 0; a sequence is dealt out
     repeatedly over the sources in order, with the null source last. The sources share ``budget``
     times the corpus's total ``size``, which defaults to :func:`count_words`. A target stops at
-    ``max_repeats`` times its source's size, and the excess is shared out again by weight.
+    ``max_repeats`` times its source's size, and the excess is shared out again by weight. A source
+    comes within 1% of its target wherever its documents, however long some are, allow that.
 
     Returns ``doc_id, source, size, source_size, target, repeats`` and a ``key`` for
     :func:`apply_mix`. Rows that are equal in id, text and source share one row of the plan:
@@ -58,8 +60,8 @@ def plan_mix(
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(*given, budget, max_repeats) < 0:
         raise ValueError("weights are needed; like budget and max_repeats they can't be negative")
-    if block_rows < 2 * _LANDING_UNITS:
-        raise ValueError(f"block_rows must be at least {2 * _LANDING_UNITS}")
+    if block_rows < 2 * LANDING_UNITS:
+        raise ValueError(f"block_rows must be at least {2 * LANDING_UNITS}")
     size = F.coalesce(count_words("text") if size is None else size, F.lit(0)).cast("bigint")
     units = materialize(
         documents.select(_key().alias("key"), size.alias("size"))
@@ -70,6 +72,7 @@ def plan_mix(
     sources = units.groupBy("stratum").agg(
         F.sum(F.col("size") * F.col("n_rows")).alias("source_size"),
         F.ceil(F.count("*") / block_rows).alias("n_blocks"),
+        F.max("size").alias("largest"),
     )
     weighted = with_position(sources, ["stratum"], "number").withColumn("weight", _weight(weights))
     targets = Lookup.of(_with_targets(weighted, budget, max_repeats))
@@ -77,6 +80,8 @@ def plan_mix(
     # Whole copies are certain; only a last, fractional one is left to the draw.
     copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("n_rows")
     expected = targets.join(units, "stratum").withColumn("chance", copies - F.floor(copies))
+    if not targets.table.where(_dominates("largest")).isEmpty():
+        expected = _settle_dominant(expected, seed)
     drawn = _draw(expected, seed, block_rows)
     return drawn.withColumn("n_taken", F.floor(copies) + F.col("chance").cast("bigint")).selectExpr(
         "key.document.doc_id",
@@ -147,6 +152,42 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
         level, n_capped = max(level, (budget * total - capped_size) / float(free_weight)), count
 
 
+def _dominates(size: str) -> Column:
+    """Whether a document is so large a part of its source that its own block may not offset it."""
+    return (F.col("n_blocks") > 1) & (F.col(size) > DOMINANT_SHARE * F.col("source_size"))
+
+
+def _settle_dominant(units: DataFrame, seed: int) -> DataFrame:
+    """Decide each source's few dominant units against the sum of its others, whose chances shift."""
+
+    def decide_source(pools: pa.Table) -> pa.Table:
+        pools = pools.sort_by("lot")
+        random = np.random.default_rng([seed % 2**64, pools["number"][0].as_py()])
+        is_large = pools["lot"].is_valid().to_numpy()
+        after = settle(pools["before"].to_numpy(), pools["tokens"].to_numpy(), is_large, random)
+        return pools.drop_columns("tokens").append_column("after", pa.array(after))
+
+    lot = F.when(_dominates("size"), F.xxhash64("key")).alias("lot")
+    settled = (
+        units.where("chance > 0 AND size > 0")
+        .groupBy("number", lot)
+        .agg(F.sum("size").alias("tokens"), F.expr("sum(size * chance) / sum(size) AS before"))
+        .withColumn("before", F.round("before", 9))
+        .groupBy("number")
+        .applyInArrow(decide_source, "number bigint, lot bigint, before double, after double")
+        .selectExpr("struct(number, lot) AS pool", "before", "after")
+    )
+    chance, before, after = map(F.col, ("chance", "before", "after"))
+    shifted = (
+        F.when(after < before, chance * after / before)
+        .when((after > before) & (chance > 0), 1 - (1 - chance) * (1 - after) / (1 - before))
+        .otherwise(chance)
+    )
+    pooled = units.withColumn("pool", F.struct("number", lot))
+    joined = Lookup.of(settled).join(pooled, "pool", "left")
+    return joined.withColumn("chance", shifted).select(units.columns)
+
+
 def _draw(units: DataFrame, seed: int, block_rows: int) -> DataFrame:
     """Turn every ``chance`` into 0 or 1. Each pass merges blocks; a source's last block lands."""
 
@@ -155,14 +196,16 @@ def _draw(units: DataFrame, seed: int, block_rows: int) -> DataFrame:
         amounts = np.array([block["size"], np.ones(len(block))], float)
         lots = block["lot"].to_numpy().view(np.uint64)
         random = np.random.default_rng([lots.sum(), block["n_blocks"][0].as_py()])
-        chances = fly(block["chance"].to_numpy(), amounts, _LANDING_UNITS, random)
+        chances = block["chance"].to_numpy()
         if block["n_blocks"][0].as_py() == 1:
-            chances = land(chances, amounts)
+            chances = decide(chances, amounts, _TOLERANCE * block["target"][0].as_py(), random)
+        else:
+            chances = fly(chances, amounts, LANDING_UNITS, random)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
     lot = F.xxhash64(F.lit(seed), "key")
     units = units.withColumns({"lot": lot, "block": F.pmod(lot, "n_blocks")})
-    is_open, fan_in = ~F.col("chance").isin(0, 1), block_rows // _LANDING_UNITS
+    is_open, fan_in = ~F.col("chance").isin(0, 1), block_rows // LANDING_UNITS
     merged = {
         "block": F.floor(F.col("block") / fan_in),
         "n_blocks": F.ceil(F.col("n_blocks") / fan_in),

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from termloom.llm import queries
-from termloom.llm.kernels.cube import fly, land, undecided
+from termloom.llm.kernels.cube import decide, fly, land, undecided
 from termloom.llm.mixing import apply_mix, plan_mix
 from termloom.sources.tables import table_path
 from tests.helpers import assert_rows, frame, records
@@ -29,16 +29,45 @@ def test_the_flight_keeps_both_totals(sizes):
     flown = fly(chances, amounts, 2, np.random.default_rng(1))
     assert len(undecided(flown)) <= 2
     assert amounts @ flown == pytest.approx(amounts @ chances)
-    assert set(land(flown, amounts)) == {0, 1}
+    assert set(land(flown, amounts, 0, np.random.default_rng(2))) == {0, 1}
 
 
 def test_large_and_small_units_keep_their_inclusion_probability():
     amounts, chances = amounts_of([1.05**i for i in range(120)]), np.linspace(0.1, 0.9, 120)
-    draws = [land(fly(chances, amounts, 8, np.random.default_rng(i)), amounts) for i in range(150)]
+    draws = [decide(chances, amounts, 10, np.random.default_rng(i)) for i in range(150)]
     by_size = (np.mean(draws, axis=0) - chances).reshape(6, 20).mean(axis=1)
     assert np.abs(by_size).max() < 0.03
 
 
+@pytest.mark.parametrize("n_units", [3, 9, 14, 60])
+def test_heavy_tails_come_within_a_percent_wherever_any_choice_does(n_units):
+    for seed in range(200):
+        draw = np.random.default_rng(seed)
+        amounts = amounts_of(np.minimum(20 * draw.pareto(0.7, n_units), 20_000).round() + 1)
+        chances = np.full(n_units, draw.uniform(0.05, 0.95))
+        target, totals = amounts[0] @ chances, np.zeros(1)
+        for size in amounts[0]:
+            totals = np.union1d(totals, totals + size)
+        allowed = max(np.abs(totals - target).min(), 0.01 * target)
+        drawn = decide(chances, amounts, 0.005 * target, draw)
+        assert set(drawn) <= {0, 1} and abs(amounts[0] @ drawn - target) <= allowed + 1e-6
+
+
+def test_the_landing_depends_on_the_seed():
+    amounts, chances = amounts_of(range(60, 140, 10)), np.full(8, 0.4)
+    draws = [decide(chances, amounts, 1.5, np.random.default_rng(seed)) for seed in range(200)]
+    assert np.abs(np.mean(draws, axis=0) - chances).max() < 0.3
+
+
+def test_a_document_that_outweighs_its_block_is_offset_by_all_blocks(spark):
+    rows = [(i, "w " * (1 + i % 20), "ab"[i % 2]) for i in range(800)]
+    rows += [(-1, "w " * 4000, "a"), (-2, "w " * 4400, "b")]
+    plan = plan_mix(frame(spark, SCHEMA, rows), {"a": 1, "b": 4}, block_rows=32).collect()
+    for source in "ab":
+        own = [row for row in plan if row.source == source]
+        assert sum(row.size * row.repeats for row in own) == pytest.approx(own[0].target, rel=0.01)
+
+
 def test_the_sample_comes_near_its_targets(spark, sample):
     documents = {row["doc_id"]: row for row in records(sample, "documents")}
     found = queries.source_mix(spark, sample).collect()
@@ -50,7 +79,7 @@ def test_the_sample_comes_near_its_targets(spark, sample):
     for source, weight in weights.items():
         own = [row for row in found if row.source == source]
         assert own[0].target == pytest.approx(sum(sizes.values()) * weight / sum(weights.values()))
-        assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.05)
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.01)
         assert all(row.taken <= 3 * row.size for row in own)
 
 
