@@ -2,12 +2,13 @@
 
 A table of ``node, sketch`` is first reduced to the members of buckets of two or more. Two kinds of
 candidate are drawn from these: each member with its bucket's most central one, which ties up a
-crowd of near copies in linear time, and then every close pair that those links leave open.
+crowd of near copies in linear time, and then every close pair that those links leave open. Crowds
+that are no copies, such as pages made from one template, are told apart by a prefix filter first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 from termloom.llm.batches import portions
 from termloom.llm.kernels.minhash import MinHash
 from termloom.llm.kernels.words import enumerate_groups
+from termloom.llm.prefix_filter import prefix_listings
 from termloom.llm.rows import KeyFilter
 from termloom.operators.skew import KeyCounts, Lookup
-from termloom.runtime import materialize_as_table
+from termloom.runtime import materialize, materialize_as_table
 
 _PAIRS_PER_PORTION = 1 << 17
+# A member of a bucket is compared with this many outsiders at most.
+_CROWDED = 64
 
 
 @dataclass(frozen=True)
@@ -67,36 +71,58 @@ class Buckets:
         both = attach_to_ends(pairs.table, self.sketches, "sketch")
         return both.where(are_close("sketch_a", "sketch_b")).select("a", "b", "centrality")
 
-    def open_pairs(self, labels: Lookup, block_rows: int) -> DataFrame:
-        """All close pairs ``a, b`` of a bucket, each once, but for those with the same label.
+    def open_pairs(
+        self, labels: Lookup, block_rows: int, sets_of: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """All close pairs ``a, b`` that may reach the threshold, but for those with the same label.
 
         ``labels`` (``node, label``) says which nodes are known to be connected; a node that it
         lacks is its own label. Sketches are compared inside tasks, in tiles of two blocks of about
         ``block_rows`` members. A bucket's largest party is never compared with itself.
+
+        Where many members are outside that party, the bucket holds a crowd. The members of all
+        crowds are dealt into new buckets by their rarest ``shingles``, which ``sets_of`` fetches.
         """
         label = F.coalesce("label", "node")
-        labelled = labels.join(self.members, "node", "left").withColumn("label", label)
-        parties = labelled.groupBy("bucket", "label").count()
-        divided = Lookup.of(
-            parties.groupBy("bucket")
-            .agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("main"))
-            .where("size > main.count")
-            .selectExpr(
+        labelled = labels.join(self.members, "node", "left")
+        members = labelled.select("bucket", "node", F.array(label).alias("parties"))
+        divided = _divided(members)
+        is_crowded = F.col("n_others") > _CROWDED
+        pairs = self._compare(members, divided.where(~is_crowded), block_rows, by_keys=True)
+        crowds = Lookup.of(divided.where(is_crowded).select("bucket"))
+        if not crowds.n_rows:
+            return pairs
+
+        in_crowds = sets_of(crowds.join(self.members, "bucket", "left_semi"))
+        listings = labels.join(prefix_listings(in_crowds, self.minhash.threshold), "node", "left")
+        parties = F.array(label, F.coalesce("previous", "node"))
+        members = listings.select("bucket", "node", parties.alias("parties"))
+        by_shingles = self._compare(members, _divided(members), block_rows, by_keys=False)
+        return pairs.union(by_shingles).distinct()
+
+    def _compare(
+        self, members: DataFrame, divided: DataFrame, block_rows: int, by_keys: bool
+    ) -> DataFrame:
+        """The close pairs ``a < b`` in the :func:`_divided` buckets that share no party."""
+        buckets = Lookup.of(
+            divided.selectExpr(
                 "bucket",
-                "main.label AS main_label",
-                f"ceil(main.count / {block_rows}) AS main_blocks",
-                f"ceil((size - main.count) / {block_rows}) AS other_blocks",
+                "kind",
+                "party",
+                f"ceil(n_main / {block_rows}) AS main_blocks",
+                f"ceil(n_others / {block_rows}) AS other_blocks",
             )
         )
+        if not buckets.is_small:
+            members = KeyFilter.of(buckets.table, "bucket").possible(members, "bucket")
         # The other parties' blocks come first and meet every block; the main ones meet only those.
-        likely = KeyFilter.of(divided.table, "bucket").possible(labelled, "bucket")
-        placed = self.sizes.join(likely, divided.table).selectExpr(
+        placed = buckets.join(members, "bucket").selectExpr(
             "bucket",
             "node",
-            "label",
-            "if(label = main_label, other_blocks + pmod(xxhash64(node), main_blocks),"
+            "parties",
+            "if(parties[kind] = party, other_blocks + pmod(xxhash64(node), main_blocks),"
             " pmod(xxhash64(node), other_blocks)) AS block",
-            "other_blocks + if(label = main_label, 0, main_blocks) AS n_partners",
+            "other_blocks + if(parties[kind] = party, 0, main_blocks) AS n_partners",
         )
         tiles = (
             placed.join(self.sketches.hinted, "node")
@@ -105,13 +131,13 @@ class Buckets:
                 "bucket",
                 "least(block, partner) AS low",
                 "greatest(block, partner) AS high",
-                "struct(block, node, label, sketch) AS member",
+                "struct(block, node, parties, sketch) AS member",
             )
             .repartition("bucket", "low", "high")
             .groupBy("bucket", "low", "high")
             .agg(F.collect_list("member").alias("members"))
         )
-        return _compare_tiles(tiles, self.minhash)
+        return _compare_tiles(tiles, self.minhash, by_keys)
 
 
 def attach_to_ends(pairs: DataFrame, values: Lookup, name: str) -> DataFrame:
@@ -150,11 +176,33 @@ def _shared_keys(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     return ordered.mapInArrow(drop_unique, keys.schema)
 
 
-def _compare_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
+def _divided(members: DataFrame) -> DataFrame:
+    """The buckets that no one party fills, each with its largest: ``kind, party, n_main, n_others``.
+
+    A member has one party of each kind, in ``parties``. Those of a party need no comparing.
+    """
+    return materialize(
+        members.select("bucket", F.posexplode("parties").alias("kind", "party"))
+        .groupBy("bucket", "kind", "party")
+        .agg(F.count("*").alias("n_main"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("n_main", "kind", "party")).alias("main"),
+            F.expr("sum(n_main) FILTER (WHERE kind = 0) - max(n_main) AS n_others"),
+        )
+        .where("n_others > 0")
+        .select("bucket", "main.*", "n_others")
+    )
+
+
+def _compare_tiles(tiles: DataFrame, minhash: MinHash, by_keys: bool) -> DataFrame:
+    """Where buckets go ``by_keys``, a pair is reported only under the first key that it shares."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, packed = batch["members"].flatten().flatten()
-            block, node, label = (column.to_numpy() for column in columns)
+            *columns, lists, packed = batch["members"].flatten().flatten()
+            block, node = (column.to_numpy() for column in columns)
+            parties = lists.flatten().to_numpy().reshape(len(node), -1)
             bucket, low, high = (batch[name].to_numpy() for name in ("bucket", "low", "high"))
             sketches, sizes = minhash.unpack(packed), batch["members"].value_lengths().to_numpy()
             tile, earlier_members = enumerate_groups(sizes)
@@ -164,12 +212,14 @@ def _compare_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
                 right = part.start + member
                 left = right - distance - 1
                 in_tile = is_diagonal[left] | (block[left] != block[right])
-                is_open = in_tile & (label[left] != label[right])
+                is_open = in_tile & (parties[left] != parties[right]).all(axis=1)
                 left, right = left[is_open], right[is_open]
                 close = minhash.close_pairs(sketches, left, right)
                 left, right = left[close], right[close]
-                signatures = sketches["signature"]
-                here = minhash.is_first_key(signatures[left], signatures[right], bucket[tile[left]])
-                yield pa.record_batch({"a": node[left[here]], "b": node[right[here]]})
+                if by_keys:
+                    signatures = sketches["signature"][left], sketches["signature"][right]
+                    here = minhash.is_first_key(*signatures, bucket[tile[left]])
+                    left, right = left[here], right[here]
+                yield pa.record_batch(list(np.sort([node[left], node[right]], axis=0)), ["a", "b"])
 
     return tiles.mapInArrow(compare, "a bigint, b bigint")

@@ -13,7 +13,15 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 
-from termloom.llm.kernels.words import TextBuffer, Words, distinct, mix, ngram_hashes, offsets
+from termloom.llm.kernels.words import (
+    TextBuffer,
+    Words,
+    as_lists,
+    distinct,
+    mix,
+    ngram_hashes,
+    offsets,
+)
 
 _PARITY_WORDS = 32
 _PAIRS_AT_ONCE = 1 << 14
@@ -59,8 +67,7 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's ``n_shingles``, the ``digest`` of its set (null if empty) and ``sketch``."""
-        words = Words.of(TextBuffer.of(texts, fold_case=True))
-        sets = list(map(distinct, ngram_hashes(words.hashes(), words.bounds, self.shingle_words)))
+        sets = self._sets(texts)
         sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
 
         sketches = np.zeros(len(texts), self._layout)
@@ -75,6 +82,11 @@ class MinHash:
         }
         return pa.record_batch(columns).to_struct_array()
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """Each text's set as a list of 64-bit hashes."""
+        sets = self._sets(texts)
+        return as_lists(np.array([len(own) for own in sets]), np.concatenate(sets).view(np.int64))
+
     def unpack(self, sketches: pa.Array) -> np.ndarray:
         """A column of sketches as records."""
         return np.frombuffer(b"".join(sketches.to_pylist()), self._layout)
@@ -131,6 +143,10 @@ class MinHash:
         fields = [("size", "<i8"), ("parities", "<u8", (_PARITY_WORDS,))]
         return np.dtype([*fields, ("signature", "<u2", (self.n_hashes,))], align=True)
 
+    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
+        words = Words.of(TextBuffer.of(texts, fold_case=True))
+        return list(map(distinct, ngram_hashes(words.hashes(), words.bounds, self.shingle_words)))
+
     def _signatures(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         # Multiplying by an odd number permutes the odd numbers; their lowest bit says nothing.
         values, starts = (shingles >> 32).astype(np.uint32) | 1, offsets(sizes)[:-1]

@@ -31,8 +31,9 @@ def find_near_duplicates(
     likely similar sets are to be one. Chains of links form a component, named by its smallest id.
 
     Exactly one row of a component is kept, even if that id is repeated; a null id loses to any
-    other. Null, empty and blank texts are linked with nothing. Other columns are ignored.
-    ``block_rows`` only sets the size of the tiles in which a large bucket is compared.
+    other. Null, empty and blank texts are linked with nothing, and long ones are compared whole.
+    Other columns are ignored, and an empty table gives no rows. ``block_rows`` only sets the size
+    of the tiles in which a large bucket is compared.
     """
     decisions = _decisions(documents, minhash, block_rows)
     return decisions.select("key.doc_id", "n_shingles", "component_id", "kept")
@@ -73,11 +74,15 @@ def _decisions(documents: DataFrame, minhash: MinHash, block_rows: int) -> DataF
         .select("digest", "first.*", "n_rows")
     )
 
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        shingles = map_texts("text", minhash.shingles, "array<bigint>", _SKETCHING_BYTES)
+        return _texts_of(wanted, nodes, texts).select("node", shingles.alias("shingles"))
+
     buckets = Buckets.of(nodes, minhash)
     stars = _confirmed(buckets.star_pairs(), nodes, texts, minhash)
     best_leader = F.max(F.struct("centrality", "a"))["a"].alias("label")
     labels = Lookup.of(stars.groupBy(F.col("b").alias("node")).agg(best_leader))
-    others = _confirmed(buckets.open_pairs(labels, block_rows), nodes, texts, minhash)
+    others = _confirmed(buckets.open_pairs(labels, block_rows, sets_of), nodes, texts, minhash)
     components = connected_components(stars.select("a", "b").unionByName(others))
 
     own = F.struct("key", "node")
@@ -99,13 +104,17 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, minhash: Mi
     if not candidates.n_rows:
         return candidates.table
     ends = candidates.table.select(F.explode(F.array("a", "b")).alias("node"))
-    wanted = KeyFilter.of(ends, "node").possible(nodes.select("key", "node"), "node")
-    fetched = KeyFilter.of(wanted, "key").possible(texts, "key").dropDuplicates(["key"])
-    by_node = fetched.join(wanted.hint("merge"), "key").select("node", F.col("text").cast("binary"))
 
     @F.arrow_udf("boolean")
     def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(minhash.are_similar(left.to_pylist(), right.to_pylist()), pa.bool_())
 
-    both = attach_to_ends(candidates.table, Lookup.of(by_node), "text")
+    both = attach_to_ends(candidates.table, Lookup.of(_texts_of(ends, nodes, texts)), "text")
     return materialize(both.where(are_similar("text_a", "text_b")).select(*pairs.columns))
+
+
+def _texts_of(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, text`` for each ``wanted`` node, and for a few others."""
+    keys = KeyFilter.of(wanted, "node").possible(nodes.select("key", "node"), "node")
+    fetched = KeyFilter.of(keys, "key").possible(texts, "key").dropDuplicates(["key"])
+    return fetched.join(keys.hint("merge"), "key").select("node", F.col("text").cast("binary"))

@@ -1,13 +1,15 @@
 """Near-duplicate groups against a comparison of all pairs of shingle sets."""
 
 import random
+from collections import Counter
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from termloom.llm import near_dedup, queries
+from termloom.llm import hamming_join, near_dedup, queries
 from termloom.llm.near_dedup import MinHash, drop_near_duplicates, find_near_duplicates
 from tests.helpers import assert_rows, records
 from tests.llm.corpora import has_clashing_columns, prose, texts_frame, with_clashing_columns
@@ -77,7 +79,8 @@ def test_the_report_matches_brute_force(spark, sample):
     assert_rows(queries.near_duplicates(spark, sample), brute_force(rows, 2))
 
 
-def test_chains_and_crowds_around_the_threshold_in_small_tiles(spark, large_scale):
+def test_chains_and_crowds_around_the_threshold_in_small_tiles(spark, large_scale, monkeypatch):
+    monkeypatch.setattr(hamming_join, "_CROWDED", 6)
     draw, words, notice = random.Random(3), prose(0, 400), prose(1, 22)
     chain = [" ".join(words[i : i + 100]) for i in (0, 11, 22, 33, 44, 56, 67, 78)]
     crowd = [" ".join(notice + draw.choices("abcdef", k=draw.randint(4, 7))) for _ in range(90)]
@@ -99,6 +102,31 @@ def test_crowds_cost_a_few_comparisons_per_member(spark, n_candidates):
     assert sum(n_candidates) < 3 * len(rows)
 
 
+def test_comparisons_grow_in_step_with_the_pages_of_one_template(spark, monkeypatch):
+    with_leaders, in_tiles = Counter(), Counter()
+    attach_to_ends, compare_tiles = hamming_join.attach_to_ends, hamming_join._compare_tiles
+
+    def attaching(pairs, *others):
+        with_leaders[n_pages] += pairs.count()
+        return attach_to_ends(pairs, *others)
+
+    def comparing(tiles, *others):
+        in_tiles[n_pages] += sum(comb(n, 2) for (n,) in tiles.selectExpr("size(members)").collect())
+        return compare_tiles(tiles, *others)
+
+    monkeypatch.setattr(hamming_join, "attach_to_ends", attaching)
+    monkeypatch.setattr(hamming_join, "_compare_tiles", comparing)
+    for n_pages in (1000, 2000):
+        pages = [prose("template", 150) + prose(i, 30) for i in range(n_pages)]
+        twins = {n_pages + i: i for i in range(0, n_pages, 50)}
+        rows = [(i, " ".join(words)) for i, words in enumerate(pages)]
+        rows += [(twin, " ".join(pages[i][:-10])) for twin, i in twins.items()]
+        found = find_near_duplicates(texts_frame(spark, rows), MinHash(shingle_words=2))
+        assert dict(found.where("NOT kept").select("doc_id", "component_id").collect()) == twins
+    n_compared = with_leaders + in_tiles
+    assert n_compared[2000] <= 2.5 * n_compared[1000] and in_tiles[2000] < 2000
+
+
 def test_odd_rows(spark):
     long_words = prose(6, 100_000)
     rows = [
