@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions import kernels
 from termloom.models.matrix import TermMatrix
-from termloom.models.neighbours import close_vectors
+from termloom.models.neighbours import close_vectors, probed_vectors
 from termloom.operators.corpus import term_counts
 from termloom.operators.ranking import best_first, top_k_per_group
 from termloom.operators.tfidf import IdfModel, VectorSpace
@@ -64,12 +64,19 @@ class LatentSpace:
         hits = top_k_per_group(close, ["id"], best_first("score", "other"), k)
         return hits.toDF("query_id", "rank", self.matrix.key, "score")
 
-    def related_terms(self, k: int = 5) -> DataFrame:
-        """The ``k`` nearest of every term: ``term, rank, related_term, similarity``."""
+    def related_terms(self, k: int = 5, n_probes: int | None = 12) -> DataFrame:
+        """The ``k`` nearest of every term: ``term, rank, related_term, similarity``.
+
+        They are sought in the ``n_probes`` cells around the term, or with None among all terms.
+        """
         vector = kernels.unit_product("vector", self.mixing * self.strengths)
         terms = materialize(self.model.select(F.col("term").alias("id"), vector.alias("vector")))
-        close = close_vectors(terms, terms, k + 1).where("id != other")
-        nearest = top_k_per_group(close, ["id"], best_first("score", "other"), k)
+        if n_probes is None:
+            close = close_vectors(terms, terms, k + 1)
+        else:
+            close = probed_vectors(terms, k + 1, n_probes)
+        others = close.where("id != other")
+        nearest = top_k_per_group(others, ["id"], best_first("score", "other"), k)
         return nearest.toDF("term", "rank", "related_term", "similarity")
 
     def embed(self, matrix: TermMatrix) -> DataFrame:

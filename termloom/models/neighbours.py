@@ -1,32 +1,82 @@
-"""Find the nearest dense unit vectors exactly, by multiplying both sides in tiles."""
+"""Find the nearest dense unit vectors: exactly, or among those of a few nearby cells."""
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termloom.functions import kernels
 from termloom.functions.weights import SCORE_PLACES
-from termloom.runtime import partition_by
+from termloom.runtime import materialize, partition_by
 
 TILE_ROWS = 16_384
 
+_SAMPLE_PER_CELL = 32
+_FITTING_PASSES = 5
+_TILE = ("cell", "row", "column")
+
 
 def close_vectors(asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
     """Candidates that hold the ``k`` nearest offered to each ``id, vector``: ``id, other, score``.
 
-    Both sides are dealt into parts of about ``TILE_ROWS`` vectors, and every part meets every part
-    of the other side. A task's memory is thus bounded, while the work is the product of the sizes.
+    Every vector meets every offered one, so the work is the product of the two sizes.
+    """
+    return _within_cells(*(side.withColumn("cell", F.lit(0)) for side in (asking, offered)), k)
+
+
+def probed_vectors(
+    vectors: DataFrame, k: int, n_probes: int, max_sample: int = 1 << 19
+) -> DataFrame:
+    """Like :func:`close_vectors` of a table with itself, but most pairs are never formed.
+
+    There are about as many cells as vectors per cell. Every vector is filed under its nearest
+    centre, and searches the ``n_probes`` nearest cells in full (Jégou, Douze and Schmid, 2011).
+    Only the centres are fitted on a sample, of at most ``max_sample`` vectors.
+    """
+    n_cells = min(math.isqrt(vectors.count()), max_sample // _SAMPLE_PER_CELL)
+    if not n_cells:
+        return close_vectors(vectors, vectors, k)
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(n_cells * _SAMPLE_PER_CELL)
+    centres = _centres(kernels.from_lists(sample.toArrow()["vector"]), n_cells)
+    cells = kernels.nearest_rows("vector", centres, n_probes, SCORE_PLACES)
+    filed = materialize(vectors.withColumn("cells", cells))
+    asking = filed.withColumn("cell", F.explode("cells"))
+    return _within_cells(asking, filed.withColumn("cell", F.col("cells")[0]), k)
+
+
+def _centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
+    """Spherical k-means, from the first vectors of a sample that is in random order."""
+    centres = sample[:n_cells]
+    for _ in range(_FITTING_PASSES):
+        nearest, _ = kernels.top_products(sample, centres, 1, SCORE_PLACES)
+        sums = centres.copy()
+        np.add.at(sums, nearest[:, 0], sample)
+        centres = kernels.unit_rows(sums)
+    return centres
+
+
+def _within_cells(asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """Multiply the two sides of each ``cell``, of which there is a bounded number.
+
+    A side is dealt into parts of about ``TILE_ROWS`` vectors, and every part meets every part of
+    the other side. A task's memory is thus bounded, however crowded a cell is.
     """
-    n_parts = {"row": asking.count() // TILE_ROWS + 1, "column": offered.count() // TILE_ROWS + 1}
 
-    def in_tiles(vectors: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            vectors.withColumn(own, F.expr(f"pmod(xxhash64(id), {n_parts[own]})"))
-            .withColumn(other, F.expr(f"explode(sequence(0L, {n_parts[other] - 1}L))"))
-            .select(*(F.col(name).alias(name) for name in (*tile, "id", "vector")))
+    def n_parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.expr(f"count(*) DIV {TILE_ROWS} + 1 AS n_{name}s"))
+
+    grids = materialize(n_parts(asking, "row").join(n_parts(offered, "column"), "cell"))
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = (
+            side.join(F.broadcast(grids), "cell")
+            .withColumn(own, F.expr(f"pmod(xxhash64(id), n_{own}s)"))
+            .withColumn(other, F.expr(f"explode(sequence(0L, n_{other}s - 1))"))
+            .select(*(F.col(name).alias(name) for name in (*_TILE, "id", "vector")))
         )
+        return partition_by(placed, *_TILE).groupBy(*_TILE)
 
-    tile = "row", "column"
-    sides = in_tiles(asking, "row", "column"), in_tiles(offered, "column", "row")
-    askers, offers = (partition_by(side, *tile).groupBy(*tile) for side in sides)
+    tiles = in_tiles(asking, "row", "column").cogroup(in_tiles(offered, "column", "row"))
     schema = f"id {dict(asking.dtypes)['id']}, other {dict(offered.dtypes)['id']}, score double"
-    return askers.cogroup(offers).applyInArrow(kernels.best_matches(k, SCORE_PLACES), schema)
+    return tiles.applyInArrow(kernels.best_matches(k, SCORE_PLACES), schema)

@@ -9,7 +9,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from termloom.functions.kernels import unit_rows
+from termloom.functions.kernels import from_lists, unit_rows
 from termloom.jobs import learning as jobs
 from termloom.models import clusters, neighbours, topics
 from termloom.models.latent import LatentSpace
@@ -21,7 +21,7 @@ from termloom.operators.corpus import term_counts
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import VectorSpace
 from termloom.plans import learning
-from termloom.plans.inputs import paths
+from termloom.plans.inputs import news_space, paths
 from tests import brute_force
 from tests.helpers import assert_rows, frame, records
 
@@ -249,7 +249,26 @@ def test_latent_neighbours_equal_comparing_all_vectors(spark, monkeypatch):
 
     names, vectors = zip(*latent.model.collect())
     terms = list(zip(names, unit_rows(np.array(vectors) @ (latent.mixing * latent.strengths))))
-    assert_rows(latent.related_terms().drop("similarity"), list(nearest(terms, terms, 5)))
+    related = latent.related_terms(n_probes=None)
+    assert_rows(related.drop("similarity"), list(nearest(terms, terms, 5)))
+
+
+def test_probed_cells_hold_most_true_neighbours_of_every_term(spark, large_sample, record_property):
+    latent = LatentSpace.fit(news_space(spark, large_sample))
+    found = defaultdict(list)
+    for row in latent.related_terms().toArrow().to_pylist():
+        found[row["term"]].append(row["similarity"])
+    model = latent.model.toArrow()
+    terms = model["term"].to_pylist()
+    assert {term: len(own) for term, own in found.items()} == dict.fromkeys(terms, 5)
+
+    vectors = unit_rows(from_lists(model["vector"]) @ (latent.mixing * latent.strengths))
+    is_true = []
+    for term, vector in zip(terms[::50], vectors[::50]):
+        fifth_best = np.partition(vectors @ vector, -6)[-6]
+        is_true += [similarity > fifth_best - 1e-8 for similarity in found[term]]
+    record_property("recall", fmean(is_true))
+    assert fmean(is_true) >= 0.9
 
 
 def test_ratings_are_learned_from_thousands_of_terms(spark):
