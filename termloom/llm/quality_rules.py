@@ -14,10 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import let
 from termloom.llm import text_measures as measures
 from termloom.llm.copies import distinct_texts
-from termloom.llm.rows import unused_name
+from termloom.llm.rows import columns_of, unused_name
 from termloom.operators.ranking import top_k_per_group
 from termloom.operators.skew import Lookup
 
@@ -71,14 +70,17 @@ class LanguageReferences:
         very long one can bend a reference. A class gets its median share, which junk hardly moves,
         and a word its mean share. Equally common words go in alphabetical order.
         """
-        tally = (
-            distinct_texts(documents)
-            .select("lang", F.inline(_ballot(F.col("text"))))
-            .groupBy("lang", "topic", "choice")
-            .agg(F.sum("votes").alias("votes"))
+        mark = F.col("mark")
+        is_word = ~mark.contains(":")
+        # Only words compete for a place; every other mark is alone in its contest.
+        tally = _tally(distinct_texts(documents)).withColumn("contest", F.when(~is_word, mark))
+        leading = top_k_per_group(tally, ["lang", "contest"], [F.desc("votes"), mark], n_common)
+        marks = leading.withColumns(
+            {
+                "topic": F.when(is_word, "word").otherwise(F.substring_index(mark, ":", 1)),
+                "choice": F.substring_index(mark, ":", -1),
+            }
         )
-        order, depth = [F.desc("votes"), "choice"], max(n_common, _STEPS + 1)
-        leading = top_k_per_group(tally, ["lang", "topic"], order, depth)
 
         def on(topic: str, column: str) -> Column:
             return F.when(F.col("topic") == topic, F.col(column))
@@ -90,7 +92,7 @@ class LanguageReferences:
         entry = F.when(on("word", "rank") <= n_common, F.struct("rank", "choice", "votes"))
         common = F.sort_array(F.collect_list(entry))
         other_words = F.sum(on("all words", "votes")) - measures.total(common.votes)
-        table = leading.groupBy("lang").agg(
+        table = marks.groupBy("lang").agg(
             F.sum(on("texts", "votes")).alias("n_texts"),
             measures.shares(F.array(*map(F.ceil, medians))).alias("class_shares"),
             common.choice.alias("common_words"),
@@ -127,15 +129,9 @@ def apply_quality_rules(
     # As JSON, a null language is a key like any other.
     language = F.to_json(F.array("lang"))
     known = Lookup.of(trusted.select(language.alias(key), F.struct("*").alias(reference)))
-    text, usual, own = F.coalesce("text", F.lit("")), F.col(reference), F.col(measured)
-    figures = F.struct(
-        _counts(text, rules).alias("counts"),
-        measures.class_histogram(text).alias("classes"),
-        measures.word_histogram(measures.letter_runs(text), usual.common_words).alias("words"),
-    )
+    usual, own = F.col(reference), F.col(measured)
     rows = known.join(documents.withColumn(key, language), key, "left")
-    # Filters cannot be pushed through a generator, so none of them measures a text over again.
-    rows = rows.withColumn(measured, F.explode(F.array(figures)))
+    rows = _with_measures(rows, measured, usual.common_words, rules.repeat_window)
 
     n_words, n_repeated = own.counts.n_words, own.counts.n_repeat_words
     failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
@@ -155,37 +151,63 @@ def apply_quality_rules(
     return rows.withColumns(verdict).drop(key, reference, measured)
 
 
-def _ballot(text: Column) -> Column:
-    """A text's say in its reference: an array of ``topic, choice, votes``; null if letterless."""
+def _tally(texts: DataFrame) -> DataFrame:
+    """The ``votes`` for each ``lang, mark``, from all texts that have a letter.
 
-    def vote(topic: Column | str, choice: Column | str, votes: Column | int) -> Column:
-        fields = F.lit(topic), F.lit(choice).cast("string"), F.lit(votes).cast("bigint")
-        return F.struct(*(x.alias(name) for x, name in zip(fields, ("topic", "choice", "votes"))))
-
-    def filled_in(runs: Column) -> Column:
-        names, each = F.lit(list(measures.CHARACTER_CLASSES)), F.ceil(_VOTES / F.size(runs))
-        shares = measures.shares(measures.class_histogram(text))
-        return F.concat(
-            F.array(vote("texts", "", 1), vote("all words", "", each * F.size(runs))),
-            F.zip_with(names, shares, lambda name, share: vote(name, F.round(share * _STEPS), 1)),
-            F.transform(runs, lambda run: vote("word", run, each)),
-        )
+    A mark is a word, or else ``topic:choice``, such as a character class with its share. Plain
+    strings can be unnested and summed in generated code, which is what each word then costs.
+    """
 
-    return let(measures.letter_runs(text), lambda runs: F.when(F.size(runs) > 0, filled_in(runs)))
+    def class_mark(name: Column, share: Column) -> Column:
+        return F.concat_ws(":", name, F.round(share * _STEPS))
+
+    text, mark, n_runs = map(F.col, ("text", "mark", "n_runs"))
+    shares = measures.shares(measures.class_histogram(text))
+    classes = F.zip_with(F.lit(list(measures.CHARACTER_CLASSES)), shares, class_mark)
+    ballot = F.when(n_runs > 0, F.concat("runs", "classes", F.lit(["texts:", "all words:"])))
+    each = F.ceil(_VOTES / n_runs)
+    votes = F.when(~mark.contains(":"), each).when(mark == "all words:", each * n_runs).otherwise(1)
+    return (
+        texts.select("lang", measures.letter_runs(text).alias("runs"), classes.alias("classes"))
+        .withColumn("n_runs", F.size("runs"))
+        .select("lang", n_runs, F.explode(ballot).alias("mark"))
+        .groupBy("lang", mark)
+        .agg(F.sum(votes).alias("votes"))
+    )
 
 
-def _counts(text: Column, rules: QualityRules) -> Column:
-    def count(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": measures.count_symbols(text),
-            "n_dup_lines": measures.count_duplicate_lines(text),
-            "n_repeat_words": measures.count_repeated_words(words, rules.repeat_window),
-        }
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
+def _with_measures(rows: DataFrame, name: str, common_words: Column, window: int) -> DataFrame:
+    """Add a struct of each text's ``counts`` and its histograms of ``classes`` and ``words``.
 
-    return let(measures.words(text), count)
+    Each large array gets a step of its own. Spark generates code for such a step, whereas it
+    interprets whatever lies within a lambda or is passed to one.
+    """
+    text, columns = F.coalesce("text", F.lit("")), columns_of(rows)
+
+    def step(stem: str, value: Column) -> Column:
+        nonlocal rows
+        working = unused_name(rows, stem)
+        rows = rows.withColumn(working, value)
+        return F.col(working)
+
+    words = step("words", measures.words(text))
+    windows = step("windows", measures.word_windows(words, window))
+    ordered = step("ordered", measures.sorted_windows(windows))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": measures.count_symbols(text),
+        "n_dup_lines": measures.count_duplicate_lines(text),
+        "n_repeat_words": measures.count_repeated_words(ordered, window),
+    }
+    figures = F.struct(
+        F.struct(*(value.cast("bigint").alias(x) for x, value in counts.items())).alias("counts"),
+        measures.class_histogram(text).alias("classes"),
+        measures.word_histogram(measures.letter_runs(text), common_words).alias("words"),
+    )
+    # Filters cannot be pushed through a generator, so none of them measures a text over again.
+    sealed = F.explode(F.array(step("figures", figures))).alias(name)
+    return rows.select(*columns, sealed)
 
 
 def _compare(

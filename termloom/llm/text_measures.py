@@ -1,7 +1,7 @@
 """Measure a text within its own row, with built-in Spark expressions only.
 
 No measure costs more than sorting the text's words, so very long texts are measured whole. The
-arguments must not be null.
+arguments must not be null, and an array that is costly to make should be a column of its own.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import let
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is that of ASCII only.
+WORD = r"\S+"
 # Characters that are typical of markup, tables and spam.
 SYMBOLS = "#*$%&|<>"
 # A character belongs to the first class that matches it. The common classes come first, as each is
@@ -51,33 +52,32 @@ def count_duplicate_lines(text: Column) -> Column:
     return let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def count_repeated_words(text_words: Column, window: int) -> Column:
-    """How many words lie in a run of ``window`` words that occurs twice or more, the first too."""
+def word_windows(text_words: Column, window: int) -> Column:
+    """Every run of ``window`` consecutive words, as a string that tells it from all others."""
+    n_windows = F.greatest(F.size(text_words) - window + 1, F.lit(0))
+    shifted = (F.slice(text_words, step + 1, n_windows) for step in range(window))
+    return F.arrays_zip(*shifted).cast("array<string>")
 
-    def covered(starts: Column) -> Column:
-        # A run adds its words up to where the next one starts; least() skips the last one's null.
-        added = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(window)))
-        return total(added)
 
-    def repeated_starts(runs: Column) -> Column:
-        def has_twin(run: Column, i: Column) -> Column:
-            return (run.text == F.get(runs, i - 1).text) | (run.text == F.get(runs, i + 1).text)
+def sorted_windows(windows: Column) -> Column:
+    """The :func:`word_windows` as ``text, start`` in sorted order; null if no two are equal."""
+    starts = F.sequence(F.lit(1), F.size(windows))
+    placed = F.arrays_zip(windows.alias("text"), starts.alias("start"))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed))
 
-        return F.sort_array(F.filter(runs, has_twin).start)
 
-    def count(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, i: F.struct(run.alias("text"), i.alias("start")))
-        repeats = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), repeats).otherwise(0)
+def count_repeated_words(ordered: Column, window: int) -> Column:
+    """How many words lie in :func:`sorted_windows` that occur twice or more, the first time too."""
 
-    def all_runs(pieces: Column) -> Column:
-        def run(first: Column, i: Column) -> Column:
-            return F.concat_ws(" ", first, *(pieces[i + step] for step in range(1, window)))
+    def has_twin(run: Column, i: Column) -> Column:
+        return (run.text == F.get(ordered, i - 1).text) | (run.text == F.get(ordered, i + 1).text)
 
-        n_runs = F.greatest(F.size(pieces) - window + 1, F.lit(0))
-        return F.transform(F.slice(pieces, 1, n_runs), run)
+    def covered(starts: Column) -> Column:
+        # A run adds its words up to where the next one starts; least() skips the last one's null.
+        added = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(window)))
+        return total(added)
 
-    return let(let(text_words, all_runs), count)
+    return F.coalesce(let(F.sort_array(F.filter(ordered, has_twin).start), covered), F.lit(0))
 
 
 def class_histogram(text: Column) -> Column:
@@ -89,20 +89,36 @@ def class_histogram(text: Column) -> Column:
         shorter = F.regexp_replace(rest, patterns[0] + "+", "")
         return F.array_prepend(let(shorter, lambda x: lengths(x, patterns[1:])), F.length(rest))
 
+    # Plain spaces are cut out along with the first class, which saves a match for every word.
+    first, *others = CHARACTER_CLASSES.values()
+    n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+
     def differences(left: Column) -> Column:
-        return F.array(*(left[i] - left[i + 1] for i in range(len(CHARACTER_CLASSES))))
+        spaces, *rest = (left[i] - left[i + 1] for i in range(len(others)))
+        return let(n_spaces, lambda n: F.array(F.length(text) - left[0] - n, spaces + n, *rest))
+
+    remainder = F.regexp_replace(text, f"[ {first}]+", "")
+    return let(let(remainder, lambda x: lengths(x, others)), differences)
+
 
-    return let(lengths(text, list(CHARACTER_CLASSES.values())), differences)
+def word_histogram(runs: Column, common: Column) -> Column:
+    """How often each of the distinct ``common`` letter runs occurs, and last how many others do."""
 
+    def count(listed: Column) -> Column:
+        return let(F.transform(runs, lambda run: F.find_in_set(run, listed)), tally)
 
-def word_histogram(text_words: Column, common: Column) -> Column:
-    """How often each of the distinct ``common`` words occurs, and last how many others do."""
+    def tally(places: Column) -> Column:
+        def sizes(starts: Column) -> Column:
+            each = F.transform(common, lambda _, i: starts[i + 1] - starts[i] - 1)
+            return F.array_append(each, F.size(places) - total(each))
 
-    def count(pieces: Column) -> Column:
-        each = F.transform(common, lambda x: F.size(pieces) - F.size(F.array_remove(pieces, x)))
-        return let(each, lambda counts: F.array_append(counts, F.size(pieces) - total(counts)))
+        # Every place is added once more, so that each has a stretch of its own when sorted.
+        every = F.sequence(F.lit(1), F.size(common) + 1)
+        ordered = F.sort_array(F.concat(F.array_remove(places, 0), every))
+        firsts = let(ordered, lambda x: F.transform(every, lambda i: F.array_position(x, i)))
+        return let(firsts, sizes)
 
-    return let(text_words, count)
+    return let(F.array_join(common, ","), count)
 
 
 def total(counts: Column) -> Column:
