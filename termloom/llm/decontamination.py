@@ -51,7 +51,9 @@ def find_benchmark_overlap(
     Returns all rows and columns, plus ``n_words``, ``n_hit``, the sorted ``item_ids`` as strings
     and the merged ``spans`` to remove, in code points. These replace input columns of the same
     names. Null and empty texts, on either side, have no words. Each row is judged by its text
-    alone, so ids may be null or repeated. An item without an id hits words but is not listed.
+    alone, so ids may be null or repeated. An item without an id hits words but is not listed. Texts
+    of any length are searched whole. An empty benchmark hits nothing, and an empty corpus gives no
+    rows.
     """
     found = _search(documents, benchmark, window, shard_bytes, block_bytes)
     return unpacked(found, **{name: F.col(name) for name in found.drop("document").columns})

@@ -33,7 +33,8 @@ def find_exact_duplicates(
     Returns every row without its ``text``, plus the group's smallest id (``keep_id``), its number
     of rows (``group_size``) and ``kept``. These replace input columns of the same names. Exactly
     one row of a group is kept, even if the smallest id is repeated; a null id loses to any other.
-    Null and empty texts form one group.
+    Null and empty texts form one group, texts of any length are compared whole, and an empty table
+    gives no rows.
     """
     texts = documents.select(
         F.struct(*columns_of(documents, "text", *_ADDED)).alias("document"), "doc_id", "text"

@@ -177,7 +177,7 @@ def _shared_keys(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _divided(members: DataFrame) -> DataFrame:
-    """The buckets that no one party fills, each with its largest: ``kind, party, n_main, n_others``.
+    """The buckets that no party fills, each with its largest: ``kind, party, n_main, n_others``.
 
     A member has one party of each kind, in ``parties``. Those of a party need no comparing.
     """

@@ -35,7 +35,7 @@ class PieceTrie:
         self._children: np.ndarray | None = None
 
     def find(self, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
-        """The starts, ends and numbers of all pieces in ``data`` that end by their start's limit."""
+        """The starts, ends and numbers of the pieces in ``data`` that end within ``limits``."""
         starts = ends = np.arange(len(data), dtype=np.int32)
         nodes, found = np.zeros_like(starts), []
         while len(starts):

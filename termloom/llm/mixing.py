@@ -158,7 +158,7 @@ def _dominates(size: str) -> Column:
 
 
 def _settle_dominant(units: DataFrame, seed: int) -> DataFrame:
-    """Decide each source's few dominant units against the sum of its others, whose chances shift."""
+    """Decide a source's few dominant units against the sum of its others, whose chances shift."""
 
     def decide_source(pools: pa.Table) -> pa.Table:
         pools = pools.sort_by("lot")

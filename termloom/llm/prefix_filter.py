@@ -37,7 +37,7 @@ def prefix_listings(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """Listings with the node's ``size``, and the largest size (``room``) that a partner can have."""
+    """Listings with the node's ``size``, and the largest that a partner can have (``room``)."""
     held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
     # A shingle that no other set holds comes first and can start no overlap.
     shared = KeyCounts.of(held, "key", at_least=2).with_counts(held)

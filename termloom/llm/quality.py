@@ -80,7 +80,8 @@ class QualityModel:
         against the weights' norm, and a task holds about ``block_bytes`` of features.
 
         Null ids and other labels are ignored. A repeated id counts once, with its lowest label.
-        Without any example, the model scores every text 0.5.
+        Texts of any length count whole, and other columns play no part. Without any example, as
+        from an empty table, the model scores every text 0.5.
         """
         blocks, n_blocks = _example_blocks(documents, labels, max_rows, block_bytes, seed)
         training, calibration = blocks.where("block >= 0"), blocks.where("block < 0")

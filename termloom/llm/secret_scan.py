@@ -80,7 +80,11 @@ def find_secrets(text: Column | str, rules: Sequence[Rule] = DEFAULT_RULES) -> C
 def redact_secrets(
     documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, replacement: str = "[REDACTED]"
 ) -> DataFrame:
-    """Replace the secrets in ``text``; the column ``secrets`` is set to where they were."""
+    """Replace the secrets in ``text``; the column ``secrets`` is set to where they were.
+
+    All rows and other columns stay, repeated rows too. A null text stays null, and an empty table
+    gives no rows.
+    """
     scanned = documents.withColumn("secrets", find_secrets("text", rules))
     return scanned.withColumn("text", replace_spans(F.col("text"), F.col("secrets"), replacement))
 

@@ -101,7 +101,8 @@ def test_unlearned_scripts_and_gibberish_are_dropped(spark, sample):
     good = documents.join(queries.read(spark, sample, "labels").where("quality = 1"), "doc_id")
     planted = texts_frame(spark, [(-1, text) for text in foreign])
     mixed = good.select(planted.columns).union(planted)
-    kept = [row.doc_id for row in keep_identified(mixed, queries.fit_languages(documents)).collect()]
+    model = queries.fit_languages(documents)
+    kept = [row.doc_id for row in keep_identified(mixed, model).collect()]
     assert -1 not in kept and len(kept) >= 0.99 * good.count()
 
 
