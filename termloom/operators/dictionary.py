@@ -46,7 +46,7 @@ class TermTable:
         found = f"get(filter({slot}, known -> known.term = entry.term), 0)"
         facts = ", ".join(f"{found}.{name} AS {name}" for name in self.facts)
         entries = f"transform(bag, entry -> struct(entry.term AS term, entry.tf AS tf, {facts}))"
-        # Each column is named just once, so Spark inlines the table instead of copying it into rows.
+        # Each column is named just once, so Spark inlines the table and copies it into no row.
         columns = [F.expr(entries).alias(name) if name == "bag" else name for name in bags.columns]
         return bags.withColumn("_slots", self.slots.scalar()).select(*columns)
 

@@ -1,8 +1,8 @@
 """TF-IDF weights, worked out within each document's own row.
 
 A *weighed* document has a ``bag`` of ``term, tf, df``, ordered by term, and the ``norm`` of its
-vector. Cosines and all scaled weights follow from that row alone. Postings, the long form with a row
-per document and term, can be weighed too, for documents that are too large for one row.
+vector. Cosines and all scaled weights follow from that row alone. Postings, the long form with a
+row per document and term, can be weighed too, for documents that are too large for one row.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from termloom.functions.weights import idf, log_tf, ratio, sum_squares, weight_i
 from termloom.operators.corpus import with_bags
 from termloom.operators.dictionary import TermDictionary
 from termloom.operators.ranking import best_first, top_k_per_group
-from termloom.operators.skew import KeyCounts, Lookup
+from termloom.operators.skew import KeyCounts
 from termloom.runtime import materialize_as_table
 
 

@@ -71,4 +71,5 @@ def _read_part(spark: SparkSession, files: list[ListedFile]) -> DataFrame:
     if empty := [(file.name, "", file.modified_at) for file in files if not file.n_bytes]:
         rows = pa.table([pa.array(column) for column in zip(*empty)], documents.columns)
         documents = documents.union(spark.createDataFrame(rows))
-    return documents.withColumn("modified_at", F.convert_timezone(None, F.lit("UTC"), "modified_at"))
+    in_utc = F.convert_timezone(None, F.lit("UTC"), "modified_at")
+    return documents.withColumn("modified_at", in_utc)

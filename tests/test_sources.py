@@ -70,8 +70,8 @@ def test_names_may_come_as_a_table(spark, tmp_path, monkeypatch):
     names = files.read_names(spark, f"{tmp_path}/names").union(spark.sql("SELECT string(NULL)"))
     monkeypatch.setattr(folders, "FILES_PER_PART", 10)
     monkeypatch.setattr(FilePath, "files", lambda _: pytest.fail("the folder was listed"))
-    for corpus_path in (folder, table):
-        assert_rows(files.read_corpus(spark, corpus_path, names), [(x, contents[x]) for x in wanted])
+    for path in (folder, table):
+        assert_rows(files.read_corpus(spark, path, names), [(x, contents[x]) for x in wanted])
 
 
 def test_named_files_are_looked_up_side_by_side(spark, tmp_path, monkeypatch):
