@@ -4,10 +4,12 @@ import pytest
 
 from termloom.llm.chat import format_conversations
 from termloom.llm.exact_dedup import find_exact_duplicates
+from termloom.llm.hard_negatives import mine_hard_negatives
 from termloom.llm.line_dedup import remove_repeated_lines
 from termloom.llm.mixing import apply_mix, plan_mix
 from termloom.llm.near_dedup import drop_near_duplicates
 from termloom.llm.sharding import shuffle_into_shards
+from termloom.llm.source_divergence import audit_sources
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import prose
 
@@ -25,6 +27,16 @@ def chat(documents):
     return format_conversations(turns, part_bytes=5_000)
 
 
+def audit(documents):
+    return audit_sources(documents.selectExpr("*", "'en' AS lang"), tile_terms=1000)
+
+
+def mine(documents):
+    vector = "transform(sequence(1, 8), i -> sin(i * doc_id)) AS embedding"
+    embeddings = documents.selectExpr("doc_id AS vec_id", vector, "source AS label")
+    return mine_hard_negatives(embeddings, embeddings.vec_id % 20 == 0, block_components=3000)
+
+
 def lose_executors(spark):
     """Forget every shuffle file and cached block."""
     context = spark.sparkContext._jsc
@@ -36,7 +48,8 @@ def lose_executors(spark):
 
 @pytest.mark.parametrize(
     "operator",
-    [remove_repeated_lines, find_exact_duplicates, drop_near_duplicates, mix, shard, chat],
+    [remove_repeated_lines, find_exact_duplicates, drop_near_duplicates]
+    + [mix, shard, chat, audit, mine],
 )
 def test_lost_work_is_redone_with_the_same_result(spark, tmp_path, operator):
     texts = [" ".join(prose(i % 70, 60) + ["edited"] * (i % 3)) for i in range(240)]
