@@ -76,10 +76,11 @@ def materialize_in_place(frame: DataFrame, task: str) -> DataFrame:
     again at once, and its files stay in the shared folder.
     """
     spark, name = frame.sparkSession, f"termloom_{uuid.uuid4().hex}"
-    writer = frame.withColumn(task, F.spark_partition_id()).write.bucketBy(_n_tasks(spark), task)
+    writer = frame.withColumn(name, F.spark_partition_id()).write.bucketBy(task_count(spark), name)
     writer.saveAsTable(name, "parquet", path=scratch_path(spark, "table"))
     try:
-        return spark.table(name)
+        # A union keeps the layout of a projected table only if the column comes from an alias.
+        return spark.table(name).withColumnRenamed(name, task)
     finally:
         spark.sql(f"DROP TABLE {name}")
 
@@ -133,10 +134,11 @@ def partition_by(frame: DataFrame, *key: str) -> DataFrame:
 
     The number of tasks is fixed, since adaptive execution would go by the rows' present size.
     """
-    return frame.repartition(_n_tasks(frame.sparkSession), *key)
+    return frame.repartition(task_count(frame.sparkSession), *key)
 
 
-def _n_tasks(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks the session wants a shuffle cut: at least one for each core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
