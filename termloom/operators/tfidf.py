@@ -7,14 +7,14 @@ row per document and term, can be weighed too, for documents that are too large
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import is_among
+from termloom.functions.arrays import is_among, let
 from termloom.functions.weights import idf, log_tf, ratio, sum_squares, weight_in
 from termloom.operators.corpus import with_bags
 from termloom.operators.dictionary import TermDictionary
@@ -79,9 +79,14 @@ class IdfModel:
         """``(1 + log10(tf)) * log10(N / df)`` for an entry of a weighed bag."""
         return log_tf(entry.tf) * idf(self.n_docs, entry.df)
 
-    def unit_weight(self, entry: Column) -> Column:
-        """An entry's :meth:`weight` over the ``norm`` of its row; 0 in a zero vector."""
-        return ratio(self.weight(entry), F.col("norm"))
+    def unit_vector(self, describe: Callable[[Column, Column], Column]) -> Column:
+        """``describe`` each entry of ``bag`` with its unit weight, which is 0 in a zero vector."""
+
+        def scaled(norm: Column) -> Column:
+            return F.transform("bag", lambda x: describe(x, ratio(self.weight(x), norm)))
+
+        # Named within the loop, the norm would be inlined there and summed anew for every entry.
+        return let(F.col("norm"), scaled)
 
     def cosine(self, query: Mapping[str, float]) -> Column:
         """The score of a weighed document for the vector of one query."""

@@ -23,10 +23,10 @@ def sparse_vectors(tokenized: DataFrame, key: str) -> tuple[DataFrame, DataFrame
     dictionary = TermDictionary(idf_table.drop("idf"), model.terms)
     weighed = model.with_norms(dictionary.annotate(with_bags(tokenized.select(key, "tokens"))))
 
-    def placed(entry: Column) -> Column:
-        return F.struct(entry.term_idx.alias("term_idx"), model.unit_weight(entry).alias("weight"))
+    def placed(entry: Column, weight: Column) -> Column:
+        return F.struct(entry.term_idx.alias("term_idx"), weight.alias("weight"))
 
-    return weighed.select(key, F.transform("bag", placed).alias("vector")), idf_table
+    return weighed.select(key, model.unit_vector(placed).alias("vector")), idf_table
 
 
 def vector_entries(vectors: DataFrame, idf_table: DataFrame, key: str) -> DataFrame:
@@ -46,7 +46,7 @@ def dense_vectors(tokenized: DataFrame, key: str, width: int = 128) -> tuple[Dat
     widest = top_k(model.table, [F.desc("df"), "term"], width)
     dimensions = widest.select((F.col("rank") - 1).alias("term_idx"), "term", "df", "idf")
     bags = TermTable.of(dimensions.drop("idf")).annotate(with_bags(tokenized.select(key, "tokens")))
-    by_position = F.map_from_arrays("bag.term_idx", F.transform("bag", model.unit_weight))
+    by_position = F.map_from_arrays("bag.term_idx", model.unit_vector(lambda _, weight: weight))
 
     def laid_out(weights: Column) -> Column:
         zeros = F.array_repeat(F.lit(0.0), min(width, model.terms.n_keys))
