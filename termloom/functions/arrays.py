@@ -36,6 +36,17 @@ def term_bag(tokens: str) -> Column:
     return F.expr(f"transform(array(sort_array(`{tokens}`)), sorted -> {bag})[0]")
 
 
+def sums_by_key(pairs: str) -> Column:
+    """Add a named ``array<struct<key, value>>`` up into one entry per key, ordered by key."""
+    is_edge = "i IN (0, size(sorted)) OR NOT get(sorted, i).key <=> get(sorted, i - 1).key"
+    edges = f"filter(sequence(0, size(sorted)), i -> {is_edge})"
+    total = "aggregate(slice(sorted, edges[i] + 1, stop - edges[i]), 0D, (n, x) -> n + x.value)"
+    entry = f"named_struct('key', sorted[stop - 1].key, 'value', {total})"
+    entries = f"transform(slice(edges, 2, size(edges)), (stop, i) -> {entry})"
+    sums = f"transform(array({edges}), edges -> {entries})[0]"
+    return F.expr(f"transform(array(sort_array(`{pairs}`)), sorted -> {sums})[0]")
+
+
 def adjacent_pairs(tokens: str) -> Column:
     """Each token with the next one, as ``array<struct<first_term, second_term>>``."""
     length = F.greatest(F.size(tokens) - 1, F.lit(0))

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import sums_by_key
 from termloom.functions.weights import bm25, comparable, log_tf, ratio
 from termloom.operators.corpus import with_bags
+from termloom.operators.dictionary import TermTable
 from termloom.operators.queries import keyword_vectors, one_hot_vectors, query_terms
 from termloom.operators.ranking import best_first, top_k, top_k_per_group
 from termloom.operators.search import keyword_scores
@@ -21,9 +23,28 @@ from termloom.runtime import materialize, materialize_as_table, measure
 
 
 def cosines(space: VectorSpace, vectors: DataFrame) -> DataFrame:
-    """The ``score`` of every query vector with every document that shares a term with it."""
-    score = F.sum(F.col("unit_weight") * F.col("query_weight")).alias("score")
-    return Lookup.of(vectors).join(space.postings, "term").groupBy("query_id", space.key).agg(score)
+    """The ``score`` of every query vector with every document that shares a term with it.
+
+    While the vectors may be broadcast, all of a document's scores are summed within its row, so a
+    ranking shuffles only each task's best hits. More vectors than that are joined to the postings.
+    """
+    key, asked = space.key, Lookup.of(vectors.select("query_id", "term", "query_weight"))
+    if not asked.is_small:
+        score = F.sum(F.col("unit_weight") * F.col("query_weight")).alias("score")
+        return asked.join(space.postings, "term").groupBy("query_id", key).agg(score)
+
+    def product(entry: Column) -> Column:
+        value = space.model.weight(entry) * entry.query_weight
+        return F.struct(entry.query_id.alias("key"), value.alias("value"))
+
+    return (
+        TermTable.of(asked.table)
+        .annotate(space.bags)
+        .withColumn("products", F.transform("bag", product))
+        .select(key, "norm", F.inline_outer(sums_by_key("products")).alias("query_id", "dot"))
+        .where("dot IS NOT NULL")
+        .select("query_id", key, ratio(F.col("dot"), F.col("norm")).alias("score"))
+    )
 
 
 def best_hits(scores: DataFrame, key: str, k: int) -> DataFrame:
@@ -48,6 +69,14 @@ def search_keywords(space: VectorSpace, queries: DataFrame, k: int = 10) -> Data
     return _search(space, queries, keyword_vectors(queries), k)
 
 
+def search_corpus(tokenized: DataFrame, key: str, queries: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`search_keywords` for a corpus that is searched just once, so that no bag is stored."""
+    model = IdfModel.fit(tokenized)
+    space = VectorSpace(key, model.weigh_documents(tokenized.select(key, "tokens")), model)
+    scores = cosines(space, keyword_vectors(queries))
+    return best_hits(with_zero_scores(scores, queries, tokenized.select(key), k), key, k)
+
+
 def search_one_hot(space: VectorSpace, queries: DataFrame, k: int = 10) -> DataFrame:
     """Every query's ``k`` best documents by one-hot cosine, zero scores included."""
     return _search(space, queries, one_hot_vectors(queries, space.model.table), k)

@@ -29,7 +29,7 @@ class TermTable:
 
     @classmethod
     def of(cls, terms: DataFrame) -> TermTable:
-        """Hash a table with one row per ``term``, which must be small enough to broadcast."""
+        """Hash a table by its ``term``. It must be small enough to broadcast."""
         rows = terms.withColumn("slot", F.hash("term")).toArrow()
         n_slots = len(rows) + 1
         slots = rows["slot"].to_numpy() % n_slots
@@ -41,24 +41,35 @@ class TermTable:
         return cls(terms.sparkSession.createDataFrame(whole), n_slots, terms.drop("term").columns)
 
     def probe(self, bags: DataFrame) -> DataFrame:
-        """Add the facts to each ``term, tf`` of ``bag``, as nulls where the term is not here."""
-        slot = f"_slots[pmod(hash(entry.term), {self.n_slots})]"
-        found = f"get(filter({slot}, known -> known.term = entry.term), 0)"
-        facts = ", ".join(f"{found}.{name} AS {name}" for name in self.facts)
-        entries = f"transform(bag, entry -> struct(entry.term AS term, entry.tf AS tf, {facts}))"
-        # Each column is named just once, so Spark inlines the table and copies it into no row.
-        columns = [F.expr(entries).alias(name) if name == "bag" else name for name in bags.columns]
-        return bags.withColumn("_slots", self.slots.scalar()).select(*columns)
+        """Add the facts to each entry of ``bag``, as nulls where its ``term`` is not here."""
+        entry = self._extended(bags, f"get({self._matches}, 0)")
+        return self._with_bag(bags, f"transform(bag, entry -> {entry})")
 
     def annotate(self, bags: DataFrame) -> DataFrame:
-        """Like :meth:`probe`, but drop the entries whose term is not here."""
-        return self.probe(bags).withColumn("bag", F.expr(f"filter(bag, entry -> {self.is_found})"))
+        """Like an inner join: an entry stands once for each row that its ``term`` has here."""
+        entries = f"transform({self._matches}, found -> {self._extended(bags, 'found')})"
+        return self._with_bag(bags, f"flatten(transform(bag, entry -> {entries}))")
 
     @property
     def is_found(self) -> str:
         """SQL for whether a probed ``entry`` has its facts."""
         return f"entry.{self.facts[0]} IS NOT NULL"
 
+    @property
+    def _matches(self) -> str:
+        slot = f"_slots[pmod(hash(entry.term), {self.n_slots})]"
+        return f"filter({slot}, known -> known.term = entry.term)"
+
+    def _extended(self, bags: DataFrame, found: str) -> str:
+        own = [f"entry.{name} AS {name}" for name in bags.schema["bag"].dataType.elementType.names]
+        facts = [f"{found}.{name} AS {name}" for name in self.facts]
+        return f"struct({', '.join(own + facts)})"
+
+    def _with_bag(self, bags: DataFrame, entries: str) -> DataFrame:
+        # Each column is named just once, so Spark inlines the table and copies it into no row.
+        columns = [F.expr(entries).alias(name) if name == "bag" else name for name in bags.columns]
+        return bags.withColumn("_slots", self.slots.scalar()).select(*columns)
+
 
 @dataclass(frozen=True)
 class TermDictionary:

@@ -17,7 +17,8 @@ def query_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best news files for every saved query."""
-    return batch.search_keywords(inputs.news_space(spark, data_dir), _saved(spark, data_dir))
+    tokenized = inputs.news_tokens(spark, data_dir)
+    return batch.search_corpus(tokenized, "file_name", _saved(spark, data_dir))
 
 
 def batch_search_with_snippets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,44 @@ def test_a_search_reads_the_stored_bags_once_and_not_the_vocabulary(spark, corpu
     steps = executed_steps(batch_search.search_keywords(VectorSpace.of(corpus, "id"), queries))
     scanned = [step.output().toString() for step in steps if step.nodeName().startswith("Scan")]
     assert [sum(name in columns for columns in scanned) for name in ("bag#", "count#")] == [1, 0]
+
+
+def test_a_norm_is_summed_once_and_not_for_every_entry(spark):
+    # Summing it anew for each of these entries would take ten billion steps.
+    terms = [f"term{i}" for i in range(100_000)]
+    documents, _ = vectors.sparse_vectors(frame(spark, SCHEMA, [(1, terms), (2, [])]), "id")
+    weights = documents.selectExpr("id", "size(vector)", "array_distinct(vector.weight)")
+    assert_rows(weights, [(1, len(terms), [len(terms) ** -0.5]), (2, 0, [])])
+
+
+QUERY_VECTORS = {
+    1: {"common1": 0.6, "common2": 0.8},
+    2: {"common2": 0.5, "common7": 0.5, "unknown": 0.5, TEXTS[2][-1]: 0.5},
+    3: {"unknown": 1.0},
+    None: {"common1": 0.8, "common3": 0.6},
+}
+
+
+@pytest.mark.parametrize("budget", BUDGETS[::2])
+def test_cosines_are_alike_whether_queries_are_probed_or_joined(spark, corpus, budget):
+    expected = Counter()
+    for key, text in enumerate(TEXTS):
+        bag, norm = weighed_by_hand(text)
+        for query, vector in QUERY_VECTORS.items():
+            for term, tf, df in (entry for entry in bag if entry[0] in vector):
+                weight = (1 + math.log10(tf)) * math.log10(len(TEXTS) / df)
+                expected[query, key] += weight * vector[term] / norm
+    rows = [(query, *entry) for query, vector in QUERY_VECTORS.items() for entry in vector.items()]
+    asked = frame(spark, "query_id bigint, term string, query_weight double", rows)
+    space = VectorSpace.of(corpus, "id")
+    with settings(spark, budget):
+        found = batch_search.cosines(space, asked)
+        assert_rows(found, [(*pair, score) for pair, score in expected.items()])
+
+
+def test_a_single_batch_of_searches_shuffles_only_the_best_hits_of_each_task(spark, corpus):
+    queries = frame(spark, "query_id bigint, text string", [(1, "common1 common2"), (2, "unknown")])
+    hits = batch_search.search_corpus(corpus, "id", queries, k=3)
+    assert max(shuffled_rows(hits)) <= 3 * (corpus.rdd.getNumPartitions() + 3)
+    assert not any("slots" in step.output().toString() for step in executed_steps(hits))
+    assert_rows(hits, batch_search.search_keywords(VectorSpace.of(corpus, "id"), queries, k=3))
