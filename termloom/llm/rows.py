@@ -5,14 +5,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.operators.skew import KeyCounts
-from termloom.runtime import materialize, materialize_as_table, partition_by
+from termloom.runtime import (
+    materialize,
+    materialize_as_table,
+    materialize_in_place,
+    measure,
+    partition_by,
+)
+
+# A session setting, with its default.
+FILTER_WORDS = ("spark.termloom.filterWords", 1 << 20)
 
-_FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 3
+# With this share of its bits set, a filter passes about every second foreign key.
+_FULL = 0.8
 _COPIES_PER_ROW = 1024
 
 
@@ -53,34 +63,63 @@ def unpacked(rows: DataFrame, **fields: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """A Bloom filter as a table of 64-bit words: 2^20 at most, however many keys it was given.
+    """Tells the rows that have one of some keys from the rest, without shuffling any row.
 
-    It is always safe to broadcast. Beyond some ten million keys it lets ever more rows through,
-    which costs time but changes no result.
+    The keys are recorded in a Bloom filter of ``n_words`` 64-bit ``words``, which is always safe to
+    broadcast. How full it gets is measured. Once it ``is_full``, by default at some 36 million
+    keys, it is set aside: the rows are stored where they are, their ``hashes`` alone are joined
+    with those of the keys, and the matches return to the task that asked.
     """
 
     words: DataFrame
+    n_words: int
+    is_full: bool
+    hashes: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, key: Column | str) -> KeyFilter:
         """Record the key of every row."""
-        word, bits = _probe(key)
-        return cls(materialize(rows.groupBy(word).agg(F.bit_or(bits))))
+        name, default = FILTER_WORDS
+        n_words = int(rows.sparkSession.conf.get(name, str(default)))
+        word, bits = _probe(key, n_words)
+        recorded = rows.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+        words, figures = measure(recorded, n_set=F.sum(F.bit_count("bits")))
+        is_full = (figures["n_set"] or 0) > _FULL * 64 * n_words
+        return cls(words, n_words, is_full, rows.select(F.xxhash64(key).alias("hash")).distinct())
 
     def possible(self, rows: DataFrame, key: Column | str) -> DataFrame:
-        """All rows with a recorded key, and a few others."""
+        """All rows with a recorded key, and perhaps some others."""
         return self.split(rows, key)[0]
 
     def split(
         self, rows: DataFrame, key: Column | str, among: Column | bool = True
     ) -> tuple[DataFrame, DataFrame]:
         """The :meth:`possible` rows for which ``among`` holds, and all others."""
-        word, bits = _probe(key)
+        name = unused_name(rows, "is_possible")
+        marked = (self._joined if self.is_full else self._probed)(rows, key, F.lit(among), name)
+        return marked.where(F.col(name)).drop(name), marked.where(~F.col(name)).drop(name)
+
+    def _probed(self, rows: DataFrame, key: Column | str, among: Column, mark: str) -> DataFrame:
+        word, bits = _probe(key, self.n_words)
         names = unused_name(rows, "word"), unused_name(rows, "bits")
         held_word, held_bits = map(F.col, names)
         joined = rows.join(F.broadcast(self.words.toDF(*names)), word == held_word, "left")
         is_possible = ((held_bits.bitwiseAND(bits) == bits) & among).eqNullSafe(True)
-        return joined.where(is_possible).drop(*names), joined.where(~is_possible).drop(*names)
+        return joined.withColumn(mark, is_possible).drop(*names)
+
+    def _joined(self, rows: DataFrame, key: Column | str, among: Column, mark: str) -> DataFrame:
+        hashed, row = F.when(among, F.xxhash64(key)), F.struct(*columns_of(rows))
+        stored = materialize_in_place(rows.select(hashed.alias("hash"), row.alias("row")), "task")
+        # A task asks for each hash once, so a hot key makes no more rows than there are tasks.
+        asked = stored.select("task", "hash").dropna().distinct()
+        matches = materialize(asked.join(self.hashes.hint("merge"), "hash", "left_semi"))
+        is_matched = F.bool_or(F.col("row").isNull()).over(Window.partitionBy("task", "hash"))
+        return (
+            stored.unionByName(partition_by(matches, "task"), allowMissingColumns=True)
+            .withColumn(mark, is_matched)
+            .where(F.col("row").isNotNull())
+            .select("row.*", mark)
+        )
 
 
 def left_join_few(rows: DataFrame, few: DataFrame, repeated: KeyCounts) -> DataFrame:
@@ -104,10 +143,10 @@ def unfold(rows: DataFrame, count: str) -> DataFrame:
     return spread.withColumn("copy", F.explode(F.sequence("copy", last)))
 
 
-def _probe(key: Column | str) -> tuple[Column, Column]:
+def _probe(key: Column | str, n_words: int) -> tuple[Column, Column]:
     """The word of the filter that a key belongs to, and the bits that it sets there."""
     hashed = F.xxhash64(key)
     places = (F.shiftright(hashed, 32 + 6 * i).bitwiseAND(63) for i in range(_BITS_PER_KEY))
     one = F.lit(1).cast("bigint")
     bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return F.pmod(hashed, F.lit(n_words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
