@@ -1,11 +1,12 @@
 """Shuffle a corpus of any size into training shards, by a two-pass external shuffle.
 
-The first pass scatters rows over buckets by a seeded hash. The second loads one bucket per task and
+The first pass scatters rows over buckets by a seeded hash. The second loads one at a time and
 permutes it by Fisher-Yates. The buckets, one after another, are then a uniformly random permutation
 of the corpus (Sanders, 1998), which is cut into shards of equal length.
 """
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -15,53 +16,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.llm.rows import KeyFilter, columns_of, unfold
-from termloom.runtime import measure
+from termloom.runtime import measure, task_count
 
 
 def shuffle_into_shards(
-    documents: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = 24 << 20
+    documents: DataFrame,
+    n_shards: int,
+    seed: int = 0,
+    bucket_bytes: int = 24 << 20,
+    buckets_per_task: int = 64,
 ) -> DataFrame:
     """Give every row a ``shard`` from 0 and a ``slot`` in it, gapless from 0, in random order.
 
-    The shards' row counts are at most one apart. A task holds about ``bucket_bytes`` of rows. The
-    order depends only on the rows and the parameters, so a task that runs again gives the same.
+    The shards' row counts are at most one apart. A task holds about ``bucket_bytes`` of rows at
+    once. Where there are more buckets than shuffle partitions, it streams through several, up to
+    ``buckets_per_task``, which keeps tasks and files few. The order depends only on the rows, the
+    seed and ``bucket_bytes``, so a task that runs again, or another cluster, gives the same.
 
     All rows and columns are kept, null or not, but for input columns named ``shard`` or ``slot``.
     Repeated rows are scattered independently of each other. With fewer rows than shards, the last
     shards stay empty.
     """
-    if n_shards < 1:
-        raise ValueError("there must be at least one shard")
+    if min(n_shards, buckets_per_task) < 1:
+        raise ValueError("there must be at least one shard, and one bucket per task")
     rows = documents.select(F.struct(*columns_of(documents, "shard", "slot")).alias("row"))
     drawn, n_bytes = _with_lots(rows, seed)
     n_buckets = max(ceil(n_bytes / bucket_bytes), 1)
-    bucket = F.pmod("lot", F.lit(n_buckets)).cast("int")
+    per_task = min(max(n_buckets // task_count(rows.sparkSession), 1), buckets_per_task)
+    n_tasks, task = ceil(n_buckets / per_task), F.expr(f"int(bucket DIV {per_task})")
+    drawn = drawn.withColumn("bucket", F.pmod("lot", F.lit(n_buckets)))
 
     # One number per task of the second pass is all that is gathered.
-    counted = drawn.groupBy(bucket.alias("bucket")).count().toArrow()
-    sizes = np.zeros(n_buckets + 1, np.int64)
-    sizes[counted["bucket"].to_numpy() + 1] = counted["count"].to_numpy()
-    bucket_starts = np.cumsum(sizes)
-    shard_size, n_longer = divmod(bucket_starts[-1], n_shards)
+    counted = drawn.groupBy(task.alias("task")).count().toArrow()
+    sizes = np.zeros(n_tasks + 1, np.int64)
+    sizes[counted["task"].to_numpy() + 1] = counted["count"].to_numpy()
+    task_starts = np.cumsum(sizes)
+    shard_size, n_longer = divmod(task_starts[-1], n_shards)
     shard_starts = np.arange(n_shards) * shard_size + np.minimum(np.arange(n_shards), n_longer)
 
     def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (loaded := list(batches)):
-            return
-        table = pa.Table.from_batches(loaded)
-        lots = table["lot"].to_numpy()
-        number = lots[0] % n_buckets
-        random = np.random.default_rng([seed % 2**64, number])
-        # Rows arrive in any order, so the shuffle starts from the order of their lots.
-        order = fisher_yates(np.argsort(lots).tolist(), random)
-        position = bucket_starts[number] + np.arange(len(order))
-        shard = (np.searchsorted(shard_starts, position, "right") - 1).astype(np.int32)
-        placed = [table["row"].take(order), shard, position - shard_starts[shard]]
-        yield from pa.table(placed, ["row", "shard", "slot"]).to_batches(max_chunksize=1024)
+        n_placed = 0
+        for number, table in _buckets(batches):
+            random = np.random.default_rng([seed % 2**64, number])
+            # Rows arrive in any order, so the shuffle starts from the order of their lots.
+            order = fisher_yates(np.argsort(table["lot"].to_numpy()).tolist(), random)
+            position = task_starts[number // per_task] + n_placed + np.arange(len(order))
+            n_placed += len(order)
+            shard = (np.searchsorted(shard_starts, position, "right") - 1).astype(np.int32)
+            placed = [table["row"].take(order), shard, position - shard_starts[shard]]
+            yield from pa.table(placed, ["row", "shard", "slot"]).to_batches(max_chunksize=1024)
 
     schema = StructType([rows.schema["row"]]).add("shard", "integer").add("slot", "long")
-    scattered = drawn.repartitionById(n_buckets, bucket)
-    return scattered.mapInArrow(permute, schema).select("row.*", "shard", "slot")
+    scattered = drawn.repartitionById(n_tasks, task)
+    in_order = scattered.sortWithinPartitions("bucket") if per_task > 1 else scattered
+    return in_order.mapInArrow(permute, schema).select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
@@ -82,6 +90,18 @@ def fisher_yates(items: list, random: np.random.Generator) -> list:
     return items
 
 
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Regroup batches that are ordered by ``bucket`` into each bucket's number and rows."""
+
+    def cut(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        edges = np.flatnonzero(np.diff(batch["bucket"].to_numpy(), prepend=-1, append=-1))
+        return [batch[start:stop] for start, stop in pairwise(edges.tolist())]
+
+    pieces = (piece for batch in batches for piece in cut(batch))
+    for number, own in groupby(pieces, lambda piece: piece["bucket"][0].as_py()):
+        yield number, pa.Table.from_batches(own)
+
+
 def _with_lots(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
     """Each ``row`` with a seeded hash (``lot``) of its own, and the size of all rows in bytes.
 

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 
 from termloom.llm import queries
 from termloom.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
-from tests.helpers import assert_rows, records
+from termloom.runtime import task_count
+from tests.helpers import assert_rows, records, settings
 from tests.llm.corpora import has_clashing_columns, texts_frame, with_clashing_columns
 
 
@@ -49,6 +50,22 @@ def test_the_order_is_random_but_set_by_the_seed(spark, tmp_path):
     assert [i for file in files for i in pq.read_table(file)["doc_id"].to_pylist()] == first
 
 
+def test_a_task_streams_many_buckets_into_the_same_order(spark):
+    documents = texts_frame(spark, [(i, f"text {i}") for i in range(1000)])
+
+    def places(buckets_per_task):
+        sharded = shuffle_into_shards(documents, 5, 0, 700, buckets_per_task)
+        rows = sharded.selectExpr("*", "spark_partition_id() AS task").collect()
+        assert_even_and_gapless(rows, 5)
+        return [(row.doc_id, row.shard, row.slot) for row in rows], len({row.task for row in rows})
+
+    # Buckets begin and end in the middle of such small batches.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        (singly, n_single), (streamed, n_streaming) = places(1), places(64)
+    assert streamed == singly
+    assert n_streaming <= min(n_single, 2 * task_count(spark)) and n_single > 40
+
+
 def test_odd_rows_and_a_hot_one(spark):
     rows = [(1, "hot")] * 3000 + [(None, None)] * 2 + [(2, ""), (2, None), (3, "long " * 20_000)]
     documents = with_clashing_columns(texts_frame(spark, rows)).selectExpr("*", "'old' AS shard")
