@@ -27,6 +27,7 @@ def find_exact_duplicates(
     documents: DataFrame,
     normalize: Callable[[Column], Column] = collapse_spaces,
     prefix_chars: int = 256,
+    with_digests: bool = False,
 ) -> DataFrame:
     """Group the documents whose texts are equal after ``normalize``.
 
@@ -35,6 +36,9 @@ def find_exact_duplicates(
     one row of a group is kept, even if the smallest id is repeated; a null id loses to any other.
     Null and empty texts form one group, texts of any length are compared whole, and an empty table
     gives no rows.
+
+    ``with_digests`` also returns ``text_sha256``, the hex digest of every normalized text. The last
+    step then compares those, so that no text is read or hashed a second time.
     """
     texts = documents.select(
         F.struct(*columns_of(documents, "text", *_ADDED)).alias("document"), "doc_id", "text"
@@ -46,15 +50,21 @@ def find_exact_duplicates(
         prefix = F.xxhash64(length, F.left("text", F.lit(prefix_chars)))
         return rows.select("document", text).withColumns({"length": length, "prefix": prefix})
 
-    probes = materialize_as_table(probed(texts).drop("text"))
+    document, digest = F.col("document"), F.sha2("text", 256)
+    if with_digests:
+        document = document.withField("text_sha256", digest)
+    probes = materialize_as_table(probed(texts).withColumn("document", document).drop("text"))
     lengths = KeyCounts.of(probes, "length", at_least=2)
     same_length = lengths.join(probes.select("length", "prefix"), lengths.table, "left_semi")
     prefixes = KeyCounts.of(same_length, "prefix", at_least=2)
 
-    ids = probes.select("prefix", "document.doc_id")
-    suspects = KeyFilter.of(prefixes.join(ids, prefixes.table, "left_semi"), "doc_id")
-    fetched = probed(suspects.possible(texts, "doc_id"))
-    hashed = fetched.select("document", "prefix", F.unhex(F.sha2("text", 256)).alias("digest"))
+    if with_digests:
+        fetched, digest = probes, F.col("document.text_sha256")
+    else:
+        ids = probes.select("prefix", "document.doc_id")
+        suspects = KeyFilter.of(prefixes.join(ids, prefixes.table, "left_semi"), "doc_id")
+        fetched = probed(suspects.possible(texts, "doc_id"))
+    hashed = fetched.select("document", "prefix", F.unhex(digest).alias("digest"))
     grouped = _group_by_digest(prefixes.join(hashed, prefixes.table, "left_semi"))
 
     alone = prefixes.join(probes, prefixes.table, "left_anti").select(

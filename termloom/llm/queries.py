@@ -16,7 +16,7 @@ from termloom.llm.batches import use_small_batches
 from termloom.llm.chat import PART_BYTES, ChatTemplate, format_conversations, masked_texts
 from termloom.llm.decontamination import find_benchmark_overlap
 from termloom.llm.digests import digest_parts
-from termloom.llm.exact_dedup import collapse_spaces, find_exact_duplicates
+from termloom.llm.exact_dedup import find_exact_duplicates
 from termloom.llm.hard_negatives import mine_hard_negatives
 from termloom.llm.language_id import LanguageModel, load_pieces
 from termloom.llm.line_dedup import remove_repeated_lines
@@ -150,8 +150,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of copies, white space apart, and its text's digest."""
-    digest = F.sha2(collapse_spaces(F.col("text")), 256)
-    found = find_exact_duplicates(_texts(spark, data_dir).withColumn("text_sha256", digest))
+    found = find_exact_duplicates(_texts(spark, data_dir), with_digests=True)
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

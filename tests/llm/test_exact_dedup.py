@@ -1,5 +1,7 @@
 """Progressive refinement against grouping by the whole text."""
 
+from hashlib import sha256
+
 from termloom.llm import queries, sql
 from termloom.llm.exact_dedup import find_exact_duplicates
 from tests.helpers import assert_rows
@@ -48,5 +50,16 @@ def test_odd_rows(spark, any_scale):
     )
 
 
+def test_digests_are_those_of_the_normalized_texts_and_change_no_group(spark):
+    rows = [(1, "a  b"), (2, "a\nb"), (3, "a c"), (4, None), (None, ""), (5, "é"), (5, "é")]
+    normalized = ["a b", "a b", "a c", "", "", "é", "é"]
+    documents = texts_frame(spark, rows)
+    clashing = documents.selectExpr("*", "0 AS text_sha256")
+    found = find_exact_duplicates(clashing, prefix_chars=1, with_digests=True)
+    digests = [(row[0], sha256(text.encode()).hexdigest()) for row, text in zip(rows, normalized)]
+    assert_rows(found.select("doc_id", "text_sha256"), digests)
+    assert_rows(found.drop("text_sha256"), find_exact_duplicates(documents))
+
+
 def test_an_empty_table(spark):
     assert find_exact_duplicates(texts_frame(spark, [])).collect() == []
