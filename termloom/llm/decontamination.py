@@ -3,10 +3,14 @@
 Every task indexes the documents that it reads, a shard of a few megabytes at a time, and searches
 that index for all windows of the benchmark. Words are compared exactly, not by hash, and the corpus
 is not shuffled.
+
+Windows overlap, so they share *seeds*: the pieces of half a window into which the benchmark's words
+are cut. Seeds are searched first, and a window only if the first seed within it occurs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
@@ -118,7 +122,10 @@ def _search(
 
 @dataclass(frozen=True)
 class Phrases:
-    """The windows of some items: ``words[end - length:end]``, as positions in ``vocabulary``."""
+    """The windows of some items: ``words[end - length:end]``, as positions in ``vocabulary``.
+
+    ``seeds`` numbers the first seed within each window; it is -1 if a short one holds none.
+    """
 
     item_ids: list[str | None]
     vocabulary: pa.Array
@@ -126,6 +133,8 @@ class Phrases:
     items: np.ndarray
     ends: np.ndarray
     lengths: np.ndarray
+    seeds: np.ndarray
+    seed_length: int
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> Phrases:
@@ -134,9 +143,11 @@ class Phrases:
         numbers, vocabulary = words.encode()
         sizes = np.minimum(words.counts, window)
         item, place = enumerate_groups(np.where(sizes > 0, words.counts - sizes + 1, 0))
-        windows = item, words.bounds[item] + place + sizes[item], sizes[item]
+        starts, seed_length = words.bounds[item] + place, (window + 1) // 2
+        ends, seeds = starts + sizes[item], -(-starts // seed_length)
+        windows = item, ends, sizes[item], np.where((seeds + 1) * seed_length <= ends, seeds, -1)
         compact = (values.astype(np.int32) for values in windows)
-        return cls(items["item_id"].to_pylist(), vocabulary, numbers, *compact)
+        return cls(items["item_id"].to_pylist(), vocabulary, numbers, *compact, seed_length)
 
     def find_in(self, texts: pa.Array) -> pa.Array:
         """Index a shard of texts, and give each its number of words, its items and its spans."""
@@ -167,12 +178,25 @@ class Phrases:
         """The rows and length of each distinct window that occurs, with the items that have it."""
         known = pc.index_in(self.vocabulary, vocabulary).fill_null(END_OF_TEXT - 1).to_numpy()
         symbols = (known + 1)[self.words]
+
+        def search(ends: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+            """Rows of ``number, low, high, length`` for those of some phrases that occur."""
+            for first in range(0, len(ends), _WINDOWS_PER_SEARCH):
+                part = slice(first, first + _WINDOWS_PER_SEARCH)
+                low, high = index.search(symbols, ends[part], lengths[part])
+                hit = np.flatnonzero(low < high)
+                yield np.column_stack((first + hit, low[hit], high[hit], lengths[part][hit]))
+
+        seed_ends = np.arange(self.seed_length, len(symbols) + 1, self.seed_length)
+        # The last entry answers for the windows without a seed.
+        occurs = np.append(np.zeros(len(seed_ends), bool), True)
+        for found in search(seed_ends, np.full(len(seed_ends), self.seed_length)):
+            occurs[found[:, 0]] = True
+
+        seeded = np.flatnonzero(occurs[self.seeds])
         owners: dict[tuple, set[str]] = {}
-        for first in range(0, len(self.ends), _WINDOWS_PER_SEARCH):
-            part = slice(first, first + _WINDOWS_PER_SEARCH)
-            low, high = index.search(symbols, self.ends[part], self.lengths[part])
-            searched = np.column_stack((low, high, self.lengths[part], self.items[part]))
-            for *phrase, item in searched[low < high].tolist():
+        for found in search(self.ends[seeded], self.lengths[seeded]):
+            for item, phrase in zip(self.items[seeded[found[:, 0]]], found[:, 1:].tolist()):
                 owners.setdefault(tuple(phrase), set()).update({self.item_ids[item]} - {None})
         return owners
 

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termloom.llm import queries, sql
-from termloom.llm.decontamination import decontaminate, find_benchmark_overlap
+from termloom.llm.decontamination import Phrases, decontaminate, find_benchmark_overlap
 from termloom.llm.kernels.fm_index import FmIndex
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import has_clashing_columns, run_sql, texts_frame, with_clashing_columns
@@ -27,6 +28,47 @@ def test_the_index_finds_every_occurrence(seed):
         assert sorted(index.locate(np.arange(low, high))) == expected
 
 
+def as_phrases(items, window):
+    names, texts = list(map(str, range(len(items)))), list(map(" ".join, items))
+    return Phrases.of(pa.table({"item_id": names, "text": texts}), window)
+
+
+@pytest.mark.parametrize("window", range(1, 11))
+def test_seeds_lose_no_window(window):
+    draw = random.Random(window)
+    items = [draw.choices("ab", k=draw.randrange(16)) for _ in range(40)]
+    texts = [draw.choices("aaabbbc", k=draw.randrange(40)) for _ in range(30)]
+    phrases = as_phrases(items, window)
+    for text in texts:
+        hits = {
+            (str(number), at + offset)
+            for number, item in enumerate(items)
+            for size in [min(window, len(item))]
+            for start in range(len(item) - size + 1)
+            for at in range(len(text))
+            if text[at : at + size] == item[start : start + size]
+            for offset in range(size)
+        }
+        (found,) = phrases.find_in(pa.array([" ".join(text)])).to_pylist()
+        words = {i for x in found["spans"] for i in range(x["first_word"], x["last_word"] + 1)}
+        assert set(found["item_ids"]) == {item for item, _ in hits}
+        assert words == {word for _, word in hits}
+
+
+def test_a_clean_shard_is_searched_for_seeds_only(monkeypatch):
+    draw, words = random.Random(0), list(map(str, range(200)))
+    phrases = as_phrases([draw.choices(words, k=100) for _ in range(100)], 10)
+    search, searched = FmIndex.search, []
+
+    def searching(index, symbols, ends, lengths):
+        searched.append(len(ends))
+        return search(index, symbols, ends, lengths)
+
+    monkeypatch.setattr(FmIndex, "search", searching)
+    phrases.find_in(pa.array([" ".join(draw.choices(words, k=5_000))]))
+    assert (len(phrases.ends), sum(searched)) == (9_100, 2_000)
+
+
 def test_the_report_matches_its_sql(spark, sample):
     columns, expected = run_sql(sample, sql.BENCHMARK_OVERLAP)
     result = queries.benchmark_overlap(spark, sample)
