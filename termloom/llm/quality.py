@@ -7,9 +7,11 @@ coordinate descent on its own examples, and the changes to the weights are added
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,10 @@ _SHAPE_OF[ord("A") : ord("Z") + 1] = ord("A")
 _SHAPE_OF[ord("a") : ord("z") + 1] = _SHAPE_OF[0x80:] = ord("a")
 # One example in so many is kept from the machine, to turn its margins into probabilities.
 _CALIBRATION_EVERY = 8
+# The vectors of more blocks than this are added up by tasks, a slice each, before being gathered.
+_GATHERED_BLOCKS = 8
+_SLICE_LENGTH = 1 << 16
+_SLICES = "name string, start bigint, block bigint, values binary"
 
 
 def ngram_features(texts: pa.Array) -> list[np.ndarray]:
@@ -85,14 +91,15 @@ class QualityModel:
         """
         blocks, n_blocks = _example_blocks(documents, labels, max_rows, block_bytes, seed)
         training, calibration = blocks.where("block >= 0"), blocks.where("block < 0")
-        ratios = _fit_ratios(training)
+        ratios = _fit_ratios(training, n_blocks)
         weights = _fit_weights(training, n_blocks, ratios, cost, rounds)
 
-        def held_out(_: int, examples: Examples) -> list[np.ndarray]:
-            return [margins(examples.features, ratios, weights), examples.signs]
+        def held_out(number: int, examples: Examples) -> dict[str, np.ndarray]:
+            values = margins(examples.features, ratios, weights)
+            return {f"margins {number}": np.column_stack((values, examples.signs)).ravel()}
 
-        parts = [np.empty((2, 0)), *_per_block(calibration, held_out).values()]
-        return cls(ratios, weights, *fit_sigmoid(*np.concatenate(parts, axis=1)))
+        pairs = np.concatenate([[], *_summed(calibration, n_blocks, held_out).values()])
+        return cls(ratios, weights, *fit_sigmoid(*pairs.reshape(-1, 2).T))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text would be labelled 1. Null counts as empty."""
@@ -142,10 +149,13 @@ def _example_blocks(
     return materialize(blocks), n_blocks
 
 
-def _per_block(
-    blocks: DataFrame, work: Callable[[int, Examples], list[np.ndarray]]
-) -> dict[int, list[np.ndarray]]:
-    """Run ``work`` on every block where it is stored, and gather its vectors in block order."""
+def _summed(
+    blocks: DataFrame, n_blocks: int, work: Callable[[int, Examples], dict[str, np.ndarray]]
+) -> dict[str, np.ndarray]:
+    """Run ``work`` on every block where it is stored, and add up the vectors of the same name.
+
+    They are added in block order, so the sums are the same wherever that is done.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,21 +163,45 @@ def _per_block(
                 packed, label = rows.values.flatten()
                 features = [np.frombuffer(own, np.int32) for own in packed.to_pylist()]
                 results = work(number, Examples(features, 2.0 * label.to_numpy() - 1))
-                vectors = [vector.astype(np.float32).tobytes() for vector in results]
-                yield pa.record_batch({"block": [number], "vectors": [vectors]})
+                for name, vector in results.items():
+                    for start in range(0, len(vector), _SLICE_LENGTH):
+                        yield _slice(name, start, number, vector[start : start + _SLICE_LENGTH])
+
+    slices, order = blocks.mapInArrow(task, _SLICES), ["name", "start", "block"]
+    if n_blocks > _GATHERED_BLOCKS:
+        in_order = slices.repartition("name", "start").sortWithinPartitions(order)
+        slices = in_order.mapInArrow(_add_slices, _SLICES)
+    gathered = slices.toArrow().sort_by([(name, "ascending") for name in order])
+    sums = groupby(_records(_add_slices(gathered.to_batches())), itemgetter("name"))
+    return {
+        name: np.frombuffer(b"".join(part["values"] for part in parts), np.float32)
+        for name, parts in sums
+    }
+
+
+def _add_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (name, start), parts in groupby(_records(batches), itemgetter("name", "start")):
+        yield _slice(name, start, 0, sum(np.frombuffer(x["values"], np.float32) for x in parts))
+
+
+def _slice(name: str, start: int, block: int, values: np.ndarray) -> pa.RecordBatch:
+    packed = values.astype(np.float32).tobytes()
+    return pa.record_batch({"name": [name], "start": [start], "block": [block], "values": [packed]})
+
 
-    gathered = blocks.mapInArrow(task, "block bigint, vectors array<binary>").collect()
-    return {number: [np.frombuffer(x, np.float32) for x in own] for number, own in sorted(gathered)}
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (record for batch in batches for record in batch.to_pylist())
 
 
-def _fit_ratios(blocks: DataFrame) -> np.ndarray:
-    def count(_: int, examples: Examples) -> list[np.ndarray]:
-        positive, negative = np.zeros((2, N_FEATURES), np.float32)
+def _fit_ratios(blocks: DataFrame, n_blocks: int) -> np.ndarray:
+    def count(_: int, examples: Examples) -> dict[str, np.ndarray]:
+        counts = np.zeros((2, N_FEATURES), np.float32)
         for features, sign in zip(examples.features, examples.signs):
-            (positive if sign > 0 else negative)[features] += 1
-        return [positive, negative]
+            counts[int(sign < 0), features] += 1
+        return {"counts": counts.ravel()}
 
-    return log_count_ratios(*sum(_per_block(blocks, count).values(), np.zeros((2, N_FEATURES))))
+    totals = np.zeros(2 * N_FEATURES) + _summed(blocks, n_blocks, count).get("counts", 0)
+    return log_count_ratios(*totals.reshape(2, N_FEATURES))
 
 
 def _fit_weights(
@@ -175,15 +209,16 @@ def _fit_weights(
 ) -> np.ndarray:
     """Weights and duals are handed out afresh each round, so a lost task simply runs again."""
     weights = np.zeros(N_FEATURES + 1, np.float32)
-    duals: dict[int, np.ndarray] = {}
+    duals: dict[str, np.ndarray] = {}
 
-    def descend(number: int, examples: Examples) -> list[np.ndarray]:
+    def descend(number: int, examples: Examples) -> dict[str, np.ndarray]:
         size, random = len(examples.signs), np.random.default_rng([number, done])
         order = np.concatenate([random.permutation(size) for _ in range(2)])
-        own = duals.get(number, np.zeros(size, np.float32))
-        return list(examples.descend(ratios, weights, own, cost, n_blocks, order))
+        own = duals.get(f"duals {number}", np.zeros(size, np.float32))
+        change, own = examples.descend(ratios, weights, own, cost, n_blocks, order)
+        return {"change": change, f"duals {number}": own}
 
     for done in range(rounds):
-        for number, (change, duals[number]) in _per_block(blocks, descend).items():
-            weights += change
+        duals = _summed(blocks, n_blocks, descend)
+        weights += duals.pop("change", 0)
     return weights

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from termloom.llm import queries
+from termloom.llm import quality, queries
 from termloom.llm.kernels.svm import Examples, margins
 from termloom.llm.quality import QualityModel
 from tests.helpers import frame, records
@@ -55,6 +55,28 @@ def test_odd_rows_in_several_blocks(spark):
     assert len(set(empty)) == 1 and 0 <= empty[0] <= 1
 
 
+def test_many_blocks_are_added_up_by_tasks_to_the_same_model(spark, monkeypatch):
+    rows = [(i, (" " if i % 2 else "!! ").join(prose(i, 40))) for i in range(60)]
+    documents = texts_frame(spark, rows)
+    labels = frame(spark, LABELS, [(i, i % 2) for i, _ in rows])
+    to_arrow, gathered = type(documents).toArrow, []
+
+    def gathering(table):
+        gathered.append((result := to_arrow(table)).nbytes)
+        return result
+
+    def fit(limit):
+        gathered.clear()
+        monkeypatch.setattr(quality, "_GATHERED_BLOCKS", limit)
+        return QualityModel.fit(documents, labels, rounds=2, block_bytes=8_000), max(gathered)
+
+    monkeypatch.setattr(type(documents), "toArrow", gathering)
+    (plain, n_plain), (in_tasks, n_in_tasks) = fit(100), fit(1)
+    assert n_in_tasks < 9 << 20 < n_plain
+    assert plain.weights.any() and np.array_equal(plain.weights, in_tasks.weights)
+    assert (plain.slope, plain.intercept) == (in_tasks.slope, in_tasks.intercept)
+
+
 def test_a_model_without_examples_is_undecided(spark):
     documents = texts_frame(spark, [(1, "some text")])
     model = QualityModel.fit(documents, frame(spark, LABELS, []), rounds=1)
