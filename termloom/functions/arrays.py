@@ -47,6 +47,22 @@ def sums_by_key(pairs: str) -> Column:
     return F.expr(f"transform(array(sort_array(`{pairs}`)), sorted -> {sums})[0]")
 
 
+def groups_by_key(entries: Column) -> Column:
+    """Cut an array of structs that start with a non-null ``key`` into a sorted array per key."""
+
+    def cut(ordered: Column) -> Column:
+        def is_edge(i: Column) -> Column:
+            return ~F.get(ordered, i).key.eqNullSafe(F.get(ordered, i - 1).key)
+
+        def between(edges: Column) -> Column:
+            ends = F.slice(edges, 2, F.size(edges))
+            return F.transform(ends, lambda end, i: F.slice(ordered, edges[i] + 1, end - edges[i]))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), between)
+
+    return let(F.sort_array(entries), cut)
+
+
 def adjacent_pairs(tokens: str) -> Column:
     """Each token with the next one, as ``array<struct<first_term, second_term>>``."""
     length = F.greatest(F.size(tokens) - 1, F.lit(0))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from termloom.jobs.vectors import save_idf
 from termloom.operators.changes import VERSION_COLUMNS, original_versions, winning_changes
 from termloom.operators.completions import complete, completion_table
-from termloom.operators.corpus import term_counts, tokenize
-from termloom.operators.index import SearchIndex, inverted
+from termloom.operators.corpus import tokenize, with_bags
+from termloom.operators.index import SearchIndex, gathered_bags, inverted
 from termloom.operators.queries import keyword_vectors
 from termloom.operators.skew import Lookup
-from termloom.operators.tfidf import IdfModel, VectorSpace, normalize
+from termloom.operators.tfidf import IdfModel, VectorSpace
 from termloom.runtime import materialize
 from termloom.sources.files import read_corpus, read_stopwords
 from termloom.sources.store import Store, Update, updating
@@ -34,7 +34,7 @@ def refresh_index(spark: SparkSession, changes: str, stopwords: str, store: str)
     """Merge new, changed and removed files into an index, and return its postings.
 
     Only the changes that win are tokenized. Other files keep their stored term counts, but are
-    weighed again, since any change moves the IDF.
+    weighed again, since any change moves the IDF. The stored postings are read once.
     """
     with updating(spark, store) as update:
         arrived = read_table(spark, changes, "news_changes")
@@ -42,12 +42,12 @@ def refresh_index(spark: SparkSession, changes: str, stopwords: str, store: str)
         changed = materialize(tokenize(winners, read_stopwords(spark, stopwords)))
         versions = Lookup.of(changed.select(*VERSION_COLUMNS))
         if versions.n_rows:
-            new_counts = term_counts(changed.select("file_name", "tokens"))
-            counts = _replace_files(update.read("postings"), versions, new_counts)
+            old_bags = gathered_bags(update.read("postings"), "file_name")
+            bags = _replace_files(old_bags, versions, with_bags(changed["file_name", "tokens"]))
             documents = _replace_files(update.read("documents"), versions, versions.table)
             n_docs = documents.where(~F.col("removed")).count()
-            model = IdfModel.from_postings(counts, n_docs)
-            save_index(update, documents, normalize(model.weigh(counts), ["file_name"]), model)
+            space = VectorSpace.of_bags(bags, "file_name", n_docs)
+            save_index(update, documents, space.postings, space.model)
     return Store(spark, store).read("postings")
 
 

@@ -2,17 +2,19 @@
 
 A rating is the overall mean plus a weighted mean of the effects of the review's terms. A term's
 ``weight`` is how clearly its reviews' ratings differ from the rest, so filler hardly dilutes it.
+A review is rated within its own row, so a pass of training moves only sums per term and rare terms.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions import text
 from termloom.functions.weights import comparable, ratio
+from termloom.operators.dictionary import TermDictionary
 from termloom.operators.skew import KeyCounts
 from termloom.runtime import materialize, measure
 from termloom.sources.paths import FilePath
@@ -39,11 +41,11 @@ class RatingModel:
         """
         rated = reviews.where(F.col("overall").between(LOWEST, HIGHEST))
         examples, figures = measure(
-            _tokenized(rated, "overall"), mean=F.avg("overall"), spread=F.stddev_pop("overall")
+            _bags(rated, "overall"), mean=F.avg("overall"), spread=F.stddev_pop("overall")
         )
         mean = figures["mean"] or (LOWEST + HIGHEST) / 2
-        offset = (F.col("overall") - mean).alias("offset")
-        postings = examples.select("review_id", offset, F.explode("tokens").alias("term"))
+        examples = examples.select((F.col("overall") - mean).alias("offset"), "bag")
+        postings = examples.select("offset", F.inline("bag"))
 
         df = F.count("*").alias("df")
         errors = F.sum("offset") / F.sqrt(F.count("*") + 5) / (figures["spread"] or 1.0)
@@ -51,13 +53,15 @@ class RatingModel:
         terms = postings.groupBy("term").agg(df, weight.alias("weight"), F.lit(0.0).alias("effect"))
         terms = materialize(terms)
 
-        counts, review = KeyCounts.from_table(terms, "term", "df"), Window.partitionBy("review_id")
-        effect = F.sum(F.expr("share * (effect + error)")) / (F.sum("share") + penalty)
+        counts = KeyCounts.from_table(terms, "term", "df")
+        share, error = F.expr("weight / total_weight"), F.expr("offset - pull / total_weight")
+        effect = F.sum(share * (F.col("effect") + error)) / (F.sum(share) + penalty)
         for _ in range(passes):
             terms = materialize(
-                counts.attach(postings, terms, "df")
-                .withColumn("share", F.col("weight") / F.sum("weight").over(review))
-                .withColumn("error", F.col("offset") - F.sum(F.expr("share * effect")).over(review))
+                _with_totals(examples, TermDictionary(terms, counts))
+                # A plain inline would make Spark add a size filter that looks every term up twice.
+                .select("offset", "pull", "total_weight", F.inline_outer("bag"))
+                .where("term IS NOT NULL")
                 .groupBy("term")
                 .agg(df, F.max("weight").alias("weight"), effect.alias("effect"))
             )
@@ -76,15 +80,25 @@ class RatingModel:
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """One row per ``review_id``, with a ``predicted`` rating on the scale."""
-        tokenized = materialize(_tokenized(reviews))
-        postings = tokenized.select("review_id", F.explode_outer("tokens").alias("term"))
-        counts = KeyCounts.from_table(self.terms, "term", "df")
-        rating = comparable(self.mean + ratio(F.sum(F.expr("weight * effect")), F.sum("weight")))
+        dictionary = TermDictionary(self.terms, KeyCounts.from_table(self.terms, "term", "df"))
+        rating = comparable(self.mean + ratio(F.sum("pull"), F.sum("total_weight")))
         clipped = F.greatest(F.lit(LOWEST), F.least(F.lit(HIGHEST), rating)).alias("predicted")
-        return counts.attach(postings, self.terms, "df", "left").groupBy("review_id").agg(clipped)
+        return _with_totals(_bags(reviews), dictionary).groupBy("review_id").agg(clipped)
 
 
-def _tokenized(reviews: DataFrame, *more: str) -> DataFrame:
+def _bags(reviews: DataFrame, *more: str) -> DataFrame:
+    """Every distinct review with the ``bag`` of its distinct terms."""
     distinct = reviews.select("review_id", "summary", "review_text", *more).distinct()
-    words = text.search_tokens(F.concat_ws("\n", "summary", "review_text"))
-    return distinct.select("review_id", *more, F.array_distinct(words).alias("tokens"))
+    words = F.array_distinct(text.search_tokens(F.concat_ws("\n", "summary", "review_text")))
+    bag = F.arrays_zip(F.sort_array(words).alias("term"))
+    return distinct.select("review_id", *more, bag.alias("bag"))
+
+
+def _with_totals(bags: DataFrame, dictionary: TermDictionary) -> DataFrame:
+    """Look each ``bag`` up, and add its terms' ``total_weight`` and weighted effects (``pull``)."""
+
+    def total(value: str) -> Column:
+        return F.expr(f"aggregate(bag, 0D, (so_far, entry) -> so_far + {value})")
+
+    totals = {"total_weight": total("entry.weight"), "pull": total("entry.weight * entry.effect")}
+    return dictionary.annotate(bags).withColumns(totals)

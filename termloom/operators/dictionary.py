@@ -61,7 +61,7 @@ class TermTable:
         return f"filter({slot}, known -> known.term = entry.term)"
 
     def _extended(self, bags: DataFrame, found: str) -> str:
-        own = [f"entry.{name} AS {name}" for name in bags.schema["bag"].dataType.elementType.names]
+        own = [f"entry.{name} AS {name}" for name in _entry_fields(bags)]
         facts = [f"{found}.{name} AS {name}" for name in self.facts]
         return f"struct({', '.join(own + facts)})"
 
@@ -82,9 +82,10 @@ class TermDictionary:
     counts: KeyCounts
 
     def annotate(self, bags: DataFrame) -> DataFrame:
-        """Add the table's numbers to each ``term, tf`` of ``bag``, and drop unknown terms.
+        """Add the table's numbers to each entry of ``bag``, and drop those of unknown terms.
 
-        All rows stay, with their other columns, and bags stay ordered by term. They are read once.
+        An entry starts with its ``term``, and keeps any further fields. All rows stay, with their
+        other columns, and bags stay ordered by term. They are read once.
         """
         if self.counts.is_small:
             return self._common.annotate(bags)
@@ -101,7 +102,7 @@ class TermDictionary:
         least = self.counts.least_common_count
         asking = stored.select("task", "number", F.inline("rare"))
         answers = self.counts.rare.salted_join(asking, self.table.where(F.col("df") < least))
-        entry = F.array(F.struct("term", "tf", *self._common.facts)).alias("entries")
+        entry = F.array(F.struct(*_entry_fields(bags), *self._common.facts)).alias("entries")
         returned = partition_by(answers.select("task", "number", entry), "task")
         bag = F.sort_array(F.flatten(F.collect_list("entries")))
         return (
@@ -117,3 +118,7 @@ class TermDictionary:
     def _common(self) -> TermTable:
         least = 0 if self.counts.is_small else self.counts.least_common_count
         return TermTable.of(self.table.where(F.col("df") >= least))
+
+
+def _entry_fields(bags: DataFrame) -> list[str]:
+    return bags.schema["bag"].dataType.elementType.names

@@ -24,6 +24,12 @@ def inverted(postings: DataFrame, key: str) -> DataFrame:
     )
 
 
+def gathered_bags(postings: DataFrame, key: str) -> DataFrame:
+    """Undo :func:`inverted`: the ``bag`` of ``term, tf`` of every document that has a posting."""
+    bag = F.sort_array(F.collect_list(F.struct("term", "tf")))
+    return postings.repartition(key).groupBy(key).agg(bag.alias("bag"))
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """The tables of an index over ``n_docs`` documents, which ``key`` identifies.

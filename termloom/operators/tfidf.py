@@ -20,7 +20,7 @@ from termloom.operators.corpus import with_bags
 from termloom.operators.dictionary import TermDictionary
 from termloom.operators.ranking import best_first, top_k_per_group
 from termloom.operators.skew import KeyCounts
-from termloom.runtime import materialize_as_table
+from termloom.runtime import materialize_as_table, temporary_table
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,8 @@ class IdfModel:
     def fit(cls, tokenized: DataFrame) -> IdfModel:
         """Count documents and document frequencies in one pass. Empty documents count too."""
         # Every document also reports one null term, whose frequency is thus the corpus size.
-        reported = F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string"))
+        no_term = F.lit(None).cast(tokenized.schema["tokens"].dataType.elementType)
+        reported = F.array_append(F.array_distinct("tokens"), no_term)
         terms = KeyCounts.of(tokenized.select(F.explode(reported).alias("term")), "term")
         return cls(terms.null_rows, terms)
 
@@ -137,6 +138,14 @@ class VectorSpace:
         weighed = model.weigh_documents(tokenized.select(key, "tokens"))
         return cls(key, materialize_as_table(weighed), model)
 
+    @classmethod
+    def of_bags(cls, bags: DataFrame, key: str, n_docs: int) -> VectorSpace:
+        """Weigh bags of ``term, tf``, computing them once. Empty ones need only be counted."""
+        with temporary_table(bags.select(key, "bag")) as stored:
+            terms = stored.select(F.explode("bag.term").alias("term"))
+            model = IdfModel.from_postings(terms, n_docs)
+            return cls(key, materialize_as_table(model.weigh_bags(stored)), model)
+
     def only(self, keys: DataFrame) -> VectorSpace:
         """Some of the documents, still weighted against the whole corpus."""
         return replace(self, bags=self.bags.join(keys, self.key, "left_semi"))

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import let
-from termloom.functions.weights import idf, log_tf
-from termloom.operators.corpus import term_counts, with_bags
+from termloom.functions.arrays import groups_by_key, let, term_bag
+from termloom.operators.corpus import with_bags
 from termloom.operators.dictionary import TermDictionary, TermTable
 from termloom.operators.ranking import top_k, with_position
 from termloom.operators.skew import KeyCounts
-from termloom.operators.tfidf import IdfModel, to_unit_length
+from termloom.operators.tfidf import IdfModel
 
 
 def sparse_vectors(tokenized: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -59,19 +58,22 @@ def dense_vectors(tokenized: DataFrame, key: str, width: int = 128) -> tuple[Dat
 def hashed_vectors(tokenized: DataFrame, key: str, width: int = 1 << 18) -> DataFrame:
     """Unit TF-IDF weights by hash bucket, which need no vocabulary: ``bucket, terms, tf, weight``.
 
-    Terms that share a bucket are counted as one term.
+    Terms that share a bucket are counted as one term. They are merged and weighed within their
+    document's row, so no document is shuffled.
     """
 
-    def bucket_of(term: Column | str) -> Column:
+    def bucket_of(term: Column) -> Column:
         return F.pmod(F.xxhash64(term), F.lit(width)).cast("int")
 
-    used = F.array_distinct(F.transform("tokens", bucket_of))
-    buckets = KeyCounts.of(tokenized.select(F.explode(used).alias("bucket")), "bucket")
-    counts = (
-        term_counts(tokenized.select(key, "tokens"))
-        .groupBy(key, bucket_of("term").alias("bucket"))
-        .agg(F.sort_array(F.collect_list("term")).alias("terms"), F.sum("tf").alias("tf"))
-    )
-    weight = log_tf("tf") * idf(tokenized.count(), F.col("count"))
-    weights = buckets.with_counts(counts).withColumn("weight", weight)
-    return to_unit_length(weights.select(key, "bucket", "terms", "tf", "weight"), [key])
+    def placed(entry: Column) -> Column:
+        return F.struct(bucket_of(entry.term).alias("key"), entry.alias("entry"))
+
+    def merged(group: Column) -> Column:
+        tf = F.aggregate(group.entry.tf, F.lit(0).cast("bigint"), lambda total, n: total + n)
+        return F.struct(group[0].key.alias("term"), tf.alias("tf"), group.entry.term.alias("terms"))
+
+    model = IdfModel.fit(tokenized.select(F.transform("tokens", bucket_of).alias("tokens")))
+    bag = F.transform(groups_by_key(F.transform(term_bag("tokens"), placed)), merged)
+    postings = model.spell_out(model.weigh_bags(tokenized.select(key, bag.alias("bag"))))
+    bucket, weight = F.col("term").alias("bucket"), F.col("unit_weight").alias("weight")
+    return postings.select(key, bucket, "terms", "tf", weight)

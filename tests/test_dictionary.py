@@ -5,8 +5,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from termloom.models.ratings import RatingModel
 from termloom.operators import batch_search, vectors
+from termloom.operators.corpus import term_counts
+from termloom.operators.index import gathered_bags
 from termloom.operators.tfidf import IdfModel, VectorSpace
 from termloom.plans import weighting
 from termloom.runtime import materialize_as_table
@@ -118,3 +122,66 @@ def test_a_single_batch_of_searches_shuffles_only_the_best_hits_of_each_task(spa
     assert max(shuffled_rows(hits)) <= 3 * (corpus.rdd.getNumPartitions() + 3)
     assert not any("slots" in step.output().toString() for step in executed_steps(hits))
     assert_rows(hits, batch_search.search_keywords(VectorSpace.of(corpus, "id"), queries, k=3))
+
+
+@pytest.mark.parametrize("budget", BUDGETS)
+def test_terms_that_share_a_bucket_are_merged_within_the_row(spark, corpus, budget):
+    terms = frame(spark, "term string", [(term,) for term in DF])
+    bucket_of = dict(terms.selectExpr("term", "pmod(xxhash64(term), 128)").collect())
+    counts = [Counter(bucket_of[term] for term in text) for text in TEXTS]
+    df, n_docs, expected = Counter(b for own in counts for b in own), len(TEXTS) + 1, []
+    for key, own in enumerate(counts):
+        weights = {b: (1 + math.log10(tf)) * math.log10(n_docs / df[b]) for b, tf in own.items()}
+        for bucket, weight in weights.items():
+            held = sorted({term for term in TEXTS[key] if bucket_of[term] == bucket})
+            expected += [(key, bucket, held, own[bucket], weight / math.hypot(*weights.values()))]
+    assert any(len(row[2]) > 1 for row in expected)
+    with settings(spark, budget):
+        found = vectors.hashed_vectors(corpus.union(frame(spark, SCHEMA, [(-1, [])])), "id", 128)
+        assert_rows(found, expected)
+        assert bool(shuffled_rows(found)) == (budget != BUDGETS[0])
+
+
+@pytest.mark.parametrize("budget", BUDGETS)
+def test_stored_postings_are_read_once_to_be_weighed_anew(spark, corpus, budget):
+    postings, n_read = term_counts(corpus), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    bags = gathered_bags(postings.mapInArrow(counted, postings.schema), "id")
+    with settings(spark, budget):
+        space = VectorSpace.of_bags(bags, "id", len(TEXTS))
+    assert_rows(space.bags, [(key, *weighed_by_hand(text)) for key, text in enumerate(TEXTS)])
+    assert_rows(space.model.table.select("term", "df"), DF.items())
+    assert n_read.value == DF.total()
+
+
+@pytest.mark.parametrize("budget", BUDGETS[:2])
+def test_ratings_are_learned_and_predicted_within_the_row(spark, budget):
+    rows = [(key, None, " ".join(text), 1.0 + key % 5) for key, text in enumerate(TEXTS)]
+    schema = "review_id bigint, summary string, review_text string, overall double"
+    reviews = frame(spark, schema, [*rows, rows[0], (-1, None, None, 3.0)])
+    with settings(spark, budget):
+        model = RatingModel.fit(reviews, passes=2, penalty=0.5)
+        predicted = model.predict(reviews)
+        assert max(shuffled_rows(predicted)) < DF.total() / 10
+
+    weight, effect = dict(model.terms.select("term", "weight").collect()), dict.fromkeys(DF, 0.0)
+    totals = [sum(weight[term] for term in set(text)) for text in TEXTS]
+    shares = [{term: weight[term] / total for term in text} for text, total in zip(TEXTS, totals)]
+
+    def rating(own):
+        return 3.0 + sum(share * effect[term] for term, share in own.items())
+
+    for _ in range(2):
+        wanted, held = Counter(), Counter()
+        for (*_, overall), own in zip(rows, shares):
+            error = overall - rating(own)
+            wanted.update({term: share * (effect[term] + error) for term, share in own.items()})
+            held.update(own)
+        effect = {term: wanted[term] / (held[term] + 0.5) for term in DF}
+    assert_rows(model.terms.select("term", "effect"), effect.items())
+    assert_rows(predicted, [*enumerate(map(rating, shares)), (-1, 3.0)])
