@@ -9,6 +9,8 @@
 Texts and spans are reported as digests, so that two runs can be compared cheaply.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from termloom.llm.near_dedup import MinHash, find_near_duplicates
 from termloom.llm.quality import QualityModel
 from termloom.llm.quality_rules import apply_quality_rules
 from termloom.llm.rows import unfold
-from termloom.llm.secret_scan import BASE_RULES, find_secrets
+from termloom.llm.secret_scan import BASE_RULES, DEFAULT_RULES, find_secrets
 from termloom.llm.sharding import shuffle_into_shards, write_shards
 from termloom.llm.source_divergence import audit_sources
 from termloom.runtime import measure, scratch_path, spread
@@ -155,7 +157,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with the base kinds counted and hashed."""
+    """Every document's secrets as ``kind:start:end``, with the base kinds counted and hashed.
+
+    The span of a base kind is its whole match, so that of an assignment begins at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -165,7 +170,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spelt, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    scanned = spread(_texts(spark, data_dir)).withColumn("secrets", find_secrets("text"))
+    rules = [replace(rule, with_context=rule.kind in base) for rule in DEFAULT_RULES]
+    scanned = spread(_texts(spark, data_dir)).withColumn("secrets", find_secrets("text", rules))
     return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),

@@ -28,7 +28,8 @@ class Rule:
     """A ``secret`` pattern of ``min_length`` bytes or more, right after a ``context`` pattern.
 
     Both match as much as they can. A length is best stated as ``min_length``, because counted
-    repeats multiply the automaton's states.
+    repeats multiply the automaton's states. A span covers just the secret, or ``with_context``
+    the whole match.
     """
 
     kind: str
@@ -36,6 +37,7 @@ class Rule:
     context: str = ""
     min_length: int = 1
     flags: int = 0
+    with_context: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal keys.
@@ -117,7 +119,6 @@ class Scanner:
             (start, number, end)
             for number, begins_here in enumerate(self.combined.accepts[states[starts]].T)
             for start, end in self._matches(number, buffer.data, starts[begins_here])
-            if end - start >= self.rules[number].min_length
         )
         start, number, end = np.array(found, np.int64).reshape(-1, 3).T
         spans = pa.record_batch(
@@ -131,10 +132,12 @@ class Scanner:
         return as_lists(counts, spans.to_struct_array())
 
     def _matches(self, number: int, data: bytes, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The secrets of one rule's leftmost matches, given all bytes at which a match begins."""
+        """The spans of one rule's leftmost matches, given all bytes at which a match begins."""
+        rule = self.rules[number]
         while len(starts):
             for start in reversed(self.contexts[number].match_ends(data, int(starts[0]))):
                 if ends := self.secrets[number].match_ends(data, start):
                     break
-            yield start, ends[-1]
+            if ends[-1] - start >= rule.min_length:
+                yield int(starts[0]) if rule.with_context else start, ends[-1]
             starts = starts[np.searchsorted(starts, ends[-1]) :]
