@@ -3,25 +3,28 @@
 Authors are mixes of tastes, as documents are of topics. Products are never paired up, so learning
 is linear in the history, and all of an author's products count however many there are.
 
-The result is that of scoring every product for every author. Each taste lists the products by their
-share of it, and the lists are read until nothing further down can be among an author's best (the
-threshold algorithm of Fagin, Lotem and Naor, 2003).
+The result is that of scoring every product for every author. Products stand on shelves, those with
+the longest vectors first. The first shelf sets each author's score to beat, and a further one is
+scored only if its longest vector could do so (after Teflioudi, Gemulla and Mykytiuk, 2015). Scores
+are matrix products within tasks, of which only an author's best become rows.
 """
 
 from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions import kernels
+from termloom.functions import kernels, sparse
+from termloom.functions.weights import SCORE_PLACES
 from termloom.models.matrix import TermMatrix
 from termloom.models.topics import fit_topics
 from termloom.operators.ranking import best_first, top_k_per_group, with_position
 from termloom.operators.skew import KeyCounts, Lookup
 from termloom.runtime import materialize, partition_by
 
-_BLOCK = 1024
+_SHELF_PRODUCTS = 4096
+_TILE_AUTHORS = 16_384
+_TILE = ("shelf", "part")
 # Scores this close may round to a tie, which the product's id then decides.
 _TIE_MARGIN = 2e-9
 
@@ -44,68 +47,64 @@ def recommend(reviews: DataFrame, k: int = 10, n_tastes: int = 48, passes: int =
     shares = F.zip_with("vector", F.lit(totals.tolist()), lambda own, total: own / total)
     audiences = Lookup.of(model.select("term", shares.alias("shares")))
 
-    lists = _taste_lists(audiences)
-    score = F.expr(" + ".join(f"vector[{i}] * shares[{i}]" for i in range(n_tastes)))
+    by_length = audiences.table.withColumn("order", -_length("shares"))
+    shelf = F.expr(f"place DIV {_SHELF_PRODUCTS}")
+    shelved = with_position(by_length, ["order", "term"], "place").withColumn("shelf", shelf)
+    seen = matrix.rows.selectExpr("reviewer_id", "terms AS seen")
+    asking = materialize(
+        leanings.table.join(seen, "reviewer_id").withColumn("length", _length("vector"))
+    )
 
-    def best_of(offers: DataFrame) -> DataFrame:
-        unseen = materialize(offers.distinct().join(pairs, ["reviewer_id", "term"], "left_anti"))
-        scored = leanings.join(audiences.join(unseen, "term"), "reviewer_id").select(
-            "reviewer_id", "term", score.alias("score")
-        )
-        return top_k_per_group(scored, ["reviewer_id"], best_first("score", "term"), k)
+    order = best_first("score", "term")
+    first = asking.withColumns({"shelf": F.lit(0).cast("bigint"), "floor": F.lit(0.0)})
+    leaders = materialize(top_k_per_group(_offers(first, shelved, k), ["reviewer_id"], order, k))
 
-    # The heads of the lists set the score to beat. The main taste's is so long that k must be new.
-    depth = f"floor(least(count + {k}, {audiences.n_rows}) * (leaning / array_max(vector)))"
-    heads = leanings.table.join(authors.table, "reviewer_id").selectExpr(
-        "reviewer_id",
-        "vector",
-        f"array_repeat(0L, {n_tastes}) AS starts",
-        f"transform(vector, leaning -> {depth}) AS ends",
-    )
-    leaders = materialize(best_of(_offers(heads, lists, audiences.n_rows)))
+    # No score is negative, so an author with fewer than k leaders goes on to all shelves.
+    floor = (F.col("score") - _TIE_MARGIN).alias("floor")
+    floors = Lookup.of(leaders.where(F.col("rank") == k).select("reviewer_id", floor))
+    rest = asking.join(floors.hinted, "reviewer_id", "left").fillna(0.0, ["floor"])
+    rivals = _offers(materialize(_promising(rest, shelved, n_tastes)), shelved, k)
+    best = top_k_per_group(rivals.unionByName(leaders.drop("rank")), ["reviewer_id"], order, k)
+    return best.select("reviewer_id", "rank", F.col("term").alias("asin"))
+
+
+def _length(vector: str) -> Column:
+    return F.sqrt(sparse.total(F.transform(vector, lambda value: value * value)))
 
-    rungs, ceilings = _ceilings(lists, n_tastes, audiences.n_rows)
-    ends = kernels.list_depths("vector", "ends", F.col("score") - _TIE_MARGIN, rungs, ceilings)
-    rests = heads.join(leaders.where(F.col("rank") == k), "reviewer_id").select(
-        "reviewer_id", F.col("ends").alias("starts"), ends.alias("ends")
+
+def _promising(authors: DataFrame, shelved: DataFrame, n_tastes: int) -> DataFrame:
+    """Repeat authors for each ``shelf`` after the first on which a score may reach their floor."""
+    ceilings = F.array(*(F.max(F.col("shares")[i]) for i in range(n_tastes))).alias("ceilings")
+    longest = F.max(-F.col("order")).alias("longest")
+    bounds = materialize(shelved.where("shelf > 0").groupBy("shelf").agg(longest, ceilings))
+    longest_of_all = bounds.agg(F.max("longest")).first()[0] or 0.0
+    ceiling = " + ".join(f"vector[{i}] * ceilings[{i}]" for i in range(n_tastes))
+    return (
+        authors.where(F.col("length") * longest_of_all >= F.col("floor"))
+        .join(F.broadcast(bounds), F.expr(f"length * longest >= floor AND {ceiling} >= floor"))
+        .drop("longest", "ceilings")
     )
-    rivals = _offers(materialize(rests), lists, audiences.n_rows)
-    best = best_of(rivals.unionByName(leaders.select("reviewer_id", "term")))
-    return best.select("reviewer_id", "rank", F.col("term").alias("asin"))
 
 
-def _taste_lists(audiences: Lookup) -> Lookup:
-    """All products by falling share, for one taste after another: ``place, term, share``."""
-    by_taste = audiences.table.select("term", F.posexplode("shares").alias("taste", "share"))
-    ranked = by_taste.withColumn("order", -F.col("share"))
-    placed = with_position(ranked, ["taste", "order", "term"], "place")
-    return Lookup.of(placed.select("place", "term", "share"))
-
-
-def _ceilings(lists: Lookup, n_tastes: int, n_products: int) -> tuple[np.ndarray, np.ndarray]:
-    """Depths that grow by a quarter up to the lists' end, and each taste's share at every one."""
-    rungs = [0]
-    while rungs[-1] < n_products:
-        rungs.append(min(rungs[-1] * 5 // 4 + 1, n_products))
-    ceilings = np.zeros((n_tastes, len(rungs)))
-    on_rungs = lists.table.where((F.col("place") % max(n_products, 1)).isin(rungs))
-    for place, share in on_rungs.select("place", "share").collect():
-        taste, depth = divmod(place, n_products)
-        ceilings[taste, rungs.index(depth)] = share
-    return np.array(rungs), ceilings
-
-
-def _offers(stretches: DataFrame, lists: Lookup, n_products: int) -> DataFrame:
-    """Offer each author what every taste lists between their ``starts`` and ``ends`` for it."""
-    first = f"taste * {n_products}L"
-    # In blocks, so that a very long stretch makes many rows rather than one huge array.
-    blocks = (
-        stretches.selectExpr("reviewer_id", "posexplode(arrays_zip(starts, ends)) AS (taste, own)")
-        .selectExpr("reviewer_id", f"{first} + own.starts AS first", f"{first} + own.ends AS stop")
-        .where("first < stop")
-        .selectExpr("*", f"explode(sequence(first, stop - 1, {_BLOCK})) AS start")
+def _offers(authors: DataFrame, shelved: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best new products on each author's ``shelf``: ``reviewer_id, term, score``.
+
+    A shelf's authors are dealt into parts of bounded size, each of which gets a copy of it.
+    """
+    n_parts = F.expr(f"count(*) DIV {_TILE_AUTHORS} + 1 AS n_parts")
+    sizes = F.broadcast(materialize(authors.groupBy("shelf").agg(n_parts)))
+    dealt = authors.join(sizes, "shelf").selectExpr(
+        "shelf AS shelf",
+        "pmod(xxhash64(reviewer_id), n_parts) AS part",
+        "reviewer_id",
+        "vector",
+        "seen",
+        "floor",
     )
-    places = partition_by(blocks, "reviewer_id", "start").selectExpr(
-        "reviewer_id", f"explode(sequence(start, least(start + {_BLOCK}, stop) - 1)) AS place"
+    copies = shelved.join(sizes, "shelf").selectExpr(
+        "shelf AS shelf", "explode(sequence(0L, n_parts - 1)) AS part", "term", "shares"
     )
-    return lists.join(places, "place").select("reviewer_id", "term")
+    left, right = (partition_by(side, *_TILE).groupBy(*_TILE) for side in (dealt, copies))
+    kinds = dict(dealt.dtypes + copies.dtypes)
+    schema = f"reviewer_id {kinds['reviewer_id']}, term {kinds['term']}, score double"
+    return left.cogroup(right).applyInArrow(kernels.best_unseen(k, SCORE_PLACES), schema)

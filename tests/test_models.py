@@ -318,3 +318,14 @@ def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
         unseen = [asin for _, asin in ranked if (author, asin) not in pairs]
         expected += [(author, rank, asin) for rank, asin in enumerate(unseen[:5], 1)]
     assert_rows(found, expected)
+
+
+def test_recommendations_do_not_depend_on_shelves_or_tiles(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    pairs = {(f"a{i}", f"p{j % 90}") for i in range(200) for j in random.zipf(1.3, size=1 + i % 5)}
+    pairs |= {("avid", f"p{j}") for j in range(88)}
+    reviews = frame(spark, "reviewer_id string, asin string", sorted(pairs))
+    expected = recommend(reviews, 5, 8, 1).collect()
+    monkeypatch.setattr("termloom.models.recommendations._SHELF_PRODUCTS", 7)
+    monkeypatch.setattr("termloom.models.recommendations._TILE_AUTHORS", 50)
+    assert_rows(recommend(reviews, 5, 8, 1), expected)
