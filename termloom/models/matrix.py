@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions import kernels
 from termloom.functions.weights import sum_squares
-from termloom.operators.skew import KeyCounts
+from termloom.operators.skew import KeyCounts, Lookup
 from termloom.runtime import materialize, measure, partition_by
 
 _ENTRIES_PER_BLOCK = 200_000
@@ -58,6 +58,11 @@ class TermMatrix:
         cells = (f"xxhash64({seed}, {i}, term) / pow(2, 63)" for i in range(rank))
         return self.terms.table.selectExpr("term", f"array({', '.join(cells)}) AS vector")
 
+    def used_part(self, model: DataFrame) -> DataFrame:
+        """Those vectors of another matrix's model whose terms this one has."""
+        terms = Lookup.of(self.uses.select("term").distinct())
+        return model.join(terms.hinted, "term", "left_semi")
+
     def per_row(self, model: DataFrame, rank: int, step: kernels.Step) -> DataFrame:
         """Apply a step that gives a vector per row: the key with that ``vector``."""
         task = kernels.block_task(step, self.key, per_term=False)

@@ -210,6 +210,21 @@ def test_rare_terms_get_neighbours_and_hits(spark, twins):
     assert_rows(hits, [(1, 18), (1, 19), (2, 0), (2, 1)])
 
 
+def test_queries_fetch_only_the_vectors_of_their_own_terms(spark, monkeypatch):
+    documents = [(i, [f"word{i}", f"word{i + 1}"]) for i in range(200)]
+    space = VectorSpace.of(frame(spark, "id bigint, tokens array<string>", documents), "id")
+    latent, fetched, per_row = LatentSpace.fit(space, rank=2, passes=1), {}, TermMatrix.per_row
+
+    def counting(matrix, model, *more):
+        fetched[matrix.key] = model.count()
+        return per_row(matrix, model, *more)
+
+    monkeypatch.setattr(TermMatrix, "per_row", counting)
+    asked = frame(spark, "query_id bigint, tokens array<string>", [(1, ["word0", "word7", "zzz"])])
+    assert latent.search(asked).count() == 10
+    assert fetched["query_id"] == 2
+
+
 def test_rare_terms_decide_clusters_and_topics(twins):
     _, mixes = topics.learn_topics(twins, k=8, passes=2)
     main_topics = {row.id: row.topic for row in sorted(mixes.collect(), key=lambda row: row.share)}
