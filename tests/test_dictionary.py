@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termloom.models.ratings import RatingModel
 from termloom.operators import batch_search, vectors
 from termloom.operators.corpus import term_counts
+from termloom.operators.dictionary import TermTable
 from termloom.operators.index import gathered_bags
 from termloom.operators.tfidf import IdfModel, VectorSpace
 from termloom.plans import weighting
@@ -185,3 +186,11 @@ def test_ratings_are_learned_and_predicted_within_the_row(spark, budget):
         effect = {term: wanted[term] / (held[term] + 0.5) for term in DF}
     assert_rows(model.terms.select("term", "effect"), effect.items())
     assert_rows(predicted, [*enumerate(map(rating, shares)), (-1, 3.0)])
+
+
+def test_a_table_of_several_facts_is_copied_into_no_row(spark):
+    terms = frame(spark, "term string, df bigint, effect double", [("0", 2, 0.5)])
+    bags = spark.range(2).selectExpr("array(struct(string(id) AS term)) AS bag")
+    probed = TermTable.of(terms).probe(bags)
+    assert_rows(probed, [([("0", 2, 0.5)],), ([("1", None, None)],)])
+    assert not any("_slots" in step.schema().fieldNames() for step in executed_steps(probed))
