@@ -60,6 +60,22 @@ def test_a_large_folder_is_listed_and_read_in_parts(spark, tmp_path, monkeypatch
     assert progress == [(10, 10), (20, 10), (25, 5)]
 
 
+def test_many_mounted_files_are_opened_by_tasks_alone(spark, tmp_path, monkeypatch):
+    contents = {f"[{i}] %41+É.txt": "𠮷\r\n" * (i % 9) for i in range(60)}
+    folder = write_files(tmp_path, contents | {".hidden": "x", "_meta": "x"})
+    with monkeypatch.context() as patch:
+        patch.setattr("termloom.sources.paths.ListedFile.of", lambda _: pytest.fail("slow listing"))
+        patch.setattr(folders, "_BATCH_BYTES", 100, raising=False)
+        documents = files.read_corpus(spark, folder, with_times=True)
+        rows = documents.collect()
+    assert not documents.inputFiles()
+    assert_rows([row[:2] for row in rows], contents.items())
+
+    for module in ("paths", "folders"):
+        monkeypatch.setattr(f"termloom.sources.{module}.MOUNTED", "elsewhere:")
+    assert_rows(files.read_corpus(spark, folder, with_times=True), rows)
+
+
 @pytest.mark.usefixtures("any_scale")
 def test_names_may_come_as_a_table(spark, tmp_path, monkeypatch):
     contents = {f"{number}.txt": "text" * (number % 4) for number in range(30)}
