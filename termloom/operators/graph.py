@@ -29,7 +29,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     floor = even = 1 / max(nodes.n_rows, 1)
     sending = edges.withColumn("received", F.lit(0.0))
-    with senders.joining(edges, "left") as edges_with:
+    with senders.joining(edges, "left", iterations) as edges_with:
         for _ in range(iterations):
             inbox, figures = measure(_inbox(sending, floor, damping), total=F.sum("received"))
             floor = (1 - damping * (figures["total"] or 0.0)) * even

@@ -36,7 +36,10 @@ def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, prior: int =
     offset = (F.sum(residual) / (F.sum("n_rated") + prior)).alias("offset")
 
     with_author_offsets = pairs.withColumn("offset", F.lit(0.0))
-    with products.joining(pairs) as by_product, authors.joining(pairs) as by_author:
+    with (
+        products.joining(pairs, times=iterations) as by_product,
+        authors.joining(pairs, times=iterations) as by_author,
+    ):
         for _ in range(iterations - 1):
             product_offsets = with_author_offsets.groupBy("asin").agg(offset)
             author_offsets = by_product(product_offsets).groupBy("reviewer_id").agg(offset)

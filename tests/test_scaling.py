@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termloom import runtime
 from termloom.operators import ranking
 from termloom.operators.skew import KeyCounts, Lookup
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows, executed_steps, settings
 
 
 @pytest.fixture
@@ -106,3 +106,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("times, is_broadcast", [(1, True), (10, False)])
+def test_the_broadcasts_of_a_loop_share_one_limit(spark, facts, labels, times, is_broadcast):
+    counts = KeyCounts.of(facts, "key")
+    limit = {"spark.termloom.broadcastBytes": str(3 * counts.n_bytes)}
+    with settings(spark, limit), counts.joining(facts, times=times) as attach:
+        steps = {step.nodeName() for step in executed_steps(attach(labels))}
+        assert ("BroadcastExchange" in steps) == is_broadcast
+        assert_rows(attach(labels), facts.join(labels, "key"))
