@@ -76,6 +76,17 @@ def test_many_mounted_files_are_opened_by_tasks_alone(spark, tmp_path, monkeypat
     assert_rows(files.read_corpus(spark, folder, with_times=True), rows)
 
 
+def test_a_large_folder_is_stored_in_a_few_files_per_part(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    contents = {f"{number}.txt": "text" for number in range(6 * cores)}
+    monkeypatch.setattr(folders, "FILES_PER_PART", 3 * cores)
+    monkeypatch.setattr(folders, "MOUNTED", "elsewhere:")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        documents = files.read_corpus(spark, write_files(tmp_path, contents))
+    assert len(documents.inputFiles()) <= 2 * cores
+    assert_rows(documents, contents.items())
+
+
 @pytest.mark.usefixtures("any_scale")
 def test_names_may_come_as_a_table(spark, tmp_path, monkeypatch):
     contents = {f"{number}.txt": "text" * (number % 4) for number in range(30)}
