@@ -35,9 +35,9 @@ def fit_centroids(
 
 def cluster_documents(space: VectorSpace, k: int = 20) -> DataFrame:
     """Every document's ``cluster`` from 0 to ``k - 1``; null if it has no positive weight."""
-    matrix = TermMatrix.of(space.weights, space.key)
+    matrix = TermMatrix.of_corpus(space)
     model, lengths = fit_centroids(matrix, k)
-    cosines = matrix.per_row(model, k, partial(kernels.centroid_cosines, lengths))
+    cosines = matrix.per_row(model, partial(kernels.centroid_cosines, lengths))
     closest = cosines.select(space.key, first_maximum("vector").alias("cluster"))
     return space.bags.select(space.key).join(closest, space.key, "left")
 

@@ -83,7 +83,7 @@ class LatentSpace:
         """The rows of a matrix as unit vectors of the space: ``id, vector``."""
         step = partial(kernels.embeddings, self.mixing)
         model = self.model if matrix is self.matrix else matrix.used_part(self.model)
-        return materialize(matrix.per_row(model, len(self.mixing), step).toDF("id", "vector"))
+        return materialize(matrix.per_row(model, step).toDF("id", "vector"))
 
 
 def _gram(model: DataFrame, width: int) -> np.ndarray:

@@ -3,70 +3,128 @@
 There is a row for every document and a column for every term. A model is a table of ``term,
 vector`` and never leaves the executors. For a pass, each block of rows is joined with the vectors
 of just the terms that it uses, so even the most common term travels only once per block.
+Rows and models stay where they are, so those vectors and the blocks' results are all that moves.
+
+Terms that occur just once in the corpus, and in the same document, always have equal vectors. They
+are most of a large vocabulary, so a *folded* model lists only the first of each such group.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import kernels
+from termloom.functions.arrays import let
 from termloom.functions.weights import sum_squares
-from termloom.operators.skew import KeyCounts, Lookup
-from termloom.runtime import materialize, measure, partition_by
+from termloom.operators.skew import Lookup
+from termloom.operators.tfidf import VectorSpace
+from termloom.runtime import materialize, materialize_with_layout, measure
 
-_ENTRIES_PER_BLOCK = 200_000
+# Terms repeat within a block, so the larger it is, the fewer vectors travel per entry.
+_LEAST_ENTRIES = 200_000
+_MOST_ENTRIES = 6_000_000
+# Each row and each term of a block takes a dense vector in its task.
+_MOST_VECTORS = 125_000
+_WORD = ("member", "term", "df")
 
 
 @dataclass(frozen=True)
 class TermMatrix:
-    """Unit rows in blocks of bounded size.
+    """Unit rows in blocks of bounded size, each of which is one partition.
 
-    ``rows`` has ``block``, the ``key`` and the arrays ``terms`` and ``values``. ``uses`` has a row
-    of ``block, term, df`` for each term of a block, and ``terms`` counts those rows.
+    ``rows`` has ``block``, the ``key`` and the arrays ``terms`` and ``values``. ``members`` has a
+    row of ``block, member, term, df`` for each word of a block, with the term that stands for it.
+    ``uses`` has the distinct ``block, term, df`` of those, and is partitioned by term like a model.
     """
 
     key: str
     rows: DataFrame
+    members: DataFrame
     uses: DataFrame
-    terms: KeyCounts
+    n_blocks: int
 
     @classmethod
     def of(cls, weights: DataFrame, key: str) -> TermMatrix:
         """Lay out the positive ones of weights, which are the ``key`` with ``term, df, weight``."""
-        gathered, figures = measure(
+        entry = F.struct(F.col("term").alias("member"), "term", "df", "weight")
+        gathered = materialize(
             weights.where("weight > 0")
             .groupBy(key)
             .agg(
-                F.sort_array(F.collect_list(F.struct("term", "df", "weight"))).alias("entries"),
+                F.sort_array(F.collect_list(entry)).alias("bag"),
                 F.sqrt(sum_squares()).alias("norm"),
-            ),
-            n_entries=F.sum(F.size("entries")),
+            )
         )
-        n_blocks = (figures["n_entries"] or 0) // _ENTRIES_PER_BLOCK + 1
-        placed = gathered.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
-        values = F.transform("entries.weight", lambda weight: weight / F.col("norm"))
-        rows = placed.withColumns({"terms": F.col("entries.term"), "values": values})
-        uses = materialize(placed.select("block", F.inline("entries")).drop("weight").distinct())
-        return cls(key, rows.drop("entries", "norm"), uses, KeyCounts.of(uses, "term"))
+        return cls._lay_out(gathered, key, F.col("bag"))
+
+    @classmethod
+    def of_corpus(cls, space: VectorSpace) -> TermMatrix:
+        """Lay out the positive weights of a corpus. The models of this matrix are folded."""
+
+        def is_lone(entry: Column) -> Column:
+            return (entry.df == 1) & (entry.tf == 1)
+
+        def led_by(leader: Column) -> Column:
+            def described(entry: Column) -> Column:
+                term = F.when(is_lone(entry), leader).otherwise(entry.term).alias("term")
+                weight = space.model.weight(entry).alias("weight")
+                return F.struct(entry.term.alias("member"), term, entry.df.alias("df"), weight)
+
+            return F.transform(F.filter("bag", lambda x: x.df < space.model.n_docs), described)
+
+        entries = let(F.get(F.filter("bag", is_lone), 0).term, led_by)
+        return cls._lay_out(space.bags.where("norm > 0"), space.key, entries)
+
+    @classmethod
+    def _lay_out(cls, bags: DataFrame, key: str, entries: Column) -> TermMatrix:
+        n_blocks = _block_count(bags, entries)
+        dealt = _in_blocks(bags, key, n_blocks)
+        values = let(F.col("norm"), lambda norm: F.transform("entries.weight", lambda x: x / norm))
+        arrays = (f"entries.{name}" for name in _WORD)
+        placed = materialize_with_layout(
+            dealt.sortWithinPartitions("block")
+            .withColumn("entries", entries)
+            .select("block", key, *arrays, values.alias("values"))
+        )
+        words = placed.select("block", F.inline(F.arrays_zip(*_WORD)))
+        members = materialize_with_layout(words.distinct())
+        uses = members.where("member = term").drop("member").repartition("term")
+        rows = placed.selectExpr("block AS block", f"`{key}`", "term AS terms", "`values`")
+        return cls(key, rows, members, materialize_with_layout(uses), n_blocks)
 
     def random_model(self, rank: int, seed: int) -> DataFrame:
-        """A vector of numbers between -1 and 1 for every term."""
-        cells = (f"xxhash64({seed}, {i}, term) / pow(2, 63)" for i in range(rank))
-        return self.terms.table.selectExpr("term", f"array({', '.join(cells)}) AS vector")
+        """A vector of numbers between -1 and 1 for every term, which each ``block`` draws itself.
+
+        A term has the mean of its members' vectors, which comes to the same in a linear step.
+        """
+        cells = (f"sum(xxhash64({seed}, {i}, member) / pow(2, 63)) / count(*)" for i in range(rank))
+        vector = F.expr(f"array({', '.join(cells)}) AS vector")
+        return self.members.groupBy("block", "term", "df").agg(vector)
+
+    @property
+    def folds(self) -> DataFrame:
+        """Every word once, as a ``member`` of the ``term`` that stands for it."""
+        return self.members.select("term", "member").distinct()
+
+    def unfold(self, model: DataFrame) -> DataFrame:
+        """A model of this matrix with a row for every word."""
+        spelt = model.join(self.folds.hint("shuffle_hash"), "term")
+        return spelt.select(F.col("member").alias("term"), "vector")
 
     def used_part(self, model: DataFrame) -> DataFrame:
         """Those vectors of another matrix's model whose terms this one has."""
         terms = Lookup.of(self.uses.select("term").distinct())
         return model.join(terms.hinted, "term", "left_semi")
 
-    def per_row(self, model: DataFrame, rank: int, step: kernels.Step) -> DataFrame:
+    def per_row(self, model: DataFrame, step: kernels.Step) -> DataFrame:
         """Apply a step that gives a vector per row: the key with that ``vector``."""
         task = kernels.block_task(step, self.key, per_term=False)
-        return self._apply(model, rank, task, f"{self.key} {dict(self.rows.dtypes)[self.key]}")
+        return self._apply(model, task, f"{self.key} {dict(self.rows.dtypes)[self.key]}")
 
     def per_term(
         self, model: DataFrame, rank: int, step: kernels.Step, power: int = 1
@@ -76,22 +134,46 @@ class TermMatrix:
         Returns them as a new model, with the sum over all terms of each place to the ``power``.
         """
         task = kernels.block_task(step, self.key, per_term=True)
+        vector = F.expr(_sums("vector[{}]", rank)).alias("vector")
         summed, figures = measure(
-            self._apply(model, rank, task, "term string")
+            self._apply(model, task, "term string, n_members bigint")
+            # A block gives each term once, so there is nothing to add up ahead of the shuffle.
+            .repartition("term")
             .groupBy("term")
-            .agg(F.expr(_sums("vector[{}]", rank)).alias("vector")),
-            totals=F.expr(_sums(f"pow(vector[{{}}], {power})", rank)),
+            .agg(F.max("n_members").alias("n_members"), vector),
+            materialize_with_layout,
+            totals=F.expr(_sums(f"n_members * pow(vector[{{}}], {power})", rank)),
         )
-        return summed, np.array([total or 0.0 for total in figures["totals"]])
+        return summed.drop("n_members"), np.array([total or 0.0 for total in figures["totals"]])
 
-    def _apply(self, model: DataFrame, rank: int, task: kernels.PairTask, name: str) -> DataFrame:
-        sized = replace(self.terms, n_bytes=self.terms.n_bytes + 8 * rank * self.terms.n_keys)
-        rows, vectors = (
-            partition_by(side, "block").groupBy("block")
-            for side in (self.rows, sized.join(self.uses, model))
-        )
+    def _apply(self, model: DataFrame, task: kernels.PairTask, name: str) -> DataFrame:
+        if "block" not in model.columns:
+            used = model.join(self.uses.hint("shuffle_hash"), "term")
+            model = used.repartition(self.n_blocks, "block")
+        rows, vectors = (side.groupBy("block") for side in (self.rows, model))
         return rows.cogroup(vectors).applyInArrow(task, f"{name}, vector array<double>")
 
 
+def _block_count(bags: DataFrame, entries: Column) -> int:
+    """As few blocks as occupy all cores and fit into their tasks."""
+    n_entries, n_vectors = (
+        bags.select(F.posexplode_outer(entries["term"]).alias("place", "term"))
+        .agg(F.count("term"), F.expr("count_if(place = 0) + approx_count_distinct(term)"))
+        .first()
+    )
+    cores = bags.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(max(n_entries / _MOST_ENTRIES, n_vectors / _MOST_VECTORS, 1) / cores)
+    return min(waves * cores, n_entries // _LEAST_ENTRIES + 1)
+
+
+def _in_blocks(bags: DataFrame, key: str, n_blocks: int) -> DataFrame:
+    """Deal rows into blocks, whose numbers are chosen so that no two hash to one partition."""
+    numbers = bags.sparkSession.range(32 * n_blocks)
+    apart = numbers.groupBy(F.pmod(F.hash("id"), F.lit(n_blocks))).min("id").collect()
+    listed = ", ".join(f"{number}L" for _, number in sorted(apart))
+    block = F.expr(f"array({listed})[int(pmod(xxhash64(`{key}`), {len(apart)}))]")
+    return bags.withColumn("block", block).repartition(n_blocks, "block")
+
+
 def _sums(cell: str, rank: int) -> str:
     return f"array({', '.join(f'sum({cell.format(i)})' for i in range(rank))})"

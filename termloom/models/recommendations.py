@@ -43,7 +43,7 @@ def recommend(reviews: DataFrame, k: int = 10, n_tastes: int = 48, passes: int =
     matrix = TermMatrix.of(weights, "reviewer_id")
     model, totals = fit_topics(matrix, n_tastes, passes)
     model, totals = matrix.per_term(model, n_tastes, partial(kernels.summed_mixes, totals))
-    leanings = Lookup.of(matrix.per_row(model, n_tastes, kernels.mean_term_mixes))
+    leanings = Lookup.of(matrix.per_row(model, kernels.mean_term_mixes))
     shares = F.zip_with("vector", F.lit(totals.tolist()), lambda own, total: own / total)
     audiences = Lookup.of(model.select("term", shares.alias("shares")))
 

@@ -38,16 +38,16 @@ def learn_topics(
     Every document has a row per topic, and its shares sum to 1. Terms count by their TF-IDF weight,
     so that those which belong to no subject need not be left out.
     """
-    matrix = TermMatrix.of(space.weights, space.key)
+    matrix = TermMatrix.of_corpus(space)
     model, totals = fit_topics(matrix, k, passes, seed)
-    weights = model.select("term", F.posexplode("vector").alias("topic", "weight"))
+    weights = matrix.unfold(model).select("term", F.posexplode("vector").alias("topic", "weight"))
     topics = (
         space.bags.sparkSession.range(k)
         .select(F.col("id").cast("int").alias("topic"))
         .join(heaviest_terms(weights.where("weight > 0"), "topic", n_terms), "topic", "left")
         .withColumn("terms", F.coalesce("terms", strings([])))
     )
-    mixes = matrix.per_row(model, k, partial(kernels.topic_mixes, totals))
+    mixes = matrix.per_row(model, partial(kernels.topic_mixes, totals))
     mix = F.coalesce("vector", F.array_repeat(F.lit(1 / k), k))
     documents = space.bags.select(space.key).join(mixes, space.key, "left")
     return topics, documents.select(space.key, F.posexplode(mix).alias("topic", "share"))

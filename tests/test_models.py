@@ -3,13 +3,14 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from functools import partial
 from itertools import combinations, islice, product
 from statistics import fmean
 
 import numpy as np
 import pytest
 
-from termloom.functions.kernels import from_lists, unit_rows
+from termloom.functions.kernels import embeddings, from_lists, unit_rows
 from termloom.jobs import learning as jobs
 from termloom.models import clusters, neighbours, topics
 from termloom.models.latent import LatentSpace
@@ -23,7 +24,7 @@ from termloom.operators.tfidf import VectorSpace
 from termloom.plans import learning
 from termloom.plans.inputs import news_space, paths
 from tests import brute_force
-from tests.helpers import assert_rows, frame, records
+from tests.helpers import assert_rows, frame, records, shuffled_rows
 
 REVIEW_CUTOFF = datetime.fromisoformat(learning.REVIEW_CUTOFF)
 
@@ -233,6 +234,19 @@ def test_rare_terms_decide_clusters_and_topics(twins):
         assert len(set(group_of.values())) >= 4
 
 
+def test_a_pass_moves_only_one_vector_for_a_documents_lone_terms(spark, monkeypatch):
+    monkeypatch.setattr("termloom.models.matrix._LEAST_ENTRIES", 100)
+    documents = [(i, [f"common{i % 2}", *(f"own{i}-{j}" for j in range(5))]) for i in range(30)]
+    space = VectorSpace.of(frame(spark, "id bigint, tokens array<string>", documents), "id")
+    plain, folding = TermMatrix.of(space.weights, "id"), TermMatrix.of_corpus(space)
+    (expected, sums), (model, totals) = (topics.fit_topics(own, 3, 1) for own in (plain, folding))
+    assert_rows(folding.unfold(model), expected)
+    assert totals == pytest.approx(sums)
+    step = partial(embeddings, np.eye(3))
+    assert shuffled_rows(folding.per_row(model, step)) == [30 + 2 * folding.n_blocks]
+    assert shuffled_rows(folding.per_row(folding.random_model(3, 0), step)) == []
+
+
 def test_tiles_find_the_close_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 64)
     random = np.random.default_rng(0)
