@@ -35,7 +35,7 @@ class LatentSpace:
 
     idf: IdfModel
     matrix: TermMatrix
-    model: DataFrame
+    folded: DataFrame
     mixing: np.ndarray
     strengths: np.ndarray
 
@@ -45,7 +45,7 @@ class LatentSpace:
 
         The model is kept orthonormal through its Gram matrix, which is all that is collected.
         """
-        matrix, width = TermMatrix.of(space.weights, space.key), rank + _SPARE_DIMENSIONS
+        matrix, width = TermMatrix.of_corpus(space), rank + _SPARE_DIMENSIONS
         model, mixing, squares = matrix.random_model(width, seed), np.eye(width), np.ones(width)
         for _ in range(passes):
             model, _ = matrix.per_term(model, width, partial(kernels.power_step, mixing))
@@ -54,6 +54,11 @@ class LatentSpace:
             mixing = directions / lengths
         return cls(space.model, matrix, model, mixing[:, :rank], squares[:rank] ** 0.25)
 
+    @property
+    def model(self) -> DataFrame:
+        """The ``vector`` of every ``term``."""
+        return self.matrix.unfold(self.folded)
+
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """The ``k`` closest documents to each tokenized query that has a term of the corpus.
 
@@ -70,19 +75,32 @@ class LatentSpace:
         They are sought in the ``n_probes`` cells around the term, or with None among all terms.
         """
         vector = kernels.unit_product("vector", self.mixing * self.strengths)
-        terms = materialize(self.model.select(F.col("term").alias("id"), vector.alias("vector")))
+        terms = materialize(self.folded.select(F.col("term").alias("id"), vector.alias("vector")))
+        members = materialize(self.matrix.folds.toDF("id", "member"))
         if n_probes is None:
             close = close_vectors(terms, terms, k + 1)
         else:
-            close = probed_vectors(terms, k + 1, n_probes)
-        others = close.where("id != other")
-        nearest = top_k_per_group(others, ["id"], best_first("score", "other"), k)
+            close = probed_vectors(terms, k + 1, n_probes, members=members)
+        # Equal vectors are searched as one. Each keeps k + 1 words, as one may be that which asks.
+        order = best_first("score", "other")
+        firsts = top_k_per_group(members, ["id"], ["member"], k + 1)
+        offered = (
+            top_k_per_group(close, ["id"], order, k + 1)
+            .join(firsts.selectExpr("id AS other", "member").hint("merge"), "other")
+            .selectExpr("id", "member AS other", "score")
+        )
+        others = (
+            top_k_per_group(offered, ["id"], order, k + 1)
+            .join(members.hint("merge"), "id")
+            .where("member != other")
+        )
+        nearest = top_k_per_group(others.drop("rank"), ["id", "member"], order, k).drop("id")
         return nearest.toDF("term", "rank", "related_term", "similarity")
 
     def embed(self, matrix: TermMatrix) -> DataFrame:
         """The rows of a matrix as unit vectors of the space: ``id, vector``."""
         step = partial(kernels.embeddings, self.mixing)
-        model = self.model if matrix is self.matrix else matrix.used_part(self.model)
+        model = self.folded if matrix is self.matrix else matrix.used_part(self.model)
         return materialize(matrix.per_row(model, step).toDF("id", "vector"))
 
 

@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termloom.functions import kernels
@@ -14,7 +14,9 @@ TILE_ROWS = 16_384
 
 _SAMPLE_PER_CELL = 32
 _FITTING_PASSES = 5
-_TILE = ("cell", "row", "column")
+# A region multiplies only a few of its pairs, so its tiles may be so many times as long.
+_REGION_SCALE = 12
+_TILE = ("region", "row", "column")
 
 
 def close_vectors(asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
@@ -22,27 +24,52 @@ def close_vectors(asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
 
     Every vector meets every offered one, so the work is the product of the two sizes.
     """
-    return _within_cells(*(side.withColumn("cell", F.lit(0)) for side in (asking, offered)), k)
+    together = {"region": F.lit(0), "cells": F.lit([0])}
+    return _within_regions(*(x.withColumns(together) for x in (asking, offered)), k, TILE_ROWS)
 
 
 def probed_vectors(
-    vectors: DataFrame, k: int, n_probes: int, max_sample: int = 1 << 19
+    vectors: DataFrame,
+    k: int,
+    n_probes: int,
+    max_sample: int = 1 << 19,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`close_vectors` of a table with itself, but most pairs are never formed.
 
     There are about as many cells as vectors per cell. Every vector is filed under its nearest
     centre, and searches the ``n_probes`` nearest cells in full (Jégou, Douze and Schmid, 2011).
-    Only the centres are fitted on a sample, of at most ``max_sample`` vectors.
+    Only the centres are fitted on a sample, of at most ``max_sample`` vectors. For that, a vector
+    counts once for each ``member`` that the table ``members`` gives its ``id``.
+
+    Nearby cells form a region, and a vector travels once to a region for all of its probes there.
     """
-    n_cells = min(math.isqrt(vectors.count()), max_sample // _SAMPLE_PER_CELL)
+    if members is None:
+        members = vectors.selectExpr("id", "id AS member")
+    n_cells = min(math.isqrt(members.count()), max_sample // _SAMPLE_PER_CELL)
     if not n_cells:
         return close_vectors(vectors, vectors, k)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(n_cells * _SAMPLE_PER_CELL)
-    centres = _centres(kernels.from_lists(sample.toArrow()["vector"]), n_cells)
+    lots = members.withColumn("lot", F.xxhash64("member"))
+    drawn = F.broadcast(lots.orderBy("lot", "member").limit(n_cells * _SAMPLE_PER_CELL))
+    in_order = [("lot", "ascending"), ("member", "ascending")]
+    sample = vectors.join(drawn, "id").toArrow().sort_by(in_order)
+    centres = _centres(kernels.from_lists(sample["vector"]), n_cells)
     cells = kernels.nearest_rows("vector", centres, n_probes, SCORE_PLACES)
     filed = materialize(vectors.withColumn("cells", cells))
-    asking = filed.withColumn("cell", F.explode("cells"))
-    return _within_cells(asking, filed.withColumn("cell", F.col("cells")[0]), k)
+
+    tile_rows = _REGION_SCALE * TILE_ROWS
+    capitals = _centres(centres, 3 * vectors.count() // tile_rows + 1)
+    regions = kernels.top_products(centres, capitals, 1, SCORE_PLACES)[0][:, 0]
+
+    def region(cell: Column) -> Column:
+        return F.expr(f"array({', '.join(map(str, regions))})")[cell]
+
+    def by_region(side: DataFrame) -> DataFrame:
+        sent = side.withColumn("region", F.explode(F.array_distinct(F.transform("cells", region))))
+        return sent.withColumn("cells", F.filter("cells", lambda x: region(x) == F.col("region")))
+
+    offered = filed.withColumn("cells", F.slice("cells", 1, 1))
+    return _within_regions(by_region(filed), by_region(offered), k, tile_rows)
 
 
 def _centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
@@ -56,24 +83,24 @@ def _centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
     return centres
 
 
-def _within_cells(asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
-    """Multiply the two sides of each ``cell``, of which there is a bounded number.
+def _within_regions(asking: DataFrame, offered: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """Multiply the two sides in the ``cells`` of each ``region``, of which there are not many.
 
-    A side is dealt into parts of about ``TILE_ROWS`` vectors, and every part meets every part of
+    A side is dealt into parts of about ``tile_rows`` vectors, and every part meets every part of
     the other side. A task's memory is thus bounded, however crowded a cell is.
     """
 
     def n_parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.expr(f"count(*) DIV {TILE_ROWS} + 1 AS n_{name}s"))
+        return side.groupBy("region").agg(F.expr(f"count(*) DIV {tile_rows} + 1 AS n_{name}s"))
 
-    grids = materialize(n_parts(asking, "row").join(n_parts(offered, "column"), "cell"))
+    grids = materialize(n_parts(asking, "row").join(n_parts(offered, "column"), "region"))
 
     def in_tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         placed = (
-            side.join(F.broadcast(grids), "cell")
+            side.join(F.broadcast(grids), "region")
             .withColumn(own, F.expr(f"pmod(xxhash64(id), n_{own}s)"))
             .withColumn(other, F.expr(f"explode(sequence(0L, n_{other}s - 1))"))
-            .select(*(F.col(name).alias(name) for name in (*_TILE, "id", "vector")))
+            .select(*(F.col(name).alias(name) for name in (*_TILE, "cells", "id", "vector")))
         )
         return partition_by(placed, *_TILE).groupBy(*_TILE)
 

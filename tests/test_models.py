@@ -300,6 +300,20 @@ def test_probed_cells_hold_most_true_neighbours_of_every_term(spark, large_sampl
     assert fmean(is_true) >= 0.9
 
 
+def test_a_vector_travels_once_for_all_its_probes_in_a_region(spark, monkeypatch):
+    vectors = unit_rows(np.random.default_rng(0).normal(size=(900, 8)))
+    table = frame(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
+    found = neighbours.probed_vectors(table, 3, n_probes=12)
+    assert max(shuffled_rows(found)) == 900
+
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 20)
+    split = sorted(neighbours.probed_vectors(table, 3, 12).collect(), key=lambda row: -row.score)
+    best = defaultdict(list)
+    for row in split:
+        best[row.id].append(row)
+    assert_rows(found, [row for own in best.values() for row in own[:3]])
+
+
 def test_ratings_are_learned_from_thousands_of_terms(spark):
     rows = [(i, f"word{i % 3000}", None, 1.0 + 4 * (i % 2)) for i in range(30_000)]
     schema = "review_id bigint, summary string, review_text string, overall double"
