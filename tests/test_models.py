@@ -332,6 +332,17 @@ def test_relevance_is_learned_from_hundreds_of_rare_terms(spark):
     assert len(scores) == 300 and all(round(row.score) == row.id % 2 for row in scores)
 
 
+def test_judged_documents_travel_whole_and_parts_change_no_score(spark, monkeypatch, large_scale):
+    documents = [(i, [f"word{(i * j) % 50}" for j in range(40)]) for i in range(300)]
+    space = VectorSpace.of(frame(spark, "id bigint, tokens array<string>", documents), "id")
+    queries = frame(spark, "query_id bigint, tokens array<string>", [(1, ["word3"]), (2, ["no"])])
+    pairs = frame(spark, "query_id long, id long, grade int", [(1, i, i % 2) for i in range(300)])
+    scores = RelevanceModel.fit(space, queries, pairs).score(space, queries, pairs)
+    assert max(shuffled_rows(scores)) == 300
+    monkeypatch.setattr("termloom.models.relevance._ENTRIES_PER_PART", 1000)
+    assert_rows(RelevanceModel.fit(space, queries, pairs).score(space, queries, pairs), scores)
+
+
 def test_long_histories_relate_all_of_their_products(spark):
     rows = [(f"{kind}{fan}", f"{kind}{i}") for kind in "abc" for fan in "12" for i in range(400)]
     rows += [("new", "c7"), ("new", "c8")]
