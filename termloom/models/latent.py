@@ -49,7 +49,8 @@ class LatentSpace:
         model, mixing, squares = matrix.random_model(width, seed), np.eye(width), np.ones(width)
         for _ in range(passes):
             model, _ = matrix.per_term(model, width, partial(kernels.power_step, mixing))
-            directions, squares, _ = np.linalg.svd(_gram(model, width), hermitian=True)
+            gram = _gram(matrix.unfold(model), width)
+            directions, squares, _ = np.linalg.svd(gram, hermitian=True)
             lengths = np.where(squares > _NEGLIGIBLE * squares[0], np.sqrt(squares), np.inf)
             mixing = directions / lengths
         return cls(space.model, matrix, model, mixing[:, :rank], squares[:rank] ** 0.25)

@@ -211,6 +211,15 @@ def test_rare_terms_get_neighbours_and_hits(spark, twins):
     assert_rows(hits, [(1, 18), (1, 19), (2, 0), (2, 1)])
 
 
+def test_every_lone_term_counts_towards_the_latent_space(spark):
+    documents = {i: [f"common{i % 2}", *(f"own{i}-{j}" for j in range(i + 1))] for i in range(6)}
+    corpus = frame(spark, "id bigint, tokens array<string>", documents.items())
+    latent = LatentSpace.fit(VectorSpace.of(corpus, "id"), rank=2)
+    gram = brute_force.cosine_matrix(documents)
+    np.fill_diagonal(gram, 1)
+    assert latent.strengths**2 == pytest.approx(np.linalg.eigvalsh(gram)[::-1][:2])
+
+
 def test_queries_fetch_only_the_vectors_of_their_own_terms(spark, monkeypatch):
     documents = [(i, [f"word{i}", f"word{i + 1}"]) for i in range(200)]
     space = VectorSpace.of(frame(spark, "id bigint, tokens array<string>", documents), "id")
