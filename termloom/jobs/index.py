@@ -1,9 +1,12 @@
 """Jobs that build, refresh and search a stored index.
 
-The store holds ``postings``, ``idf`` and ``documents``, and commits the three together. A
+The store holds ``postings``, ``idf``, ``documents`` and ``bags``, and commits the four together.
+Searches read term counts by term, as postings, and a refresh reads them by file, as bags. A
 type-ahead table, ``completions``, can lie beside them or in a store of its own.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +14,11 @@ from termloom.jobs.vectors import save_idf
 from termloom.operators.changes import VERSION_COLUMNS, original_versions, winning_changes
 from termloom.operators.completions import complete, completion_table
 from termloom.operators.corpus import tokenize, with_bags
-from termloom.operators.index import SearchIndex, gathered_bags, inverted
+from termloom.operators.index import SearchIndex, gathered_bags, inverted, unweighed_bags
 from termloom.operators.queries import keyword_vectors
 from termloom.operators.skew import Lookup
 from termloom.operators.tfidf import IdfModel, VectorSpace
-from termloom.runtime import materialize
+from termloom.runtime import materialize, measure
 from termloom.sources.files import read_corpus, read_stopwords
 from termloom.sources.store import Store, Update, updating
 from termloom.sources.tables import read_table
@@ -24,9 +27,10 @@ from termloom.sources.tables import read_table
 def build_index(spark: SparkSession, corpus: str, stopwords: str, store: str) -> DataFrame:
     """Index a corpus afresh, and return a summary per term of what was stored."""
     files = read_corpus(spark, corpus, with_times=True)
-    space = VectorSpace.of(tokenize(files, read_stopwords(spark, stopwords)), "file_name")
+    tokenized = materialize(tokenize(original_versions(files), read_stopwords(spark, stopwords)))
     with updating(spark, store) as update:
-        save_index(update, original_versions(files).drop("text"), space.postings, space.model)
+        space = VectorSpace.of(tokenized, "file_name", partial(_save_bags, update))
+        save_index(update, tokenized.select(*VERSION_COLUMNS), space.postings, space.model)
     return load_index(Store(spark, store)).term_summary()
 
 
@@ -34,7 +38,7 @@ def refresh_index(spark: SparkSession, changes: str, stopwords: str, store: str)
     """Merge new, changed and removed files into an index, and return its postings.
 
     Only the changes that win are tokenized. Other files keep their stored term counts, but are
-    weighed again, since any change moves the IDF. The stored postings are read once.
+    weighed again, since any change moves the IDF.
     """
     with updating(spark, store) as update:
         arrived = read_table(spark, changes, "news_changes")
@@ -42,11 +46,14 @@ def refresh_index(spark: SparkSession, changes: str, stopwords: str, store: str)
         changed = materialize(tokenize(winners, read_stopwords(spark, stopwords)))
         versions = Lookup.of(changed.select(*VERSION_COLUMNS))
         if versions.n_rows:
-            old_bags = gathered_bags(update.read("postings"), "file_name")
+            old_bags = _load_bags(update)
             bags = _replace_files(old_bags, versions, with_bags(changed["file_name", "tokens"]))
-            documents = _replace_files(update.read("documents"), versions, versions.table)
-            n_docs = documents.where(~F.col("removed")).count()
-            space = VectorSpace.of_bags(bags, "file_name", n_docs)
+            documents, counts = measure(
+                _replace_files(update.read("documents"), versions, versions.table),
+                n_docs=F.count_if(~F.col("removed")),
+            )
+            keep = partial(_save_bags, update)
+            space = VectorSpace.of_bags(bags, "file_name", counts["n_docs"], keep)
             save_index(update, documents, space.postings, space.model)
     return Store(spark, store).read("postings")
 
@@ -97,6 +104,18 @@ def load_index(store: Store) -> SearchIndex:
     return SearchIndex(key, n_docs, keys, store.read("idf"), store.read("postings"))
 
 
+def _save_bags(update: Update, weighed: DataFrame) -> DataFrame:
+    update.write("bags", weighed)
+    return update.read("bags")
+
+
+def _load_bags(store: Store) -> DataFrame:
+    """Every file's term counts. An index that was stored without bags has them in its postings."""
+    if "bags" in store:
+        return unweighed_bags(store.read("bags"), "file_name")
+    return gathered_bags(store.read("postings"), "file_name")
+
+
 def _replace_files(stored: DataFrame, changed: Lookup, new: DataFrame) -> DataFrame:
     untouched = stored.join(changed.hinted, "file_name", "left_anti")
     return untouched.select(new.columns).unionByName(new)

@@ -30,6 +30,19 @@ def gathered_bags(postings: DataFrame, key: str) -> DataFrame:
     return postings.repartition(key).groupBy(key).agg(bag.alias("bag"))
 
 
+def unweighed_bags(weighed: DataFrame, key: str) -> DataFrame:
+    """One ``bag`` of ``term, tf`` per key of a stored table of weighed bags.
+
+    Bags that share a key, even a null one, are gathered into one. All others stay in their task.
+    """
+    entries = F.arrays_zip(F.col("bag.term").alias("term"), F.col("bag.tf").alias("tf"))
+    bags = weighed.select(key, entries.alias("bag"))
+    shared = Lookup.of(bags.groupBy(F.col(key).alias("_shared")).count().where("count > 1"))
+    is_shared = F.col(key).eqNullSafe(F.col("_shared"))
+    postings = bags.join(shared.hinted, is_shared, "left_semi").select(key, F.inline("bag"))
+    return bags.join(shared.hinted, is_shared, "left_anti").union(gathered_bags(postings, key))
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """The tables of an index over ``n_docs`` documents, which ``key`` identifies.
