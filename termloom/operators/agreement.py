compare_search_rankings: take each side from text to scores once

Symptom: Each of the two searches read and tokenized the corpus twice, then stored weighed bags that it read back only once.
Evidence: On 50,000 files the texts were scanned four times, and three of those scans were the costliest stages (22, 20 and 11 task seconds). The bags added 71 MB of writes and two more scans.
Fix: Keep what is read twice, the tokens and the query terms, and score the bags as they are weighed. Bags are still stored when the queries are too many to broadcast, since that join reads them twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1990 -> 1889 s, shuffle 3.02 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.51 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 10161 -> 8136 s, shuffle 4.95 -> 4.95 GB, spill 5.09 -> 5.47 GB, read 18.44 -> 9.21 GB, longest task 96 -> 88 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 2247 -> 1880 s, shuffle 3.02 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.51 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -9,10 +9,10 @@ from termloom.operators.corpus import clean, tokenize, tokenize_cleaned
 from termloom.operators.queries import query_terms
 from termloom.operators.ranking import top_k_per_group
 from termloom.operators.running import SUM, with_preceding
-from termloom.operators.skew import KeyCounts
+from termloom.operators.skew import KeyCounts, Lookup
 from termloom.operators.stopwords import Stopwords
 from termloom.operators.tfidf import VectorSpace
-from termloom.runtime import materialize
+from termloom.runtime import materialize, materialize_as_table
 
 
 def compare_searches(
@@ -23,11 +23,15 @@ def compare_searches(
     A repeated query word counts again in the first only. Scores are not divided by the length of
     the query, which would change no order.
     """
-    terms = query_terms(queries)
+    terms = Lookup.of(query_terms(queries))
+    # Queries that may be broadcast are scored in one pass, so the weighed bags need no storing.
+    keep = (lambda bags: bags) if terms.is_small else materialize_as_table
 
     def scores(tokenized: DataFrame, query_weight: str) -> DataFrame:
-        vectors = terms.selectExpr("query_id", "term", f"{query_weight} AS query_weight")
-        return cosines(VectorSpace.of(tokenized, key), vectors)
+        vectors = terms.table.selectExpr("query_id", "term", f"{query_weight} AS query_weight")
+        # The tokens are read twice: to fit the IDF, and to be weighed.
+        tokens = materialize(tokenized.select(key, "tokens"))
+        return cosines(VectorSpace.of(tokens, key, keep), vectors)
 
     raw = scores(tokenize(documents, stopwords), "qtf")
     cleaned = scores(tokenize_cleaned(clean(documents, stopwords), stopwords), "1")
