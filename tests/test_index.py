@@ -29,6 +29,12 @@ def refresh(spark, folder, files, first_id=0):
     return index.refresh_index(spark, changes, f"{folder}/stopwords.parquet", f"{folder}/store")
 
 
+def damage(*files):
+    # Corruption that is made up for the test, so that any scan of these files fails.
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
 def postings_by_hand(bags, n_docs):
     df = Counter(term for _, bag in bags for term, _ in bag)
     for name, bag in bags:
@@ -56,12 +62,21 @@ def test_a_build_reads_its_corpus_once(spark, tmp_path, monkeypatch):
 
 def test_a_refresh_does_not_read_the_old_postings(spark, tmp_path):
     build(spark, tmp_path, FILES)
-    for part in tmp_path.glob("store/postings/*/part-*"):
-        # Damage that is made up for the test, so that any scan of these files fails.
-        part.write_bytes(b"not Parquet")
+    damage(*tmp_path.glob("store/postings/*/part-*"))
     assert_rows(refresh(spark, tmp_path, CHANGES), postings_by_hand(CURRENT, 2))
 
 
+def test_searching_after_changes_needs_neither_corpus_nor_old_postings(spark, tmp_path):
+    build(spark, tmp_path, FILES)
+    damage(tmp_path / "news.parquet", *tmp_path.glob("store/postings/*/part-*"))
+    refresh(spark, tmp_path, CHANGES)
+    queries = write_table(tmp_path / "queries.parquet", "query_files", [(1, "snow"), (2, None)])
+    assert_rows(
+        index.search_index(spark, queries, f"{tmp_path}/store"),
+        [(1, 1, "b", 1.0), (1, 2, "a", 0.0), (2, 1, "a", 0.0), (2, 2, "b", 0.0)],
+    )
+
+
 def test_an_index_stored_without_bags_gets_them_from_its_postings(spark, tmp_path):
     build(spark, tmp_path, FILES)
     manifest = json.loads((tmp_path / "store/commits/0000000001.json").read_text())
